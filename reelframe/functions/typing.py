@@ -22,7 +22,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TYPE_NAMES = ["BOOLEAN", "QBOOLEAN", "INTEGER", "QINTEGER", "FLOAT", "QFLOAT",
-              "STRING", "TIMESTAMP", "DATE", "TIME", "RECORD"]
+              "STRING", "TIMESTAMP", "DATE", "TIME", "RECORD", "BYTES", "DATETIME"]
 BIT = {name: 1 << i for i, name in enumerate(TYPE_NAMES)}
 NUMERIC = BIT["INTEGER"] | BIT["QINTEGER"] | BIT["FLOAT"] | BIT["QFLOAT"]
 STRINGISH = (BIT["STRING"] | BIT["TIMESTAMP"] | BIT["DATE"] | BIT["TIME"]
@@ -30,19 +30,24 @@ STRINGISH = (BIT["STRING"] | BIT["TIMESTAMP"] | BIT["DATE"] | BIT["TIME"]
 CONFLICT = "CONFLICT"
 
 
+def _lookup(mapping: dict, key: Column, value_type: str, default) -> Column:
+    # One map lookup keeps the key expression single, however large it is.
+    pairs = []
+    for k, v in mapping.items():
+        pairs += [F.lit(k), F.lit(v)]
+    found = F.try_element_at(F.create_map(*pairs).cast(value_type), key)
+    return F.coalesce(found, F.lit(default))
+
+
 def type_bit(type_name: Column) -> Column:
     """Bit of a type name (0 for NULL or an unknown name)."""
-    expr = F.lit(0)
-    for name in reversed(TYPE_NAMES):
-        expr = F.when(type_name == F.lit(name), F.lit(BIT[name])).otherwise(expr)
-    return expr
+    return _lookup(BIT, type_name, "map<string,int>", 0)
 
 
 def resolve_types(mask: Column) -> Column:
     """Rule T over a mask of observed types; NULL for an empty mask."""
-    single = F.lit(None).cast("string")
-    for name in reversed(TYPE_NAMES):
-        single = F.when(mask == F.lit(BIT[name]), F.lit(name)).otherwise(single)
+    single = F.try_element_at(F.create_map(*[x for name in TYPE_NAMES
+                                             for x in (F.lit(BIT[name]), F.lit(name))]), mask)
     return (F.when(mask.isNull() | (mask == 0), F.lit(None).cast("string"))
             .when(F.bit_count(mask) == 1, single)
             .when(mask == F.lit(BIT["BOOLEAN"] | BIT["QBOOLEAN"]), F.lit("BOOLEAN"))

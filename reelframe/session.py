@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,17 +29,19 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep streaming progress write below it, so the
-    folder must be on storage every executor can reach.  It is never invented
-    here: a cluster names it, and tests set it on their own session.
+    Jobs that cut lineage or keep streaming progress write below it, so on a
+    cluster the folder must be on storage every executor can reach; a
+    cluster session must name it.  Only a single-machine session
+    (``local`` master) that left it unset gets a fresh folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example with SparkContext.setCheckpointDir)")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="reelframe-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
