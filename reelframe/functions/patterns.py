@@ -40,27 +40,16 @@ def temporal_kind(text: Column | str) -> Column:
             .when(t.rlike(TIME_PATTERN), F.lit("TIME")))
 
 
-def _fits(text: Column, lo: int, hi: int, max_digits: int) -> Column:
-    # Strip sign and leading zeros, then compare by length and as decimal, so
-    # that arbitrarily long digit runs never overflow a cast.
-    digits = F.regexp_replace(F.regexp_replace(text, r"\A[-+]", ""), r"\A0+", "")
-    short = F.length(digits) <= max_digits
-    value = F.when(short, F.concat(F.regexp_extract(text, r"\A(-?)", 1),
-                                   F.when(digits == "", F.lit("0")).otherwise(digits)))
-    as_dec = value.try_cast("decimal(38,0)")
-    return (text.rlike(INTEGER_PATTERN) & short
-            & (as_dec >= F.lit(lo).cast("decimal(38,0)"))
-            & (as_dec <= F.lit(hi).cast("decimal(38,0)")))
-
-
 def fits_int64(text: Column | str) -> Column:
     """True when the text is a signed ASCII integer within 64 bits."""
-    return F.coalesce(_fits(_col(text), -(2 ** 63), 2 ** 63 - 1, 19), F.lit(False))
+    t = _col(text)
+    return F.coalesce(t.rlike(INTEGER_PATTERN) & t.try_cast("bigint").isNotNull(), F.lit(False))
 
 
 def fits_int32(text: Column | str) -> Column:
     """True when the text is a signed ASCII integer within 32 bits."""
-    return F.coalesce(_fits(_col(text), -(2 ** 31), 2 ** 31 - 1, 10), F.lit(False))
+    t = _col(text)
+    return F.coalesce(t.rlike(INTEGER_PATTERN) & t.try_cast("int").isNotNull(), F.lit(False))
 
 
 def string_type(text: Column | str, quoted_values_are_strings: bool = False) -> Column:

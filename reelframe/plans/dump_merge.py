@@ -169,14 +169,14 @@ class DumpCatalogWriter:
         current = self.current(base)
         valid = batch.where(F.col("reason").isNull()).select(
             "dump_day", "file_name", "line_no", *D.typed_title_columns())
-        merged = _merge_onto(current, valid)
+        merged = merge_onto(current, valid)
         merged.write.mode("overwrite").parquet(os.path.join(vdir, "catalog"))
         for day in pending:
             self._write_marker(day, version)
         return pending
 
 
-def _merge_onto(current: DataFrame, valid: DataFrame) -> DataFrame:
+def merge_onto(current: DataFrame, valid: DataFrame) -> DataFrame:
     """Like ``merge_latest`` but keeps the ``last_dump_day`` already recorded."""
     base_rows = current.select(
         "tconst", F.lit(0).alias("prio"), F.col("last_dump_day").alias("dump_day"),

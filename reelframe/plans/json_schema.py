@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from reelframe.functions.typing import BIT, CONFLICT, output_type, resolve_types, type_bit
 from reelframe.plans.feed_profile import (SHAPE, classify_nodes, resolve_mode, sanitize_key,
                                           soft_type)
+from reelframe.session import materialize
 from reelframe.sources.json_lines import line_status
 
 PROFILE_SCHEMA = ("field string, parent string, depth int, type_mask int, shape_mask int, "
@@ -58,6 +59,20 @@ def schema_profile(nodes: DataFrame, sanitize_names: bool = False,
         F.min("first").alias("first"))
 
 
+def _profile_of_classified(c: DataFrame) -> DataFrame:
+    lkeys = F.transform(F.col("keys"), F.lower)
+    return c.select(
+        F.col("field"), F.array_join(F.slice(lkeys, 1, F.size(lkeys) - 1), ".").alias("parent"),
+        "depth", F.when(F.col("hard"), type_bit(F.col("vtype"))).otherwise(0).alias("tbit"),
+        "shape_bit", "hard",
+        F.struct((~F.col("hard")).alias("soft"), "record_id", "pos", F.col("key").alias("name"))
+        .alias("first")).groupBy("field").agg(
+        F.first("parent").alias("parent"), F.first("depth").alias("depth"),
+        F.bit_or("tbit").alias("type_mask"), F.bit_or("shape_bit").alias("shape_mask"),
+        F.bool_or("hard").alias("hard"), F.lit(False).alias("required"),
+        F.min("first").alias("first"))
+
+
 def merge_schema_profiles(*profiles: DataFrame) -> DataFrame:
     """Merge profiles of separate batches; equal to profiling all records at once."""
     union = profiles[0]
@@ -95,6 +110,7 @@ def resolve_schema(profile: DataFrame, keep_nulls: bool = False, infer_mode: boo
     siblings (by lower-cased name, or by first appearance with
     ``order='input'``).
     """
+    profile = materialize(profile, "schema-profile")
     hard_type = F.when(F.col("shape_mask").bitwiseAND(F.lit(SHAPE["invalid_array"])) != 0,
                        F.lit(CONFLICT)).otherwise(resolve_types(F.col("type_mask")))
     ftype = F.when(F.col("hard"), hard_type).otherwise(soft_type(F.col("shape_mask")))
@@ -260,13 +276,14 @@ def schema_diagnostics(records: DataFrame, nodes: DataFrame,
     bad_lines = (line_status(records).where(F.col("status") != "object")
                  .select("record_id", F.lit(None).cast("string").alias("path"),
                          F.col("status").alias("kind"), F.lit(None).cast("string").alias("detail")))
-    c = classify_nodes(nodes, quoted_values_are_strings).withColumn(
-        "field", F.lower("path"))
+    c = materialize(classify_nodes(nodes, quoted_values_are_strings).select(
+        "record_id", "pos", "path", "keys", "key", "depth", "kind", "shape", "shape_bit", "hard",
+        "vtype", F.lower("path").alias("field")), "classified-nodes")
     invalid = (c.where(F.col("shape") == "invalid_array")
                .select("record_id", "path", F.lit("invalid_array").alias("kind"),
                        F.lit(None).cast("string").alias("detail")))
-    resolved = resolve_schema(schema_profile(nodes, False, quoted_values_are_strings),
-                              keep_nulls=True).select("field", "type", "mode")
+    resolved = resolve_schema(_profile_of_classified(c), keep_nulls=True).select(
+        "field", "type", "mode")
     c = c.join(resolved, "field")
     first = F.min(F.struct("record_id", "pos", "path"))
     type_conf = (c.where((F.col("type") == CONFLICT) & F.col("hard") & F.col("vtype").isNotNull())

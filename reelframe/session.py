@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit these jobs at any scale: adaptive execution re-plans joins
 # and coalesces small shuffle partitions at runtime, and its skew-join handling
@@ -48,3 +48,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, job: str) -> str:
     """A fresh folder name under the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, job: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint root and read it back.
+
+    Used where one intermediate feeds several branches of a job: the work
+    (often Python parsing) runs once, the lineage is cut, and every branch
+    scans only the columns it needs.  Survives executor loss because the
+    table lives on shared storage.
+    """
+    path = scratch_path(df.sparkSession, job)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
