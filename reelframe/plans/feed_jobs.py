@@ -19,6 +19,7 @@ from reelframe.plans import masking as M
 from reelframe.plans.schema_inference import infer_record_schema as _record_schema
 from reelframe.session import scratch_path
 from reelframe.sources.catalog import load_raw_table
+from reelframe.sources.feed import parse_feed_timestamp, with_line_facts
 from reelframe.sources.json_lines import field_nodes, keep_objects, line_status
 from reelframe.sources.sinks import write_json_lines
 
@@ -191,3 +192,21 @@ def masking_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def mask_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """name_basics with every cell masked by kind (tokens are text and masked too)."""
     return M.mask_values(load_raw_table(spark, source_dir, "name_basics"))
+
+
+def late_records(feed_df: DataFrame, max_seconds: int = 3600) -> DataFrame:
+    """Object lines whose received_at is more than ``max_seconds`` after updated."""
+    facts = with_line_facts(feed_df.select("record_id", "received_at", "line"))
+    updated = parse_feed_timestamp("updated_text")
+    diff = F.unix_micros("received_at") - F.unix_micros(updated)
+    return (facts.where(F.col("status") == "object")
+            .select("record_id", "tconst", diff.alias("micros"))
+            .where(F.col("micros") > F.lit(max_seconds * 1_000_000))
+            .select("record_id", "tconst",
+                    F.floor(F.col("micros") / F.lit(1_000_000)).cast("long")
+                    .alias("lateness_seconds")))
+
+
+def late_feed_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feed records that arrived more than an hour after their updated time."""
+    return late_records(feed(spark, source_dir))
