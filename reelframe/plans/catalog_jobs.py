@@ -8,9 +8,14 @@ lazy result; callers write it or collect it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from reelframe.plans import reports as R
-from reelframe.sources.catalog import load_table
+from reelframe.session import scratch_path
+from reelframe.sources.catalog import CATALOG_SCHEMAS, load_raw_table, load_table
+from reelframe.sources.sinks import read_csv, read_text_lines, write_csv
+from reelframe.sources.sinks import write_json_lines as sink_json_lines
 
 
 def _t(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -120,3 +125,77 @@ def decade_title_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def characters_played(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.characters_played(_t(spark, source_dir, "title_principals"))
+
+
+def sentinel_to_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The alias table with every exact missing-value token as NULL."""
+    return _t(spark, source_dir, "title_akas")
+
+
+def read_akas_raw(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The alias table exactly as stored: tokens stay text."""
+    return load_raw_table(spark, source_dir, "title_akas")
+
+
+def catalog_missing_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.catalog_missing_profile({n: load_raw_table(spark, source_dir, n)
+                                      for n in CATALOG_SCHEMAS})
+
+
+def repeated_catalog_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.repeated_rows(load_raw_table(spark, source_dir, "title_akas"), "title_akas",
+                           "titleId").unionByName(
+        R.repeated_rows(load_raw_table(spark, source_dir, "title_principals"),
+                        "title_principals", "tconst"))
+
+
+REPORT_COLUMNS = StructType([StructField("str_decade", StringType()),
+                             StructField("primaryTitle", StringType()),
+                             StructField("top", IntegerType())])
+
+
+def write_report_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top titles per decade written as header-less gzip CSV, then read back."""
+    path = scratch_path(spark, "report-csv")
+    write_csv(top_titles_per_decade(spark, source_dir), path)
+    return read_csv(spark, path, REPORT_COLUMNS)
+
+
+def write_json_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ratings written as JSON lines (nulls kept), then read back with their tconst."""
+    path = scratch_path(spark, "ratings-json")
+    sink_json_lines(load_raw_table(spark, source_dir, "title_ratings")
+                    .select("tconst", "averageRating", "numVotes"), path)
+    lines = read_text_lines(spark, path)
+    return lines.select(F.get_json_object("line", "$.tconst").alias("tconst"), "line")
+
+
+# The eight classic reports, in their usual order, as (name, job).
+CLASSIC_REPORTS = [
+    ("titles_in_language", titles_in_language),
+    ("people_born_before", people_born_before),
+    ("long_titles", long_titles),
+    ("cast_characters", cast_characters),
+    ("adult_titles_by_region", adult_titles_by_region),
+    ("series_by_episode_count", series_by_episode_count),
+    ("top_titles_per_decade", top_titles_per_decade),
+    ("titles_per_genre_rating", titles_per_genre_rating),
+]
+
+
+def catalog_report_run(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Run the eight classic reports and write each as a gzip CSV folder.
+
+    Returns (report, folder, rows) with the row count of each folder as
+    read back.  ``target`` defaults to a fresh folder under the checkpoint
+    root.
+    """
+    root = target or scratch_path(spark, "catalog-reports")
+    out = None
+    for name, job in CLASSIC_REPORTS:
+        folder = f"{root}/{name}"
+        write_csv(job(spark, source_dir), folder)
+        counted = spark.read.text(folder).agg(F.count("*").alias("rows")).select(
+            F.lit(name).alias("report"), F.lit(folder).alias("folder"), "rows")
+        out = counted if out is None else out.unionByName(counted)
+    return out

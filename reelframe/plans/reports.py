@@ -280,3 +280,45 @@ def characters_played(principals: DataFrame) -> DataFrame:
             .select("tconst", "ordering", "nconst",
                     (F.col("pos0") + 1).cast("int").alias("position"),
                     F.variant_get("elem", "$", "string").alias("character")))
+
+
+def catalog_missing_profile(tables: dict[str, DataFrame], token: str = "\\N") -> DataFrame:
+    """Row count and missing cells (NULL or exactly ``token``) for every column.
+
+    One aggregate per table computes all its columns in a single scan; the
+    per-table rows are unpivoted and unioned.
+    """
+    parts = []
+    for name, df in tables.items():
+        aggs = [F.count("*").alias("__rows")]
+        for f in df.schema.fields:
+            c = F.col(f"`{f.name}`")
+            missing = c.isNull()
+            if f.dataType.typeName() == "string":
+                missing = missing | (c == F.lit(token))
+            aggs.append(F.sum(F.when(missing, 1).otherwise(0)).cast("long").alias(f.name))
+        counted = df.agg(*aggs)
+        stacked = F.explode(F.array(*[
+            F.struct(F.lit(f.name).alias("column_name"), F.col(f"`{f.name}`").alias("missing_count"))
+            for f in df.schema.fields]))
+        parts.append(counted.select(F.lit(name).alias("table_name"), F.col("__rows").alias("row_count"),
+                                    stacked.alias("s"))
+                     .select("table_name", "s.column_name", "row_count",
+                             F.coalesce("s.missing_count", F.lit(0)).alias("missing_count")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def repeated_rows(df: DataFrame, table_name: str, title_col: str,
+                  order_col: str = "ordering") -> DataFrame:
+    """Groups of identical rows stored more than once, keyed by title and ordering.
+
+    Rows that agree on (title, ordering) are copies of each other, so the
+    count runs over those two key columns only; it combines map-side.
+    """
+    return (df.groupBy(F.col(title_col).alias("tconst"), F.col(order_col).alias("ordering"))
+            .agg(F.count("*").alias("copies"))
+            .where(F.col("copies") > 1)
+            .select(F.lit(table_name).alias("table_name"), "tconst", "ordering", "copies"))

@@ -22,7 +22,9 @@ def write_csv(df: DataFrame, path: str, header: bool = False, compression: str =
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool = False) -> DataFrame:
     """Read a folder written by ``write_csv`` back with its schema."""
+    # An unquoted empty cell is NULL and a quoted one ("") the empty string.
     return (spark.read.schema(schema).options(**CSV_ROUND_TRIP)
+            .option("nullValue", "\u0000").option("emptyValue", "")
             .option("header", str(header).lower()).option("multiLine", "true")
             .option("mode", "FAILFAST").csv(path))
 
