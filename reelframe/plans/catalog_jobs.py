@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from reelframe.operators.graph import connected_components, hops_from
+from reelframe.operators.sketches import (approx_distinct_per_group, approx_quantiles_per_group,
+                                          frequent_items)
 from reelframe.plans import reports as R
 from reelframe.session import scratch_path
 from reelframe.sources.catalog import CATALOG_SCHEMAS, load_raw_table, load_table
@@ -199,3 +202,34 @@ def catalog_report_run(spark: SparkSession, source_dir: str, target: str | None
             F.lit(name).alias("report"), F.lit(folder).alias("folder"), "rows")
         out = counted if out is None else out.unionByName(counted)
     return out
+
+
+def approx_distinct_titles_per_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct titles per region (HyperLogLog++, about 1% error)."""
+    akas = _t(spark, source_dir, "title_akas").where(F.col("region").isNotNull())
+    return approx_distinct_per_group(akas, "region", "titleId", 0.01, "approx_titles")
+
+
+def approx_runtime_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile runtime per title type."""
+    basics = _t(spark, source_dir, "title_basics").where(F.col("runtimeMinutes").isNotNull())
+    return approx_quantiles_per_group(basics, "titleType", "runtimeMinutes",
+                                      {"p50": 0.5, "p90": 0.9})
+
+
+def approx_frequent_people(spark: SparkSession, source_dir: str) -> DataFrame:
+    """People holding at least 1% of all credits, counts within 0.1% of all credits."""
+    credits = load_raw_table(spark, source_dir, "title_principals")
+    return frequent_items(credits, "nconst", 0.01, 0.001).select(
+        F.col("item").alias("nconst"), F.col("estimate").alias("approx_credits"))
+
+
+def collaboration_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of people connected through shared titles, labelled by smallest nconst."""
+    return connected_components(_t(spark, source_dir, "title_principals"))
+
+
+def collaboration_distance(spark: SparkSession, source_dir: str,
+                           source: str = "nm0000001") -> DataFrame:
+    """Fewest shared-title steps from ``source`` to every reachable person."""
+    return hops_from(_t(spark, source_dir, "title_principals"), source)
