@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from reelframe.operators import models
 from reelframe.operators.graph import connected_components, hops_from
 from reelframe.operators.sketches import (approx_distinct_per_group, approx_quantiles_per_group,
                                           frequent_items)
@@ -233,3 +234,14 @@ def collaboration_distance(spark: SparkSession, source_dir: str,
                            source: str = "nm0000001") -> DataFrame:
     """Fewest shared-title steps from ``source`` to every reachable person."""
     return hops_from(_t(spark, source_dir, "title_principals"), source)
+
+
+def rating_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted ratings of held-out titles from catalog attributes."""
+    return models.rating_regression(_t(spark, source_dir, "title_basics"),
+                                    _t(spark, source_dir, "title_ratings"))
+
+
+def adult_title_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability that a held-out title is adult, from catalog attributes."""
+    return models.adult_title_classifier(_t(spark, source_dir, "title_basics"))
