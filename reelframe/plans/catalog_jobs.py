@@ -17,17 +17,18 @@ from reelframe.operators.sketches import (approx_distinct_per_group, approx_quan
                                           frequent_items)
 from reelframe.plans import reports as R
 from reelframe.session import scratch_path
-from reelframe.sources.catalog import CATALOG_SCHEMAS, load_raw_table, load_table
+from reelframe.sources.catalog import CATALOG_SCHEMAS, load_raw_table, load_table, stored_present
 from reelframe.sources.sinks import read_csv, read_text_lines, write_csv
 from reelframe.sources.sinks import write_json_lines as sink_json_lines
 
 
-def _t(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return load_table(spark, source_dir, name)
+def _t(spark: SparkSession, source_dir: str, name: str, stored_filter=None) -> DataFrame:
+    return load_table(spark, source_dir, name, stored_filter=stored_filter)
 
 
 def titles_in_language(spark: SparkSession, source_dir: str, language: str = "uk") -> DataFrame:
-    return R.titles_in_language(_t(spark, source_dir, "title_akas"), language)
+    akas = _t(spark, source_dir, "title_akas", F.col("language") == F.lit(language))
+    return R.titles_in_language(akas, language)
 
 
 def people_born_before(spark: SparkSession, source_dir: str, year: int = 1901) -> DataFrame:
@@ -39,13 +40,14 @@ def long_titles(spark: SparkSession, source_dir: str, minutes: int = 120) -> Dat
 
 
 def cast_characters(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.cast_characters(_t(spark, source_dir, "title_principals"),
+    return R.cast_characters(_t(spark, source_dir, "title_principals",
+                                stored_present("characters")),
                              _t(spark, source_dir, "name_basics"),
                              _t(spark, source_dir, "title_basics"))
 
 
 def adult_titles_by_region(spark: SparkSession, source_dir: str, k: int = 100) -> DataFrame:
-    return R.adult_titles_by_region(_t(spark, source_dir, "title_akas"),
+    return R.adult_titles_by_region(_t(spark, source_dir, "title_akas", stored_present("region")),
                                     _t(spark, source_dir, "title_basics"), k)
 
 
@@ -80,7 +82,8 @@ def episodes_per_series(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def distinct_adult_titles_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.distinct_adult_titles_by_region(_t(spark, source_dir, "title_akas"),
+    return R.distinct_adult_titles_by_region(_t(spark, source_dir, "title_akas",
+                                                stored_present("region")),
                                              _t(spark, source_dir, "title_basics"))
 
 
@@ -89,7 +92,7 @@ def people_born_19th_century(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def long_movies(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.long_movies(_t(spark, source_dir, "title_basics"))
+    return R.long_movies(_t(spark, source_dir, "title_basics", F.col("titleType") == "movie"))
 
 
 def busiest_people(spark: SparkSession, source_dir: str, k: int = 100) -> DataFrame:

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, IntegerType, StringType, StructField, StructType
 
 from reelframe.functions.catalog import MISSING_TOKEN, nullify
@@ -82,21 +83,31 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType,
 
 
 def load_table(spark: SparkSession, source_dir: str, name: str,
-               fmt: str = "parquet", null_token: str = MISSING_TOKEN) -> DataFrame:
+               fmt: str = "parquet", null_token: str = MISSING_TOKEN,
+               stored_filter: Column | None = None) -> DataFrame:
     """One catalog table by name, with missing-value tokens turned into NULL.
 
     ``fmt='parquet'`` reads ``{source_dir}/{name}.parquet`` (a typed copy whose
     string cells may still hold the token); ``fmt='tsv'`` reads the published
     dump file of that table.  Either way the result has the declared columns.
+
+    ``stored_filter`` is a predicate on the values as stored, applied before
+    the token is replaced.  Predicates on replaced columns cannot reach the
+    Parquet reader, so a job passes its selective string predicates here
+    (for example ``language = 'uk'`` or ``region`` present) to have them
+    pushed into the scan.
     """
     if name not in CATALOG_SCHEMAS:
         raise KeyError(f"unknown catalog table {name!r}")
     if fmt == "parquet":
         df = spark.read.parquet(os.path.join(source_dir, f"{name}.parquet"))
+        if stored_filter is not None:
+            df = df.where(stored_filter)
         return nullify(df, token=null_token)
     if fmt == "tsv":
-        return read_tsv(spark, os.path.join(source_dir, DUMP_FILE_NAMES[name]),
-                        CATALOG_SCHEMAS[name], null_token=null_token)
+        df = read_tsv(spark, os.path.join(source_dir, DUMP_FILE_NAMES[name]),
+                      CATALOG_SCHEMAS[name], null_token=null_token)
+        return df if stored_filter is None else df.where(stored_filter)
     raise ValueError(f"unknown format {fmt!r}")
 
 
@@ -109,3 +120,8 @@ def load_catalog(spark: SparkSession, source_dir: str, fmt: str = "parquet",
                  names: list[str] | None = None) -> dict[str, DataFrame]:
     """Several catalog tables at once, keyed by table name."""
     return {n: load_table(spark, source_dir, n, fmt) for n in (names or CATALOG_SCHEMAS)}
+
+
+def stored_present(col: str, token: str = MISSING_TOKEN) -> Column:
+    """Stored value is neither NULL nor the missing-value token (pushable)."""
+    return F.col(col).isNotNull() & (F.col(col) != F.lit(token))
