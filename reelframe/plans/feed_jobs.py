@@ -32,8 +32,16 @@ def _nodes(spark: SparkSession, source_dir: str) -> DataFrame:
     return field_nodes(feed(spark, source_dir))
 
 
-def read_feed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return line_status(feed(spark, source_dir))
+def read_feed_lines(spark: SparkSession, source_dir: str, fail_on_unparsable: bool = False
+                    ) -> DataFrame:
+    """Each feed line's status: object, not_object or unparsable.
+
+    With ``fail_on_unparsable`` the job stops at the first unparsable line.
+    """
+    f = feed(spark, source_dir)
+    if fail_on_unparsable:
+        keep_objects(f, on_invalid="fail")
+    return line_status(f)
 
 
 def discover_field_paths(spark: SparkSession, source_dir: str) -> DataFrame:

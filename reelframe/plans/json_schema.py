@@ -310,3 +310,18 @@ def schema_diagnostics(records: DataFrame, nodes: DataFrame,
 
 def document_json(document: list) -> str:
     return json.dumps(document, indent=2)
+
+
+def infer_struct_schema(df: DataFrame, col: str, record_id: str | None = None,
+                        keep_nulls: bool = False) -> DataFrame:
+    """Schema of records that are already parsed (a struct or map column).
+
+    Each value is written as JSON with its nulls kept and profiled like a
+    JSON line, so the same type and mode rules apply.
+    """
+    from reelframe.sources.json_lines import field_nodes
+
+    rid = F.col(record_id) if record_id else F.monotonically_increasing_id()
+    records = df.select(rid.alias("record_id"),
+                        F.to_json(F.col(col), {"ignoreNullFields": "false"}).alias("line"))
+    return infer_json_schema(field_nodes(records), keep_nulls=keep_nulls)

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelframe.session import spread
 from reelframe.functions.patterns import DATE_PATTERN, TIME_PATTERN, TIMESTAMP_PATTERN
 from reelframe.sources.json_lines import INT64_MAX, INT64_MIN, clean_text, parse_strict
 
@@ -177,7 +178,7 @@ def key_nodes(records: DataFrame) -> DataFrame:
     Objects inside arrays, however deeply nested, count under the array's
     path; ``pos`` is the pre-order position used by the rewrite.
     """
-    return records.select("record_id", "line").mapInArrow(_key_batches, KEY_SCHEMA)
+    return spread(records.select("record_id", "line")).mapInArrow(_key_batches, KEY_SCHEMA)
 
 
 def _dump(obj) -> str:
@@ -208,7 +209,7 @@ def _mask_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def anonymize_keep_keys(records: DataFrame) -> DataFrame:
     """Object lines with values masked and keys kept; one pass, no shuffle."""
-    return records.select("record_id", "line").mapInArrow(
+    return spread(records.select("record_id", "line")).mapInArrow(
         _mask_batches, "record_id long, line string")
 
 

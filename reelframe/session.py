@@ -61,3 +61,19 @@ def materialize(df: DataFrame, job: str = "stage") -> DataFrame:
     path = scratch_path(df.sparkSession, job)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before per-row Python work, when needed.
+
+    A large table arrives in many file splits and is left as it is; a table
+    read as one or a few splits (one big row group, say) would run its
+    Python step in a single task, so it is round-robin repartitioned to the
+    cluster's default parallelism.  Streaming frames are left alone.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

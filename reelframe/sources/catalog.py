@@ -125,3 +125,28 @@ def load_catalog(spark: SparkSession, source_dir: str, fmt: str = "parquet",
 def stored_present(col: str, token: str = MISSING_TOKEN) -> Column:
     """Stored value is neither NULL nor the missing-value token (pushable)."""
     return F.col(col).isNotNull() & (F.col(col) != F.lit(token))
+
+
+def read_delimited(spark: SparkSession, path: str, sep: str = ",", multiline: bool = False,
+                   header_names: bool = True) -> DataFrame:
+    """Headed CSV or TSV as untyped strings named by the header.
+
+    Every cell stays text (``\\N`` and 'null' included); empty and absent
+    cells are NULL, the two ways a delimited value can be missing.  A quoted
+    empty cell ("") is the empty string.  Spark would rename awkward headers (duplicates,
+    empty names), so with ``header_names`` the header line is read as
+    text and its cells become the column names, as written.
+    """
+    df = (spark.read.option("header", "true").option("inferSchema", "false")
+          .option("sep", sep).option("quote", '"').option("escape", '"')
+          .option("multiLine", str(multiline).lower()).option("nullValue", "\u0000")
+          .option("emptyValue", "").csv(path))
+    if not header_names:
+        return df
+    first = spark.read.text(path).limit(1).collect()
+    if not first:
+        return df
+    names = first[0][0].rstrip("\r").split(sep)
+    if len(names) != len(df.columns):
+        return df
+    return df.toDF(*names)

@@ -33,6 +33,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelframe.session import spread
+
 INT64_MIN, INT64_MAX = -(2 ** 63), 2 ** 63 - 1
 
 ELEM_TYPE = pa.struct([("kind", pa.string()), ("text", pa.string()), ("size", pa.int32())])
@@ -149,12 +151,13 @@ def _status_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 def field_nodes(records: DataFrame) -> DataFrame:
     """The node table of ``records(record_id, line)``; non-object lines give no nodes."""
-    return records.select("record_id", "line").mapInArrow(_nodes_of_batches, NODE_SCHEMA)
+    return spread(records.select("record_id", "line")).mapInArrow(_nodes_of_batches, NODE_SCHEMA)
 
 
 def classify_lines(records: DataFrame) -> DataFrame:
     """``(record_id, line, status)``; status is 'object', 'not_object' or 'unparsable'."""
-    return records.select("record_id", "line").mapInArrow(_status_of_batches, STATUS_SCHEMA)
+    return spread(records.select("record_id", "line")).mapInArrow(_status_of_batches,
+                                                                  STATUS_SCHEMA)
 
 
 def line_status(records: DataFrame) -> DataFrame:
@@ -175,16 +178,17 @@ def read_json_lines(spark, path: str, on_invalid: str = "skip") -> DataFrame:
 
 
 def keep_objects(records: DataFrame, on_invalid: str = "skip") -> DataFrame:
-    """Only the object lines of ``records``; optionally fail on unparsable text.
+    """Only the object lines of ``records``.
 
-    The fail-fast check sits in a filter so the optimizer cannot drop it.
+    With ``on_invalid='fail'`` the lines are checked first (one pass that
+    stops at the first unparsable line) and a ``ValueError`` names it.
     """
     classified = classify_lines(records)
     if on_invalid == "fail":
-        check = F.when(F.col("status") == "unparsable",
-                       F.raise_error(F.concat(F.lit("unparsable JSON line, record "),
-                                              F.col("record_id").cast("string"))))
-        classified = classified.where(check.isNull())
+        bad = (classified.where(F.col("status") == "unparsable")
+               .select("record_id").limit(1).collect())
+        if bad:
+            raise ValueError(f"unparsable JSON line, record {bad[0][0]}")
     elif on_invalid != "skip":
         raise ValueError("on_invalid must be 'skip' or 'fail'")
     return classified.where(F.col("status") == "object").select("record_id", "line")
