@@ -17,7 +17,7 @@ from reelframe.plans import feed_profile as P
 from reelframe.plans import json_schema as S
 from reelframe.plans import masking as M
 from reelframe.plans.schema_inference import infer_record_schema as _record_schema
-from reelframe.session import scratch_path
+from reelframe.session import materialize, scratch_path
 from reelframe.sources.catalog import load_raw_table
 from reelframe.sources.feed import parse_feed_timestamp, with_line_facts
 from reelframe.sources.json_lines import field_nodes, keep_objects, line_status
@@ -107,24 +107,20 @@ def evolve_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """December records evolving the schema of November.
 
     The seed is the schema inferred from November's records, with REQUIRED
-    on the fields every November object holds with a value; December's
-    records then add fields, widen types and (``infer_mode``) relax REQUIRED
-    fields that meet nulls.
+    on the top-level fields every November object holds with a value;
+    December's records then add fields, widen types and (``infer_mode``)
+    relax REQUIRED fields that meet nulls.
     """
     f = feed(spark, source_dir)
-    month = F.month(F.col("received_at"))
+    month = F.month(P.utc_day("received_at"))
     nov, dec = f.where(month == 11), f.where(month == 12)
-    nov_nodes = field_nodes(nov)
-    seed_rows = S.schema_fields(S.infer_json_schema(nov_nodes))
-    total = keep_objects(nov).count()
-    filled = (P.classify_nodes(nov_nodes).where(F.col("hard"))
-              .select(F.lower("path").alias("field"), "record_id").distinct()
-              .groupBy("field").count()
-              .where(F.col("count") == total).select("field"))
-    seed = seed_rows.join(filled.withColumn("all", F.lit(True)), "field", "left") \
-        .withColumn("mode", F.when(F.col("all") & (F.col("mode") == "NULLABLE")
-                                   & (F.col("depth") == 1), F.lit("REQUIRED"))
-                    .otherwise(F.col("mode")))
+    nov_profile = materialize(S.schema_profile(field_nodes(nov)), "november-profile")
+    objects = keep_objects(nov).count()
+    seed = (S.schema_fields(S.resolve_schema(nov_profile))
+            .join(nov_profile.select("field", "hard_count"), "field")
+            .withColumn("mode", F.when((F.col("depth") == 1) & (F.col("mode") == "NULLABLE")
+                                       & (F.col("hard_count") == objects), F.lit("REQUIRED"))
+                        .otherwise(F.col("mode"))))
     document = S.schema_document(seed.withColumn("status", F.lit("ok")))
     evolved = S.evolve_schema(field_nodes(dec), S.seed_profile(spark, document), infer_mode=True)
     return evolved.select("field", "name", "type", "mode", "status", "seed_type", "seed_mode",
@@ -134,7 +130,7 @@ def evolve_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 def merge_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Value-kind profiles of November and December stored as tables, then merged."""
     f = feed(spark, source_dir)
-    month = F.month(F.col("received_at"))
+    month = F.month(P.utc_day("received_at"))
     root = scratch_path(spark, "feed-profiles")
     paths = []
     for m in (11, 12):

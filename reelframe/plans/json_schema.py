@@ -29,8 +29,8 @@ from reelframe.session import materialize
 from reelframe.sources.json_lines import line_status
 
 PROFILE_SCHEMA = ("field string, parent string, depth int, type_mask int, shape_mask int, "
-                  "hard boolean, required boolean, first struct<soft:boolean,record_id:bigint,"
-                  "pos:int,name:string>")
+                  "hard boolean, hard_count bigint, required boolean, "
+                  "first struct<soft:boolean,record_id:bigint,pos:int,name:string>")
 
 
 def _canonical(keys: Column, sanitize_names: bool) -> Column:
@@ -40,7 +40,7 @@ def _canonical(keys: Column, sanitize_names: bool) -> Column:
 
 def schema_profile(nodes: DataFrame, sanitize_names: bool = False,
                    quoted_values_are_strings: bool = False) -> DataFrame:
-    """One row per case-folded field: masks, hard flag and first occurrence."""
+    """One row per case-folded field: masks, hard flag and count, first occurrence."""
     c = classify_nodes(nodes, quoted_values_are_strings)
     lkeys = _canonical(F.col("keys"), sanitize_names)
     name = sanitize_key(F.col("key")) if sanitize_names else F.col("key")
@@ -55,8 +55,8 @@ def schema_profile(nodes: DataFrame, sanitize_names: bool = False,
     return c.groupBy("field").agg(
         F.first("parent").alias("parent"), F.first("depth").alias("depth"),
         F.bit_or("tbit").alias("type_mask"), F.bit_or("shape_bit").alias("shape_mask"),
-        F.bool_or("hard").alias("hard"), F.lit(False).alias("required"),
-        F.min("first").alias("first"))
+        F.bool_or("hard").alias("hard"), F.sum(F.col("hard").cast("long")).alias("hard_count"),
+        F.lit(False).alias("required"), F.min("first").alias("first"))
 
 
 def _profile_of_classified(c: DataFrame) -> DataFrame:
@@ -69,8 +69,8 @@ def _profile_of_classified(c: DataFrame) -> DataFrame:
         .alias("first")).groupBy("field").agg(
         F.first("parent").alias("parent"), F.first("depth").alias("depth"),
         F.bit_or("tbit").alias("type_mask"), F.bit_or("shape_bit").alias("shape_mask"),
-        F.bool_or("hard").alias("hard"), F.lit(False).alias("required"),
-        F.min("first").alias("first"))
+        F.bool_or("hard").alias("hard"), F.sum(F.col("hard").cast("long")).alias("hard_count"),
+        F.lit(False).alias("required"), F.min("first").alias("first"))
 
 
 def merge_schema_profiles(*profiles: DataFrame) -> DataFrame:
@@ -81,8 +81,8 @@ def merge_schema_profiles(*profiles: DataFrame) -> DataFrame:
     return union.groupBy("field").agg(
         F.first("parent").alias("parent"), F.first("depth").alias("depth"),
         F.bit_or("type_mask").alias("type_mask"), F.bit_or("shape_mask").alias("shape_mask"),
-        F.bool_or("hard").alias("hard"), F.bool_or("required").alias("required"),
-        F.min("first").alias("first"))
+        F.bool_or("hard").alias("hard"), F.sum("hard_count").alias("hard_count"),
+        F.bool_or("required").alias("required"), F.min("first").alias("first"))
 
 
 def _mode_with_required(infer_mode: bool) -> Column:
@@ -234,7 +234,7 @@ def seed_profile(spark: SparkSession, document: list | dict) -> DataFrame:
                 shape = SHAPE["array_record"] if mode == "REPEATED" else SHAPE["record"]
             else:
                 shape = SHAPE["array_scalar"] if mode == "REPEATED" else SHAPE["scalar"]
-            rows.append((".".join(k), ".".join(keys), len(k), BIT[ftype], shape, True,
+            rows.append((".".join(k), ".".join(keys), len(k), BIT[ftype], shape, True, 0,
                          mode == "REQUIRED", (False, -1, pos, f["name"])))
             if ftype == "RECORD":
                 walk(f.get("fields", []), k)

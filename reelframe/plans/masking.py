@@ -213,8 +213,57 @@ def anonymize_keep_keys(records: DataFrame) -> DataFrame:
         _mask_batches, "record_id long, line string")
 
 
-def apply_aliases(records: DataFrame, keys: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Object lines with keys replaced from ``aliases`` and values masked."""
+# Largest alias dictionary shipped to every task; beyond it aliases travel by join.
+MAX_BROADCAST_ALIASES = 100_000
+
+
+def _rewrite_by_path(value: dict, table: dict, path: tuple) -> dict:
+    out = {}
+    for key, v in value.items():
+        k = clean_text(key)
+        out[table[(path, k)]] = _rewrite_by_path_any(v, table, path + (k,))
+    return out
+
+
+def _rewrite_by_path_any(v, table, path):
+    if isinstance(v, dict):
+        return _rewrite_by_path(v, table, path)
+    if isinstance(v, list):
+        return [_rewrite_by_path_any(e, table, path) for e in v]
+    return _mask_value(v)
+
+
+def _mask_with_table(broadcast_table):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = broadcast_table.value
+        for batch in batches:
+            out_ids, out_lines = [], []
+            for rid, line in zip(batch.column("record_id").to_pylist(),
+                                 batch.column("line").to_pylist()):
+                status, value = parse_strict(line)
+                if status == "object":
+                    out_ids.append(rid)
+                    out_lines.append(_dump(_rewrite_by_path(value, table, ())))
+            yield pa.RecordBatch.from_pydict({"record_id": out_ids, "line": out_lines},
+                                             schema=OUT_SCHEMA)
+    return run
+
+
+def apply_aliases(records: DataFrame, keys: DataFrame, aliases: DataFrame,
+                  max_broadcast: int = MAX_BROADCAST_ALIASES) -> DataFrame:
+    """Object lines with keys replaced from ``aliases`` and values masked.
+
+    When the dictionary has at most ``max_broadcast`` entries (checked by
+    fetching one more), it is broadcast and each line is rewritten in one
+    pass.  A larger dictionary (keys that are really data) is joined to the
+    key occurrences instead, gathered per record and applied in order.
+    """
+    entries = aliases.select("parent_keys", "key_name", "alias").limit(max_broadcast + 1).collect()
+    if len(entries) <= max_broadcast:
+        table = {(tuple(r.parent_keys), r.key_name): r.alias for r in entries}
+        shipped = records.sparkSession.sparkContext.broadcast(table)
+        return spread(records.select("record_id", "line")).mapInArrow(
+            _mask_with_table(shipped), "record_id long, line string")
     per_record = (keys.join(aliases.select("parent_keys", "key_name", "alias"),
                             ["parent_keys", "key_name"])
                   .groupBy("record_id")
@@ -223,7 +272,7 @@ def apply_aliases(records: DataFrame, keys: DataFrame, aliases: DataFrame) -> Da
     return joined.mapInArrow(_mask_batches, "record_id long, line string")
 
 
-def anonymize_records(records: DataFrame) -> DataFrame:
+def anonymize_records(records: DataFrame, max_broadcast: int = MAX_BROADCAST_ALIASES) -> DataFrame:
     """Object lines with keys aliased and values masked, structure kept."""
     keys = key_nodes(records)
-    return apply_aliases(records, keys, key_aliases(keys))
+    return apply_aliases(records, keys, key_aliases(keys), max_broadcast)

@@ -46,14 +46,19 @@ def _run(stream: DataFrame, checkpoint: str, handler) -> None:
 
 # --- latest record per title -------------------------------------------------------
 
-def latest_candidates(batch: DataFrame, max_delay: str = "3 days") -> DataFrame:
-    """Object lines with a string tconst and a parsable updated, not too late."""
+def latest_candidates(batch: DataFrame, max_delay_seconds: int = 3 * 86_400) -> DataFrame:
+    """Object lines with a string tconst and a parsable updated, not too late.
+
+    A row that arrived more than ``max_delay_seconds`` after its updated
+    time is ignored (compared as instants, whatever the session time zone).
+    """
     facts = with_line_facts(batch.select("record_id", "received_at", "line"))
     updated = parse_feed_timestamp("updated_text")
+    delay = F.unix_micros("received_at") - F.unix_micros("updated")
     return (facts.where((F.col("status") == "object") & F.col("tconst").isNotNull())
             .withColumn("updated", updated)
             .where(F.col("updated").isNotNull()
-                   & (F.col("received_at") <= F.col("updated") + F.expr(f"INTERVAL {max_delay}")))
+                   & (delay <= F.lit(max_delay_seconds * 1_000_000)))
             .select("tconst", "record_id", "updated", "received_at", "line"))
 
 
@@ -66,12 +71,12 @@ def latest_per_title(rows: DataFrame) -> DataFrame:
 
 
 def run_latest_per_title(stream: DataFrame, target: str, checkpoint: str,
-                         max_delay: str = "3 days") -> DataFrame:
+                         max_delay_seconds: int = 3 * 86_400) -> DataFrame:
     spark = stream.sparkSession
     table = VersionedTable(spark, target)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = latest_per_title(latest_candidates(batch, max_delay))
+        fresh = latest_per_title(latest_candidates(batch, max_delay_seconds))
         old = table.previous(batch_id)
         merged = fresh if old is None else latest_per_title(old.unionByName(fresh))
         table.write(merged, batch_id)

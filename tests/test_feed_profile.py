@@ -80,6 +80,9 @@ def test_key_aliases_and_anonymize(spark, feed_case):
     assert got == table
     masked = {r.record_id: json.loads(r.line) for r in M.anonymize_records(feed).collect()}
     assert masked == B.anonymize(records)
+    joined = {r.record_id: json.loads(r.line)
+              for r in M.anonymize_records(feed, max_broadcast=3).collect()}
+    assert joined == masked
     kept = {r.record_id: r.line for r in M.anonymize_keep_keys(feed).collect()}
     want = B.anonymize(records, keep_keys=True)
     assert set(kept) == set(want)
