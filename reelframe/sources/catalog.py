@@ -128,17 +128,19 @@ def stored_present(col: str, token: str = MISSING_TOKEN) -> Column:
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ",", multiline: bool = False,
-                   header_names: bool = True) -> DataFrame:
+                   header_names: bool = True, quote: str | None = '"') -> DataFrame:
     """Headed CSV or TSV as untyped strings named by the header.
 
     Every cell stays text (``\\N`` and 'null' included); empty and absent
     cells are NULL, the two ways a delimited value can be missing.  A quoted
-    empty cell ("") is the empty string.  Spark would rename awkward headers (duplicates,
+    empty cell ("") is the empty string; ``quote=None`` makes quotes ordinary
+    characters (as in the catalog's TSV dumps).  Spark would rename awkward headers (duplicates,
     empty names), so with ``header_names`` the header line is read as
     text and its cells become the column names, as written.
     """
     df = (spark.read.option("header", "true").option("inferSchema", "false")
-          .option("sep", sep).option("quote", '"').option("escape", '"')
+          .option("sep", sep).option("quote", quote if quote is not None else "")
+          .option("escape", quote if quote is not None else "\\")
           .option("multiLine", str(multiline).lower()).option("nullValue", "\u0000")
           .option("emptyValue", "").csv(path))
     if not header_names:
