@@ -15,9 +15,11 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelframe.session import materialize
+
 
 def approx_distinct_per_group(df: DataFrame, key: str, value: str, rsd: float = 0.01,
                               name: str = "approx_distinct") -> DataFrame:
@@ -75,14 +77,13 @@ def frequent_items(df: DataFrame, col: str, min_share: float, error: float = 0.0
     k = int(1 / error)
     summaries = df.select(F.col(col).cast("string")).mapInArrow(
         _misra_gries(k), "item string, count long, rows long")
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("estimate"),
-                                           F.sum("rows").alias("rows"))
-    # The merged summaries hold at most k rows per input partition, so a
-    # window over all of them is small.
-    total = F.sum("rows").over(Window.partitionBy())
-    return (merged.withColumn("total", total)
-            .where(F.col("item").isNotNull())
-            .where(F.col("estimate") >= F.lit(min_share - error) * F.col("total"))
+    merged = materialize(summaries.groupBy("item").agg(F.sum("count").alias("estimate"),
+                                                       F.sum("rows").alias("rows")),
+                         "frequent-items")
+    # The row count is one number, summed from one partial per partition.
+    total = merged.where(F.col("item").isNull()).agg(F.sum("rows")).first()[0] or 0
+    return (merged.where(F.col("item").isNotNull()
+                         & (F.col("estimate") >= F.lit((min_share - error) * total)))
             .select(F.col("item"), F.col("estimate").cast("double").alias("estimate")))
 
 
