@@ -29,25 +29,10 @@ from reelframe.sources import dumps as D
 PAYLOAD = D.TITLE_COLUMNS[1:]
 
 
-def _candidates(base: DataFrame, valid: DataFrame) -> DataFrame:
-    """Catalog rows (priority 0) and valid dump rows (priority 1) in one shape."""
-    base_rows = base.select(
-        "tconst", F.lit(0).alias("prio"), F.lit(None).cast("date").alias("dump_day"),
-        F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("int").alias("line_no"),
-        *PAYLOAD)
-    dump_rows = valid.select("tconst", F.lit(1).alias("prio"), "dump_day", "file_name",
-                             "line_no", *PAYLOAD)
-    return base_rows.unionByName(dump_rows)
-
-
 def merge_latest(base: DataFrame, valid: DataFrame) -> DataFrame:
     """Catalog after applying ``valid`` dump rows; adds ``last_dump_day``."""
-    rows = _candidates(base, valid)
-    key = F.struct("prio", "dump_day", "file_name", "line_no")
-    winner = rows.groupBy("tconst").agg(
-        F.max_by(F.struct("dump_day", *PAYLOAD), key).alias("w"))
-    return winner.select("tconst", *[F.col(f"w.{c}").alias(c) for c in PAYLOAD],
-                         F.col("w.dump_day").alias("last_dump_day"))
+    start = base.select("tconst", *PAYLOAD, F.lit(None).cast("date").alias("last_dump_day"))
+    return merge_onto(start, valid)
 
 
 def upsert_title_dumps(basics: DataFrame, dump_lines: DataFrame) -> DataFrame:
@@ -177,7 +162,11 @@ class DumpCatalogWriter:
 
 
 def merge_onto(current: DataFrame, valid: DataFrame) -> DataFrame:
-    """Like ``merge_latest`` but keeps the ``last_dump_day`` already recorded."""
+    """Apply valid dump rows to a catalog that already carries ``last_dump_day``.
+
+    Catalog rows rank below every dump row; among dump rows the latest
+    (day, file, line) wins.  One aggregation, combined map-side.
+    """
     base_rows = current.select(
         "tconst", F.lit(0).alias("prio"), F.col("last_dump_day").alias("dump_day"),
         F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("int").alias("line_no"),
