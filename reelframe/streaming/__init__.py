@@ -1,8 +1,9 @@
 """Structured Streaming versions of the feed and dump jobs.
 
 Each job takes a streaming DataFrame (any source: files landing in a
-folder, a message bus) and writes its result as a versioned table through
-``foreachBatch``.  Every batch builds version ``b`` from version ``b-1`` and
+folder, a message bus) and writes its result through ``foreachBatch``: as a
+versioned table when the result is small, or as a merge log (per-batch
+deltas plus periodic snapshots) when it is keyed by title or line.  Every batch builds version ``b`` from version ``b-1`` and
 commits it with a marker, so a batch that is re-run after a failure rewrites
 the same version and a restart from the checkpoint never counts a line twice.
 """

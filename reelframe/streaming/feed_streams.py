@@ -22,7 +22,7 @@ from reelframe.functions.typing import output_type
 from reelframe.sources import dumps as D
 from reelframe.sources.feed import parse_feed_timestamp, with_line_facts
 from reelframe.sources.json_lines import field_nodes
-from reelframe.streaming.tables import VersionedTable
+from reelframe.streaming.tables import MergeLog, VersionedTable
 
 FEED_SCHEMA = StructType([
     StructField("record_id", LongType(), False), StructField("partner", StringType(), False),
@@ -71,19 +71,16 @@ def latest_per_title(rows: DataFrame) -> DataFrame:
 
 
 def run_latest_per_title(stream: DataFrame, target: str, checkpoint: str,
-                         max_delay_seconds: int = 3 * 86_400) -> DataFrame:
+                         max_delay_seconds: int = 3 * 86_400, compact_every: int = 8) -> DataFrame:
+    """Latest record per title as lines stream in, kept as deltas plus snapshots."""
     spark = stream.sparkSession
-    table = VersionedTable(spark, target)
+    log = MergeLog(spark, target, latest_per_title, compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = latest_per_title(latest_candidates(batch, max_delay_seconds))
-        old = table.previous(batch_id)
-        merged = fresh if old is None else latest_per_title(old.unionByName(fresh))
-        table.write(merged, batch_id)
+        log.append(latest_per_title(latest_candidates(batch, max_delay_seconds)), batch_id)
 
     _run(stream, checkpoint, handle)
-    out = table.read()
-    return out.select("tconst", "record_id", "updated", "line")
+    return log.read().select("tconst", "record_id", "updated", "line")
 
 
 # --- first delivery of each distinct line ------------------------------------------
@@ -96,19 +93,21 @@ def first_deliveries(rows: DataFrame) -> DataFrame:
             .select("line_key", "f.record_id", "f.received_at", "f.line"))
 
 
-def run_feed_dedup(stream: DataFrame, target: str, checkpoint: str) -> DataFrame:
+def run_feed_dedup(stream: DataFrame, target: str, checkpoint: str,
+                   compact_every: int = 8) -> DataFrame:
+    """First delivery of each distinct line, kept as deltas plus snapshots."""
     spark = stream.sparkSession
-    table = VersionedTable(spark, target)
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return first_deliveries(rows.drop("line_key"))
+
+    log = MergeLog(spark, target, merge, compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_deliveries(batch)
-        old = table.previous(batch_id)
-        merged = fresh if old is None else first_deliveries(
-            old.drop("line_key").unionByName(fresh.drop("line_key")))
-        table.write(merged, batch_id)
+        log.append(first_deliveries(batch), batch_id)
 
     _run(stream, checkpoint, handle)
-    return table.read().select("record_id", "received_at", "line")
+    return log.read().select("record_id", "received_at", "line")
 
 
 # --- arrivals per partner and hour ---------------------------------------------------
@@ -231,29 +230,44 @@ def dump_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) ->
             .parquet(landing))
 
 
-def run_dump_upsert(stream: DataFrame, base: DataFrame, target: str, checkpoint: str) -> DataFrame:
+def run_dump_upsert(stream: DataFrame, base: DataFrame, target: str, checkpoint: str,
+                    compact_every: int = 8) -> DataFrame:
     """Merge dump lines into the catalog batch by batch; quarantine invalid lines.
 
-    Version ``b`` of the catalog is version ``b-1`` (or ``base``) with the
-    batch's valid lines applied, last line winning; invalid lines of the
-    batch go to the quarantine table under the same version.
+    Each batch appends its valid lines (with their day, file and line number)
+    to a merge log; invalid lines go to the quarantine table under the batch's
+    version.  The catalog is the last line per tconst over the catalog rows
+    and every logged line, so a batch costs what its own lines cost and
+    compaction folds the log into snapshots every ``compact_every`` batches.
     """
     spark = stream.sparkSession
-    catalog = VersionedTable(spark, f"{target}/catalog")
     quarantine = VersionedTable(spark, f"{target}/quarantine")
-    start = base.select("tconst", *dump_merge.PAYLOAD,
-                        F.lit(None).cast("date").alias("last_dump_day"))
+    start = base.select("tconst", F.lit(0).alias("prio"),
+                        F.lit(None).cast("date").alias("dump_day"),
+                        F.lit(None).cast("string").alias("file_name"),
+                        F.lit(None).cast("int").alias("line_no"), *dump_merge.PAYLOAD)
+
+    def merge(rows: DataFrame) -> DataFrame:
+        key = F.struct("prio", "dump_day", "file_name", "line_no")
+        winner = rows.groupBy("tconst").agg(F.max_by(F.struct(
+            "prio", "dump_day", "file_name", "line_no", *dump_merge.PAYLOAD), key).alias("w"))
+        return winner.select("tconst", *[F.col(f"w.{c}").alias(c) for c in
+                                         ["prio", "dump_day", "file_name", "line_no",
+                                          *dump_merge.PAYLOAD]])
+
+    log = MergeLog(spark, f"{target}/catalog", merge, compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = D.checked_lines(batch)
         quarantine.write(checked.where(F.col("reason").isNotNull())
                          .select("record_id", "file_name", "line_no", "dump_day", "reason"),
                          batch_id)
+        typed = D.typed_title_columns()
         valid = checked.where(F.col("reason").isNull()).select(
-            "dump_day", "file_name", "line_no", *D.typed_title_columns())
-        current = catalog.previous(batch_id)
-        catalog.write(dump_merge.merge_onto(start if current is None else current, valid),
-                      batch_id)
+            typed[0], F.lit(1).alias("prio"), "dump_day", "file_name", "line_no", *typed[1:])
+        log.append(valid, batch_id)
 
     _run(stream, checkpoint, handle)
-    return catalog.read()
+    rows = log._rows()
+    merged = merge(start if rows is None else start.unionByName(rows))
+    return merged.select("tconst", *dump_merge.PAYLOAD, F.col("dump_day").alias("last_dump_day"))

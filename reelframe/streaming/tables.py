@@ -60,3 +60,47 @@ class VersionedTable:
         df.write.mode("overwrite").parquet(self._version_path(version))
         fs, marker = self._fs(f"{self.root}/_commits/{version:012d}")
         fs.create(marker, True).close()
+
+
+@dataclass
+class MergeLog:
+    """A result kept as snapshots plus per-batch deltas, merged on read.
+
+    For results whose merge rule is order-free and idempotent (latest by a
+    key, first by a key, last-line-wins by position): each micro-batch
+    appends only its own rows (cost proportional to the batch), and every
+    ``compact_every`` batches the rows so far are merged into a snapshot so
+    reads stay cheap.  ``merge`` maps a union of row sets (snapshot and
+    deltas share one schema) to the merged result in that same schema.
+    """
+
+    spark: SparkSession
+    root: str
+    merge: object
+    compact_every: int = 8
+
+    def __post_init__(self) -> None:
+        self.deltas = VersionedTable(self.spark, f"{self.root}/deltas")
+        self.snapshots = VersionedTable(self.spark, f"{self.root}/snapshots")
+
+    def _rows(self, upto: int | None = None) -> DataFrame | None:
+        snaps = [v for v in self.snapshots.committed() if upto is None or v <= upto]
+        parts = [self.snapshots.read(snaps[-1])] if snaps else []
+        after = snaps[-1] if snaps else -1
+        parts += [self.deltas.read(v) for v in self.deltas.committed()
+                  if v > after and (upto is None or v <= upto)]
+        if not parts:
+            return None
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        self.deltas.write(rows, batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            self.snapshots.write(self.merge(self._rows(batch_id)), batch_id)
+
+    def read(self) -> DataFrame | None:
+        rows = self._rows()
+        return None if rows is None else self.merge(rows)

@@ -51,7 +51,9 @@ def _stream_over(spark, feed, tmp_path, order):
 
 def test_latest_per_title(spark, feed, tmp_path):
     stream = _stream_over(spark, feed, tmp_path, ["received_at", "record_id"])
-    got = S.run_latest_per_title(stream, str(tmp_path / "out"), str(tmp_path / "ck"))
+    got = S.run_latest_per_title(stream, str(tmp_path / "out"), str(tmp_path / "ck"),
+                                 compact_every=2)
+    assert os.listdir(tmp_path / "out" / "snapshots" / "_commits")
     want = S.latest_per_title(S.latest_candidates(feed)).select("tconst", "record_id",
                                                                 "updated", "line")
     assert rows_of(got) == rows_of(want)
@@ -59,7 +61,7 @@ def test_latest_per_title(spark, feed, tmp_path):
 
 def test_dedup(spark, feed, tmp_path):
     stream = _stream_over(spark, feed, tmp_path, ["received_at", "record_id"])
-    got = S.run_feed_dedup(stream, str(tmp_path / "out"), str(tmp_path / "ck"))
+    got = S.run_feed_dedup(stream, str(tmp_path / "out"), str(tmp_path / "ck"), compact_every=3)
     want = S.first_deliveries(feed).select("record_id", "received_at", "line")
     assert rows_of(got) == rows_of(want)
     assert got.count() == feed.select("line").distinct().count()
@@ -108,9 +110,9 @@ def test_dump_upsert_with_restart(spark, sf001, tmp_path):
     base = load_table(spark, sf001, "title_basics")
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     _move_later(staged, landing, files[:1])
-    S.run_dump_upsert(S.dump_stream(spark, landing), base, out, ck)
+    S.run_dump_upsert(S.dump_stream(spark, landing), base, out, ck, compact_every=2)
     _move_later(staged, landing, files[1:])
-    got = S.run_dump_upsert(S.dump_stream(spark, landing), base, out, ck)
+    got = S.run_dump_upsert(S.dump_stream(spark, landing), base, out, ck, compact_every=2)
     want = dump_merge.upsert_title_dumps(base, lines)
     assert rows_of(got) == rows_of(want)
     q = spark.read.parquet(*[os.path.join(out, "quarantine", d)
