@@ -2,9 +2,9 @@
 
 Every job: ``run_*(stream, target, checkpoint, ...)`` starts a query over a
 streaming DataFrame, processes what is available (``availableNow``) and
-returns the result table read back.  ``target`` is where the versioned
-result lives and ``checkpoint`` where Spark keeps stream progress; both
-must be on shared storage.  Results are merged with idempotent rules (max,
+returns the result read back.  ``target`` is where the result (a versioned
+table or a merge log) lives and ``checkpoint`` where Spark keeps stream
+progress; both must be on shared storage.  Results are merged with idempotent rules (max,
 min, OR, replace-by-key), so a re-run batch leaves them unchanged.
 """
 
