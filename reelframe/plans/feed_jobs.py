@@ -214,3 +214,19 @@ def late_records(feed_df: DataFrame, max_seconds: int = 3600) -> DataFrame:
 def late_feed_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Feed records that arrived more than an hour after their updated time."""
     return late_records(feed(spark, source_dir))
+
+
+def schema_document_json(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The feed's schema document as one JSON text, plus the Spark schema it maps to.
+
+    The resolved fields (one row per field, bounded by ``max_fields``) are
+    rendered on the driver into the warehouse document format: a list of
+    ``{fields, mode, name, type}`` objects, siblings ordered by lower-cased
+    name.  Returns one row: document, field_count and spark_schema (DDL).
+    """
+    resolved = S.infer_json_schema(_nodes(spark, source_dir))
+    document = S.schema_document(resolved)
+    struct = S.to_struct_type(document)
+    fields = resolved.where(F.col("status") == "ok").count()
+    return spark.createDataFrame([(S.document_json(document), fields, struct.simpleString())],
+                                 "document string, field_count bigint, spark_schema string")

@@ -242,3 +242,18 @@ def test_mask_values_table(spark, sf001):
         assert m.primaryName == (None if o.primaryName is None else B.mask_value(o.primaryName))
         assert m.birthYear == (None if o.birthYear is None else 1)
     assert df.schema == raw.schema
+
+
+def test_schema_document_json(spark, sf001):
+    row = J.schema_document_json(spark, sf001).first()
+    doc = json.loads(row.document)
+    assert isinstance(doc, list) and doc
+    assert all(list(f)[-3:] == ["mode", "name", "type"] for f in doc)
+    names = [f["name"].lower() for f in doc]
+    assert names == sorted(names)
+
+    def count(fields):
+        return sum(1 + count(f.get("fields", [])) for f in fields
+                   if f["name"] != "__unknown__")
+    assert count(doc) == row.field_count
+    assert row.spark_schema.startswith("struct<")
