@@ -134,7 +134,12 @@ class DumpCatalogWriter:
         return self.spark.read.parquet(*paths)
 
     def apply(self, base: DataFrame, dump_lines: DataFrame, max_days: int | None = None) -> list[str]:
-        """Apply every dump day not yet applied (at most ``max_days``); returns them."""
+        """Apply every dump day not yet applied (at most ``max_days``); returns them.
+
+        Days are applied in order and only after the last applied day; a day
+        that shows up late, older than one already applied, is left out
+        (merging it would reorder history) until the catalog is rebuilt.
+        """
         checked = D.checked_lines(dump_lines)
         days = sorted(str(r[0]) for r in
                       checked.select("dump_day").distinct().collect() if r[0] is not None)
