@@ -230,3 +230,30 @@ def schema_document_json(spark: SparkSession, source_dir: str) -> DataFrame:
     fields = resolved.where(F.col("status") == "ok").count()
     return spark.createDataFrame([(S.document_json(document), fields, struct.simpleString())],
                                  "document string, field_count bigint, spark_schema string")
+
+
+def feed_conformance(feed_df: DataFrame) -> DataFrame:
+    """Per partner: object records, those whose every field agrees with the feed's schema.
+
+    The schema is inferred from all partners (nulls kept).  A record falls
+    out when it holds a field the schema had to drop -- a type or mode
+    conflict, an invalid array, or anything under such a field.  Only the
+    offending record ids are shuffled; the field table is one row per field.
+    """
+    nodes = field_nodes(feed_df)
+    resolved = S.infer_json_schema(nodes, keep_nulls=True)
+    dropped = resolved.where(F.col("status").isin("conflict", "hidden")).select("field")
+    bad = (nodes.select("record_id", F.lower("path").alias("field"))
+           .join(dropped, "field", "left_semi").select("record_id").distinct())
+    objects = (with_line_facts(feed_df.select("record_id", "partner", "line"))
+               .where(F.col("status") == "object").select("record_id", "partner"))
+    flagged = objects.join(bad.withColumn("bad", F.lit(True)), "record_id", "left")
+    return (flagged.groupBy("partner")
+            .agg(F.count("*").alias("objects"),
+                 F.count(F.when(F.col("bad").isNull(), 1)).alias("conforming"))
+            .withColumn("share", F.col("conforming") / F.col("objects")))
+
+
+def title_feed_conformance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each partner's feed records that fit the schema of the whole feed."""
+    return feed_conformance(feed(spark, source_dir))

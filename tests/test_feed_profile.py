@@ -257,3 +257,20 @@ def test_schema_document_json(spark, sf001):
                    if f["name"] != "__unknown__")
     assert count(doc) == row.field_count
     assert row.spark_schema.startswith("struct<")
+
+
+def test_feed_conformance(spark, feed_case):
+    _, feed, records, pdf = feed_case
+    unified = B.unify(records)
+    conflicted = {p.lower() for p, t in unified.items() if t == "CONFLICT"}
+    partner = dict(zip(pdf.record_id, pdf.partner))
+    want = {}
+    bad_ids = {rid for rid, k, _, _ in B.nodes(records)
+               if any(".".join(k[:i]).lower() in conflicted for i in range(1, len(k) + 1))}
+    for rid, line in records:
+        if B.parse(line)[0] != "object":
+            continue
+        objects, ok = want.get(partner[rid], (0, 0))
+        want[partner[rid]] = (objects + 1, ok + (rid not in bad_ids))
+    got = {r.partner: (r.objects, r.conforming) for r in J.feed_conformance(feed).collect()}
+    assert got == want
