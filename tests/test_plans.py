@@ -50,3 +50,31 @@ def test_reports_stay_in_the_jvm(spark, sf001, name):
 def test_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(J.titles_in_language(spark, sf001))
     assert "ReadSchema: struct<title:string,language:string>" in plan
+
+
+LAZY_JOBS = [(J, n) for n in (
+    "titles_in_language", "people_born_before", "long_titles", "cast_characters",
+    "adult_titles_by_region", "series_by_episode_count", "top_titles_per_decade",
+    "titles_per_genre_rating", "top_titles_per_genre", "titles_with_ratings",
+    "episodes_per_series", "distinct_adult_titles_by_region", "busiest_people", "orphan_credits",
+    "director_filmography", "genre_decade_counts", "characters_played", "known_for_resolved",
+    "top_rated_titles", "decade_title_counts", "catalog_missing_profile",
+    "repeated_catalog_rows", "approx_distinct_titles_per_region", "approx_runtime_quantiles")]
+
+
+@pytest.mark.parametrize("module,name", LAZY_JOBS)
+def test_no_cross_products(spark, sf001, module, name):
+    plan = _plan(getattr(module, name)(spark, sf001))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_no_cross_products_in_feed_and_dump_jobs(spark, sf001):
+    from reelframe.plans import dump_jobs, feed_jobs, operator_jobs
+    jobs = [dump_jobs.parse_title_dumps, dump_jobs.quarantine_dump_lines, dump_jobs.dump_change_log,
+            dump_jobs.infer_delimited_schema, feed_jobs.profile_value_types,
+            feed_jobs.unify_field_types, feed_jobs.order_fields, feed_jobs.schema_drift_by_day,
+            feed_jobs.build_key_aliases, feed_jobs.anonymize_keep_keys, feed_jobs.late_feed_records,
+            operator_jobs.join_bridge, operator_jobs.filter_conjunction, operator_jobs.top_k]
+    for job in jobs:
+        plan = _plan(job(spark, sf001))
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, job
