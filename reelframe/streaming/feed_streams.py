@@ -112,15 +112,16 @@ def run_feed_dedup(stream: DataFrame, target: str, checkpoint: str,
 
 # --- arrivals per partner and hour ---------------------------------------------------
 
-def run_arrivals_per_hour(stream: DataFrame, target: str, checkpoint: str) -> DataFrame:
+def run_arrivals_per_hour(stream: DataFrame, target: str, checkpoint: str,
+                          compact_every: int = 8) -> DataFrame:
     """Lines and object lines per partner per one-hour window of received_at.
 
     A streaming aggregation keeps the running totals in the state store (no
-    watermark: every row counts, however late); each batch replaces the
-    windows it changed in the result table.
+    watermark: every row counts, however late) and emits the windows each
+    batch changed; those rows are appended to a merge log where the row of
+    the latest batch wins per (window, partner).
     """
     spark = stream.sparkSession
-    table = VersionedTable(spark, target)
     classified = _with_status(stream)
     counts = (classified.groupBy(F.window("received_at", "1 hour"), "partner")
               .agg(F.count("*").alias("lines"),
@@ -128,19 +129,21 @@ def run_arrivals_per_hour(stream: DataFrame, target: str, checkpoint: str) -> Da
                    .alias("objects"))
               .select(F.col("window.start").alias("window_start"), "partner", "lines", "objects"))
 
+    def merge(rows: DataFrame) -> DataFrame:
+        latest = rows.groupBy("window_start", "partner").agg(
+            F.max_by(F.struct("batch", "lines", "objects"), "batch").alias("w"))
+        return latest.select("window_start", "partner", "w.batch", "w.lines", "w.objects")
+
+    log = MergeLog(spark, target, merge, compact_every)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        old = table.previous(batch_id)
-        if old is None:
-            merged = batch
-        else:
-            merged = old.join(batch.select("window_start", "partner"),
-                              ["window_start", "partner"], "left_anti").unionByName(batch)
-        table.write(merged, batch_id)
+        log.append(batch.withColumn("batch", F.lit(batch_id).cast("long"))
+                   .select("window_start", "partner", "batch", "lines", "objects"), batch_id)
 
     query = (counts.writeStream.outputMode("update").foreachBatch(handle)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return table.read()
+    return log.read().select("window_start", "partner", "lines", "objects")
 
 
 def _with_status(stream: DataFrame) -> DataFrame:
@@ -150,26 +153,30 @@ def _with_status(stream: DataFrame) -> DataFrame:
 
 # --- field types as lines arrive --------------------------------------------------
 
-def run_feed_types(stream: DataFrame, target: str, checkpoint: str) -> DataFrame:
+def run_feed_types(stream: DataFrame, target: str, checkpoint: str,
+                   compact_every: int = 8) -> DataFrame:
     """Per path, the OR of type and shape bits over every line so far.
 
-    Conflicts are permanent because bits are only ever added.  Returns
-    (path, type) for paths with a hard value, as the batch profile does.
+    Each batch appends its own per-path bits to a merge log; ORs are
+    order-free, so conflicts are permanent and a replayed batch changes
+    nothing.  Returns (path, type) for paths with a hard value, as the batch
+    profile does.
     """
     spark = stream.sparkSession
-    table = VersionedTable(spark, target)
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("path").agg(F.bit_or("type_mask").alias("type_mask"),
+                                        F.bit_or("shape_mask").alias("shape_mask"),
+                                        F.bool_or("hard").alias("hard"))
+
+    log = MergeLog(spark, target, merge, compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stats = P.path_stats(P.classify_nodes(field_nodes(batch.select("record_id", "line"))))
-        old = table.previous(batch_id)
-        if old is not None:
-            stats = old.unionByName(stats).groupBy("path").agg(
-                F.bit_or("type_mask").alias("type_mask"),
-                F.bit_or("shape_mask").alias("shape_mask"), F.bool_or("hard").alias("hard"))
-        table.write(stats, batch_id)
+        log.append(P.path_stats(P.classify_nodes(field_nodes(batch.select("record_id", "line")))),
+                   batch_id)
 
     _run(stream, checkpoint, handle)
-    stats = table.read()
+    stats = log.read()
     return (stats.where(F.col("hard"))
             .select("path", output_type(P.field_type(F.col("type_mask"), F.col("shape_mask")))
                     .alias("type")))

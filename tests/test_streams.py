@@ -69,7 +69,8 @@ def test_dedup(spark, feed, tmp_path):
 
 def test_arrivals(spark, feed, tmp_path):
     stream = _stream_over(spark, feed, tmp_path, ["received_at", "record_id"])
-    got = S.run_arrivals_per_hour(stream, str(tmp_path / "out"), str(tmp_path / "ck"))
+    got = S.run_arrivals_per_hour(stream, str(tmp_path / "out"), str(tmp_path / "ck"),
+                                  compact_every=2)
     status = {r.record_id: r.status for r in S._with_status(feed).collect()}
     want = {}
     for r in feed.collect():
@@ -86,9 +87,9 @@ def test_field_types_with_restart(spark, feed, tmp_path):
     landing = str(tmp_path / "landing")
     _move_later(staged, landing, files[:2])
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    S.run_feed_types(S.feed_stream(spark, landing), out, ck)
+    S.run_feed_types(S.feed_stream(spark, landing), out, ck, compact_every=3)
     _move_later(staged, landing, files[2:])
-    got = S.run_feed_types(S.feed_stream(spark, landing), out, ck)
+    got = S.run_feed_types(S.feed_stream(spark, landing), out, ck, compact_every=3)
     want = P.unify_field_types(field_nodes(feed))
     assert rows_of(got) == rows_of(want)
 
