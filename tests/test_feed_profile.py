@@ -274,3 +274,13 @@ def test_feed_conformance(spark, feed_case):
         want[partner[rid]] = (objects + 1, ok + (rid not in bad_ids))
     got = {r.partner: (r.objects, r.conforming) for r in J.feed_conformance(feed).collect()}
     assert got == want
+
+
+def test_fields_in_input_order(spark):
+    # Made-up records: keys arrive as z, a, M, then b in a later record.
+    lines = [(1, '{"z": 1, "a": "x", "M": true}'), (2, '{"b": 2.5, "a": "y"}')]
+    nodes = field_nodes(spark.createDataFrame(lines, "record_id long, line string"))
+    by_name = S.schema_document(S.infer_json_schema(nodes))
+    by_input = S.schema_document(S.infer_json_schema(nodes, order="input"))
+    assert [f["name"] for f in by_name] == ["a", "b", "M", "z"]
+    assert [f["name"] for f in by_input] == ["z", "a", "M", "b"]
