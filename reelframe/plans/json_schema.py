@@ -247,14 +247,16 @@ def evolve_schema(nodes: DataFrame, seed: DataFrame, infer_mode: bool = False,
                   keep_nulls: bool = False) -> DataFrame:
     """Extend a seed profile with new records: fields added, types widened,
     REQUIRED relaxed to NULLABLE by nulls under ``infer_mode`` (a conflict
-    otherwise).  Adds ``change``: added, widened, relaxed, unchanged or dropped.
+    otherwise).  Adds ``change``: added, widened, relaxed, unchanged, dropped
+    (a seed field that now conflicts) or omitted (a new field left out).
     """
     merged = merge_schema_profiles(seed, schema_profile(nodes))
     after = resolve_schema(merged, keep_nulls=keep_nulls, infer_mode=infer_mode)
     before = resolve_schema(seed, keep_nulls=True).select(
         "field", F.col("type").alias("seed_type"), F.col("mode").alias("seed_mode"))
     j = after.join(before, "field", "left")
-    change = (F.when(F.col("seed_type").isNull(), F.lit("added"))
+    change = (F.when(F.col("seed_type").isNull() & (F.col("status") != "ok"), F.lit("omitted"))
+              .when(F.col("seed_type").isNull(), F.lit("added"))
               .when(F.col("status") != "ok", F.lit("dropped"))
               .when(F.col("type") != F.col("seed_type"), F.lit("widened"))
               .when(F.col("mode") != F.col("seed_mode"), F.lit("relaxed"))
