@@ -29,36 +29,47 @@ END = np.uint64(0x5DEECE66D1CE4E5B)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _before(values: np.ndarray) -> np.ndarray:
+    """Each position's predecessor (the first has none)."""
+    return np.concatenate([values[:1] * 0, values[:-1]])
+
+
 class _Tokens:
-    """A block as one stream of tokens, an end token after each document."""
+    """A block as one stream of tokens, an end token after each document.
+
+    ``names`` are the sorted hashes of the distinct tokens, ``which`` tells the token at each position.
+    """
 
     def __init__(self, block: Block, learn: Callable) -> None:
         self.sizes = block.sizes + 1
         self.starts = np.cumsum(self.sizes) - self.sizes
-        self.hashes = np.full(int(self.sizes.sum()), END)
-        self.place = np.arange(len(self.hashes)) - np.repeat(self.starts, self.sizes)
-        self.hashes[np.repeat(self.sizes, self.sizes) - 1 > self.place] = block.hashes
+        self.place = (np.arange(int(self.sizes.sum())) - np.repeat(self.starts, self.sizes)).astype(np.int32)
+        self.names, _, rank = distinct(np.append(block.words, END))
+        self.which = np.full(len(self.place), rank[-1])
+        self.which[np.repeat(block.sizes, self.sizes) > self.place] = rank[block.codes]
         self.learned = np.array([bool(learn(i)) for i in block.ids])
         self.weights = np.repeat(self.learned, self.sizes)
 
 
-def _before(values: np.ndarray) -> np.ndarray:
-    """Each position's predecessor (the first has none)."""
-    return np.concatenate([values[:1] * 0, values[:-1]])
-
-
 class _Level:
-    """Contexts of one length in a block: positions, what follows, how often."""
+    """Contexts of ``depth`` words in a block: where they stand, what follows, how often.
+
+    ``names`` and ``which`` describe the context before each position, and ``seen`` how often
+    the learned texts have it.
+    """
 
-    def __init__(self, tokens: _Tokens, depth: int, context: np.ndarray, seen: np.ndarray,
-                 spare: np.uint64) -> None:
+    def __init__(self, tokens: _Tokens, depth: int, names: np.ndarray, which: np.ndarray,
+                 seen: np.ndarray, spare: np.uint64) -> None:
         # A longer context seen once has nothing to predict when its continuation is left out.
         self.at = np.flatnonzero((tokens.place >= depth) & ((seen > 1) | (depth == 1)))
-        self.context, self.seen = context[self.at], seen[self.at]
-        joined = context * MIX + tokens.hashes + np.uint64(depth)
+        which, self.seen = which[self.at], seen[self.at]
+        joined = names[which] * MIX + tokens.names[tokens.which[self.at]] + np.uint64(depth)
         joined = (joined ^ (joined >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        self.joined = joined ^ (joined >> np.uint64(27))
-        self.keys, self.first, self.which = distinct(self.joined[self.at] >> spare << spare)
+        self.keys, self.first, self.which = distinct((joined ^ (joined >> np.uint64(27))) >> spare << spare)
+        present = np.zeros(len(names), bool)
+        present[which] = True
+        self.contexts = names[present]
+        self.owner = (np.cumsum(present, dtype=np.int32) - 1)[which]
 
     def counts(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.which, weights[self.at], len(self.keys))
@@ -69,36 +80,34 @@ class _Tree:
 
     Topic 0 counts tokens, topic ``d`` continuations of contexts of ``d`` words, and topic ``-d``
     sums the gain of each such context.  While the gains of the last length are not known
-    yet, ``gains`` has what this block adds to them.
+    yet, ``gains`` has what this block adds to them.  ``next`` describes the contexts one longer.
     """
 
     def __init__(self, tokens: _Tokens, answers: pa.Table, depth: int, size: tuple[int, int],
                  prior: float, spare: np.uint64) -> None:
-        _, _, which = distinct(tokens.hashes)
-        self.count = (told(answers, 0) >> 1)[which].astype(np.int64)
-        self.root = (self.count + 1) / (size[0] + size[1] + 1)
+        self.count = (told(answers, 0) >> 1)[tokens.which]
+        self.root = (self.count + 1.0) / (size[0] + size[1] + 1)
         self.chance = self.root.copy()
-        self.context, self.seen = _before(tokens.hashes), _before(self.count)
+        self.next = tokens.names, _before(tokens.which), _before(self.count)
         tested = {-t for t in answers["topic"].to_pylist() if t < 0}
         for d in range(1, depth + 1):
-            level = _Level(tokens, d, self.context, self.seen, spare)
+            level = _Level(tokens, d, *self.next, spare)
             sums = told(answers, d)
-            follows = (sums >> 1)[level.which].astype(np.int64)
-            contexts, _, owner = distinct(level.context)
+            follows = (sums >> 1)[level.which]
             shorter = self.chance[level.at]
             if d in tested:
-                kept = told(answers, -d)[owner] > 0
+                kept = told(answers, -d)[level.owner] > 0
                 self.chance[level.at] = np.where(
                     kept, (follows + prior * shorter) / (level.seen + prior), shorter)
             else:
                 # Each distinct continuation counts in one block only.
                 one = level.first[(sums & 1) == 1]
-                n, p = follows[one], shorter[one]
-                gain = n * np.log((n - 1 + prior * p) / (level.seen[one] - 1 + prior) / p)
-                self.gains = contexts, np.bincount(owner[one], gain, len(contexts))
-            known = np.zeros(len(tokens.hashes), np.int64)
-            known[level.at] = follows
-            self.context, self.seen = _before(level.joined), _before(known)
+                n, p = follows[one].astype(float), shorter[one]
+                gain = n * np.log((n - 1 + prior * p) / (level.seen[one] - 1.0 + prior) / p)
+                self.gains = level.contexts, np.bincount(level.owner[one], gain, len(level.contexts))
+            which, seen = np.zeros((2, len(tokens.place)), np.int32)
+            which[level.at], seen[level.at] = level.which, follows
+            self.next = level.keys, _before(which), _before(seen)
 
 
 def score_texts(docs: DataFrame, learn: Callable, depth: int = DEPTH, prior: float = PRIOR) -> DataFrame:
@@ -120,10 +129,10 @@ def score_texts(docs: DataFrame, learn: Callable, depth: int = DEPTH, prior: flo
 
     def first(number: int, block: Block) -> pa.Table:
         tokens = _Tokens(block, learn)
-        keys, _, which = distinct(tokens.hashes)
-        level = _Level(tokens, 1, _before(tokens.hashes), tokens.place, spare)
+        level = _Level(tokens, 1, tokens.names, _before(tokens.which), tokens.place, spare)
         return pa.concat_tables([
-            ask(number, 0, buckets, keys, np.bincount(which, tokens.weights, len(keys))),
+            ask(number, 0, buckets, tokens.names,
+                np.bincount(tokens.which, tokens.weights, len(tokens.names))),
             ask(number, 1, buckets, level.keys, level.counts(tokens.weights))])
 
     answers = materialize(totals(each_block(blocks, first, ASKED)), "answers")
@@ -145,7 +154,7 @@ def score_texts(docs: DataFrame, learn: Callable, depth: int = DEPTH, prior: flo
             asked = ask(number, -d, buckets, *tree.gains)
             if d == depth:
                 return asked
-            level = _Level(tokens, d + 1, tree.context, tree.seen, spare)
+            level = _Level(tokens, d + 1, *tree.next, spare)
             return pa.concat_tables([asked, ask(number, d + 1, buckets, level.keys,
                                                 level.counts(tokens.weights))])
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from reelframe.session import materialize
 
-BLOCK_WORDS = 4_000_000
+BLOCK_WORDS = 2_500_000
 CODEC = pa.Codec("zstd", 1)
 
 
@@ -50,8 +50,8 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ranked = values[order]
     new = np.ones(len(values), bool)
     new[1:] = ranked[1:] != ranked[:-1]
-    which = np.empty(len(values), np.int64)
-    which[order] = np.cumsum(new) - 1
+    which = np.empty(len(values), np.int32)
+    which[order] = np.cumsum(new, dtype=np.int32) - 1
     return ranked[new], order[new], which
 
 
