@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from reelframe.session import materialize
 
-BLOCK_WORDS = 2_500_000
+BLOCK_WORDS = 1_200_000
 CODEC = pa.Codec("zstd", 1)
 
 
