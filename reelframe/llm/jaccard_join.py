@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from reelframe.llm.word_blocks import (ASKED, Block, ask, each_block, spare_bits, squeeze, told, totals,
+from reelframe.llm.word_blocks import (ASKED, Block, ask, bucket_count, each_block, spare_bits, squeeze, told, totals,
                                        unsqueeze, with_answers, word_blocks)
 from reelframe.operators.graph import link_components
 from reelframe.session import materialize
@@ -83,7 +83,7 @@ def _shared_sets(blocks: DataFrame, chosen: DataFrame, total: int, words: int, p
     which costs time and loses nothing.
     """
     spare = spare_bits(total)
-    buckets = max(1, blocks.count())
+    buckets = bucket_count(blocks)
 
     def keys_of(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         return np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]) >> spare << spare, return_counts=True)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from reelframe.llm.word_blocks import (ASKED, Block, ask, distinct, each_block, spare_bits, told, totals,
+from reelframe.llm.word_blocks import (ASKED, Block, ask, bucket_count, distinct, each_block, spare_bits, told, totals,
                                        unsqueeze, with_answers, word_blocks)
 from reelframe.session import materialize
 
@@ -123,7 +123,7 @@ def score_texts(docs: DataFrame, learn: Callable, depth: int = DEPTH, prior: flo
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     blocks = word_blocks(docs)
-    buckets = max(1, blocks.count())
+    buckets = bucket_count(blocks)
     words = blocks.agg(F.coalesce(F.sum(F.length("codes")), F.lit(0))).first()[0]
     spare = spare_bits(words)
 

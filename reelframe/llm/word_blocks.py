@@ -5,6 +5,9 @@ statistics it needs: it sends each distinct key once, with what it adds to it, t
 the *bucket* that owns that range of keys; the bucket sums over all blocks and sends
 totals back in the order of the keys.  So a frequent key costs one entry a block
 however often it occurs, and no table of all keys is ever in one place.
+
+``block_words`` sets the memory of a task, about 100 bytes a word.  Every block writes to every
+bucket, so very large corpora want blocks as large as executors can hold.
 """
 
 from __future__ import annotations
@@ -19,7 +22,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from reelframe.session import materialize
 
-BLOCK_WORDS = 1_200_000
+BLOCK_WORDS = 600_000
+BLOCKS_PER_BUCKET = 3
 CODEC = pa.Codec("zstd", 1)
 
 
@@ -118,6 +122,11 @@ def word_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
                        .mapInArrow(build, schema), "blocks")
 
 
+def bucket_count(blocks: DataFrame) -> int:
+    """Buckets that hold the keys of a few blocks each."""
+    return max(1, blocks.count() // BLOCKS_PER_BUCKET)
+
+
 ASKED = "block long, topic int, bucket int, keys binary, adds binary"
 ASKED_ARROW = pa.schema([("block", pa.int64()), ("topic", pa.int32()), ("bucket", pa.int32()),
                          ("keys", pa.binary()), ("adds", pa.binary())])
