@@ -158,7 +158,8 @@ def score_texts(docs: DataFrame, learn: Callable, depth: int = DEPTH, prior: flo
             return pa.concat_tables([asked, ask(number, d + 1, buckets, level.keys,
                                                 level.counts(tokens.weights))])
 
-        answers = answers.union(materialize(totals(with_answers(blocks, answers, following, ASKED)), "answers"))
+        found = totals(with_answers(blocks, answers, following, ASKED))
+        answers = answers.union(found if d == depth else materialize(found, "answers"))
 
     def score(_: int, block: Block, known: pa.Table) -> pa.Table:
         tokens = _Tokens(block, learn)

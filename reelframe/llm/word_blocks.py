@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from reelframe.session import materialize
 
-BLOCK_WORDS = 600_000
-BLOCKS_PER_BUCKET = 3
+BLOCK_WORDS = 1_200_000
+BLOCKS_PER_BUCKET = 2
 CODEC = pa.Codec("zstd", 1)
 
 
@@ -146,7 +146,7 @@ def ask(block: int, topic: int, buckets: int, keys: np.ndarray, adds: np.ndarray
 
 def spare_bits(keys: int) -> np.uint64:
     """Low bits of a 64-bit hash that are not needed to tell about ``keys`` keys apart."""
-    return np.uint64(max(0, 64 - 12 - max(1, keys).bit_length()))
+    return np.uint64(max(0, 64 - 10 - max(1, keys).bit_length()))
 
 
 def _dtype(topic: int):
