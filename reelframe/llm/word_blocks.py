@@ -24,6 +24,7 @@ from reelframe.session import materialize
 
 BLOCK_WORDS = 1_200_000
 BLOCKS_PER_BUCKET = 2
+HASH_BITS = np.uint64(0xFFFFFFFFFFFFFF00)  # the low byte stays 0 and takes no room
 CODEC = pa.Codec("zstd", 1)
 
 
@@ -69,7 +70,7 @@ class _Codes(dict):
 
 class Block:
     """Documents as word codes: ``ids``, ``sizes`` (words of each), ``codes`` (all words), and the
-    64-bit hash of each code's word.  Words are runs without ASCII white space, A-Z lower-cased."""
+    56-bit hash of each code's word.  Words are runs without ASCII white space, A-Z lower-cased."""
 
     COLUMNS = "ids array<{id}>, sizes binary, codes binary, words binary"
 
@@ -96,7 +97,7 @@ def word_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
         number, ids, codes, seen = TaskContext.get().partitionId() << 32, [], [], _Codes()
 
         def block(id_type) -> pa.RecordBatch:
-            words = np.fromiter(map(xxhash.xxh3_64_intdigest, seen), np.uint64, len(seen))
+            words = np.fromiter(map(xxhash.xxh3_64_intdigest, seen), np.uint64, len(seen)) & HASH_BITS
             row = [number, ids, squeeze(np.array([len(c) for c in codes], np.int64)),
                    squeeze(np.concatenate(codes)), squeeze(words)]
             types = [pa.int64(), pa.list_(id_type), pa.binary(), pa.binary(), pa.binary()]
@@ -146,7 +147,7 @@ def ask(block: int, topic: int, buckets: int, keys: np.ndarray, adds: np.ndarray
 
 def spare_bits(keys: int) -> np.uint64:
     """Low bits of a 64-bit hash that are not needed to tell about ``keys`` keys apart."""
-    return np.uint64(max(0, 64 - 10 - max(1, keys).bit_length()))
+    return np.uint64(max(0, 64 - 8 - max(1, keys).bit_length()))
 
 
 def _dtype(topic: int):
