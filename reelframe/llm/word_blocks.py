@@ -25,7 +25,7 @@ from reelframe.session import materialize
 BLOCK_WORDS = 1_200_000
 BLOCKS_PER_BUCKET = 2
 HASH_BITS = np.uint64(0xFFFFFFFFFFFFFF00)  # the low byte stays 0 and takes no room
-CODEC = pa.Codec("zstd", 1)
+CODEC = pa.Codec("zstd", 3)
 
 
 def squeeze(values: np.ndarray) -> bytes:
