@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 MAGIC = b"DAC1"
 BLOCK = 512
 SEGMENT_TOKENS = 1 << 16
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 800_000
 SEGMENTS = ("part long, seq long, first long, doc_ids array<{id}>, doc_tokens array<long>, "
             "codes binary")
 
@@ -121,6 +121,8 @@ class Encoder:
     """
 
     def __init__(self, path: str) -> None:
+        # Spark's tasks keep all cores busy; the library's own threads would only compete.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.model = Tokenizer.from_file(path)

@@ -7,6 +7,7 @@ span the cut, so that one document never fills a batch of its own.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 
@@ -42,6 +43,7 @@ class FileCounter:
     splits = False
 
     def __init__(self, path: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks keep all cores busy
         from tokenizers import Tokenizer
 
         self.model = Tokenizer.from_file(path)
