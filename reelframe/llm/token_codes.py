@@ -142,7 +142,7 @@ class Encoder:
         out = []
         for text in texts:
             words = text.replace("\n", " ").replace("\t", " ").split(" ")
-            if new := list(set(words) - self.known.keys()):
+            if new := [w for w in set(words) if w not in self.known]:
                 if len(self.known) + len(new) > KNOWN_WORDS:
                     self.known = {"": b""}
                     new = [w for w in set(words) if w]
