@@ -23,6 +23,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 MAGIC = b"DAC1"
 BLOCK = 512
 SEGMENT_TOKENS = 1 << 16
-KNOWN_WORDS = 800_000
+KNOWN_WORDS = 1_000_000
 SEGMENTS = ("part long, seq long, first long, doc_ids array<{id}>, doc_tokens array<long>, "
             "codes binary")
 
@@ -152,6 +153,12 @@ class Encoder:
         return out
 
 
+@lru_cache(maxsize=1)
+def encoder(path: str) -> Encoder:
+    """One encoder for all tasks of a worker process, with the words it knows."""
+    return Encoder(path)
+
+
 def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int | None = None,
                  segment_tokens: int = SEGMENT_TOKENS) -> None:
     """Write the token ids of ``docs`` (``doc_id, text``) to ``path`` in ascending ``doc_id``.
@@ -165,7 +172,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int | None
     names = [f.split(" ")[0] for f in SEGMENTS.split(", ")]
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = Encoder(tokenizer)
+        encode = encoder(tokenizer)
         part, seq, first, filled = TaskContext.get().partitionId(), 0, 0, 0
         ids, sizes, held = [], [], []
 
