@@ -17,6 +17,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -26,6 +27,7 @@ WORDS_PER_DOC = 120
 RUN = 30
 ROUNDS = 40
 KNOWN_WORDS = 300_000
+BATCH_BYTES = 1 << 20
 UNKNOWN = "und"
 
 
@@ -207,8 +209,10 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, per_language: int =
         tagger = Tagger(*model.value)
         for batch in batches:
             # By length, so that texts labelled together take about as many steps.
-            order = np.argsort([len(t) for t in batch.column("text").cast(pa.binary()).fill_null(b"").to_pylist()])
-            for part in np.array_split(order, -(-len(order) // 2000)) if len(order) else ():
+            sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+            order = np.argsort(sizes, kind="stable")
+            cuts = np.flatnonzero(np.diff(np.cumsum(sizes[order], dtype=np.int64) // BATCH_BYTES)) + 1
+            for part in np.split(order, cuts) if len(order) else ():
                 rows = batch.take(pa.array(part))
                 shares = tagger.shares(rows.column("text").to_pylist())
                 best, score = shares.argmax(axis=1), shares.max(axis=1)
