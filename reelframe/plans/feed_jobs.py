@@ -103,40 +103,42 @@ def infer_json_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.schema_fields(S.infer_json_schema(_nodes(spark, source_dir)))
 
 
-def evolve_schema(spark: SparkSession, source_dir: str) -> DataFrame:
-    """December records evolving the schema of November.
+def evolve_schema(spark: SparkSession, source_dir: str, since: str = "2026-12-01") -> DataFrame:
+    """Records received on or after the day ``since`` evolving the schema of all earlier ones.
 
-    The seed is the schema inferred from November's records, with REQUIRED
-    on the top-level fields every November object holds with a value;
-    December's records then add fields, widen types and (``infer_mode``)
+    The seed is the schema inferred from the earlier records, with REQUIRED
+    on the top-level fields every one of their objects holds with a value;
+    the later records then add fields, widen types and (``infer_mode``)
     relax REQUIRED fields that meet nulls.
     """
     f = feed(spark, source_dir)
-    month = F.month(P.utc_day("received_at"))
-    nov, dec = f.where(month == 11), f.where(month == 12)
-    nov_profile = materialize(S.schema_profile(field_nodes(nov)), "november-profile")
-    objects = keep_objects(nov).count()
-    seed = (S.schema_fields(S.resolve_schema(nov_profile))
-            .join(nov_profile.select("field", "hard_count"), "field")
+    later = F.coalesce(P.utc_day("received_at") >= F.lit(since).cast("date"), F.lit(True))
+    early, late = f.where(~later), f.where(later)
+    early_profile = materialize(S.schema_profile(field_nodes(early)), "early-profile")
+    objects = keep_objects(early).count()
+    seed = (S.schema_fields(S.resolve_schema(early_profile))
+            .join(early_profile.select("field", "hard_count"), "field")
             .withColumn("mode", F.when((F.col("depth") == 1) & (F.col("mode") == "NULLABLE")
                                        & (F.col("hard_count") == objects), F.lit("REQUIRED"))
                         .otherwise(F.col("mode"))))
     document = S.schema_document(seed.withColumn("status", F.lit("ok")))
-    evolved = S.evolve_schema(field_nodes(dec), S.seed_profile(spark, document), infer_mode=True)
+    evolved = S.evolve_schema(field_nodes(late), S.seed_profile(spark, document), infer_mode=True)
     return evolved.select("field", "name", "type", "mode", "status", "seed_type", "seed_mode",
                           "change")
 
 
 def merge_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Value-kind profiles of November and December stored as tables, then merged."""
-    f = feed(spark, source_dir)
-    month = F.month(P.utc_day("received_at"))
+    """Value-kind profiles of every month received, stored as tables and then merged."""
+    f = feed(spark, source_dir).withColumn("month", F.trunc(P.utc_day("received_at"), "month"))
     root = scratch_path(spark, "feed-profiles")
     paths = []
-    for m in (11, 12):
-        path = f"{root}/month={m}"
-        P.profile_value_types(field_nodes(f.where(month == m))).write.mode("overwrite").parquet(path)
+    for (month,) in f.select("month").distinct().collect():
+        path = f"{root}/month={month}"
+        P.profile_value_types(field_nodes(f.where(F.col("month").eqNullSafe(F.lit(month))).drop("month"))) \
+            .write.parquet(path)
         paths.append(path)
+    if not paths:
+        return P.profile_value_types(field_nodes(f.drop("month")))
     return merge_value_profiles(*[spark.read.parquet(p) for p in paths])
 
 

@@ -182,7 +182,12 @@ def key_nodes(records: DataFrame) -> DataFrame:
 
 
 def _dump(obj) -> str:
-    return json.dumps(obj, ensure_ascii=False)
+    text = json.dumps(obj, ensure_ascii=False)
+    try:
+        text.encode()
+    except UnicodeEncodeError:  # half of a surrogate pair can only be written escaped
+        return json.dumps(obj)
+    return text
 
 
 OUT_SCHEMA = pa.schema([("record_id", pa.int64()), ("line", pa.string())])

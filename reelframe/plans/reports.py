@@ -27,6 +27,11 @@ from reelframe.operators.ranking import top_k, top_k_ranked, top_n_per_group
 
 # --- the eight classic reports -------------------------------------------------
 
+# A JSON array of strings and nothing else; the strings themselves are parsed later.
+_STRING = r'"(?:[^"\\]++|\\.)*+"[ \t\r\n]*+'
+STRING_ARRAY = rf"\A[ \t\r\n]*+\[[ \t\r\n]*+(?:{_STRING}(?:,[ \t\r\n]*+{_STRING})*+)?+\][ \t\r\n]*+\z"
+
+
 def titles_in_language(akas: DataFrame, language: str = "uk") -> DataFrame:
     """Alias rows whose language equals ``language`` exactly -> (title, language).
 
@@ -271,9 +276,8 @@ def characters_played(principals: DataFrame) -> DataFrame:
                .dropDuplicates(["tconst", "ordering", "nconst"]))
     elems = F.try_variant_get(F.col("v"), "$", "array<variant>")
     strings_only = F.forall(elems, lambda e: F.schema_of_variant(e) == F.lit("STRING"))
-    # The JVM parser tolerates text after the value; a real array cell ends
-    # with its closing bracket.
-    whole = F.trim(F.col("characters")).endswith("]")
+    # The JVM parser tolerates text after the value, so the whole cell is matched as well.
+    whole = F.col("characters").rlike(STRING_ARRAY)
     good = credits.where(whole & elems.isNotNull() & strings_only)
     return (good.select("tconst", "ordering", "nconst",
                         F.posexplode(elems).alias("pos0", "elem"))

@@ -27,6 +27,7 @@ arrays inside arrays are not entered.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -50,10 +51,20 @@ NODE_SCHEMA = ("record_id long, keys array<string>, path string, parent string,
 STATUS_SCHEMA = "record_id long, line string, status string"
 
 
+# Lines are walked by recursion; how deep one may be nested is not ours to limit.
+sys.setrecursionlimit(max(sys.getrecursionlimit(), 1_000_000))
+MAX_DIGITS = 4_000
+
+
 def _reject_constant(name: str):
     raise ValueError(f"not JSON: {name}")
 
 
+def _integer(digits: str) -> int:
+    """An integer; beyond ``MAX_DIGITS`` only its leading digits, as none fits a column anyway."""
+    return int(digits[:MAX_DIGITS])
+
+
 def parse_strict(line: str | None):
     """(status, value): 'object', 'not_object' or 'unparsable'.
 
@@ -63,7 +74,7 @@ def parse_strict(line: str | None):
     if line is None:
         return "unparsable", None
     try:
-        value = json.loads(line, parse_constant=_reject_constant)
+        value = json.loads(line, parse_constant=_reject_constant, parse_int=_integer)
     except (ValueError, RecursionError):
         return "unparsable", None
     return ("object" if isinstance(value, dict) else "not_object"), value

@@ -26,6 +26,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool =
     return (spark.read.schema(schema).options(**CSV_ROUND_TRIP)
             .option("nullValue", "\u0000").option("emptyValue", "")
             .option("header", str(header).lower()).option("multiLine", "true")
+            .option("lineSep", "\n")  # else line breaks inside quotes are rewritten
             .option("mode", "FAILFAST").csv(path))
 
 
