@@ -160,7 +160,7 @@ def totals(asked: DataFrame) -> DataFrame:
 
     ``sums`` are the totals of all blocks for each key that the block asked for.  Counts are
     doubled, and the lowest bit is set for one of the blocks that add to the key: it accounts
-    for the key in sums over distinct keys.
+    for the key in sums over distinct keys.  Of amounts only the sign is told: 1 if positive, else 0.
     """
     def answer(table: pa.Table) -> pa.Table:
         table = table.sort_by("block")
@@ -175,6 +175,8 @@ def totals(asked: DataFrame) -> DataFrame:
             one[place[adding]] = adding
             found *= 2
             found[one[place[adding]]] |= 1
+        else:
+            found = (found > 0).astype(np.uint8)
         ends = np.cumsum([len(k) for k in keys])[:-1]
         return pa.table({"block": table["block"], "topic": table["topic"], "bucket": table["bucket"],
                          "sums": pa.array([squeeze(s) for s in np.split(found, ends)], pa.binary())})
@@ -185,7 +187,7 @@ def totals(asked: DataFrame) -> DataFrame:
 
 def told(answers: pa.Table, topic: int) -> np.ndarray:
     """The totals of one topic in the order of the keys that the block asked for."""
-    dtype = _dtype(topic)
+    dtype = np.uint8 if topic < 0 else np.uint32
     rows = sorted((b, s) for t, b, s in zip(*(answers[c].to_pylist() for c in ("topic", "bucket", "sums")))
                   if t == topic)
     return np.concatenate([np.zeros(0, dtype), *(unsqueeze(s, dtype) for _, s in rows)])
