@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelframe.plans import dump_merge as M
 from reelframe.plans import schema_inference as SI
-from reelframe.session import scratch_path
+from reelframe.session import materialize, scratch_path
 from reelframe.sources import dumps as D
 from reelframe.sources.catalog import load_table
 
@@ -34,7 +34,7 @@ def read_dump_cells(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def upsert_title_dumps(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge every dump day into a fresh catalog folder and return the result."""
+    """Merge every dump file into a fresh catalog folder and return the result."""
     writer = M.DumpCatalogWriter(spark, scratch_path(spark, "dump-catalog"))
     base = load_table(spark, source_dir, "title_basics")
     writer.apply(base, _lines(spark, source_dir))
@@ -46,6 +46,12 @@ def dump_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
                              _lines(spark, source_dir))
 
 
+def title_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Versions of every title across the dumps, written as a table and read back."""
+    return materialize(M.title_history(load_table(spark, source_dir, "title_basics"),
+                                       _lines(spark, source_dir)), "title-history")
+
+
 def infer_required_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     cells = D.read_dump_cells(_lines(spark, source_dir))
     return SI.infer_required_columns(cells.drop("file_name", "line_no"))

@@ -1,43 +1,51 @@
 """Merging the daily title dumps into the title catalog.
 
-The merge rule is "last line wins": valid lines are applied in order of dump
-day, file name and line number, each replacing the whole row of its tconst or
-inserting it.  Because only the latest line per tconst matters, the merge is
-one aggregation: the catalog rows and the dump lines are unioned and each
-tconst keeps the row with the greatest (source, day, file, line) key.  The
-aggregate combines map-side, so a tconst that fills a large share of the
-dumps costs one partial row per task, and there is no join at all.
-
-``DumpCatalogWriter`` runs the same merge incrementally over a folder: it
-writes each merged catalog as a new table version, sends invalid lines to a
-quarantine table, and records the days it applied, so re-applying a day is a
-no-op and a restart resumes at the first unapplied day.
+The merge rule is "last line wins": valid lines count in order of dump day, file name
+and line number, each replacing the whole row of its tconst or inserting it.  Every
+catalog row keeps the place of the line it came from, so files can be merged in any
+order, late ones included, and the result is the same.  The merge is one aggregation
+that combines map-side: a tconst that fills a large share of the dumps costs one partial
+row per task, and there is no join at all.
 """
 
 from __future__ import annotations
 
-import json
-import os
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelframe.session import materialize
 from reelframe.sources import dumps as D
+from reelframe.streaming.tables import VersionedTable
 
 PAYLOAD = D.TITLE_COLUMNS[1:]
+PLACE = ["dump_day", "file_name", "line_no"]
 
 
-def merge_latest(base: DataFrame, valid: DataFrame) -> DataFrame:
-    """Catalog after applying ``valid`` dump rows; adds ``last_dump_day``."""
-    start = base.select("tconst", *PAYLOAD, F.lit(None).cast("date").alias("last_dump_day"))
-    return merge_onto(start, valid)
+def placed_titles(basics: DataFrame) -> DataFrame:
+    """Catalog rows without a place: every dump line ranks above them."""
+    return basics.select("tconst", F.lit(None).cast("date").alias("dump_day"),
+                         F.lit(None).cast("string").alias("file_name"),
+                         F.lit(None).cast("int").alias("line_no"), *PAYLOAD)
+
+
+def last_line_wins(rows: DataFrame) -> DataFrame:
+    """One row per tconst of ``rows`` (tconst, place, other columns): the one placed last."""
+    place = F.struct(F.col("file_name").isNotNull().alias("from_dump"), *PLACE)
+    return (rows.groupBy("tconst").agg(F.max_by(F.struct(*PLACE, *PAYLOAD), place).alias("last"))
+            .select("tconst", "last.*"))
+
+
+def as_catalog(placed: DataFrame) -> DataFrame:
+    """Merged rows as the title catalog with ``last_dump_day``."""
+    return placed.select("tconst", *PAYLOAD, F.col("dump_day").alias("last_dump_day"))
 
 
 def upsert_title_dumps(basics: DataFrame, dump_lines: DataFrame) -> DataFrame:
     """The title catalog after merging every valid dump line into it."""
-    return merge_latest(basics, D.valid_title_rows(dump_lines))
+    return as_catalog(last_line_wins(
+        placed_titles(basics).unionByName(D.valid_title_rows(dump_lines))))
 
 
 def dump_change_log(basics: DataFrame, dump_lines: DataFrame) -> DataFrame:
@@ -64,122 +72,64 @@ def dump_change_log(basics: DataFrame, dump_lines: DataFrame) -> DataFrame:
     return joined.select("dump_day", "tconst", change.alias("change"))
 
 
-@dataclass
-class DumpCatalogWriter:
-    """Incremental, restartable merge of dump days into a catalog folder.
+def title_history(basics: DataFrame, dump_lines: DataFrame) -> DataFrame:
+    """Every version of each title with the days between which it held.
 
-    Layout under ``target``::
+    The last valid line of a day is the title's state for that day; ``basics`` is the
+    state before the first.  A version begins where the state differs from the one
+    before: ``valid_from`` is NULL for the catalog's own, ``valid_to`` for the current.
+    The windows hold at most one row per dump day.
+    """
+    rows = placed_titles(basics).unionByName(D.valid_title_rows(dump_lines))
+    from_dump = F.col("file_name").isNotNull().alias("from_dump")
+    states = rows.groupBy("tconst", from_dump, "dump_day").agg(
+        F.max_by(F.struct(*PAYLOAD), F.struct("file_name", "line_no")).alias("state"))
+    days = Window.partitionBy("tconst").orderBy("from_dump", "dump_day")
+    return (states.withColumn("before", F.lag("state").over(days))
+            .where(F.col("before").isNull() | ~F.col("state").eqNullSafe(F.col("before")))
+            .withColumn("valid_to", F.lead("dump_day").over(days))
+            .select("tconst", "state.*", F.col("dump_day").alias("valid_from"), "valid_to"))
 
-        versions/<id>/catalog     merged catalog (Parquet), one folder per run
-        versions/<id>/quarantine  invalid lines of the days applied in that run
-        applied/<day>.json        one marker per applied day, naming its version
 
-    A version folder is complete before any marker names it, so a stop at
-    any point leaves the last recorded version intact; the next run applies
-    every day that has no marker, in day order.
+@dataclass
+class DumpCatalogWriter:
+    """Incremental, restartable merge of dump files into a catalog folder.
+
+    Each run merges the files not applied yet and commits the merged catalog, the
+    invalid lines of these files (``quarantine``) and their names (``files``) together.
+    A run that stops early leaves nothing behind that counts, a file applied before
+    changes nothing, and a late file takes its place among the lines already merged.
     """
 
     spark: SparkSession
     target: str
 
-    def _applied_dir(self) -> str:
-        return os.path.join(self.target, "applied")
-
-    def _hadoop_fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs, hpath
-
-    def applied(self) -> dict[str, str]:
-        """Applied day -> version id, read from the markers."""
-        fs, root = self._hadoop_fs(self._applied_dir())
-        if not fs.exists(root):
-            return {}
-        out = {}
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.endswith(".json"):
-                stream = fs.open(status.getPath())
-                try:
-                    data = json.loads(self.spark.sparkContext._jvm.org.apache.commons.io
-                                      .IOUtils.toString(stream, "UTF-8"))
-                finally:
-                    stream.close()
-                out[data["day"]] = data["version"]
-        return out
-
-    def _write_marker(self, day: str, version: str) -> None:
-        fs, path = self._hadoop_fs(os.path.join(self._applied_dir(), f"{day}.json"))
-        out = fs.create(path, True)
-        try:
-            out.write(bytearray(json.dumps({"day": day, "version": version}), "utf-8"))
-        finally:
-            out.close()
+    def __post_init__(self) -> None:
+        self.table = VersionedTable(self.spark, self.target)
 
     def current(self, base: DataFrame) -> DataFrame:
-        """The catalog as of the last applied day (``base`` if none)."""
-        applied = self.applied()
-        if not applied:
-            return base.select("tconst", *PAYLOAD,
-                               F.lit(None).cast("date").alias("last_dump_day"))
-        version = applied[max(applied)]
-        return self.spark.read.parquet(os.path.join(self.target, "versions", version, "catalog"))
+        """The catalog as of the last run (``base`` if none)."""
+        placed = self.table.read()
+        return as_catalog(placed_titles(base) if placed is None else placed)
 
     def quarantine(self) -> DataFrame | None:
-        versions = sorted(set(self.applied().values()))
-        if not versions:
-            return None
-        paths = [os.path.join(self.target, "versions", v, "quarantine") for v in versions]
-        return self.spark.read.parquet(*paths)
-
-    def apply(self, base: DataFrame, dump_lines: DataFrame, max_days: int | None = None) -> list[str]:
-        """Apply every dump day not yet applied (at most ``max_days``); returns them.
-
-        Days are applied in order and only after the last applied day; a day
-        that shows up late, older than one already applied, is left out
-        (merging it would reorder history) until the catalog is rebuilt.
-        """
-        checked = D.checked_lines(dump_lines)
-        days = sorted(str(r[0]) for r in
-                      checked.select("dump_day").distinct().collect() if r[0] is not None)
-        done = self.applied()
-        pending = [d for d in days if d not in done and (not done or d > max(done))]
-        if max_days is not None:
-            pending = pending[:max_days]
-        if not pending:
-            return []
-        batch = checked.where(F.col("dump_day").isin(
-            [F.lit(d).cast("date") for d in pending]))
-        version = f"{pending[-1]}-{uuid.uuid4().hex[:8]}"
-        vdir = os.path.join(self.target, "versions", version)
-        (batch.where(F.col("reason").isNotNull())
-         .select("record_id", "file_name", "line_no", "dump_day", "reason")
-         .write.mode("overwrite").parquet(os.path.join(vdir, "quarantine")))
-        current = self.current(base)
-        valid = batch.where(F.col("reason").isNull()).select(
-            "dump_day", "file_name", "line_no", *D.typed_title_columns())
-        merged = merge_onto(current, valid)
-        merged.write.mode("overwrite").parquet(os.path.join(vdir, "catalog"))
-        for day in pending:
-            self._write_marker(day, version)
-        return pending
-
-
-def merge_onto(current: DataFrame, valid: DataFrame) -> DataFrame:
-    """Apply valid dump rows to a catalog that already carries ``last_dump_day``.
-
-    Catalog rows rank below every dump row; among dump rows the latest
-    (day, file, line) wins.  One aggregation, combined map-side.
-    """
-    base_rows = current.select(
-        "tconst", F.lit(0).alias("prio"), F.col("last_dump_day").alias("dump_day"),
-        F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("int").alias("line_no"),
-        *PAYLOAD)
-    dump_rows = valid.select("tconst", F.lit(1).alias("prio"), "dump_day", "file_name",
-                             "line_no", *PAYLOAD)
-    key = F.struct("prio", "dump_day", "file_name", "line_no")
-    winner = base_rows.unionByName(dump_rows).groupBy("tconst").agg(
-        F.max_by(F.struct("dump_day", *PAYLOAD), key).alias("w"))
-    return winner.select("tconst", *[F.col(f"w.{c}").alias(c) for c in PAYLOAD],
-                         F.col("w.dump_day").alias("last_dump_day"))
+        """Invalid lines of all applied files."""
+        return self.table.read_all("quarantine")
+
+    def apply(self, base: DataFrame, dump_lines: DataFrame) -> bool:
+        """Merge every file of ``dump_lines`` not applied yet; False if there is none."""
+        files = dump_lines.select("file_name").distinct()
+        done = self.table.read_all("files")
+        if done is not None:
+            files = files.join(done, "file_name", "left_anti")
+        files = materialize(files, "dump-files")
+        if files.isEmpty():
+            return False
+        lines = dump_lines.join(files, "file_name", "left_semi")
+        placed = self.table.read()
+        merged = last_line_wins((placed_titles(base) if placed is None else placed)
+                                .unionByName(D.valid_title_rows(lines)))
+        latest = self.table.latest()
+        self.table.write(merged, 0 if latest is None else latest + 1,
+                         quarantine=D.quarantine_dump_lines(lines), files=files)
+        return True

@@ -1,8 +1,8 @@
 """Structured Streaming versions of the feed and dump jobs.
 
-Each job takes a streaming DataFrame (any source: files landing in a
-folder, a message bus) and writes its result through ``foreachBatch`` as a merge log: per-batch deltas
-folded into periodic snapshots, so a batch costs what its own rows cost.  Every batch builds version ``b`` from version ``b-1`` and
-commits it with a marker, so a batch that is re-run after a failure rewrites
-the same version and a restart from the checkpoint never counts a line twice.
+Each job takes a streaming DataFrame (any source: files landing in a folder, a message
+bus) and keeps its result through ``foreachBatch`` in a merge log: every batch appends its
+own rows, and runs of similar size are merged as they pile up.  A batch is committed by a
+marker, so one that is run again after a failure changes nothing and a restart from the
+checkpoint never counts a line twice.
 """

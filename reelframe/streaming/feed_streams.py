@@ -72,7 +72,7 @@ def latest_per_title(rows: DataFrame) -> DataFrame:
 
 def run_latest_per_title(stream: DataFrame, target: str, checkpoint: str,
                          max_delay_seconds: int = 3 * 86_400, compact_every: int = 8) -> DataFrame:
-    """Latest record per title as lines stream in, kept as deltas plus snapshots."""
+    """Latest record per title as lines stream in, written as a table after each run."""
     spark = stream.sparkSession
     log = MergeLog(spark, target, latest_per_title, compact_every)
 
@@ -80,7 +80,7 @@ def run_latest_per_title(stream: DataFrame, target: str, checkpoint: str,
         log.append(latest_per_title(latest_candidates(batch, max_delay_seconds)), batch_id)
 
     _run(stream, checkpoint, handle)
-    return log.read().select("tconst", "record_id", "updated", "line")
+    return log.publish(log.read().select("tconst", "record_id", "updated", "line"))
 
 
 # --- first delivery of each distinct line ------------------------------------------
@@ -95,7 +95,7 @@ def first_deliveries(rows: DataFrame) -> DataFrame:
 
 def run_feed_dedup(stream: DataFrame, target: str, checkpoint: str,
                    compact_every: int = 8) -> DataFrame:
-    """First delivery of each distinct line, kept as deltas plus snapshots."""
+    """First delivery of each distinct line, kept as a merge log."""
     spark = stream.sparkSession
 
     def merge(rows: DataFrame) -> DataFrame:
@@ -201,7 +201,7 @@ def run_anonymize(stream: DataFrame, target: str, checkpoint: str) -> DataFrame:
         keys = M.key_nodes(records)
         first = keys.groupBy("parent_keys", "key_name").agg(
             F.min(F.struct("record_id", "pos")).alias("first"))
-        old = dictionary.previous(batch_id)
+        old = dictionary.read_all(before=batch_id)
         if old is None:
             new = first
             offset = new.select("parent_keys").distinct().withColumn("base", F.lit(0))
@@ -215,10 +215,8 @@ def run_anonymize(stream: DataFrame, target: str, checkpoint: str) -> DataFrame:
         alias = M.base26(F.col("n"))
         added = numbered.select("parent_keys", "key_name", "n", F.rpad(
             alias, F.greatest(F.length("key_name"), F.length(alias)), ".").alias("alias"))
-        current = added if old is None else old.unionByName(added)
-        dictionary.write(current, batch_id)
-        current = dictionary.read(batch_id)
-        output.write(M.apply_aliases(records, keys, current), batch_id)
+        dictionary.write(added, batch_id)
+        output.write(M.apply_aliases(records, keys, dictionary.read_all()), batch_id)
 
     _run(stream, checkpoint, handle)
     return output.read_all()
@@ -241,40 +239,19 @@ def run_dump_upsert(stream: DataFrame, base: DataFrame, target: str, checkpoint:
                     compact_every: int = 8) -> DataFrame:
     """Merge dump lines into the catalog batch by batch; quarantine invalid lines.
 
-    Each batch appends its valid lines (with their day, file and line number)
-    to a merge log; invalid lines go to the quarantine table under the batch's
-    version.  The catalog is the last line per tconst over the catalog rows
-    and every logged line, so a batch costs what its own lines cost and
-    compaction folds the log into snapshots every ``compact_every`` batches.
+    Each batch appends its valid lines with their places to a merge log and its invalid
+    lines to the quarantine table.  Once all files that have landed are read, the merged
+    catalog is written as a table of its own.
     """
     spark = stream.sparkSession
     quarantine = VersionedTable(spark, f"{target}/quarantine")
-    start = base.select("tconst", F.lit(0).alias("prio"),
-                        F.lit(None).cast("date").alias("dump_day"),
-                        F.lit(None).cast("string").alias("file_name"),
-                        F.lit(None).cast("int").alias("line_no"), *dump_merge.PAYLOAD)
-
-    def merge(rows: DataFrame) -> DataFrame:
-        key = F.struct("prio", "dump_day", "file_name", "line_no")
-        winner = rows.groupBy("tconst").agg(F.max_by(F.struct(
-            "prio", "dump_day", "file_name", "line_no", *dump_merge.PAYLOAD), key).alias("w"))
-        return winner.select("tconst", *[F.col(f"w.{c}").alias(c) for c in
-                                         ["prio", "dump_day", "file_name", "line_no",
-                                          *dump_merge.PAYLOAD]])
-
-    log = MergeLog(spark, f"{target}/catalog", merge, compact_every)
+    log = MergeLog(spark, f"{target}/catalog", dump_merge.last_line_wins, compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = D.checked_lines(batch)
-        quarantine.write(checked.where(F.col("reason").isNotNull())
-                         .select("record_id", "file_name", "line_no", "dump_day", "reason"),
-                         batch_id)
-        typed = D.typed_title_columns()
-        valid = checked.where(F.col("reason").isNull()).select(
-            typed[0], F.lit(1).alias("prio"), "dump_day", "file_name", "line_no", *typed[1:])
-        log.append(valid, batch_id)
+        quarantine.write(D.quarantine_dump_lines(batch), batch_id)
+        log.append(dump_merge.last_line_wins(D.valid_title_rows(batch)), batch_id)
 
     _run(stream, checkpoint, handle)
-    rows = log._rows()
-    merged = merge(start if rows is None else start.unionByName(rows))
-    return merged.select("tconst", *dump_merge.PAYLOAD, F.col("dump_day").alias("last_dump_day"))
+    rows, lines = dump_merge.placed_titles(base), log.read()
+    merged = dump_merge.last_line_wins(rows if lines is None else rows.unionByName(lines))
+    return log.publish(dump_merge.as_catalog(merged))

@@ -1,15 +1,19 @@
-"""A table kept as numbered Parquet versions with commit markers.
-
-``write(df, version)`` writes ``root/v=<version>`` and then a marker in
-``root/_commits``; readers only see committed versions.  Rewriting a version
-(the same micro-batch re-run after a failure) replaces it, which is what
-makes ``foreachBatch`` sinks exactly-once here.  Markers and listings go
-through Hadoop's FileSystem API, so the root may be on any shared storage.
+"""Tables kept as committed Parquet versions, for jobs that may stop and start again.
+
+``VersionedTable.write(df, version)`` writes a folder of its own and then a marker in
+``_commits``; readers only see what a marker names.  A version is written once: the same
+micro-batch run again after a failure finds it committed and leaves it alone, which makes
+``foreachBatch`` sinks exactly-once.  Folders are plain Parquet that any reader opens.
+Markers and listings go through Hadoop's FileSystem API, so the root may be on any
+shared storage.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,83 +28,95 @@ class VersionedTable:
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.root}/v={version:012d}"
-
-    def committed(self) -> list[int]:
+    def _names(self) -> dict[int, str]:
+        """Folder name of each committed version, in order."""
         fs, commits = self._fs(f"{self.root}/_commits")
         if not fs.exists(commits):
-            return []
-        return sorted(int(s.getPath().getName()) for s in fs.listStatus(commits))
+            return {}
+        names = sorted(s.getPath().getName() for s in fs.listStatus(commits))
+        return {int(name.split("-")[0]): name for name in names}
+
+    def _path(self, name: str, beside: str | None) -> str:
+        return f"{self.root}/{beside}/v={name}" if beside else f"{self.root}/v={name}"
+
+    def committed(self) -> list[int]:
+        return list(self._names())
 
     def latest(self) -> int | None:
-        versions = self.committed()
-        return versions[-1] if versions else None
+        return max(self._names(), default=None)
+
+    def path(self, version: int | None = None, beside: str | None = None) -> str:
+        """Folder of a committed version (default: the latest)."""
+        names = self._names()
+        return self._path(names[max(names) if version is None else version], beside)
 
     def read(self, version: int | None = None) -> DataFrame | None:
         """A committed version (default: the latest), or None if there is none."""
-        v = self.latest() if version is None else version
-        if v is None:
-            return None
-        return self.spark.read.parquet(self._version_path(v))
+        return self.spark.read.parquet(self.path(version)) if self._names() else None
 
-    def read_all(self) -> DataFrame | None:
-        """Every committed version unioned (for append-style tables)."""
-        versions = self.committed()
-        if not versions:
-            return None
-        return self.spark.read.parquet(*[self._version_path(v) for v in versions])
+    def read_all(self, beside: str | None = None, before: int | None = None) -> DataFrame | None:
+        """Every committed version (``before`` one) unioned, for append-style tables."""
+        names = [n for v, n in self._names().items() if before is None or v < before]
+        return self.spark.read.parquet(*[self._path(n, beside) for n in names]) if names else None
 
-    def previous(self, version: int) -> DataFrame | None:
-        """The latest committed version strictly before ``version``."""
-        older = [v for v in self.committed() if v < version]
-        return self.read(older[-1]) if older else None
-
-    def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(self._version_path(version))
-        fs, marker = self._fs(f"{self.root}/_commits/{version:012d}")
-        fs.create(marker, True).close()
+    def write(self, df: DataFrame, version: int, **beside: DataFrame) -> None:
+        """Commit ``df``, and the tables ``beside`` it by name, as one version."""
+        if version in self._names():
+            return
+        name = f"{version:012d}-{uuid.uuid4().hex[:8]}"
+        for part, rows in beside.items():
+            rows.write.parquet(self._path(name, part))
+        df.write.parquet(self._path(name, None))
+        fs, marker = self._fs(f"{self.root}/_commits/{name}")
+        fs.create(marker, False).close()
 
 
 @dataclass
 class MergeLog:
-    """A result kept as snapshots plus per-batch deltas, merged on read.
-
-    For results whose merge rule is order-free and idempotent (latest by a
-    key, first by a key, last-line-wins by position): each micro-batch
-    appends only its own rows (cost proportional to the batch), and every
-    ``compact_every`` batches the rows so far are merged into a snapshot so
-    reads stay cheap.  ``merge`` maps a union of row sets (snapshot and
-    deltas share one schema) to the merged result in that same schema.
+    """A result kept as runs of micro-batches that are merged on read.
+
+    For results whose merge rule is order-free and idempotent (latest by a key, first by
+    a key, last line wins by position).  Each batch appends only its own rows; every
+    ``fan_in`` runs of one size are merged into a run of the next size, so a row is
+    rewritten as often as the logarithm of the number of batches.  ``merge`` maps a union
+    of runs to the merged result in the same schema.
     """
 
     spark: SparkSession
     root: str
-    merge: object
-    compact_every: int = 8
-
-    def __post_init__(self) -> None:
-        self.deltas = VersionedTable(self.spark, f"{self.root}/deltas")
-        self.snapshots = VersionedTable(self.spark, f"{self.root}/snapshots")
-
-    def _rows(self, upto: int | None = None) -> DataFrame | None:
-        snaps = [v for v in self.snapshots.committed() if upto is None or v <= upto]
-        parts = [self.snapshots.read(snaps[-1])] if snaps else []
-        after = snaps[-1] if snaps else -1
-        parts += [self.deltas.read(v) for v in self.deltas.committed()
-                  if v > after and (upto is None or v <= upto)]
-        if not parts:
-            return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+    merge: Callable[[DataFrame], DataFrame]
+    fan_in: int = 8
+
+    def _runs(self, level: int) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/runs-{level}")
+
+    def _rows(self, last: int, after: int = -1) -> DataFrame | None:
+        """Rows of the batches behind ``after`` up to ``last``, from the longest runs there are."""
+        levels = [set(self._runs(0).committed())]
+        while levels[-1]:
+            levels.append(set(self._runs(len(levels)).committed()))
+        parts, at = [], last
+        while at > after:
+            fitting = [k for k, runs in enumerate(levels) if at in runs and at - self.fan_in ** k >= after]
+            if fitting:
+                parts.append(self._runs(fitting[-1]).read(at))
+            at -= self.fan_in ** (fitting[-1] if fitting else 0)
+        return reduce(DataFrame.unionByName, parts) if parts else None
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        self.deltas.write(rows, batch_id)
-        if (batch_id + 1) % self.compact_every == 0:
-            self.snapshots.write(self.merge(self._rows(batch_id)), batch_id)
+        self._runs(0).write(rows, batch_id)
+        level, size = 1, self.fan_in
+        while (batch_id + 1) % size == 0:
+            self._runs(level).write(self.merge(self._rows(batch_id, batch_id - size)), batch_id)
+            level, size = level + 1, size * self.fan_in
 
     def read(self) -> DataFrame | None:
-        rows = self._rows()
-        return None if rows is None else self.merge(rows)
+        last = self._runs(0).latest()
+        return None if last is None else self.merge(self._rows(last))
+
+    def publish(self, result: DataFrame) -> DataFrame:
+        """Write ``result``, made from all batches so far, as a table below ``table``."""
+        table = VersionedTable(self.spark, f"{self.root}/table")
+        last = self._runs(0).latest()
+        table.write(result, -1 if last is None else last)
+        return table.read()

@@ -8,11 +8,14 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
 from reelframe.plans import dump_jobs as J
 from reelframe.plans import dump_merge as M
 from reelframe.plans.schema_inference import infer_delimited_schema, infer_required_columns
 from reelframe.sources import dumps as D
 from reelframe.sources.catalog import load_table
+from tests.brute_json import string_type
 from tests.conftest import assert_same_rows, rows_of
 
 SQL_DIR = Path(J.__file__).parent / "sql"
@@ -80,37 +83,57 @@ def test_merge_last_line_wins_and_restart(spark, tmp_path):
     log = {(str(r.dump_day), r.tconst): r.change for r in M.dump_change_log(base, lines).collect()}
     assert log == {("2026-12-01", "tt0000001"): "update", ("2026-12-01", "tt0000002"): "insert",
                    ("2026-12-02", "tt0000001"): "unchanged"}
-    # Incremental: one day, then a restart applies only the rest; re-applying is a no-op.
+    # One file, then a restart that applies only the rest; re-applying changes nothing.
     writer = M.DumpCatalogWriter(spark, str(tmp_path / "catalog"))
-    assert writer.apply(base, lines, max_days=1) == ["2026-12-01"]
+    assert writer.apply(base, lines.where(F.col("file_name") == d1))
     again = M.DumpCatalogWriter(spark, str(tmp_path / "catalog"))
-    assert again.apply(base, lines) == ["2026-12-02"]
-    assert again.apply(base, lines) == []
+    assert again.apply(base, lines) and not again.apply(base, lines)
     assert rows_of(again.current(base)) == rows_of(M.upsert_title_dumps(base, lines))
     assert again.quarantine().count() == 1
 
 
-def _brute_delimited(pdf: pd.DataFrame):
-    pats = [("TIMESTAMP", r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[T ][0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}(\.[0-9]{1,6})? *(([+-][0-9]{1,2}(:[0-9]{1,2})?)|Z|UTC)?"),
-            ("DATE", r"[0-9]{4}-(?:[1-9]|0[1-9]|1[012])-(?:[1-9]|0[1-9]|[12][0-9]|3[01])"),
-            ("TIME", r"[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}(\.[0-9]{1,6})?")]
-
-    def kind(v):
-        for name, p in pats:
-            if re.fullmatch(p, v):
-                return name
-        if re.fullmatch(r"[-+]?[0-9]+", v):
-            return "QINTEGER" if -2**63 <= int(v) < 2**63 else "QFLOAT"
-        if re.fullmatch(r"[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?", v):
-            return "QFLOAT"
-        if v.lower() in ("true", "false"):
-            return "QBOOLEAN"
-        return "STRING"
+def _title(tconst, name):
+    return f"{tconst}\tmovie\t{name}\t{name}\t0\t1990\t\\N\t90\tDrama"
+
+
+def test_late_days_and_shards_are_merged_in_place(spark, tmp_path):
+    # Made-up dumps that arrive in the order: day 2, day 1, a second shard of day 2.
+    day1, day2, shard = (f"title.basics.2026-12-{part}.tsv.gz" for part in ("01.00000", "02.00000", "02.00001"))
+    lines = _lines(spark, [
+        (day2, 1, HEADER), (day2, 2, _title("tt0000001", "Second")), (day2, 3, "broken"),
+        (day1, 1, HEADER), (day1, 2, _title("tt0000001", "First")), (day1, 3, _title("tt0000002", "Late")),
+        (shard, 1, HEADER), (shard, 2, _title("tt0000003", "Shard"))])
+    base = spark.createDataFrame([], "tconst string, titleType string, primaryTitle string, originalTitle string, "
+                                     "isAdult int, startYear int, endYear int, runtimeMinutes int, genres string")
+    writer = M.DumpCatalogWriter(spark, str(tmp_path / "catalog"))
+    for name in (day2, day1, shard):
+        writer.apply(base, lines.where(F.col("file_name") == name))
+    got = {r.tconst: (r.primaryTitle, str(r.last_dump_day)) for r in writer.current(base).collect()}
+    assert got == {"tt0000001": ("Second", "2026-12-02"), "tt0000002": ("Late", "2026-12-01"),
+                   "tt0000003": ("Shard", "2026-12-02")}
+    assert writer.quarantine().count() == 1
+
+
+def test_title_history(spark):
+    day = [f"title.basics.2026-12-0{d}.00000.tsv.gz" for d in range(1, 5)]
+    lines = _lines(spark, [(day[0], 2, _title("tt0000001", "Old")), (day[1], 2, _title("tt0000001", "New")),
+                           (day[2], 2, _title("tt0000001", "Old")), (day[2], 3, _title("tt0000002", "Other")),
+                           (day[3], 2, _title("tt0000001", "Old"))])
+    base = spark.createDataFrame(
+        [("tt0000001", "movie", "Old", "Old", 0, 1990, None, 90, "Drama")],
+        "tconst string, titleType string, primaryTitle string, originalTitle string, "
+        "isAdult int, startYear int, endYear int, runtimeMinutes int, genres string")
+    got = [(r.tconst, r.primaryTitle, str(r.valid_from), str(r.valid_to))
+           for r in M.title_history(base, lines).orderBy("tconst", F.col("valid_from").asc_nulls_first()).collect()]
+    assert got == [("tt0000001", "Old", "None", "2026-12-02"), ("tt0000001", "New", "2026-12-02", "2026-12-03"),
+                   ("tt0000001", "Old", "2026-12-03", "None"), ("tt0000002", "Other", "2026-12-03", "None")]
 
+
+def _brute_delimited(pdf: pd.DataFrame):
     out = {}
     for c in pdf.columns:
         vals = [v for v in pdf[c] if v is not None and v == v and v != ""]
-        kinds = {kind(v) for v in vals}
+        kinds = {string_type(v) for v in vals}
         if not kinds:
             t = "STRING"
         elif len(kinds) == 1:

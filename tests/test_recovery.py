@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelframe.plans import dump_merge as M
+from reelframe.sources import dumps as D
 from reelframe.sources.catalog import load_table
 from reelframe.streaming.feed_streams import latest_candidates, latest_per_title
 from reelframe.streaming.tables import MergeLog, VersionedTable
@@ -20,14 +22,14 @@ def test_versioned_table_ignores_uncommitted_versions(spark, tmp_path):
     spark.range(10).write.parquet(str(tmp_path / "t" / "v=000000000001"))
     assert table.latest() == 0 and table.read().count() == 3
     table.write(spark.range(5), 1)
-    assert table.read().count() == 5 and table.previous(1).count() == 3
+    assert table.read().count() == 5 and table.read(0).count() == 3
 
 
 def test_merge_log_batch_replayed(spark, sf001, tmp_path):
     feed = spark.read.parquet(os.path.join(sf001, "title_feed.parquet"))
     early = feed.where(F.dayofmonth("received_at") <= 15)
     late = feed.where(F.dayofmonth("received_at") > 15)
-    log = MergeLog(spark, str(tmp_path / "log"), latest_per_title, compact_every=2)
+    log = MergeLog(spark, str(tmp_path / "log"), latest_per_title, fan_in=2)
     log.append(latest_per_title(latest_candidates(early)), 0)
     log.append(latest_per_title(latest_candidates(late)), 1)
     first = rows_of(log.read())
@@ -42,9 +44,30 @@ def test_dump_writer_resumes_after_partial_run(spark, sf001, tmp_path):
     base = load_table(spark, sf001, "title_basics")
     target = str(tmp_path / "catalog")
     writer = M.DumpCatalogWriter(spark, target)
-    writer.apply(base, lines, max_days=2)
-    # Debris of a run that stopped before recording its days.
-    spark.range(1).write.parquet(os.path.join(target, "versions", "stray", "catalog"))
+    first = lines.agg(F.min("file_name")).first()[0]
+    writer.apply(base, lines.where(F.col("file_name") == first))
+    before = writer.quarantine().count()
+
+    def stop(path):
+        raise OSError("stopped before the commit")
+
+    # The run stops after its tables are written and before they are committed.
+    broken = M.DumpCatalogWriter(spark, target)
+    find, broken.table._fs = broken.table._fs, lambda path: (
+        stop(path) if "/_commits/" in path else find(path))
+    with pytest.raises(OSError):
+        broken.apply(base, lines)
     again = M.DumpCatalogWriter(spark, target)
+    assert again.quarantine().count() == before
     again.apply(base, lines)
     assert rows_of(again.current(base)) == rows_of(M.upsert_title_dumps(base, lines))
+    assert again.quarantine().count() == D.quarantine_dump_lines(lines).count()
+
+
+def test_merge_log_rewrites_rows_in_growing_runs(spark, tmp_path):
+    log = MergeLog(spark, str(tmp_path / "log"), lambda rows: rows.distinct(), fan_in=2)
+    for batch in range(5):
+        log.append(spark.range(batch, batch + 2), batch)
+    assert rows_of(log.read()) == [(i,) for i in range(6)]
+    # Five batches are one run of four and one of one.
+    assert VersionedTable(spark, str(tmp_path / "log" / "runs-2")).committed() == [3]

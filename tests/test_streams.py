@@ -53,7 +53,7 @@ def test_latest_per_title(spark, feed, tmp_path):
     stream = _stream_over(spark, feed, tmp_path, ["received_at", "record_id"])
     got = S.run_latest_per_title(stream, str(tmp_path / "out"), str(tmp_path / "ck"),
                                  compact_every=2)
-    assert os.listdir(tmp_path / "out" / "snapshots" / "_commits")
+    assert os.listdir(tmp_path / "out" / "runs-1" / "_commits")
     want = S.latest_per_title(S.latest_candidates(feed)).select("tconst", "record_id",
                                                                 "updated", "line")
     assert rows_of(got) == rows_of(want)
