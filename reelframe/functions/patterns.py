@@ -10,18 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Timestamp: YYYY-M-D, 'T' or space, H:M:S (1-2 digits each), optional 1-6
-# digit fraction, optional spaces, optional zone (+H, +H:M, -H, Z or UTC).
-TIMESTAMP_PATTERN = (
-    r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[T ][0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}"
-    r"(\.[0-9]{1,6})? *(([+-][0-9]{1,2}(:[0-9]{1,2})?)|Z|UTC)?\z"
-)
-# Date: YYYY-M-D with month 1-12 and day 1-31 (no calendar check).
-DATE_PATTERN = (
-    r"\A[0-9]{4}-(?:[1-9]|0[1-9]|1[012])-(?:[1-9]|0[1-9]|[12][0-9]|3[01])\z"
-)
-# Time: H:M:S with an optional 1-6 digit fraction (no range check).
-TIME_PATTERN = r"\A[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}(\.[0-9]{1,6})?\z"
+# Parts of dates and times; their groups are what a parser needs.
+DAY = "([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
+CLOCK = r"([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})(\.[0-9]{1,6})?"
+ZONE = "(?:([+-])([0-9]{1,2})(?::([0-9]{1,2}))?|Z|UTC)"
+MONTH_IN_YEAR, DAY_IN_MONTH = "(?:0?[1-9]|1[0-2])", "(?:0?[1-9]|[12][0-9]|3[01])"
+
+# A day and a clock time with 'T' or a space between, optional spaces, optional zone.
+TIMESTAMP_PATTERN = rf"\A{DAY}[T ]{CLOCK} *{ZONE}?\z"
+# A date has a month from 1 to 12 and a day from 1 to 31 (no calendar check).
+DATE_PATTERN = rf"\A[0-9]{{4}}-{MONTH_IN_YEAR}-{DAY_IN_MONTH}\z"
+# A time has no range check.
+TIME_PATTERN = rf"\A{CLOCK}\z"
 # Optionally signed run of digits.
 INTEGER_PATTERN = r"\A[-+]?[0-9]+\z"
 # Decimal or exponent number: 1. .5 1e3 -2.5E-1
@@ -61,9 +61,7 @@ def string_type(text: Column | str, quoted_values_are_strings: bool = False) ->
     otherwise STRING.
     """
     t = _col(text)
-    expr = (F.when(t.rlike(TIMESTAMP_PATTERN), F.lit("TIMESTAMP"))
-            .when(t.rlike(DATE_PATTERN), F.lit("DATE"))
-            .when(t.rlike(TIME_PATTERN), F.lit("TIME")))
+    expr = temporal_kind(t)
     if not quoted_values_are_strings:
         expr = (expr.when(fits_int64(t), F.lit("QINTEGER"))
                 .when(t.rlike(INTEGER_PATTERN) | t.rlike(FLOAT_PATTERN), F.lit("QFLOAT"))

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelframe.plans import feed_intake as I
 from reelframe.plans import feed_profile as P
 from reelframe.plans import json_schema as S
 from reelframe.plans import masking as M
@@ -32,14 +33,14 @@ def _nodes(spark: SparkSession, source_dir: str) -> DataFrame:
     return field_nodes(feed(spark, source_dir))
 
 
-def read_feed_lines(spark: SparkSession, source_dir: str, fail_on_unparsable: bool = False
+def read_feed_lines(spark: SparkSession, source_dir: str, fail_on_invalid: bool = False
                     ) -> DataFrame:
     """Each feed line's status: object, not_object or unparsable.
 
-    With ``fail_on_unparsable`` the job stops at the first unparsable line.
+    With ``fail_on_invalid`` the job stops at the first line that is no object.
     """
     f = feed(spark, source_dir)
-    if fail_on_unparsable:
+    if fail_on_invalid:
         keep_objects(f, on_invalid="fail")
     return line_status(f)
 
@@ -116,12 +117,11 @@ def evolve_schema(spark: SparkSession, source_dir: str, since: str = "2026-12-01
     early, late = f.where(~later), f.where(later)
     early_profile = materialize(S.schema_profile(field_nodes(early)), "early-profile")
     objects = keep_objects(early).count()
-    seed = (S.schema_fields(S.resolve_schema(early_profile))
-            .join(early_profile.select("field", "hard_count"), "field")
+    seed = (S.resolve_schema(early_profile).join(early_profile.select("keys", "hard_count"), "keys")
             .withColumn("mode", F.when((F.col("depth") == 1) & (F.col("mode") == "NULLABLE")
                                        & (F.col("hard_count") == objects), F.lit("REQUIRED"))
                         .otherwise(F.col("mode"))))
-    document = S.schema_document(seed.withColumn("status", F.lit("ok")))
+    document = S.schema_document(seed)
     evolved = S.evolve_schema(field_nodes(late), S.seed_profile(spark, document), infer_mode=True)
     return evolved.select("field", "name", "type", "mode", "status", "seed_type", "seed_mode",
                           "change")
@@ -184,15 +184,15 @@ def masking_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
     f = feed(spark, source_dir)
     before = S.infer_json_schema(field_nodes(f), keep_nulls=True)
     after = S.infer_json_schema(field_nodes(M.anonymize_keep_keys(f)), keep_nulls=True)
-    b = before.select("field", F.col("type").alias("type_before"),
+    b = before.select("keys", "field", F.col("type").alias("type_before"),
                       F.col("mode").alias("mode_before"), F.col("status").alias("status_before"))
-    a = after.select("field", F.col("type").alias("type_after"),
+    a = after.select("keys", F.col("type").alias("type_after"),
                      F.col("mode").alias("mode_after"), F.col("status").alias("status_after"))
-    j = b.join(a, "field", "full_outer")
+    j = b.join(a, "keys", "full_outer").withColumn("field", F.coalesce("field", F.array_join("keys", ".")))
     same = (F.col("type_before").eqNullSafe(F.col("type_after"))
             & F.col("mode_before").eqNullSafe(F.col("mode_after"))
             & F.col("status_before").eqNullSafe(F.col("status_after")))
-    return j.withColumn("same", same)
+    return j.withColumn("same", same).drop("keys")
 
 
 def mask_values(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -244,9 +244,9 @@ def feed_conformance(feed_df: DataFrame) -> DataFrame:
     """
     nodes = field_nodes(feed_df)
     resolved = S.infer_json_schema(nodes, keep_nulls=True)
-    dropped = resolved.where(F.col("status").isin("conflict", "hidden")).select("field")
-    bad = (nodes.select("record_id", F.lower("path").alias("field"))
-           .join(dropped, "field", "left_semi").select("record_id").distinct())
+    dropped = resolved.where(F.col("status").isin("conflict", "hidden")).select("keys")
+    bad = (nodes.select("record_id", F.transform("keys", F.lower).alias("keys"))
+           .join(dropped, "keys", "left_semi").select("record_id").distinct())
     objects = (with_line_facts(feed_df.select("record_id", "partner", "line"))
                .where(F.col("status") == "object").select("record_id", "partner"))
     flagged = objects.join(bad.withColumn("bad", F.lit(True)), "record_id", "left")
@@ -259,3 +259,13 @@ def feed_conformance(feed_df: DataFrame) -> DataFrame:
 def title_feed_conformance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of each partner's feed records that fit the schema of the whole feed."""
     return feed_conformance(feed(spark, source_dir))
+
+
+def load_feed_titles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The feed as a typed title table; lines that do not fit go to a quarantine table."""
+    return I.load_feed_titles(feed(spark, source_dir))[0]
+
+
+def strict_feed_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Partner deliveries accepted or rejected as a whole, with the line that stopped each."""
+    return I.strict_intake(feed(spark, source_dir))[0]

@@ -128,9 +128,12 @@ def soft_type(shape_mask: Column) -> Column:
 # --- per-path profiles ----------------------------------------------------------
 
 def discover_field_paths(nodes: DataFrame) -> DataFrame:
-    """Every path with its depth and the number of records holding it."""
-    return (nodes.select("path", "depth", "record_id").distinct()
-            .groupBy("path", "depth").agg(F.count("*").alias("records")))
+    """Every path with its depth and the number of records holding it.
+
+    Keys that hold a dot can give one path at several depths; the smallest is shown.
+    """
+    return (nodes.groupBy("path", "record_id").agg(F.min("depth").alias("depth"))
+            .groupBy("path").agg(F.min("depth").alias("depth"), F.count("*").alias("records")))
 
 
 def profile_value_types(nodes: DataFrame) -> DataFrame:

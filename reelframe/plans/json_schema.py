@@ -1,7 +1,8 @@
 """Schema inference, evolution and diagnostics for nested JSON records.
 
-A *schema profile* has one row per field, keyed by the lower-cased key path
-(optionally with warehouse-safe names).  Its columns are commutative
+A *schema profile* has one row per field, identified by its lower-cased keys as an
+array (optionally warehouse-safe), so that a key holding a dot is never mistaken for a
+path.  Paths joined with dots are for output only.  Its columns are commutative
 aggregates -- OR-ed type and shape bits, a hard-value flag, and the first
 occurrence -- so profiles of separate batches merge with the same aggregate
 (``merge_schema_profiles``) and the result never depends on row order or
@@ -17,18 +18,20 @@ from __future__ import annotations
 
 import json
 from collections import OrderedDict
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelframe.functions.typing import BIT, CONFLICT, output_type, resolve_types, type_bit
+from reelframe.functions.typing import (BIT, CONFLICT, TYPE_NAMES, output_type, resolve_types,
+                                        type_bit)
 from reelframe.plans.feed_profile import (SHAPE, classify_nodes, resolve_mode, sanitize_key,
                                           soft_type)
 from reelframe.session import materialize
 from reelframe.sources.json_lines import line_status
 
-PROFILE_SCHEMA = ("field string, parent string, depth int, type_mask int, shape_mask int, "
+PROFILE_SCHEMA = ("keys array<string>, type_mask int, shape_mask int, "
                   "hard boolean, hard_count bigint, required boolean, "
                   "first struct<soft:boolean,record_id:bigint,pos:int,name:string>")
 
@@ -45,29 +48,12 @@ def schema_profile(nodes: DataFrame, sanitize_names: bool = False,
     lkeys = _canonical(F.col("keys"), sanitize_names)
     name = sanitize_key(F.col("key")) if sanitize_names else F.col("key")
     c = c.select(
-        F.array_join(lkeys, ".").alias("field"),
-        F.array_join(F.slice(lkeys, 1, F.size(lkeys) - 1), ".").alias("parent"),
-        F.col("depth"),
+        lkeys.alias("keys"),
         F.when(F.col("hard"), type_bit(F.col("vtype"))).otherwise(0).alias("tbit"),
         F.col("shape_bit"), F.col("hard"),
         F.struct((~F.col("hard")).alias("soft"), F.col("record_id"), F.col("pos"),
                  name.alias("name")).alias("first"))
-    return c.groupBy("field").agg(
-        F.first("parent").alias("parent"), F.first("depth").alias("depth"),
-        F.bit_or("tbit").alias("type_mask"), F.bit_or("shape_bit").alias("shape_mask"),
-        F.bool_or("hard").alias("hard"), F.sum(F.col("hard").cast("long")).alias("hard_count"),
-        F.lit(False).alias("required"), F.min("first").alias("first"))
-
-
-def _profile_of_classified(c: DataFrame) -> DataFrame:
-    lkeys = F.transform(F.col("keys"), F.lower)
-    return c.select(
-        F.col("field"), F.array_join(F.slice(lkeys, 1, F.size(lkeys) - 1), ".").alias("parent"),
-        "depth", F.when(F.col("hard"), type_bit(F.col("vtype"))).otherwise(0).alias("tbit"),
-        "shape_bit", "hard",
-        F.struct((~F.col("hard")).alias("soft"), "record_id", "pos", F.col("key").alias("name"))
-        .alias("first")).groupBy("field").agg(
-        F.first("parent").alias("parent"), F.first("depth").alias("depth"),
+    return c.groupBy("keys").agg(
         F.bit_or("tbit").alias("type_mask"), F.bit_or("shape_bit").alias("shape_mask"),
         F.bool_or("hard").alias("hard"), F.sum(F.col("hard").cast("long")).alias("hard_count"),
         F.lit(False).alias("required"), F.min("first").alias("first"))
@@ -75,11 +61,7 @@ def _profile_of_classified(c: DataFrame) -> DataFrame:
 
 def merge_schema_profiles(*profiles: DataFrame) -> DataFrame:
     """Merge profiles of separate batches; equal to profiling all records at once."""
-    union = profiles[0]
-    for p in profiles[1:]:
-        union = union.unionByName(p)
-    return union.groupBy("field").agg(
-        F.first("parent").alias("parent"), F.first("depth").alias("depth"),
+    return reduce(DataFrame.unionByName, profiles).groupBy("keys").agg(
         F.bit_or("type_mask").alias("type_mask"), F.bit_or("shape_mask").alias("shape_mask"),
         F.bool_or("hard").alias("hard"), F.sum("hard_count").alias("hard_count"),
         F.bool_or("required").alias("required"), F.min("first").alias("first"))
@@ -105,7 +87,7 @@ def resolve_schema(profile: DataFrame, keep_nulls: bool = False, infer_mode: boo
                    order: str = "name") -> DataFrame:
     """Decide type, mode and visibility of every profiled field.
 
-    Columns: field, parent, depth, name, type, mode, status ('ok', 'conflict',
+    Columns: keys, field, parent, depth, name, type, mode, status ('ok', 'conflict',
     'soft' or 'hidden' under an omitted parent), position among visible
     siblings (by lower-cased name, or by first appearance with
     ``order='input'``).
@@ -115,7 +97,10 @@ def resolve_schema(profile: DataFrame, keep_nulls: bool = False, infer_mode: boo
                        F.lit(CONFLICT)).otherwise(resolve_types(F.col("type_mask")))
     ftype = F.when(F.col("hard"), hard_type).otherwise(soft_type(F.col("shape_mask")))
     mode = _mode_with_required(infer_mode)
-    r = profile.select("field", "parent", "depth", F.col("first.name").alias("name"),
+    above = F.slice("keys", 1, F.size("keys") - 1)
+    r = profile.select("keys", F.array_join("keys", ".").alias("field"),
+                       F.array_join(above, ".").alias("parent"), F.size("keys").alias("depth"),
+                       F.col("first.name").alias("name"),
                        F.col("first").alias("first"),
                        output_type(ftype).alias("type"), mode.alias("mode"), "hard")
     own = (F.when((F.col("type") == CONFLICT) | (F.col("mode") == CONFLICT), F.lit("conflict"))
@@ -123,18 +108,16 @@ def resolve_schema(profile: DataFrame, keep_nulls: bool = False, infer_mode: boo
            .otherwise(F.lit("ok")))
     r = r.withColumn("status", own)
     # A field under an omitted ancestor is hidden with it.
-    omitted = r.where(F.col("status") != "ok").select(F.col("field").alias("ancestor"))
-    parts = F.split(F.col("field"), r"\.", -1)
-    anc = r.where(F.col("depth") > 1).select("field", F.explode(F.transform(
-        F.sequence(F.lit(1), F.col("depth") - 1),
-        lambda i: F.array_join(F.slice(parts, 1, i), "."))).alias("ancestor"))
-    hidden = anc.join(omitted, "ancestor", "left_semi").select("field").distinct() \
+    omitted = r.where(F.col("status") != "ok").select(F.col("keys").alias("ancestor"))
+    ancestors = r.where(F.col("depth") > 1).select("keys", F.explode(F.transform(
+        F.sequence(F.lit(1), F.col("depth") - 1), lambda i: F.slice("keys", 1, i))).alias("ancestor"))
+    hidden = ancestors.join(omitted, "ancestor", "left_semi").select("keys").distinct() \
         .withColumn("hidden", F.lit(True))
-    r = (r.join(hidden, "field", "left")
+    r = (r.join(hidden, "keys", "left")
          .withColumn("status", F.when(F.col("hidden") & (F.col("status") == "ok"), F.lit("hidden"))
                      .otherwise(F.col("status"))).drop("hidden"))
-    sort = [F.col("field")] if order == "name" else [F.col("first.record_id"), F.col("first.pos")]
-    w = Window.partitionBy("parent").orderBy(*sort)
+    sort = [F.col("keys")] if order == "name" else [F.col("first.record_id"), F.col("first.pos")]
+    w = Window.partitionBy(above).orderBy(*sort)
     visible = r.where(F.col("status") == "ok").withColumn("position", F.row_number().over(w))
     rest = r.where(F.col("status") != "ok").withColumn("position", F.lit(None).cast("int"))
     return visible.unionByName(rest).drop("first", "hard")
@@ -157,20 +140,21 @@ def schema_document(resolved: DataFrame, max_fields: int = 100_000) -> list:
     if n > max_fields:
         raise ValueError(f"{n} fields exceed max_fields={max_fields}")
     rows = resolved.collect()
-    children: dict[str, list] = {}
-    known: set[str] = set()
+    children: dict[tuple, list] = {}
+    known: set[tuple] = set()
     for row in rows:
-        known.add(row.parent)
+        parent = tuple(row["keys"][:-1])
+        known.add(parent)
         if row.status == "ok":
-            children.setdefault(row.parent, []).append(row)
+            children.setdefault(parent, []).append(row)
 
-    def build(parent: str) -> list:
+    def build(parent: tuple) -> list:
         out = []
         for row in sorted(children.get(parent, []), key=lambda r: r.position):
             entry = OrderedDict()
             if row.type == "RECORD":
-                if row.field in known:
-                    entry["fields"] = build(row.field)
+                if tuple(row["keys"]) in known:
+                    entry["fields"] = build(tuple(row["keys"]))
                 else:
                     entry["fields"] = [OrderedDict([("mode", "NULLABLE"), ("name", "__unknown__"),
                                                     ("type", "STRING")])]
@@ -180,7 +164,7 @@ def schema_document(resolved: DataFrame, max_fields: int = 100_000) -> list:
             out.append(entry)
         return out
 
-    return build("")
+    return build(())
 
 
 _SPARK_TYPES = {"STRING": T.StringType(), "INTEGER": T.LongType(), "FLOAT": T.DoubleType(),
@@ -214,8 +198,7 @@ def infer_json_schema(nodes: DataFrame, keep_nulls: bool = False, sanitize_names
 
 # Aliases accepted in a seed schema.
 SEED_ALIASES = {"INT64": "INTEGER", "FLOAT64": "FLOAT", "BOOL": "BOOLEAN", "STRUCT": "RECORD"}
-SEED_TYPES = {"STRING", "INTEGER", "FLOAT", "BOOLEAN", "TIMESTAMP", "DATE", "TIME", "RECORD",
-              "BYTES", "DATETIME"}
+SEED_TYPES = {name for name in TYPE_NAMES if not name.startswith("Q")}
 
 
 def seed_profile(spark: SparkSession, document: list | dict) -> DataFrame:
@@ -234,7 +217,7 @@ def seed_profile(spark: SparkSession, document: list | dict) -> DataFrame:
                 shape = SHAPE["array_record"] if mode == "REPEATED" else SHAPE["record"]
             else:
                 shape = SHAPE["array_scalar"] if mode == "REPEATED" else SHAPE["scalar"]
-            rows.append((".".join(k), ".".join(keys), len(k), BIT[ftype], shape, True, 0,
+            rows.append((k, BIT[ftype], shape, True, 0,
                          mode == "REQUIRED", (False, -1, pos, f["name"])))
             if ftype == "RECORD":
                 walk(f.get("fields", []), k)
@@ -253,8 +236,8 @@ def evolve_schema(nodes: DataFrame, seed: DataFrame, infer_mode: bool = False,
     merged = merge_schema_profiles(seed, schema_profile(nodes))
     after = resolve_schema(merged, keep_nulls=keep_nulls, infer_mode=infer_mode)
     before = resolve_schema(seed, keep_nulls=True).select(
-        "field", F.col("type").alias("seed_type"), F.col("mode").alias("seed_mode"))
-    j = after.join(before, "field", "left")
+        "keys", F.col("type").alias("seed_type"), F.col("mode").alias("seed_mode"))
+    j = after.join(before, "keys", "left")
     change = (F.when(F.col("seed_type").isNull() & (F.col("status") != "ok"), F.lit("omitted"))
               .when(F.col("seed_type").isNull(), F.lit("added"))
               .when(F.col("status") != "ok", F.lit("dropped"))
@@ -270,44 +253,40 @@ def schema_diagnostics(records: DataFrame, nodes: DataFrame,
                        quoted_values_are_strings: bool = False) -> DataFrame:
     """Problems found while inferring a schema, one typed row each.
 
-    kind is 'unparsable', 'not_object', 'invalid_array', 'type_conflict',
-    'mode_conflict' or 'record_to_array'.  For conflicts and promotions the
-    first record of each type or shape involved is reported, so the output
-    stays proportional to the number of fields, not records.
+    kind is 'unparsable', 'not_object', 'invalid_array', 'type_conflict', 'mode_conflict'
+    or 'record_to_array'.  The first three name every record.  For the others the first
+    record of each type or shape involved stands for ``occurrences`` values, so the output
+    stays proportional to the number of fields.
     """
-    bad_lines = (line_status(records).where(F.col("status") != "object")
-                 .select("record_id", F.lit(None).cast("string").alias("path"),
-                         F.col("status").alias("kind"), F.lit(None).cast("string").alias("detail")))
-    c = materialize(classify_nodes(nodes, quoted_values_are_strings).select(
-        "record_id", "pos", "path", "keys", "key", "depth", "kind", "shape", "shape_bit", "hard",
-        "vtype", F.lower("path").alias("field")), "classified-nodes")
-    invalid = (c.where(F.col("shape") == "invalid_array")
-               .select("record_id", "path", F.lit("invalid_array").alias("kind"),
-                       F.lit(None).cast("string").alias("detail")))
-    resolved = resolve_schema(_profile_of_classified(c), keep_nulls=True).select(
-        "field", "type", "mode")
-    c = c.join(resolved, "field")
-    first = F.min(F.struct("record_id", "pos", "path"))
-    type_conf = (c.where((F.col("type") == CONFLICT) & F.col("hard") & F.col("vtype").isNotNull())
-                 .groupBy("field", "vtype").agg(first.alias("f"))
-                 .select(F.col("f.record_id").alias("record_id"), F.col("f.path").alias("path"),
-                         F.lit("type_conflict").alias("kind"), output_type(F.col("vtype")).alias("detail")))
-    mode_conf = (c.where((F.col("mode") == CONFLICT) & (F.col("type") != CONFLICT))
-                 .groupBy("field", "shape").agg(first.alias("f"))
-                 .select(F.col("f.record_id").alias("record_id"), F.col("f.path").alias("path"),
-                         F.lit("mode_conflict").alias("kind"), F.col("shape").alias("detail")))
-    promoted = resolved.where((F.col("type") == "RECORD") & (F.col("mode") == "REPEATED"))
-    to_array = (c.join(promoted.select("field"), "field", "left_semi")
-                .groupBy("field").agg(
-                    F.bool_or(F.col("shape") == "record").alias("as_record"),
-                    F.min(F.when(F.col("shape") == "record",
-                                 F.struct("record_id", "pos", "path"))).alias("f"))
-                .where(F.col("as_record"))
-                .select(F.col("f.record_id").alias("record_id"), F.col("f.path").alias("path"),
-                        F.lit("record_to_array").alias("kind"),
-                        F.lit("NULLABLE RECORD became REPEATED RECORD").alias("detail")))
-    return bad_lines.unionByName(invalid).unionByName(type_conf).unionByName(mode_conf) \
-        .unionByName(to_array)
+    bad_lines = line_status(records).where(F.col("status") != "object").select(
+        "record_id", F.lit(None).cast("string").alias("path"), F.col("status").alias("kind"),
+        F.lit(None).cast("string").alias("detail"), F.lit(1).cast("long").alias("occurrences"))
+    # One row per field, type and shape, and one per invalid array's record.
+    seen = materialize(
+        classify_nodes(nodes, quoted_values_are_strings)
+        .groupBy(_canonical(F.col("keys"), False).alias("keys"), "shape", "shape_bit", "vtype",
+                 F.when(F.col("shape") == "invalid_array", F.col("record_id")).alias("bad_record"))
+        .agg(F.min(F.struct("record_id", "pos", "path")).alias("first"),
+             F.count("*").alias("occurrences")), "field-evidence")
+    valid = F.when(F.col("shape") != "invalid_array", F.col("shape_bit"))
+    fields = seen.groupBy("keys").agg(F.bit_or(type_bit(F.col("vtype"))).alias("types"),
+                                      F.bit_or(valid).alias("shapes"))
+    kind_of = (F.when(F.col("shape") == "invalid_array", F.lit("invalid_array"))
+               .when(resolve_types(F.col("types")) == CONFLICT,
+                     F.when(F.col("vtype").isNotNull(), F.lit("type_conflict")))
+               .when(resolve_mode(F.col("shapes")) == CONFLICT, F.lit("mode_conflict"))
+               .when((F.col("shape") == "record")
+                     & (F.col("shapes").bitwiseAND(F.lit(SHAPE["array_record"])) != 0),
+                     F.lit("record_to_array")))
+    detail = (F.when(F.col("kind") == "type_conflict", output_type(F.col("vtype")))
+              .when(F.col("kind") == "mode_conflict", F.col("shape"))
+              .when(F.col("kind") == "record_to_array", F.lit("NULLABLE RECORD became REPEATED RECORD")))
+    problems = (seen.join(fields, "keys").withColumn("kind", kind_of).where(F.col("kind").isNotNull())
+                .withColumn("detail", detail)
+                .groupBy("keys", "kind", "detail", "bad_record")
+                .agg(F.min("first").alias("first"), F.sum("occurrences").alias("occurrences")))
+    return bad_lines.unionByName(problems.select("first.record_id", "first.path", "kind", "detail",
+                                                 "occurrences"))
 
 
 def document_json(document: list) -> str:

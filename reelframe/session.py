@@ -59,7 +59,7 @@ def materialize(df: DataFrame, job: str = "stage") -> DataFrame:
     table lives on shared storage.
     """
     path = scratch_path(df.sparkSession, job)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -116,39 +116,29 @@ def load_raw_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame
     return spark.read.parquet(os.path.join(source_dir, f"{name}.parquet"))
 
 
-def load_catalog(spark: SparkSession, source_dir: str, fmt: str = "parquet",
-                 names: list[str] | None = None) -> dict[str, DataFrame]:
-    """Several catalog tables at once, keyed by table name."""
-    return {n: load_table(spark, source_dir, n, fmt) for n in (names or CATALOG_SCHEMAS)}
-
-
 def stored_present(col: str, token: str = MISSING_TOKEN) -> Column:
     """Stored value is neither NULL nor the missing-value token (pushable)."""
     return F.col(col).isNotNull() & (F.col(col) != F.lit(token))
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ",", multiline: bool = False,
-                   header_names: bool = True, quote: str | None = '"') -> DataFrame:
-    """Headed CSV or TSV as untyped strings named by the header.
-
-    Every cell stays text (``\\N`` and 'null' included); empty and absent
-    cells are NULL, the two ways a delimited value can be missing.  A quoted
-    empty cell ("") is the empty string; ``quote=None`` makes quotes ordinary
-    characters (as in the catalog's TSV dumps).  Spark would rename awkward headers (duplicates,
-    empty names), so with ``header_names`` the header line is read as
-    text and its cells become the column names, as written.
+                   quote: str | None = '"') -> DataFrame:
+    """Headed CSV or TSV as untyped strings named by the header, exactly as written there.
+
+    Every cell stays text (``\\N`` and 'null' included); absent and empty cells are NULL,
+    a quoted empty cell ("") is the empty string.  ``quote=None`` makes quotes ordinary
+    characters (as in the catalog's TSV dumps).  Names may repeat or differ in case only.
     """
-    df = (spark.read.option("header", "true").option("inferSchema", "false")
-          .option("sep", sep).option("quote", quote if quote is not None else "")
-          .option("escape", quote if quote is not None else "\\")
-          .option("multiLine", str(multiline).lower()).option("nullValue", "\u0000")
-          .option("emptyValue", "").csv(path))
-    if not header_names:
-        return df
-    first = spark.read.text(path).limit(1).collect()
-    if not first:
-        return df
-    names = first[0][0].rstrip("\r").split(sep)
-    if len(names) != len(df.columns):
+    reader = (spark.read.option("inferSchema", "false").option("sep", sep)
+              .option("quote", quote if quote is not None else "")
+              .option("escape", quote if quote is not None else "\\")
+              .option("multiLine", str(multiline).lower()).option("nullValue", "\u0000")
+              .option("emptyValue", ""))
+    df = reader.option("header", "true").csv(path)
+    # The reader renames awkward headers, so the first row is also read as cells.
+    cells = reader.option("header", "false").csv(path)
+    first = cells.first()
+    if first is None:
         return df
-    return df.toDF(*names)
+    # Columns that come from folder names keep theirs.
+    return df.toDF(*[(value or "") if c.startswith("_c") else c for c, value in zip(cells.columns, first)])

@@ -31,7 +31,7 @@ import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.session import spread
@@ -65,19 +65,21 @@ def _integer(digits: str) -> int:
     return int(digits[:MAX_DIGITS])
 
 
-def parse_strict(line: str | None):
+def parse_strict(line: str | None, pairs: type | None = None):
     """(status, value): 'object', 'not_object' or 'unparsable'.
 
     Standard JSON only: NaN and Infinity are rejected, surrounding white
-    space is allowed, trailing text is not.
+    space is allowed, trailing text is not.  Objects become dicts, or ``pairs`` of
+    their key/value tuples.
     """
     if line is None:
         return "unparsable", None
     try:
-        value = json.loads(line, parse_constant=_reject_constant, parse_int=_integer)
+        value = json.loads(line, parse_constant=_reject_constant, parse_int=_integer,
+                           object_pairs_hook=pairs)
     except (ValueError, RecursionError):
         return "unparsable", None
-    return ("object" if isinstance(value, dict) else "not_object"), value
+    return ("object" if isinstance(value, pairs or dict) else "not_object"), value
 
 
 def clean_text(s: str) -> str:
@@ -180,7 +182,7 @@ def read_json_lines(spark, path: str, on_invalid: str = "skip") -> DataFrame:
     """JSON-lines files as ``(record_id, line)`` objects.
 
     ``on_invalid='skip'`` drops lines that are not JSON objects; ``'fail'``
-    stops the job at the first unparsable line.  Record ids follow file
+    stops the job at the first such line.  Record ids follow file
     order within each input split.
     """
     records = spark.read.text(path).select(
@@ -192,23 +194,14 @@ def keep_objects(records: DataFrame, on_invalid: str = "skip") -> DataFrame:
     """Only the object lines of ``records``.
 
     With ``on_invalid='fail'`` the lines are checked first (one pass that
-    stops at the first unparsable line) and a ``ValueError`` names it.
+    stops at the first other line) and a ``ValueError`` names it.
     """
     classified = classify_lines(records)
     if on_invalid == "fail":
-        bad = (classified.where(F.col("status") == "unparsable")
-               .select("record_id").limit(1).collect())
+        bad = (classified.where(F.col("status") != "object")
+               .select("record_id", "status").limit(1).collect())
         if bad:
-            raise ValueError(f"unparsable JSON line, record {bad[0][0]}")
+            raise ValueError(f"record {bad[0].record_id} is no JSON object ({bad[0].status})")
     elif on_invalid != "skip":
         raise ValueError("on_invalid must be 'skip' or 'fail'")
     return classified.where(F.col("status") == "object").select("record_id", "line")
-
-
-def feed_records(feed: DataFrame) -> DataFrame:
-    """``(record_id, line)`` of a feed table."""
-    return feed.select("record_id", "line")
-
-
-def path_of(keys: Column) -> Column:
-    return F.array_join(keys, ".")

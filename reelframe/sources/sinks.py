@@ -15,8 +15,8 @@ CSV_ROUND_TRIP = {
 
 
 def write_csv(df: DataFrame, path: str, header: bool = False, compression: str = "gzip") -> None:
-    """Replace ``path`` with ``df`` as compressed comma-separated text."""
-    (df.write.mode("overwrite").options(**CSV_ROUND_TRIP)
+    """Write ``df`` to the new folder ``path`` as compressed comma-separated text."""
+    (df.write.options(**CSV_ROUND_TRIP)
      .option("header", str(header).lower()).option("compression", compression).csv(path))
 
 
@@ -38,13 +38,13 @@ def to_json_line(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
 
 
 def write_json_lines(df: DataFrame, path: str, line_col: str | None = None) -> None:
-    """Replace ``path`` with text files holding one JSON object per line.
+    """Write text files to the new folder ``path``, one JSON object per line.
 
     With ``line_col`` the column already holds JSON text; otherwise each row
     is serialised with ``to_json_line``.
     """
     lines = df.select(F.col(line_col).alias("line")) if line_col else to_json_line(df)
-    lines.write.mode("overwrite").text(path)
+    lines.write.text(path)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

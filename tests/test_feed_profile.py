@@ -99,22 +99,18 @@ def test_late_records(spark, feed_case):
         if status != "object" or not isinstance(value.get("updated"), str):
             continue
         text = value["updated"]
-        if not B.TS.fullmatch(text):
+        if not (parts := B.split_timestamp(text)):
             continue
-        m = B.re.fullmatch(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})[T ]([0-9]{1,2}):([0-9]{1,2}):"
-                           r"([0-9]{1,2})(\.[0-9]{1,6})? *(?:([+-])([0-9]{1,2})(?::([0-9]{1,2}))?"
-                           r"|Z|UTC)?", text)
-        y, mo, d, h, mi, s = (int(m.group(i)) for i in range(1, 7))
-        frac = int((m.group(7) or ".0")[1:].ljust(6, "0"))
+        date, clock, zone = parts
+        clock, _, fraction = clock.partition(".")
         try:
-            ts = datetime(y, mo, d, h, mi, s, frac, tzinfo=timezone.utc)
+            ts = datetime(*map(int, date.split("-")), *map(int, clock.split(":")),
+                          int(fraction.ljust(6, "0")), tzinfo=timezone.utc).timestamp()
         except ValueError:
             continue
-        if m.group(8):
-            off = int(m.group(9)) * 3600 + int(m.group(10) or 0) * 60
-            ts = ts.timestamp() - (off if m.group(8) == "+" else -off)
-        else:
-            ts = ts.timestamp()
+        if zone[:1] in ("+", "-"):
+            hours, _, minutes = zone[1:].partition(":")
+            ts -= int(zone[0] + "1") * (int(hours) * 3600 + int(minutes or 0) * 60)
         rec = received.to_pydatetime().timestamp()
         micros = round(rec * 1e6) - round(ts * 1e6)
         if micros > 3600 * 10**6:
@@ -284,3 +280,43 @@ def test_fields_in_input_order(spark):
     by_input = S.schema_document(S.infer_json_schema(nodes, order="input"))
     assert [f["name"] for f in by_name] == ["a", "b", "M", "z"]
     assert [f["name"] for f in by_input] == ["z", "a", "M", "b"]
+
+
+def _nodes(spark, *lines):
+    return field_nodes(spark.createDataFrame(list(enumerate(lines)), "record_id long, line string"))
+
+
+def test_keys_with_dots_are_fields_of_their_own(spark):
+    # A made-up record whose key "a.b" looks like the path of another field.
+    nodes = _nodes(spark, '{"a.b": 1, "a": {"b": "x"}}')
+    fields = S.schema_fields(S.infer_json_schema(nodes)).collect()
+    assert sorted((r.parent, r.name, r.type) for r in fields) == [
+        ("", "a", "RECORD"), ("", "a.b", "INTEGER"), ("a", "b", "STRING")]
+    assert sorted(tuple(r) for r in P.discover_field_paths(nodes).collect()) == [("a", 1, 1), ("a.b", 1, 1)]
+
+
+def test_diagnostics_name_one_problem_of_each_kind(spark):
+    # Made-up lines: each field breaks one rule.
+    lines = ['{"type": 1, "mode": 2, "rec": {"x": 1}, "bad": [1, 2]}',
+             '{"type": true, "mode": [2], "rec": [{"x": 1}], "bad": [1, null]}',
+             '{"type": true}', "[1]", "{broken"]
+    records = spark.createDataFrame(list(enumerate(lines)), "record_id long, line string")
+    got = {tuple(r) for r in S.schema_diagnostics(records, field_nodes(records)).collect()}
+    assert got == {
+        (3, None, "not_object", None, 1), (4, None, "unparsable", None, 1),
+        (0, "type", "type_conflict", "INTEGER", 1), (1, "type", "type_conflict", "BOOLEAN", 2),
+        (0, "mode", "mode_conflict", "scalar", 1), (1, "mode", "mode_conflict", "array_scalar", 1),
+        (0, "rec", "record_to_array", "NULLABLE RECORD became REPEATED RECORD", 1),
+        (1, "bad", "invalid_array", None, 1)}
+
+
+def test_array_element_types(spark):
+    nodes = _nodes(spark, '{"n": [1], "o": [{}], "e": [], "x": [[1]]}', '{"n": [2.5], "o": [{"k": 1}]}')
+    got = {r.path: (r.element_type, r.arrays) for r in P.profile_arrays(nodes).collect()}
+    assert got == {"n": ("FLOAT", 2), "o": ("RECORD", 2), "e": (None, 1), "x": ("INVALID", 1)}
+
+
+def test_siblings_are_numbered_by_lower_cased_key(spark):
+    nodes = _nodes(spark, '{"b": {"Z": 1, "y": 2}, "A": null}', '{"a": 1}')
+    got = sorted(tuple(r) for r in P.order_fields(nodes).collect())
+    assert got == [("", "a", 1), ("", "b", 2), ("b", "Z", 2), ("b", "y", 1)]

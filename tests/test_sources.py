@@ -58,5 +58,16 @@ def test_json_lines_skip_and_fail(spark, tmp_path):
     assert [r.line for r in read_json_lines(spark, path).collect()] == ['{"a": 1}']
     with pytest.raises(Exception):
         read_json_lines(spark, path, on_invalid="fail").collect()
-    ok = spark.createDataFrame([(1, '{"a": 1}'), (2, "[2]")], "record_id long, line string")
-    assert keep_objects(ok, on_invalid="fail").count() == 1
+    mixed = spark.createDataFrame([(1, '{"a": 1}'), (2, "[2]")], "record_id long, line string")
+    assert keep_objects(mixed).count() == 1
+    with pytest.raises(ValueError, match="record 2"):
+        keep_objects(mixed, on_invalid="fail")
+
+
+def test_quoted_headers_and_folders(spark, tmp_path):
+    for part in ("k=1", "k=2"):
+        (tmp_path / "in" / part).mkdir(parents=True)
+        _write(tmp_path / "in" / part, "f.csv", ['"id","full name"', '"1","a ""b"""'])
+    df = read_delimited(spark, str(tmp_path / "in"))
+    assert df.columns == ["id", "full name", "k"]
+    assert sorted(tuple(r) for r in df.collect()) == [("1", 'a "b"', 1), ("1", 'a "b"', 2)]
