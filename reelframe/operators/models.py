@@ -2,7 +2,7 @@
 
 Features come from the title row only: title type (one-hot), each genre item
 (multi-hot), runtime and start year (clipped to plausible ranges, imputed,
-with missing flags) and, for the adult classifier, words of the title.
+with missing flags).
 Rows are split by a rule on the id (ids ending in 0 are held out), so the
 split is stable and needs no shuffle.
 """
@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.feature import (CountVectorizer, OneHotEncoder, RegexTokenizer, StringIndexer,
-                                VectorAssembler)
+from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,13 +42,12 @@ def title_features(basics: DataFrame) -> DataFrame:
         runtime.isNull().cast("double").alias("runtime_missing"),
         ((F.coalesce(year, F.lit(1990)) - 1990) / 50.0).alias("year_f"),
         year.isNull().cast("double").alias("year_missing"),
-        F.coalesce(F.col("primaryTitle"), F.lit("")).alias("title_text"),
         *[F.coalesce(((runtime >= lo) & (runtime < hi)).cast("double"), F.lit(0.0))
           .alias(f"runtime_{lo}")
           for lo, hi in RUNTIME_BANDS])
 
 
-def _stages(with_title_words: bool) -> tuple[list, list[str]]:
+def _stages() -> tuple[list, list[str]]:
     stages = [
         StringIndexer(inputCol="type_key", outputCol="type_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["type_idx"], outputCols=["type_vec"], handleInvalid="keep"),
@@ -57,12 +55,6 @@ def _stages(with_title_words: bool) -> tuple[list, list[str]]:
     ]
     cols = ["type_vec", "genre_vec", "runtime_f", "runtime_missing", "year_f", "year_missing",
             *[f"runtime_{lo}" for lo, _ in RUNTIME_BANDS]]
-    if with_title_words:
-        stages += [RegexTokenizer(inputCol="title_text", outputCol="title_words",
-                                  pattern="[^\\p{L}\\p{N}]+", toLowercase=True),
-                   CountVectorizer(inputCol="title_words", outputCol="title_vec", binary=True,
-                                   minDF=5.0, vocabSize=5000)]
-        cols.append("title_vec")
     stages.append(VectorAssembler(inputCols=cols, outputCol="features"))
     return stages, cols
 
@@ -73,7 +65,7 @@ def rating_regression(basics: DataFrame, ratings: DataFrame) -> DataFrame:
              .where(F.col("averageRating").isNotNull())
              .withColumn("label", F.col("averageRating").cast("double")))
     train, test = rated.where(~holdout_flag()), rated.where(holdout_flag())
-    stages, _ = _stages(False)
+    stages, _ = _stages()
     model = Pipeline(stages=stages + [
         LinearRegression(featuresCol="features", labelCol="label", regParam=0.01,
                          elasticNetParam=0.0, standardization=False, maxIter=100)]).fit(train)
@@ -85,7 +77,7 @@ def adult_title_classifier(basics: DataFrame) -> DataFrame:
     labelled = (title_features(basics).where(F.col("isAdult").isin(0, 1))
                 .withColumn("label", F.col("isAdult").cast("double")))
     train, test = labelled.where(~holdout_flag()), labelled.where(holdout_flag())
-    stages, _ = _stages(False)
+    stages, _ = _stages()
     model = Pipeline(stages=stages + [
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001,
                            maxIter=100)]).fit(train)

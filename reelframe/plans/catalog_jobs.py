@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from reelframe.operators import models
-from reelframe.operators.graph import connected_components, hops_from
+from reelframe.operators.graph import connected_components, hops_from, walk_scores
 from reelframe.operators.sketches import (approx_distinct_per_group, approx_quantiles_per_group,
                                           frequent_items)
+from reelframe.plans import catalog_summaries as C
 from reelframe.plans import reports as R
-from reelframe.session import scratch_path
+from reelframe.session import materialize, scratch_path
 from reelframe.sources.catalog import CATALOG_SCHEMAS, load_raw_table, load_table, stored_present
 from reelframe.sources.sinks import read_csv, read_text_lines, write_csv
 from reelframe.sources.sinks import write_json_lines as sink_json_lines
@@ -201,13 +202,47 @@ def catalog_report_run(spark: SparkSession, source_dir: str, target: str | None
     out = None
     for name, job in CLASSIC_REPORTS:
         folder = f"{root}/{name}"
-        write_csv(job(spark, source_dir), folder)
-        counted = spark.read.text(folder).agg(F.count("*").alias("rows")).select(
+        report = job(spark, source_dir)
+        write_csv(report, folder)
+        counted = read_csv(spark, folder, report.schema).agg(F.count("*").alias("rows")).select(
             F.lit(name).alias("report"), F.lit(folder).alias("folder"), "rows")
         out = counted if out is None else out.unionByName(counted)
     return out
 
 
+def catalog_reference_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """References between the catalog tables, and how many of them point nowhere."""
+    return C.reference_check({n: _t(spark, source_dir, n) for n in CATALOG_SCHEMAS})
+
+
+def genre_rating_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.genre_rating_trends(_t(spark, source_dir, "title_basics"),
+                                 _t(spark, source_dir, "title_ratings"))
+
+
+def season_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.season_ratings(_t(spark, source_dir, "title_episode"), _t(spark, source_dir, "title_ratings"),
+                            _t(spark, source_dir, "title_basics"))
+
+
+def person_careers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.person_careers(_t(spark, source_dir, "title_principals"), _t(spark, source_dir, "name_basics"),
+                            _t(spark, source_dir, "title_basics"), _t(spark, source_dir, "title_ratings"))
+
+
+def title_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The catalog as one nested document per title, also written as JSON lines."""
+    documents = materialize(C.title_documents({n: _t(spark, source_dir, n) for n in CATALOG_SCHEMAS}),
+                            "title-documents")
+    sink_json_lines(documents, scratch_path(spark, "title-documents-json"))
+    return documents
+
+
+def person_title_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of time a random walk between people and their titles spends at each person."""
+    return walk_scores(_t(spark, source_dir, "title_principals"))
+
+
 def approx_distinct_titles_per_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct titles per region (HyperLogLog++, about 1% error)."""
     akas = _t(spark, source_dir, "title_akas").where(F.col("region").isNotNull())

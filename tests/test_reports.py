@@ -19,7 +19,8 @@ REPORTS = [
     "long_movies", "busiest_people", "orphan_credits", "director_filmography",
     "genre_decade_counts", "known_for_resolved", "top_rated_titles", "decade_title_counts",
     "sentinel_to_null", "read_akas_raw", "catalog_missing_profile", "repeated_catalog_rows",
-    "write_report_csv", "characters_played",
+    "write_report_csv", "characters_played", "genre_rating_trends", "season_ratings", "person_careers",
+    "catalog_reference_check",
 ]
 
 
