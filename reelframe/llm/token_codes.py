@@ -24,6 +24,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ MAGIC = b"DAC1"
 BLOCK = 512
 SEGMENT_TOKENS = 1 << 16
 KNOWN_WORDS = 1_000_000
+CLOSING_MARKS = ".,;:!?"
 SEGMENTS = ("part long, seq long, first long, doc_ids array<{id}>, doc_tokens array<long>, "
             "codes binary")
 
@@ -113,12 +115,43 @@ class Codes:
         return out
 
 
+class WordIds(dict):
+    """Token ids of single words, each encoded when first asked for and then remembered.
+
+    If the tokenizer ignores case or cuts words from the marks behind them, words that
+    differ in these only are encoded once.
+    """
+
+    def __init__(self, model) -> None:
+        self.encode = model.encode
+        special = [t.content for t in model.get_added_tokens_decoder().values()]
+        cut = model.pre_tokenizer.pre_tokenize_str if model.pre_tokenizer else lambda _: []
+        self.marks = "".join(m for m in CLOSING_MARKS if m not in "".join(special)
+                             and [at for _, at in cut("a" + m)] == [(0, 1), (1, 2)])
+        fold = model.normalizer.normalize_str if model.normalizer else str
+        self.folds = fold(ascii_uppercase) == ascii_lowercase and not any(map(str.isalpha, special))
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= KNOWN_WORDS:
+            self.clear()
+        stem = word.rstrip(self.marks)
+        tail = word[len(stem):]
+        if tail and stem[-1:].isascii() and stem[-1:].isalpha():
+            ids = self[stem] + self[tail]
+        elif self.folds and word.isascii() and word.isalpha() and not word.islower():
+            ids = self[word.lower()]
+        else:
+            found = self.encode(word, add_special_tokens=False).ids
+            ids = struct.pack(f"<{len(found)}I", *found)
+        self[word] = ids
+        return ids
+
+
 class Encoder:
     """Token ids of whole texts as little-endian unsigned 32-bit integers.
 
     If the tokenizer drops white space, no token spans it: then a text's ids are
-    those of its words one after another, and each distinct word is encoded once and
-    remembered (up to ``KNOWN_WORDS`` at a time).
+    those of its words one after another, and words are looked up in ``WordIds``.
     """
 
     def __init__(self, path: str) -> None:
@@ -131,7 +164,7 @@ class Encoder:
         self.model.no_padding()
         a, b, *rest = self._encode(["a", "b", " a", "a ", "a b", "a  b", "\na\n\nb\t"])
         self.by_word = rest == [a, a, a + b, a + b, a + b]
-        self.known: dict[str, bytes] = {"": b""}
+        self.known = WordIds(self.model)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.model.encode_batch_fast(texts, add_special_tokens=False)
@@ -140,17 +173,8 @@ class Encoder:
     def __call__(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return self._encode(texts)
-        out = []
-        for text in texts:
-            words = text.replace("\n", " ").replace("\t", " ").split(" ")
-            if new := [w for w in set(words) if w not in self.known]:
-                if len(self.known) + len(new) > KNOWN_WORDS:
-                    self.known = {"": b""}
-                    new = [w for w in set(words) if w]
-                for i in range(0, len(new), 10_000):
-                    self.known.update(zip(new[i:i + 10_000], self._encode(new[i:i + 10_000])))
-            out.append(b"".join(map(self.known.__getitem__, words)))
-        return out
+        return [b"".join(map(self.known.__getitem__, text.replace("\n", " ").replace("\t", " ").split(" ")))
+                for text in texts]
 
 
 @lru_cache(maxsize=1)

@@ -71,6 +71,13 @@ def test_stored_tokens_equal_the_tokenizers(spark, docs, texts, tokenizer, tmp_p
         start += len(ids)
 
 
+def test_remembered_words_have_the_ids_of_whole_texts(tokenizer):
+    encode = token_codes.Encoder(tokenizer)
+    for text in ["Ab, AB. ab!? ab", "don't. y'll, 'S.", "1.5, 2,000. ###,", "\u0130. \u039f\u03a3, e\u0301. a\u200d,",
+                 "<|ENDOFTEXT|> <|endoftext|>. <UNK>,", " , .", ""]:
+        assert encode([text]) == encode._encode([text])
+
+
 @pytest.mark.parametrize("name", ["piece_bpe_32k.model", "byte_bpe_50k.json"])
 def test_token_counts_do_not_depend_on_batches_or_cuts(docs, texts, name):
     path = token_codes.default_tokenizer(name)
