@@ -90,8 +90,7 @@ def order_fields(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def schema_drift_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    f = feed(spark, source_dir)
-    return P.schema_drift_by_day(field_nodes(f), f)
+    return P.schema_drift_by_day(feed(spark, source_dir))
 
 
 def schema_diagnostics(spark: SparkSession, source_dir: str) -> DataFrame:

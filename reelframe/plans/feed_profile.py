@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelframe.functions.patterns import string_type, temporal_kind
 from reelframe.functions.typing import BIT, CONFLICT, output_type, resolve_types, type_bit
+from reelframe.sources.json_lines import field_nodes
 
 # Shapes of a value, as bits.  Soft shapes carry no type evidence.
 SHAPES = ["null", "empty_object", "empty_array", "empty_object_array", "scalar", "record",
@@ -132,8 +133,7 @@ def discover_field_paths(nodes: DataFrame) -> DataFrame:
 
     Keys that hold a dot can give one path at several depths; the smallest is shown.
     """
-    return (nodes.groupBy("path", "record_id").agg(F.min("depth").alias("depth"))
-            .groupBy("path").agg(F.min("depth").alias("depth"), F.count("*").alias("records")))
+    return nodes.groupBy("path").agg(F.min("depth").alias("depth"), F.count_if("new").alias("records"))
 
 
 def profile_value_types(nodes: DataFrame) -> DataFrame:
@@ -265,15 +265,16 @@ def utc_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(t) / F.lit(86_400_000_000)).cast("int"))
 
 
-def schema_drift_by_day(nodes: DataFrame, records: DataFrame) -> DataFrame:
+def schema_drift_by_day(records: DataFrame) -> DataFrame:
     """Each path's first day of appearance and how many records held it that day.
 
-    ``records`` supplies ``(record_id, received_at)``.
+    ``records`` has ``(received_at, line)``.  Nodes carry their record's day in place of
+    its id, so a task sends one count per path and day.
     """
-    days = records.select("record_id", utc_day("received_at").alias("day"))
-    seen = (nodes.select("path", "record_id").distinct().join(days, "record_id")
-            .groupBy("path", "day").agg(F.count("*").alias("n")))
+    nodes = field_nodes(records.select(
+        F.unix_date(utc_day("received_at")).cast("long").alias("record_id"), "line"))
+    seen = nodes.groupBy("path", F.col("record_id").alias("day")).agg(F.count_if("new").alias("n"))
     return (seen.groupBy("path")
-            .agg(F.min_by(F.struct("day", "n"), "day").alias("first"))
-            .select("path", F.col("first.day").alias("first_day"),
-                    F.col("first.n").alias("records_that_day")))
+            .agg(F.min("day").alias("day"), F.min_by("n", "day").alias("records_that_day"))
+            .select("path", F.date_from_unix_date(F.col("day").cast("int")).alias("first_day"),
+                    "records_that_day"))

@@ -14,6 +14,8 @@ Node table columns:
 - ``parent``     path of the enclosing field ('' at the root)
 - ``key``        the key itself, ``depth`` = number of keys in the path
 - ``pos``        pre-order position of the node in its record (first appearance)
+- ``new``        whether the path had not appeared in the record before, so that records
+                 holding a path are counted without bringing their nodes together
 - ``kind``       null, boolean, integer (JSON integer within 64 bits), float,
                  string, object or array
 - ``text``       the value of a string
@@ -42,11 +44,11 @@ ELEM_TYPE = pa.struct([("kind", pa.string()), ("text", pa.string()), ("size", pa
 NODE_ARROW = pa.schema([
     ("record_id", pa.int64()), ("keys", pa.list_(pa.string())), ("path", pa.string()),
     ("parent", pa.string()), ("key", pa.string()), ("depth", pa.int32()),
-    ("pos", pa.int32()), ("kind", pa.string()), ("text", pa.string()),
+    ("pos", pa.int32()), ("new", pa.bool_()), ("kind", pa.string()), ("text", pa.string()),
     ("size", pa.int32()), ("elems", pa.list_(ELEM_TYPE)),
 ])
 NODE_SCHEMA = ("record_id long, keys array<string>, path string, parent string, key string, "
-               "depth int, pos int, kind string, text string, size int, "
+               "depth int, pos int, new boolean, kind string, text string, size int, "
                "elems array<struct<kind:string,text:string,size:int>>")
 STATUS_SCHEMA = "record_id long, line string, status string"
 
@@ -111,19 +113,23 @@ def _size(v) -> int | None:
     return len(v) if isinstance(v, (dict, list)) else None
 
 
-def _walk(record_id: int, obj: dict, keys: list[str], out: dict, counter: list[int]) -> None:
+def _walk(record_id: int, obj: dict, keys: list[str], out: dict, counter: list[int],
+          seen: set[str]) -> None:
     parent = ".".join(keys)
     for raw_key, value in obj.items():
         key = clean_text(raw_key)
         path_keys = keys + [key]
+        path = ".".join(path_keys)
         kind = value_kind(value)
         out["record_id"].append(record_id)
         out["keys"].append(path_keys)
-        out["path"].append(".".join(path_keys))
+        out["path"].append(path)
         out["parent"].append(parent)
         out["key"].append(key)
         out["depth"].append(len(path_keys))
         out["pos"].append(counter[0])
+        out["new"].append(path not in seen)
+        seen.add(path)
         out["kind"].append(kind)
         out["text"].append(clean_text(value) if kind == "string" else None)
         out["size"].append(_size(value))
@@ -132,11 +138,11 @@ def _walk(record_id: int, obj: dict, keys: list[str], out: dict, counter: list[i
               "size": _size(e)} for e in value] if kind == "array" else None)
         counter[0] += 1
         if kind == "object":
-            _walk(record_id, value, path_keys, out, counter)
+            _walk(record_id, value, path_keys, out, counter, seen)
         elif kind == "array":
             for e in value:
                 if isinstance(e, dict):
-                    _walk(record_id, e, path_keys, out, counter)
+                    _walk(record_id, e, path_keys, out, counter, seen)
 
 
 def _nodes_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,7 +153,7 @@ def _nodes_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         for rid, line in zip(ids, lines):
             status, value = parse_strict(line)
             if status == "object":
-                _walk(rid, value, [], out, [0])
+                _walk(rid, value, [], out, [0], set())
         yield pa.RecordBatch.from_pydict(out, schema=NODE_ARROW)
 
 

@@ -320,3 +320,18 @@ def test_siblings_are_numbered_by_lower_cased_key(spark):
     nodes = _nodes(spark, '{"b": {"Z": 1, "y": 2}, "A": null}', '{"a": 1}')
     got = sorted(tuple(r) for r in P.order_fields(nodes).collect())
     assert got == [("", "a", 1), ("", "b", 2), ("b", "Z", 2), ("b", "y", 1)]
+
+
+def test_first_day_counts_records_not_occurrences(spark):
+    # Made-up lines: "a.b" twice in one record, and "late" only on the second day.
+    records = spark.createDataFrame(
+        [(0, "2024-01-02 00:00:00", '{"a": [{"b": 1}, {"b": 2}], "late": 1}'),
+         (1, "2024-01-01 23:59:59", '{"a": [{"b": 1}, {"b": 2}]}'),
+         (2, "2024-01-01 10:00:00", '{"a": null}'), (3, "2023-12-31 10:00:00", "[1]")],
+        "record_id long, received_at string, line string").withColumn(
+        "received_at", F.to_timestamp("received_at"))
+    got = sorted((r.path, str(r.first_day), r.records_that_day)
+                 for r in P.schema_drift_by_day(records).collect())
+    assert got == [("a", "2024-01-01", 2), ("a.b", "2024-01-01", 1), ("late", "2024-01-02", 1)]
+    paths = sorted(tuple(r) for r in P.discover_field_paths(field_nodes(records)).collect())
+    assert paths == [("a", 1, 3), ("a.b", 2, 2), ("late", 1, 1)]
