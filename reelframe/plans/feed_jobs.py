@@ -225,7 +225,7 @@ def schema_document_json(spark: SparkSession, source_dir: str) -> DataFrame:
     ``{fields, mode, name, type}`` objects, siblings ordered by lower-cased
     name.  Returns one row: document, field_count and spark_schema (DDL).
     """
-    resolved = S.infer_json_schema(_nodes(spark, source_dir))
+    resolved = materialize(S.infer_json_schema(_nodes(spark, source_dir)), "fields")
     document = S.schema_document(resolved)
     struct = S.to_struct_type(document)
     fields = resolved.where(F.col("status") == "ok").count()

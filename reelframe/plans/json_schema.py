@@ -132,14 +132,13 @@ def schema_fields(resolved: DataFrame) -> DataFrame:
 def schema_document(resolved: DataFrame, max_fields: int = 100_000) -> list:
     """Render resolved fields as a nested schema document (list of dicts).
 
-    Only field descriptions reach the driver; their number is checked first.
+    Only field descriptions reach the driver; one more than ``max_fields`` ends the job.
     A record with no known children gets one NULLABLE STRING ``__unknown__``;
     one whose children are all omitted gets an empty list.
     """
-    n = resolved.count()
-    if n > max_fields:
-        raise ValueError(f"{n} fields exceed max_fields={max_fields}")
-    rows = resolved.collect()
+    rows = resolved.limit(max_fields + 1).collect()
+    if len(rows) > max_fields:
+        raise ValueError(f"more than max_fields={max_fields} fields")
     children: dict[tuple, list] = {}
     known: set[tuple] = set()
     for row in rows:
