@@ -1,9 +1,9 @@
-"""Remove passages that repeat across the corpus, by runs of sentences.
+"""Remove passages that repeat across the corpus, wherever they start and end.
 
-From every sentence the shortest run of sentences with ``min_words`` words is
-hashed forwards and backwards, so that a repeated passage of that length is covered
-to its last sentence.  Runs are joined over the whole corpus; sentences
-covered by a run that is not the first of its kind are removed.
+Every run of ``min_words`` words holds a landmark: its shorter run with the lowest hash.
+Equal passages have equal landmarks, so only the surroundings of landmarks that occur
+again need a closer look.  There every run of ``min_words`` words is joined over
+the whole corpus, and words of a run that is not the first of its kind are removed.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from reelframe.session import materialize
 
 MIN_WORDS = 40
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\s*\n\s*")
+WORD = re.compile(r"\S+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -29,66 +30,95 @@ def sentence_starts(text: str) -> list[int]:
     return starts if starts[-1] < len(text) or len(starts) == 1 else starts[:-1]
 
 
-def sentence_runs(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first sentence and number of sentences of each run of a text."""
-    starts = sentence_starts(text)
-    parts = [text[a:b].split() for a, b in zip(starts, [*starts[1:], len(text)])]
-    n = len(parts)
-    words = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
-    if words[-1] < min_words:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    each = np.array([xxhash.xxh3_64_intdigest(" ".join(p)) for p in parts], np.uint64)
+def run_hashes(text: str, size: int) -> np.ndarray:
+    """The hash of each run of ``size`` words, by its first word."""
+    words = text.split()
+    n = len(words)
+    if n < size:
+        return np.zeros(0, np.uint64)
+    each = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, n)
     # Prefix sums of hash * BASE^i; dividing by BASE^first makes a run's hash free of its place.
     powers = np.cumprod(np.full(n, BASE), dtype=np.uint64)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(each * powers, dtype=np.uint64)])
     inverse = np.uint64(pow(int(BASE), -1, 1 << 64))
-    back = np.cumprod(np.full(n, inverse), dtype=np.uint64)
-    ends = np.searchsorted(words, words[:-1] + min_words)
-    first = np.arange(n)[ends <= n]
-    last = ends[ends <= n]
-    begins = np.searchsorted(words, words[1:] - min_words, side="right") - 1
-    stop = np.arange(1, n + 1)[words[1:] >= min_words]
-    runs = np.unique(np.concatenate([np.stack([first, last], 1),
-                                     np.stack([begins[words[1:] >= min_words], stop], 1)]), axis=0)
-    first, last = runs[:, 0], runs[:, 1]
-    hashes = (sums[last] - sums[first]) * back[first]
-    return hashes ^ (last - first).astype(np.uint64), first, last - first
+    back = np.cumprod(np.full(n - size + 1, inverse), dtype=np.uint64)
+    return (sums[size:] - sums[:-size]) * back
+
+
+def landmarks(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and first word of the landmarks of a text."""
+    size = _landmark_words(min_words)
+    hashes, choice = run_hashes(text, size), min_words - size + 1
+    if len(hashes) < choice:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    lowest = np.lib.stride_tricks.sliding_window_view(hashes, choice).argmin(axis=1)
+    first = np.unique(np.arange(len(lowest)) + lowest)
+    return hashes[first], first
+
+
+def _landmark_words(min_words: int) -> int:
+    return max(1, min_words * 2 // 5)
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Cut repeated passages out of ``docs`` (``doc_id, text``; other columns are ignored).
+    """Cut passages of ``min_words`` or more words that repeat out of ``docs`` (``doc_id, text``;
+    other columns are ignored).
 
     Returns the documents that lose something: ``doc_id, text`` (what stays),
-    ``n_sentences, n_removed`` and ``first_doc_ids``, the documents that keep the passages.
-    The first occurrence is the one with the smallest ``doc_id`` (null first), then place.
+    ``n_sentences, n_removed`` (sentences that lose words) and ``first_doc_ids``, the documents
+    that keep the passages.  The first occurrence is the one with the smallest ``doc_id`` (null
+    first), then place.
 
-    Null and empty texts have no sentences.  Rows equal in id and text are one document
+    Null and empty texts have no words.  Rows equal in id and text are one document
     delivered twice.  Passages within one document count as well.
     """
     source = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
+    kind = source.schema["doc_id"].dataType.simpleString()
 
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sentence_runs(t.as_py() or "", min_words) for t in batch.column("text")]
-            sizes = [len(h) for h, _, _ in found]
-            rows = pa.array(np.repeat(np.arange(len(sizes)), sizes))
+            found = [landmarks(t.as_py() or "", min_words) for t in batch.column("text")]
+            rows = pa.array(np.repeat(np.arange(len(found)), [len(h) for h, _ in found]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(rows), batch.column("row_key").take(rows),
-                 pa.array(np.concatenate([h for h, _, _ in found]).view(np.int64)),
-                 pa.array(np.concatenate([f for _, f, _ in found]), pa.int32()),
-                 pa.array(np.concatenate([n for _, _, n in found]), pa.int32())],
-                ["doc_id", "row_key", "hash", "first", "n"])
+                [batch.column("row_key").take(rows),
+                 pa.array(np.concatenate([h for h, _ in found]).view(np.int64)),
+                 pa.array(np.concatenate([f for _, f in found]), pa.int32())],
+                ["row_key", "hash", "first"])
 
-    kind = source.schema["doc_id"].dataType.simpleString()
-    spans = materialize(source.mapInArrow(
-        runs, f"doc_id {kind}, row_key long, hash long, first int, n int"), "sentence-runs")
+    marks = materialize(source.select("row_key", "text").mapInArrow(
+        mark, "row_key long, hash long, first int"), "landmarks")
+    again = marks.groupBy("hash").count().where("count > 1").select("hash")
+    places = marks.join(again, "hash").groupBy("row_key").agg(F.collect_set("first").alias("marks"))
+    suspects = materialize(source.join(places, "row_key"), "suspects")
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reach = min_words - _landmark_words(min_words)
+        for batch in batches:
+            for i, (text, marks) in enumerate(zip(batch.column("text"), batch.column("marks"))):
+                hashes = run_hashes(text.as_py(), min_words)
+                near = np.zeros(len(hashes), bool)
+                for at in marks.as_py():
+                    near[max(0, at - reach):at + 1] = True
+                first = np.flatnonzero(near)
+                row = pa.array(np.full(len(first), i))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(row), batch.column("row_key").take(row),
+                     pa.array(hashes[first].view(np.int64)), pa.array(first, pa.int32())],
+                    ["doc_id", "row_key", "hash", "first"])
+
+    spans = materialize(suspects.select("doc_id", "row_key", "text", "marks").mapInArrow(
+        runs, f"doc_id {kind}, row_key long, hash long, first int"), "word-runs")
     origin = F.struct("doc_id", "row_key", "first")
     repeats = (spans.groupBy("hash").agg(F.min(origin).alias("origin"), F.max(origin).alias("other"))
                .where(F.col("origin") != F.col("other")).select("hash", "origin"))
+    # A run that overlaps its own first occurrence loses only what lies behind that.
+    begin = F.when(F.col("row_key") == F.col("origin.row_key"),
+                   F.greatest("first", F.col("origin.first") + min_words)).otherwise(F.col("first"))
     covered = (spans.join(repeats, "hash")
                .where((F.col("row_key") != F.col("origin.row_key")) | (F.col("first") != F.col("origin.first")))
                .groupBy("row_key")
-               .agg(F.collect_set(F.struct("first", "n")).alias("spans"),
+               .agg(F.collect_set(F.struct(begin.alias("begin"), (F.col("first") + min_words).alias("end")))
+                    .alias("spans"),
                     F.collect_set("origin.doc_id").alias("first_doc_ids")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,19 +126,21 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
             texts, totals, removed = [], [], []
             for text, spans in zip(batch.column("text"), batch.column("spans")):
                 text = text.as_py()
-                starts = sentence_starts(text)
-                gone = np.zeros(len(starts), bool)
+                words = np.array([m.start() for m in WORD.finditer(text)])
+                gone = np.zeros(len(words), bool)
                 for span in spans.as_py():
-                    gone[span["first"]:span["first"] + span["n"]] = True
-                texts.append("".join(text[a:b] for a, b, g in
-                                     zip(starts, [*starts[1:], len(text)], gone) if not g))
+                    gone[span["begin"]:span["end"]] = True
+                # The white space after a word belongs to it.
+                texts.append(text[:words[0]] + "".join(
+                    text[a:b] for a, b, g in zip(words, [*words[1:], len(text)], gone) if not g))
+                starts = sentence_starts(text)
                 totals.append(len(starts))
-                removed.append(int(gone.sum()))
+                removed.append(len(np.unique(np.searchsorted(starts, words[gone], side="right"))))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(totals, pa.int32()),
                  pa.array(removed, pa.int32()), batch.column("first_doc_ids")],
                 ["doc_id", "text", "n_sentences", "n_removed", "first_doc_ids"])
 
-    return (source.join(covered, "row_key").select("doc_id", "text", "spans", "first_doc_ids")
+    return (suspects.join(covered, "row_key").select("doc_id", "text", "spans", "first_doc_ids")
             .mapInArrow(cut, f"doc_id {kind}, text string, n_sentences int, n_removed int, "
                              f"first_doc_ids array<{kind}>"))

@@ -208,6 +208,25 @@ def test_repeated_passages_stay_once(spark):
     assert got[5].first_doc_ids == [2] and got[5].n_removed == 5
 
 
+def test_repeated_passages_are_found_across_sentence_ends(spark):
+    shared = [w + "." * (i % 30 == 29) for i, w in enumerate(invented(60, 60).split())]
+    rows = [(i, " ".join([*invented(61 + i, 25 + i).split(), *shared[i:60 - i], *invented(71 + i, 30).split()]))
+            for i in range(13)] + [(20, "again " * 100), (21, " ".join(shared[:39]))]
+    first, want = {}, {}
+    for i, text in rows:
+        words = text.split()
+        gone = set()
+        for at in range(len(words) - 39):
+            doc, place = first.setdefault(tuple(words[at:at + 40]), (i, at))
+            if (doc, place) != (i, at):
+                gone.update(range(max(at, place + 40) if doc == i else at, at + 40))
+        if gone:
+            want[i] = [w for at, w in enumerate(words) if at not in gone]
+    got = sentence_spans.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text.split() for r in got} == want
+    assert set(want) == {*range(1, 11), 20} and len(want[20]) == 40
+
+
 def test_mix_reaches_targets(spark, docs):
     rows = [(i, "w " * (1 + i % 7), "hot" if i % 3 else f"s{i % 5}") for i in range(3000)] + [(3000, None, None)]
     got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
