@@ -7,11 +7,13 @@ shorter one, down to the smoothed word frequencies at the root.  A token is scor
 its longest kept context.
 
 The tree grows with the corpus and is never in one place: each block of documents asks
-for the counts of its own contexts (``word_blocks``), one length after the other.
+for the counts of its own contexts (``word_blocks``), one length after the other, until
+no context of a length is kept.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable
 
 import numpy as np
@@ -19,21 +21,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from reelframe.llm.word_blocks import (ASKED, Block, ask, bucket_count, distinct, each_block, spare_bits, told, totals,
-                                       unsqueeze, with_answers, word_blocks)
+from reelframe.llm.word_blocks import (ASKED, ASKED_ARROW, Block, ask, bucket_count, distinct, each_block, spare_bits,
+                                       squeeze, squeeze_keys, told, totals, unsqueeze, unsqueeze_keys, with_answers,
+                                       word_blocks)
 from reelframe.session import materialize
 
-DEPTH = 2
 PRIOR = 2.0
+TREE = 1 << 30
 END = np.uint64(0x5DEECE66D1CE4E5B)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _before(values: np.ndarray) -> np.ndarray:
-    """Each position's predecessor (the first has none)."""
-    return np.concatenate([values[:1] * 0, values[:-1]])
-
-
 class _Tokens:
     """A block as one stream of tokens, an end token after each document.
 
@@ -43,74 +41,105 @@ class _Tokens:
     def __init__(self, block: Block, learn: Callable) -> None:
         self.sizes = block.sizes + 1
         self.starts = np.cumsum(self.sizes) - self.sizes
-        self.place = (np.arange(int(self.sizes.sum())) - np.repeat(self.starts, self.sizes)).astype(np.int32)
+        place = np.arange(int(self.sizes.sum())) - np.repeat(self.starts, self.sizes)
         self.names, _, rank = distinct(np.append(block.words, END))
-        self.which = np.full(len(self.place), rank[-1])
-        self.which[np.repeat(block.sizes, self.sizes) > self.place] = rank[block.codes]
+        self.which = np.full(len(place), rank[-1])
+        self.which[np.repeat(block.sizes, self.sizes) > place] = rank[block.codes]
         self.learned = np.array([bool(learn(i)) for i in block.ids])
         self.weights = np.repeat(self.learned, self.sizes)
 
 
-class _Level:
-    """Contexts of ``depth`` words in a block: where they stand, what follows, how often.
-
-    ``names`` and ``which`` describe the context before each position, and ``seen`` how often
-    the learned texts have it.
-    """
-
-    def __init__(self, tokens: _Tokens, depth: int, names: np.ndarray, which: np.ndarray,
-                 seen: np.ndarray, spare: np.uint64) -> None:
-        # A longer context seen once has nothing to predict when its continuation is left out.
-        self.at = np.flatnonzero((tokens.place >= depth) & ((seen > 1) | (depth == 1)))
-        which, self.seen = which[self.at], seen[self.at]
-        joined = names[which] * MIX + tokens.names[tokens.which[self.at]] + np.uint64(depth)
-        joined = (joined ^ (joined >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        self.keys, self.first, self.which = distinct((joined ^ (joined >> np.uint64(27))) >> spare << spare)
-        present = np.zeros(len(names), bool)
-        present[which] = True
-        self.contexts = names[present]
-        self.owner = (np.cumsum(present, dtype=np.int32) - 1)[which]
-
-    def counts(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.which, weights[self.at], len(self.keys))
-
-
 class _Tree:
-    """What a block knows of the tree down to ``depth``.
+    """A block's tokens, scored by the contexts tested so far.
 
-    Topic 0 counts tokens, topic ``d`` continuations of contexts of ``d`` words, and topic ``-d``
-    sums the gain of each such context.  While the gains of the last length are not known
-    yet, ``gains`` has what this block adds to them.  ``next`` describes the contexts one longer.
+    Documents have ``ids, learned, sizes, known, base, score``.  The other arrays run along the
+    positions ``at`` whose context of ``depth`` words is being tested: the ``token`` there and
+    its ``chance`` after shorter contexts, the ``context`` before it, how often the learned texts
+    have that (``seen``), and the context with the token (``run``), which they have ``follows`` times.
     """
 
-    def __init__(self, tokens: _Tokens, answers: pa.Table, depth: int, size: tuple[int, int],
-                 prior: float, spare: np.uint64) -> None:
-        self.count = (told(answers, 0) >> 1)[tokens.which]
-        self.root = (self.count + 1.0) / (size[0] + size[1] + 1)
-        self.chance = self.root.copy()
-        self.next = tokens.names, _before(tokens.which), _before(self.count)
-        tested = {-t for t in answers["topic"].to_pylist() if t < 0}
-        for d in range(1, depth + 1):
-            level = _Level(tokens, d, *self.next, spare)
-            sums = told(answers, d)
-            follows = (sums >> 1)[level.which]
-            shorter = self.chance[level.at]
-            if d in tested:
-                kept = told(answers, -d)[level.owner] > 0
-                self.chance[level.at] = np.where(
-                    kept, (follows + prior * shorter) / (level.seen + prior), shorter)
-            else:
-                # Each distinct continuation counts in one block only.
-                one = level.first[(sums & 1) == 1]
-                n, p = follows[one].astype(float), shorter[one]
-                gain = n * np.log((n - 1 + prior * p) / (level.seen[one] - 1.0 + prior) / p)
-                self.gains = level.contexts, np.bincount(level.owner[one], gain, len(level.contexts))
-            which, seen = np.zeros((2, len(tokens.place)), np.int32)
-            which[level.at], seen[level.at] = level.which, follows
-            self.next = level.keys, _before(which), _before(seen)
-
-
-def score_texts(docs: DataFrame, learn: Callable, depth: int = DEPTH, prior: float = PRIOR) -> DataFrame:
+    def __init__(self, tokens: _Tokens, ids: list, counts: np.ndarray, size: tuple[int, int], spare: np.uint64) -> None:
+        count = counts[tokens.which]
+        root = (count + 1.0) / (size[0] + size[1] + 1)
+        self.depth, self.spare = 0, spare
+        self.ids, self.learned, self.sizes = ids, tokens.learned, tokens.sizes
+        self.known = np.add.reduceat((count > 0).astype(np.int64), tokens.starts)
+        self.base = np.add.reduceat(np.log10(root), tokens.starts)
+        self.score = self.base.copy()
+        self.at = np.arange(len(count), dtype=np.int32)
+        self.token = self.run = tokens.names[tokens.which]
+        self.context, self.seen = np.zeros(len(count), np.uint64), np.zeros(len(count), np.uint32)
+        self.follows, self.chance = count, root
+
+    def document(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.sizes)), self.sizes)[self.at]
+
+    def longer(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which positions go on to contexts one longer, the entries before them, and their new runs."""
+        document = self.document()
+        # A context seen once has nothing to predict when its continuation is left out.
+        before = np.flatnonzero((np.diff(self.at) == 1) & (np.diff(document) == 0) & (self.follows[:-1] > 1))
+        joined = self.run[before] * MIX + self.token[before + 1] + np.uint64(self.depth + 1)
+        joined = (joined ^ (joined >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        return before + 1, before, (joined ^ (joined >> np.uint64(27))) >> self.spare << self.spare
+
+    def ask_runs(self, number: int, buckets: int) -> pa.Table:
+        go, _, runs = self.longer()
+        keys, _, which = distinct(runs)
+        return ask(number, self.depth + 1, buckets, keys,
+                   np.bincount(which, self.learned[self.document()[go]], len(keys)))
+
+    def settle(self, answers: pa.Table, prior: float) -> None:
+        """Score the tokens after contexts that are kept."""
+        kept = told(answers, -self.depth)[distinct(self.context)[2]] > 0
+        chance = np.where(kept, (self.follows + prior * self.chance) / (self.seen + prior), self.chance)
+        self.score += np.bincount(self.document(), np.log10(chance / self.chance), len(self.sizes))
+        self.chance = chance
+
+    def lengthen(self, answers: pa.Table) -> np.ndarray:
+        """Go on to contexts one longer; returns where each run that this block accounts for stands."""
+        go, before, runs = self.longer()
+        self.at, self.token, self.chance = self.at[go], self.token[go], self.chance[go]
+        self.context, self.seen, self.run = self.run[before], self.follows[before], runs
+        self.depth += 1
+        sums = told(answers, self.depth)
+        _, first, which = distinct(runs)
+        self.follows = (sums >> 1)[which]
+        return first[(sums & 1) == 1]
+
+    def ask_gains(self, number: int, buckets: int, one: np.ndarray, prior: float) -> pa.Table:
+        """What predicting continuations, each left out in turn, gains over the shorter context."""
+        contexts, _, owner = distinct(self.context)
+        n, p = self.follows[one].astype(float), self.chance[one]
+        gain = n * np.log((n - 1 + prior * p) / (self.seen[one] - 1.0 + prior) / p)
+        return ask(number, -self.depth, buckets, contexts, np.bincount(owner[one], gain, len(contexts)))
+
+    def row(self, number: int) -> pa.Table:
+        """The tree as a row ``ASKED`` of topic ``TREE``."""
+        packed = {}
+        for name, value in vars(self).items():
+            if isinstance(value, np.ndarray) and value.dtype == np.uint64:
+                names, _, which = distinct(value)
+                value = squeeze_keys(names), squeeze(which)
+            elif isinstance(value, np.ndarray):
+                value = squeeze(value), value.dtype.str
+            packed[name] = value
+        return pa.Table.from_pylist([{"block": number, "topic": TREE, "bucket": 0, "keys": pickle.dumps(packed),
+                                      "adds": b""}], ASKED_ARROW)
+
+    @classmethod
+    def read(cls, data: bytes) -> _Tree:
+        tree = cls.__new__(cls)
+        for name, value in pickle.loads(data).items():
+            if isinstance(value, tuple) and isinstance(value[1], bytes):
+                value = unsqueeze_keys(value[0])[unsqueeze(value[1], np.int32)]
+            elif isinstance(value, tuple):
+                value = unsqueeze(value[0], np.dtype(value[1]))
+            setattr(tree, name, value)
+        return tree
+
+
+def score_texts(docs: DataFrame, learn: Callable, prior: float = PRIOR) -> DataFrame:
     """Log10 probability of every text of ``docs`` (``doc_id, text``; other columns are ignored).
 
     ``learn(doc_id)`` tells whether the tree learns from a document.  Returns ``doc_id, learned,
@@ -129,11 +158,8 @@ def score_texts(docs: DataFrame, learn: Callable, depth: int = DEPTH, prior: flo
 
     def first(number: int, block: Block) -> pa.Table:
         tokens = _Tokens(block, learn)
-        level = _Level(tokens, 1, tokens.names, _before(tokens.which), tokens.place, spare)
-        return pa.concat_tables([
-            ask(number, 0, buckets, tokens.names,
-                np.bincount(tokens.which, tokens.weights, len(tokens.names))),
-            ask(number, 1, buckets, level.keys, level.counts(tokens.weights))])
+        return ask(number, 0, buckets, tokens.names,
+                   np.bincount(tokens.which, tokens.weights, len(tokens.names)))
 
     answers = materialize(totals(each_block(blocks, first, ASKED)), "answers")
 
@@ -144,34 +170,46 @@ def score_texts(docs: DataFrame, learn: Callable, depth: int = DEPTH, prior: flo
                 "tokens": [int((s[s % 2 == 1] >> 1).sum(dtype=np.int64)) for s in sums],
                 "words": [int((s % 2).sum(dtype=np.int64)) for s in sums]})
 
-    size = tuple(x or 0 for x in answers.where("topic = 0").mapInArrow(vocabulary, "tokens long, words long")
+    size = tuple(x or 0 for x in answers.mapInArrow(vocabulary, "tokens long, words long")
                  .agg(F.sum("tokens"), F.sum("words")).first())
 
-    for d in range(1, depth + 1):
-        def following(number: int, block: Block, known: pa.Table, d: int = d) -> pa.Table:
-            tokens = _Tokens(block, learn)
-            tree = _Tree(tokens, known, d, size, prior, spare)
-            asked = ask(number, -d, buckets, *tree.gains)
-            if d == depth:
-                return asked
-            level = _Level(tokens, d + 1, *tree.next, spare)
-            return pa.concat_tables([asked, ask(number, d + 1, buckets, level.keys,
-                                                level.counts(tokens.weights))])
-
-        found = totals(with_answers(blocks, answers, following, ASKED))
-        answers = answers.union(found if d == depth else materialize(found, "answers"))
-
-    def score(_: int, block: Block, known: pa.Table) -> pa.Table:
-        tokens = _Tokens(block, learn)
-        tree = _Tree(tokens, known, depth, size, prior, spare)
-        return pa.table({
-            "doc_id": pa.array(block.ids, id_type), "learned": tokens.learned, "n_tokens": tokens.sizes,
-            "n_known": np.add.reduceat((tree.count > 0).astype(np.int64), tokens.starts),
-            "train_tokens": np.full(len(tokens.sizes), size[0]),
-            "base_score": np.add.reduceat(np.log10(tree.root), tokens.starts),
-            "score": np.add.reduceat(np.log10(tree.chance), tokens.starts)})
+    def plant(number: int, block: Block, known: pa.Table) -> pa.Table:
+        tree = _Tree(_Tokens(block, learn), block.ids, told(known, 0) >> 1, size, spare)
+        return pa.concat_tables([tree.row(number), tree.ask_runs(number, buckets)])
+
+    def grow(left: pa.Table, known: pa.Table) -> pa.Table:
+        number, tree = left["block"][0].as_py(), _Tree.read(left["keys"][0].as_py())
+        if tree.depth:
+            tree.settle(known, prior)
+        one = tree.lengthen(known)
+        return pa.concat_tables([tree.row(number), tree.ask_gains(number, buckets, one, prior),
+                                 tree.ask_runs(number, buckets)])
+
+    def gaining(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"kept": [bool(unsqueeze(s.as_py(), np.uint8).any())
+                                                       for s in batch.column("sums")]})
+
+    grown = materialize(with_answers(blocks, answers, plant, ASKED), "tree")
+    depth = 0
+    # Certain predictions gain nothing more, so this ends however long the repeated texts are.
+    while True:
+        answers = materialize(totals(grown.where(F.col("topic") != TREE)), "answers")
+        trees = grown.where(F.col("topic") == TREE)
+        if depth and answers.where(F.col("topic") == -depth).mapInArrow(gaining, "kept boolean").where("kept").isEmpty():
+            break
+        grown = materialize(trees.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(grow, ASKED), "tree")
+        depth += 1
+
+    def score(batches):
+        for batch in batches:
+            for data in batch.column("keys"):
+                tree = _Tree.read(data.as_py())
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": pa.array(tree.ids, id_type), "learned": tree.learned, "n_tokens": tree.sizes,
+                    "n_known": tree.known, "train_tokens": np.full(len(tree.sizes), size[0]),
+                    "base_score": tree.base, "score": tree.score})
 
     id_type = to_arrow_type(docs.schema["doc_id"].dataType)
-    return with_answers(blocks, answers, score,
-                        f"doc_id {kind}, learned boolean, n_tokens long, n_known long, train_tokens long, "
-                        "base_score double, score double")
+    return trees.mapInArrow(score, f"doc_id {kind}, learned boolean, n_tokens long, n_known long, train_tokens long, "
+                                   "base_score double, score double")

@@ -141,6 +141,31 @@ def test_suffix_tree_counts_exactly_and_predicts_held_out_copies(spark):
     assert got[9].score > 0.2 * got[9].base_score and not got[9].learned  # a copy of learned texts
 
 
+def test_suffix_tree_keeps_contexts_of_any_length(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "spare_bits", lambda keys: np.uint64(0))
+    # The word after "a b c d" depends on the word before it.
+    rows = [(i, f"{'xyz'[i % 3]} a b c d {'uvw'[i % 3]}") for i in range(24)] + [(24, "y a b c d v"), (25, "q a")]
+    learn = lambda i: i < 24
+    texts = {i: (*t.split(), None) for i, t in rows}
+    runs = Counter(t[a:b] for i, t in texts.items() if learn(i) for b in range(len(t) + 1) for a in range(b))
+    after = {}
+    for run in runs:
+        after.setdefault(run[:-1], []).append(run[-1])
+    total, words = sum(runs[w,] for w in after[()]), len(after[()])
+
+    def chance(context, word):
+        if not context:
+            return (runs[word,] + 1) / (total + words + 1)
+        shorter, seen = chance(context[1:], word), runs[context]
+        gain = sum(runs[*context, w] * np.log((runs[*context, w] - 1 + 2 * p) / (seen + 1) / p)
+                   for w in after.get(context, ()) for p in [chance(context[1:], w)])
+        return (runs[*context, word] + 2 * shorter) / (seen + 2) if gain > 0 else shorter
+
+    got = suffix_tree.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), learn).collect()
+    assert {r.doc_id: r.score for r in got} == pytest.approx(
+        {i: sum(np.log10(chance(t[:at], w)) for at, w in enumerate(t)) for i, t in texts.items()})
+
+
 def test_exact_duplicates_keep_the_longest_then_first(spark, docs, texts, tmp_path):
     got = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in exact_dedup.exact_duplicates(docs, buckets=3).collect()}
     keys = ["".join(c for c in t or "" if c not in " \t\n\v\f\r") for t in texts]
