@@ -202,6 +202,30 @@ def _compare(table: pa.Table, percent: int) -> pa.Table:
                     schema=pa.schema([("a", pa.binary()), ("b", pa.binary())]))
 
 
+def _deal_pairs(sets: DataFrame) -> DataFrame:
+    """Deal families so that any two sets of different groups share a ``slot``.
+
+    A family's largest group and the sets outside it are cut into parts of ``SLOT_ITEMS``.  A slot
+    holds two parts, however many sets are outside; two parts of the largest group never meet.
+    """
+    main = (sets.groupBy("family", "group").agg(F.count("*").alias("size"))
+            .groupBy("family").agg(F.max(F.struct("size", "group")).alias("main")))
+    sets = sets.join(main, "family").withColumn("inside", F.col("group") == F.col("main.group")).drop("main")
+
+    def parts(chosen):
+        return F.ceil(F.sum(F.when(chosen, F.col("n"))) / SLOT_ITEMS).cast("long")
+
+    counts = sets.groupBy("family").agg(parts(~F.col("inside")).alias("outer"), parts(F.col("inside")).alias("inner"))
+    place, zero, every = F.xxhash64("signature", F.lit(2)), F.lit(0).cast("long"), F.col("outer") + F.col("inner")
+    return (sets.join(counts.where("outer > 0"), "family")
+            .withColumn("part", F.when(F.col("inside"), F.col("outer") + F.pmod(place, "inner"))
+                        .otherwise(F.pmod(place, "outer")))
+            .withColumn("other", F.explode(F.sequence(zero, F.when(F.col("inside"), F.col("outer")).otherwise(every) - 1)))
+            .where("part != other")
+            .withColumn("slot", F.least("part", "other") * every + F.greatest("part", "other"))
+            .drop("inside", "outer", "inner", "part", "other"))
+
+
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Links ``a, b`` between signatures that connect all similar sets."""
     meetings = materialize(_meetings(sets, percent), "meetings")
@@ -225,22 +249,15 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     large = members.where("slots > 1")
     if large.isEmpty():
         return links
-    # Another deal joins groups across slots.  Then sets outside a family's largest group
-    # visit every slot, so that no pair of different groups stays unseen.
+    # Another deal joins groups across slots.  Then slots are compared two by two, so that
+    # no pair of different groups stays unseen.
     links = links.union(compared(alone.where("slots > 1").withColumn(
         "slot", F.pmod(F.xxhash64("signature", F.lit(1)), F.col("slots")))))
     known = link_components(links)
     large = materialize(large.join(known, F.col("signature") == F.col("node"), "left")
                         .withColumn("group", F.coalesce("component", "signature")).drop("node", "component"),
                         "families")
-    main = (large.groupBy("family", "group").agg(F.count("*").alias("size"))
-            .groupBy("family").agg(F.max(F.struct("size", "group")).alias("main")))
-    own = F.array(F.pmod(F.xxhash64("signature"), F.col("slots")))
-    every = F.sequence(F.lit(0).cast("long"), F.col("slots").cast("long") - 1)
-    return links.union(compared(
-        large.join(main, "family")
-        .withColumn("slot", F.explode(F.when(F.col("group") == F.col("main.group"), own).otherwise(every)))
-        .drop("main")))
+    return links.union(compared(_deal_pairs(large)))
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:

@@ -124,6 +124,19 @@ def test_large_families_are_compared_across_slots(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in got.collect()} == dict(enumerate(group))
 
 
+def test_no_slot_holds_a_large_family_of_unlike_sets(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SLOT_ITEMS", 1000)
+    group = {i: 0 if i < 20 else i for i in range(100)}
+    sets = spark.createDataFrame([(1, str(i).encode(), 100, g) for i, g in group.items()],
+                                 "family int, signature binary, n long, group int")
+    slots = {}
+    for row in jaccard_join._deal_pairs(sets).collect():
+        slots.setdefault(row.slot, []).append(int(row.signature))
+    assert max(map(len, slots.values())) < 50
+    met = {(a, b) for held in slots.values() for a in held for b in held}
+    assert all((a, b) in met for a in group for b in group if group[a] != group[b])
+
+
 def test_suffix_tree_counts_exactly_and_predicts_held_out_copies(spark):
     passage = invented(5, 200)
     rows = [(i, passage if i % 3 == 0 else invented(i + 50, 40, "abc")) for i in range(30)] + [(30, None), (31, "")]
