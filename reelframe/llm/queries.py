@@ -6,13 +6,15 @@ its table.  Tokenizer files come from the folder that ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
+from hashlib import sha256
 from zlib import crc32
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from reelframe.llm import (chat, decontamination, exact_dedup, jaccard_join, language_crf,
-                           mixing, sentence_spans, suffix_tree, token_codes, token_counts)
-from reelframe.session import scratch_path
+from reelframe.llm import (chat, decontamination, exact_dedup, jaccard_join, language_crf, merkle_manifest,
+                           mixing, secret_scan, sentence_spans, suffix_tree, token_codes, token_counts,
+                           vector_codes)
+from reelframe.session import materialize, scratch_path
 
 CONTEXT_TOKENS = 4096
 
@@ -89,3 +91,48 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 4
     found = language_crf.identify_languages(docs, docs.where(fold != 2))
     return found.select("doc_id", (fold == 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in the corpus's hash tree, and an audit of a damaged copy.
+
+    The audit recomputes the root from each row as the copy has it.  In the copy ``n_chars`` is
+    one too large in every document whose id has a CRC-32 that 7 divides.
+    """
+    def leaf(n_chars: Column) -> Column:
+        return merkle_manifest.row_digest("doc_id", "source", "lang", n_chars, "text")
+
+    n_chars = F.col("n_chars")
+    damaged = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0) & n_chars.isNotNull()
+    leaves = _table(spark, folder, "documents").select(
+        "doc_id", "lang", leaf(n_chars).alias("leaf"), F.when(damaged, leaf(n_chars + 1)).alias("damaged"))
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    return (merkle_manifest.build_manifest(leaves, "lang", "doc_id")
+            .select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                    merkle_manifest.fold(F.coalesce("damaged", "leaf"), "proof").alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as eight codebook entries, with its error and that of its label."""
+    units = vector_codes.whole_vectors(_table(spark, folder, "embeddings"))
+    books = vector_codes.learn_codebooks(units)
+    codes = materialize(vector_codes.encode_vectors(units, books), "vector-codes")
+    labels = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return (codes.join(labels, F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document: counts of the known forms, their digest, and all spans."""
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    known = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
+    return secret_scan.find_secrets(_table(spark, folder, "documents")).select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
