@@ -9,9 +9,13 @@ always with ``\\N`` cells turned into NULL.
 
 from __future__ import annotations
 
+import csv
+import io
 import os
+from collections import Counter
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, IntegerType, StringType, StructField, StructType
 
@@ -121,24 +125,97 @@ def stored_present(col: str, token: str = MISSING_TOKEN) -> Column:
     return F.col(col).isNotNull() & (F.col(col) != F.lit(token))
 
 
+FROM_FOLDER = "from_folder"  # marks columns that come from folder names like day=1
+
+
+def _file_headers(reader: DataFrameReader, path: str, sep: str, quote: str | None) -> dict[str, list[str]]:
+    """The header cells of each file, by file path.
+
+    The reader is given one column, so it keeps the text of every longer row; only the first
+    row of each file leaves the tasks.
+    """
+    rows = (reader.option("header", "false").option("columnNameOfCorruptRecord", "whole_row")
+            .schema("first_cell string, whole_row string").csv(path))
+    found = rows.select("first_cell", "whole_row", F.col("_metadata.file_path").alias("file"),
+                        F.col("_metadata.file_block_start").alias("start"))
+    if len(rows.inputFiles()) > 1:
+        found = (found.where("start = 0").withColumn("row", F.monotonically_increasing_id())
+                 .groupBy("file").agg(F.min_by(F.struct("first_cell", "whole_row"), "row").alias("header"))
+                 .select("header.*", "file"))
+    else:
+        found = found.limit(1)
+    quoting = {"quoting": csv.QUOTE_NONE} if quote is None else {"quotechar": quote}
+    return {r.file: [r.first_cell or ""] if r.whole_row is None else
+            next(csv.reader(io.StringIO(r.whole_row.rstrip("\r\n"), newline=""), delimiter=sep, **quoting))
+            for r in found.collect()}
+
+
 def read_delimited(spark: SparkSession, path: str, sep: str = ",", multiline: bool = False,
-                   quote: str | None = '"') -> DataFrame:
+                   quote: str | None = '"', ignore_case: bool = False, line_sep: str | None = None) -> DataFrame:
     """Headed CSV or TSV as untyped strings named by the header, exactly as written there.
 
+    Every file is read by its own header: a cell belongs to the column that this header
+    names, wherever it stands, and columns that a file lacks are NULL.  Columns keep the order of the
+    first file (by path), then that of later ones.  With ``ignore_case`` names that differ in case
+    only are one column, spelled as in the first file; otherwise they are two.  The n-th of
+    several equal names in one header matches the n-th in others.
+
     Every cell stays text (``\\N`` and 'null' included); absent and empty cells are NULL,
-    a quoted empty cell ("") is the empty string.  ``quote=None`` makes quotes ordinary
-    characters (as in the catalog's TSV dumps).  Names may repeat or differ in case only.
+    a quoted empty cell ("") is the empty string, cells beyond the header are ignored.
+    ``quote=None`` makes quotes ordinary characters (as in the catalog's TSV dumps).
+    ``line_sep`` keeps other line breaks inside quotes as they are.
     """
-    reader = (spark.read.option("inferSchema", "false").option("sep", sep)
+    reader = (spark.read.option("sep", sep)
               .option("quote", quote if quote is not None else "")
               .option("escape", quote if quote is not None else "\\")
               .option("multiLine", str(multiline).lower()).option("nullValue", "\u0000")
               .option("emptyValue", ""))
-    df = reader.option("header", "true").csv(path)
-    # The reader renames awkward headers, so the first row is also read as cells.
-    cells = reader.option("header", "false").csv(path)
-    first = cells.first()
-    if first is None:
-        return df
-    # Columns that come from folder names keep theirs.
-    return df.toDF(*[(value or "") if c.startswith("_c") else c for c, value in zip(cells.columns, first)])
+    if line_sep is not None:
+        reader = reader.option("lineSep", line_sep)
+    headers = _file_headers(reader, path, sep, quote)
+    names: dict[tuple[str, int], str] = {}
+    files: dict[tuple, list[str]] = {}
+    for file in sorted(headers):
+        seen = Counter()
+        keys = []
+        for name in headers[file]:
+            key = name.lower() if ignore_case else name
+            seen[key] += 1
+            keys.append((key, seen[key]))
+            names.setdefault(keys[-1], name)
+        files.setdefault(tuple(keys), []).append(file)
+    width = max(map(len, files), default=0)
+    rows = (reader.option("header", "true").option("enforceSchema", "true")
+            .schema(StructType([StructField(f"cell_{i}", S) for i in range(width)])).csv(path))
+    folders = [F.col(f"`{c}`").alias(c, metadata={FROM_FOLDER: True}) for c in rows.columns[width:]]
+    most = max(files, key=lambda keys: len(files[keys]), default=())
+    others = [file for keys in files if keys != most for file in files[keys]]
+    path_of = F.col("_metadata.file_path")
+    parts = []
+    for keys, own in files.items():
+        # Spark opens only the files that pass; those with the usual header need no list.
+        part = rows if not others else rows.where(~path_of.isin(others) if keys == most else path_of.isin(own))
+        places = {key: F.col(f"cell_{i}") for i, key in enumerate(keys)}
+        parts.append(part.select(*[places.get(key, F.lit(None).cast("string")) for key in names], *folders))
+    return reduce(DataFrame.union, parts or [rows]).toDF(*names.values(), *rows.columns[width:])
+
+
+def combine_deliveries(spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:
+    """Headed files as one typed table, whatever the order, number and case of their columns.
+
+    Returns the columns of ``schema`` and those of the folders' names.  Cells that are empty
+    or don't fit their column's type are NULL, as are columns that a file lacks; other columns
+    are left out.  ``options`` are those of ``read_delimited``.
+    """
+    cells = read_delimited(spark, path, ignore_case=True, **options)
+    known = [c.lower() for c in cells.columns]
+    plain = cells.toDF(*[f"cell_{i}" for i in range(len(known))])
+    folders = [i for i, f in enumerate(cells.schema) if f.metadata.get(FROM_FOLDER)]
+
+    def typed(field: StructField) -> Column:
+        if field.name.lower() not in known:
+            return F.lit(None).cast(field.dataType).alias(field.name)
+        cell = F.col(f"cell_{known.index(field.name.lower())}")
+        return F.nullif(cell, F.lit("")).try_cast(field.dataType).alias(field.name)
+
+    return plain.select(*[F.col(f"cell_{i}").alias(cells.columns[i]) for i in folders], *map(typed, schema))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from reelframe.sources.catalog import read_delimited, read_tsv
+from reelframe.sources.catalog import combine_deliveries, read_delimited, read_tsv
 from reelframe.sources.json_lines import keep_objects, read_json_lines
 
 SCHEMA = StructType([StructField("id", IntegerType()), StructField("t", StringType()),
@@ -71,3 +71,36 @@ def test_quoted_headers_and_folders(spark, tmp_path):
     df = read_delimited(spark, str(tmp_path / "in"))
     assert df.columns == ["id", "full name", "k"]
     assert sorted(tuple(r) for r in df.collect()) == [("1", 'a "b"', 1), ("1", 'a "b"', 2)]
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    # Made-up deliveries: columns swapped, one missing, one new, one row too long and one too short.
+    for name, lines in {"1.csv": ["a,b", "a1,b1", "a2"], "2.csv": ["b,a,,a", "b3,a3,x,second", "b4,a4,,,5,6"],
+                        "3.csv": ["A", "upper"], "4.csv": [], "5.csv": ["a,b"]}.items():
+        (tmp_path / name).write_text("\n".join(lines), encoding="utf-8")
+    exact = read_delimited(spark, str(tmp_path))
+    assert exact.columns == ["a", "b", "", "a", "A"]
+    assert sorted(map(tuple, exact.collect()), key=str) == sorted([
+        ("a1", "b1", None, None, None), ("a2", None, None, None, None), ("a3", "b3", "x", "second", None),
+        ("a4", "b4", None, None, None), (None, None, None, None, "upper")], key=str)
+    folded = read_delimited(spark, str(tmp_path), ignore_case=True)
+    assert folded.columns == ["a", "b", "", "a"]
+    assert {r[0] for r in folded.collect()} == {"a1", "a2", "a3", "a4", "upper"}
+
+
+def test_deliveries_are_combined_by_name_and_typed(spark, tmp_path):
+    # Made-up deliveries with line breaks in quotes, in a header too, and numbers that don't fit.
+    for folder, text in {"part=x": 'Name,"two\nlines",n\n"a\nb", c ,7\n"q""q",,x\n', "part=y": "N,other,NAME\n8,z,last\n"}.items():
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "f.csv").write_text(text, encoding="utf-8")
+    schema = StructType([StructField("name", StringType()), StructField("n", IntegerType()),
+                         StructField("two\nlines", StringType()), StructField("absent", IntegerType())])
+    got = combine_deliveries(spark, str(tmp_path), schema, multiline=True)
+    assert got.columns == ["part", "name", "n", "two\nlines", "absent"]
+    assert sorted(map(tuple, got.collect())) == [("x", "a\nb", 7, " c ", None), ("x", 'q"q', None, None, None),
+                                                 ("y", "last", 8, None, None)]
+
+
+def test_no_files_no_columns(spark, tmp_path):
+    (tmp_path / "empty.csv").write_text("")
+    assert read_delimited(spark, str(tmp_path)).columns == []
