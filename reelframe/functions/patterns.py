@@ -7,6 +7,8 @@ before a trailing newline.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -67,3 +69,32 @@ def string_type(text: Column | str, quoted_values_are_strings: bool = False) ->
                 .when(t.rlike(INTEGER_PATTERN) | t.rlike(FLOAT_PATTERN), F.lit("QFLOAT"))
                 .when(F.lower(t).isin("true", "false"), F.lit("QBOOLEAN")))
     return expr.otherwise(F.lit("STRING"))
+
+
+# The same rules for values that are typed where they are parsed, inside the tasks.
+_TEMPORAL = [(re.compile(p[2:-2]), name) for p, name in (
+    (TIMESTAMP_PATTERN, "TIMESTAMP"), (DATE_PATTERN, "DATE"), (TIME_PATTERN, "TIME"))]
+_INTEGER, _FLOAT = re.compile(INTEGER_PATTERN[2:-2]), re.compile(FLOAT_PATTERN[2:-2])
+_BOOLEANS = ("true", "false")
+
+
+def temporal_name(text: str) -> str | None:
+    """``temporal_kind`` of one string."""
+    if text[:1].isdigit():
+        for pattern, name in _TEMPORAL:
+            if pattern.fullmatch(text):
+                return name
+    return None
+
+
+def text_type(text: str) -> str:
+    """``string_type`` of one string."""
+    if text[:1] not in "+-.0123456789":
+        return "QBOOLEAN" if len(text) < 6 and text.lower() in _BOOLEANS else "STRING"
+    if found := temporal_name(text):
+        return found
+    if _INTEGER.fullmatch(text):
+        digits = text.lstrip("+-").lstrip("0")
+        fits = len(digits) < 20 and -2 ** 63 <= int(text[0].strip("+0123456789") + (digits or "0")) < 2 ** 63
+        return "QINTEGER" if fits else "QFLOAT"
+    return "QFLOAT" if _FLOAT.fullmatch(text) else "STRING"

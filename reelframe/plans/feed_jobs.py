@@ -8,6 +8,7 @@ line classifier and the diagnostics).
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,12 @@ from reelframe.plans import feed_intake as I
 from reelframe.plans import feed_profile as P
 from reelframe.plans import json_schema as S
 from reelframe.plans import masking as M
+from reelframe.plans.profile_store import ProfileStore
 from reelframe.plans.schema_inference import infer_record_schema as _record_schema
 from reelframe.session import materialize, scratch_path
 from reelframe.sources.catalog import load_raw_table
 from reelframe.sources.feed import parse_feed_timestamp, with_line_facts
-from reelframe.sources.json_lines import field_nodes, keep_objects, line_status
+from reelframe.sources.json_lines import field_evidence, field_nodes, field_sets, keep_objects, line_status
 from reelframe.sources.sinks import write_json_lines
 
 
@@ -94,8 +96,7 @@ def schema_drift_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def schema_diagnostics(spark: SparkSession, source_dir: str) -> DataFrame:
-    f = feed(spark, source_dir)
-    return S.schema_diagnostics(f, field_nodes(f))
+    return S.schema_diagnostics(feed(spark, source_dir))
 
 
 def infer_json_schema(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -109,36 +110,34 @@ def evolve_schema(spark: SparkSession, source_dir: str, since: str = "2026-12-01
     The seed is the schema inferred from the earlier records, with REQUIRED
     on the top-level fields every one of their objects holds with a value;
     the later records then add fields, widen types and (``infer_mode``)
-    relax REQUIRED fields that meet nulls.
+    relax REQUIRED fields that meet nulls.  Both parts are profiled in one pass over the feed.
     """
-    f = feed(spark, source_dir)
-    later = F.coalesce(P.utc_day("received_at") >= F.lit(since).cast("date"), F.lit(True))
-    early, late = f.where(~later), f.where(later)
-    early_profile = materialize(S.schema_profile(field_nodes(early)), "early-profile")
-    objects = keep_objects(early).count()
-    seed = (S.resolve_schema(early_profile).join(early_profile.select("keys", "hard_count"), "keys")
+    late = F.coalesce(P.utc_day("received_at") >= F.lit(since).cast("date"), F.lit(True))
+    store = ProfileStore(spark, scratch_path(spark, "feed-profiles"))
+    store.add("feed", feed(spark, source_dir).withColumn("late", late), by="late")
+    profiles = store.evidence()
+    return evolve_from_profiles(profiles.where(~F.col("late")), profiles.where(F.col("late")))
+
+
+def evolve_from_profiles(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The schema of ``earlier`` evolved by ``later``, both rows of a ``ProfileStore``."""
+    objects = earlier.where("depth = 0 and kind = 'object'").agg(F.sum("n")).first()[0] or 0
+    profile = materialize(S.schema_profile(earlier.where("depth > 0")), "early-profile")
+    seed = (S.resolve_schema(profile).join(profile.select("keys", "hard_count"), "keys")
             .withColumn("mode", F.when((F.col("depth") == 1) & (F.col("mode") == "NULLABLE")
                                        & (F.col("hard_count") == objects), F.lit("REQUIRED"))
                         .otherwise(F.col("mode"))))
-    document = S.schema_document(seed)
-    evolved = S.evolve_schema(field_nodes(late), S.seed_profile(spark, document), infer_mode=True)
+    evolved = S.evolve_schema(later.where("depth > 0"), S.resolved_profile(seed), infer_mode=True)
     return evolved.select("field", "name", "type", "mode", "status", "seed_type", "seed_mode",
                           "change")
 
 
 def merge_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Value-kind profiles of every month received, stored as tables and then merged."""
-    f = feed(spark, source_dir).withColumn("month", F.trunc(P.utc_day("received_at"), "month"))
-    root = scratch_path(spark, "feed-profiles")
-    paths = []
-    for (month,) in f.select("month").distinct().collect():
-        path = f"{root}/month={month}"
-        P.profile_value_types(field_nodes(f.where(F.col("month").eqNullSafe(F.lit(month))).drop("month"))) \
-            .write.parquet(path)
-        paths.append(path)
-    if not paths:
-        return P.profile_value_types(field_nodes(f.drop("month")))
-    return merge_value_profiles(*[spark.read.parquet(p) for p in paths])
+    """Value-kind profiles of every month received, stored in one pass and then merged."""
+    store = ProfileStore(spark, scratch_path(spark, "feed-profiles"))
+    store.add("feed", feed(spark, source_dir).withColumn("month", F.trunc(P.utc_day("received_at"), "month")),
+              by="month")
+    return P.profile_value_types(store.nodes())
 
 
 def merge_value_profiles(*profiles: DataFrame) -> DataFrame:
@@ -155,8 +154,9 @@ def infer_record_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_key_aliases(spark: SparkSession, source_dir: str) -> DataFrame:
-    keys = M.key_nodes(feed(spark, source_dir))
-    return M.key_aliases(keys).select("parent", "key_name", "alias")
+    """The alias of every key of the feed, by the path of the object that holds it."""
+    keys = M.block_keys(M.line_blocks(feed(spark, source_dir)), paths=True)
+    return M.key_aliases(keys).select(F.array_join("parent_keys", ".").alias("parent"), "key_name", "alias")
 
 
 def anonymize_records(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -180,9 +180,10 @@ def masking_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
     (quoted numbers and booleans become text, oversized integers become
     floats); such fields are the ones masked test data would not reproduce.
     """
-    f = feed(spark, source_dir)
-    before = S.infer_json_schema(field_nodes(f), keep_nulls=True)
-    after = S.infer_json_schema(field_nodes(M.anonymize_keep_keys(f)), keep_nulls=True)
+    seen = materialize(field_evidence(feed(spark, source_dir), views={"before": None, "after": M.mask_object})
+                       .where("depth > 0"), "masking-views")
+    before, after = (S.infer_json_schema(seen.where(F.col("view") == view), keep_nulls=True)
+                     for view in ("before", "after"))
     b = before.select("keys", "field", F.col("type").alias("type_before"),
                       F.col("mode").alias("mode_before"), F.col("status").alias("status_before"))
     a = after.select("keys", F.col("type").alias("type_after"),
@@ -220,17 +221,14 @@ def late_feed_records(spark: SparkSession, source_dir: str) -> DataFrame:
 def schema_document_json(spark: SparkSession, source_dir: str) -> DataFrame:
     """The feed's schema document as one JSON text, plus the Spark schema it maps to.
 
-    The resolved fields (one row per field, bounded by ``max_fields``) are
-    rendered on the driver into the warehouse document format: a list of
-    ``{fields, mode, name, type}`` objects, siblings ordered by lower-cased
-    name.  Returns one row: document, field_count and spark_schema (DDL).
+    The document is a list of ``{fields, mode, name, type}`` objects, siblings ordered by
+    lower-cased name.  Returns one row: document, field_count and spark_schema (DDL).
     """
     resolved = materialize(S.infer_json_schema(_nodes(spark, source_dir)), "fields")
-    document = S.schema_document(resolved)
-    struct = S.to_struct_type(document)
-    fields = resolved.where(F.col("status") == "ok").count()
-    return spark.createDataFrame([(S.document_json(document), fields, struct.simpleString())],
-                                 "document string, field_count bigint, spark_schema string")
+    document = materialize(S.document_text(resolved), "document")
+    struct = S.to_struct_type(json.loads(document.first().document))
+    return document.select("document", F.lit(resolved.where("status = 'ok'").count()).alias("field_count"),
+                           F.lit(struct.simpleString()).alias("spark_schema"))
 
 
 def feed_conformance(feed_df: DataFrame) -> DataFrame:
@@ -238,20 +236,19 @@ def feed_conformance(feed_df: DataFrame) -> DataFrame:
 
     The schema is inferred from all partners (nulls kept).  A record falls
     out when it holds a field the schema had to drop -- a type or mode
-    conflict, an invalid array, or anything under such a field.  Only the
-    offending record ids are shuffled; the field table is one row per field.
+    conflict, an invalid array, or anything under such a field.  Records that hold
+    the same fields are looked up together.
     """
-    nodes = field_nodes(feed_df)
-    resolved = S.infer_json_schema(nodes, keep_nulls=True)
+    resolved = S.infer_json_schema(field_nodes(feed_df), keep_nulls=True)
     dropped = resolved.where(F.col("status").isin("conflict", "hidden")).select("keys")
-    bad = (nodes.select("record_id", F.transform("keys", F.lower).alias("keys"))
-           .join(dropped, "keys", "left_semi").select("record_id").distinct())
-    objects = (with_line_facts(feed_df.select("record_id", "partner", "line"))
-               .where(F.col("status") == "object").select("record_id", "partner"))
-    flagged = objects.join(bad.withColumn("bad", F.lit(True)), "record_id", "left")
-    return (flagged.groupBy("partner")
-            .agg(F.count("*").alias("objects"),
-                 F.count(F.when(F.col("bad").isNull(), 1)).alias("conforming"))
+    sets = materialize(field_sets(feed_df, "partner").withColumn("number", F.monotonically_increasing_id()),
+                       "field-sets")
+    held = sets.select("number", F.explode("fields").alias("keys"))
+    bad = (held.select("number", F.transform("keys", F.lower).alias("keys"))
+           .join(dropped, "keys", "left_semi").select("number").distinct().withColumn("bad", F.lit(True)))
+    return (sets.join(bad, "number", "left").groupBy("partner")
+            .agg(F.sum("records").alias("objects"),
+                 F.sum(F.when(F.col("bad").isNull(), F.col("records")).otherwise(0)).alias("conforming"))
             .withColumn("share", F.col("conforming") / F.col("objects")))
 
 

@@ -1,21 +1,20 @@
 """Profiling nested JSON records: field paths, value kinds and type rules.
 
-Input is the node table of ``reelframe.sources.json_lines.field_nodes``.
-Every function here is a column classification followed by one grouped
-aggregate whose state is a count, a bit mask or a min/max, so partial
-aggregates combine before the shuffle and a path present in every record
-(the usual case) costs one partial row per task.  Results have one row per
-path (or per path and kind); nothing is collected.
+Input is the node table of ``reelframe.sources.json_lines.field_nodes``: counts
+per field and kind of value, already summed within each task.  Every function here
+is a column classification followed by one grouped aggregate whose state is a sum,
+a bit mask or a min/max, so a path present in every record costs a few rows per
+task.  Results have one row per path (or per path and kind); nothing is collected.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelframe.functions.patterns import string_type, temporal_kind
 from reelframe.functions.typing import BIT, CONFLICT, output_type, resolve_types, type_bit
-from reelframe.sources.json_lines import field_nodes
+from reelframe.operators.numbering import number_rows
+from reelframe.sources.json_lines import EMPTY_OBJECT, NO_ELEMENT, field_nodes
 
 # Shapes of a value, as bits.  Soft shapes carry no type evidence.
 SHAPES = ["null", "empty_object", "empty_array", "empty_object_array", "scalar", "record",
@@ -25,25 +24,7 @@ SOFT = SHAPE["null"] | SHAPE["empty_object"] | SHAPE["empty_array"] | SHAPE["emp
 HARD = SHAPE["scalar"] | SHAPE["record"] | SHAPE["array_scalar"] | SHAPE["array_record"]
 REPEATED_HARD = SHAPE["array_scalar"] | SHAPE["array_record"]
 
-# Extra element markers used only inside one array.
-_EMPTY_RECORD_ELEM = 1 << 20
-_INVALID_ELEM = 1 << 21
-
-
-def scalar_type(kind: Column, text: Column, quoted_values_are_strings: bool = False) -> Column:
-    """Type name of a scalar value (integers beyond 64 bits are already 'float')."""
-    return (F.when(kind == "integer", F.lit("INTEGER"))
-            .when(kind == "float", F.lit("FLOAT"))
-            .when(kind == "boolean", F.lit("BOOLEAN"))
-            .when(kind == "string", string_type(text, quoted_values_are_strings)))
-
-
-def _elem_bit(e: Column, quoted_values_are_strings: bool) -> Column:
-    kind = e["kind"]
-    return (F.when(kind == "object",
-                   F.when(e["size"] > 0, F.lit(BIT["RECORD"])).otherwise(F.lit(_EMPTY_RECORD_ELEM)))
-            .when(kind.isin("null", "array"), F.lit(_INVALID_ELEM))
-            .otherwise(type_bit(scalar_type(kind, e["text"], quoted_values_are_strings))))
+QUOTED = BIT["QINTEGER"] | BIT["QFLOAT"] | BIT["QBOOLEAN"]
 
 
 def classify_nodes(nodes: DataFrame, quoted_values_are_strings: bool = False) -> DataFrame:
@@ -51,35 +32,37 @@ def classify_nodes(nodes: DataFrame, quoted_values_are_strings: bool = False) ->
 
     ``vtype`` is the value's type: the scalar type, RECORD for objects, and
     for a valid array its elements' merged type; NULL for soft values and
-    invalid arrays.
+    invalid arrays.  With ``quoted_values_are_strings`` numbers and booleans found in
+    text are plain strings.
     """
-    elem_mask = F.aggregate(F.transform("elems", lambda e: _elem_bit(e, quoted_values_are_strings)),
-                            F.lit(0), lambda acc, x: acc.bitwiseOR(x))
-    scalar_bits = F.col("_m").bitwiseAND(F.lit(~(_EMPTY_RECORD_ELEM | _INVALID_ELEM) & 0x7FFFFFFF))
-    elem_type = resolve_types(scalar_bits)
-    kind = F.col("kind")
+    kind, filled, types, elements = (F.col(c) for c in ("kind", "filled", "type", "elements"))
+    if quoted_values_are_strings:
+        types = F.when(types.startswith("Q"), F.lit("STRING")).otherwise(types)
+        elements = (F.when(elements.bitwiseAND(F.lit(QUOTED)) != 0,
+                           elements.bitwiseAND(F.lit(~QUOTED)).bitwiseOR(F.lit(BIT["STRING"])))
+                    .otherwise(elements))
+
+    def holds(bit: int) -> Column:
+        return F.col("_m").bitwiseAND(F.lit(bit)) != 0
+
     shape = (F.when(kind == "null", F.lit("null"))
-             .when(kind == "object", F.when(F.col("size") == 0, F.lit("empty_object"))
-                   .otherwise(F.lit("record")))
+             .when(kind == "object", F.when(filled, F.lit("record")).otherwise(F.lit("empty_object")))
              .when(kind == "array",
-                   F.when(F.col("size") == 0, F.lit("empty_array"))
-                   .when(F.col("_m").bitwiseAND(F.lit(_INVALID_ELEM)) != 0, F.lit("invalid_array"))
-                   .when(F.col("_m") == F.lit(_EMPTY_RECORD_ELEM), F.lit("empty_object_array"))
-                   .when(F.col("_m").bitwiseAND(F.lit(_EMPTY_RECORD_ELEM)) != 0,
-                         F.lit("invalid_array"))
-                   .when(F.col("_t") == F.lit(CONFLICT), F.lit("invalid_array"))
-                   .when(F.col("_t") == F.lit("RECORD"), F.lit("array_record"))
+                   F.when(~filled, F.lit("empty_array"))
+                   .when(holds(NO_ELEMENT), F.lit("invalid_array"))
+                   .when(F.col("_m") == EMPTY_OBJECT, F.lit("empty_object_array"))
+                   .when(holds(EMPTY_OBJECT) | (F.col("_t") == CONFLICT), F.lit("invalid_array"))
+                   .when(F.col("_t") == "RECORD", F.lit("array_record"))
                    .otherwise(F.lit("array_scalar")))
              .otherwise(F.lit("scalar")))
     shape_bit = F.coalesce(F.try_element_at(F.create_map(*[x for name in SHAPES for x in (
         F.lit(name), F.lit(SHAPE[name]))]), F.col("shape")), F.lit(0))
-    vtype = (F.when(F.col("shape") == "scalar",
-                    scalar_type(kind, F.col("text"), quoted_values_are_strings))
+    vtype = (F.when(F.col("shape") == "scalar", F.when(kind == "string", types).otherwise(F.upper(kind)))
              .when(F.col("shape") == "record", F.lit("RECORD"))
              .when(F.col("shape").isin("array_scalar", "array_record"), F.col("_t")))
     return (nodes
-            .withColumn("_m", F.when(kind == "array", elem_mask))
-            .withColumn("_t", F.when(kind == "array", elem_type))
+            .withColumn("_m", elements)
+            .withColumn("_t", resolve_types(F.col("_m").bitwiseAND(F.lit(EMPTY_OBJECT - 1))))
             .withColumn("shape", shape)
             .withColumn("shape_bit", shape_bit)
             .withColumn("hard", F.col("shape").isin("scalar", "record", "array_scalar",
@@ -133,28 +116,27 @@ def discover_field_paths(nodes: DataFrame) -> DataFrame:
 
     Keys that hold a dot can give one path at several depths; the smallest is shown.
     """
-    return nodes.groupBy("path").agg(F.min("depth").alias("depth"), F.count_if("new").alias("records"))
+    return nodes.groupBy("path").agg(F.min("depth").alias("depth"), F.sum("records").alias("records"))
 
 
 def profile_value_types(nodes: DataFrame) -> DataFrame:
     """Counts of native JSON value kinds per path."""
-    return nodes.groupBy("path", "kind").agg(F.count("*").alias("value_count"))
+    return nodes.groupBy("path", "kind").agg(F.sum("n").alias("value_count"))
+
+
+def _string_types(nodes: DataFrame, *types: str) -> DataFrame:
+    return (nodes.where((F.col("kind") == "string") & F.col("type").isin(*types))
+            .groupBy("path", F.col("type").alias("kind")).agg(F.sum("n").alias("value_count")))
 
 
 def profile_temporal_strings(nodes: DataFrame) -> DataFrame:
     """Counts of timestamp-, date- and time-like strings per path."""
-    kinds = nodes.where(F.col("kind") == "string").select(
-        "path", temporal_kind("text").alias("kind"))
-    return (kinds.where(F.col("kind").isNotNull())
-            .groupBy("path", "kind").agg(F.count("*").alias("value_count")))
+    return _string_types(nodes, "TIMESTAMP", "DATE", "TIME")
 
 
 def profile_quoted_scalars(nodes: DataFrame) -> DataFrame:
     """Counts of numbers and booleans stored as strings per path."""
-    kinds = nodes.where(F.col("kind") == "string").select(
-        "path", string_type("text").alias("kind"))
-    return (kinds.where(F.col("kind").isin("QINTEGER", "QFLOAT", "QBOOLEAN"))
-            .groupBy("path", "kind").agg(F.count("*").alias("value_count")))
+    return _string_types(nodes, "QINTEGER", "QFLOAT", "QBOOLEAN")
 
 
 def path_stats(classified: DataFrame, key: Column | str = "path") -> DataFrame:
@@ -184,7 +166,7 @@ def profile_arrays(nodes: DataFrame) -> DataFrame:
     """Element type of each array path (or INVALID) and how many arrays it holds."""
     c = classify_nodes(nodes).where(F.col("kind") == "array")
     per_path = c.groupBy("path").agg(
-        F.count("*").alias("arrays"),
+        F.sum("n").alias("arrays"),
         F.bool_or(F.col("shape") == "invalid_array").alias("invalid"),
         F.bit_or(F.when(F.col("shape") == "empty_object_array", F.lit(BIT["RECORD"]))
                  .when(F.col("vtype").isNotNull(), type_bit(F.col("vtype")))
@@ -216,7 +198,7 @@ def folded_fields(nodes: DataFrame) -> DataFrame:
     first occurrence; first = lowest record_id, then position in the line.
     """
     c = classify_nodes(nodes)
-    first = F.struct((~F.col("hard")).alias("soft"), "record_id", "pos")
+    first = F.struct((~F.col("hard")).alias("soft"), "first")
     return (c.groupBy(F.lower("path").alias("path_lower"))
             .agg(F.min_by(F.struct("path", "keys"), first).alias("kept"),
                  F.first(F.lower("parent")).alias("parent_lower"))
@@ -255,8 +237,9 @@ def order_fields(nodes: DataFrame) -> DataFrame:
     named = (fields.select("path_lower", "parent_lower", F.element_at("keys", -1).alias("name"))
              .join(parents, "parent_lower", "left")
              .withColumn("parent", F.coalesce("parent", F.lit(""))))
-    w = Window.partitionBy("parent_lower").orderBy(F.lower("name"), "name")
-    return named.select("parent", "name", F.row_number().over(w).alias("position"))
+    named = named.select("parent_lower", "parent", "name", F.lower("name").alias("name_lower"))
+    return number_rows(named, ["parent_lower"], ["name_lower", "name"]).select(
+        "parent", "name", (F.col("position") + 1).cast("int").alias("position"))
 
 
 def utc_day(ts: Column | str) -> Column:
@@ -268,13 +251,9 @@ def utc_day(ts: Column | str) -> Column:
 def schema_drift_by_day(records: DataFrame) -> DataFrame:
     """Each path's first day of appearance and how many records held it that day.
 
-    ``records`` has ``(received_at, line)``.  Nodes carry their record's day in place of
-    its id, so a task sends one count per path and day.
+    ``records`` has ``(record_id, received_at, line)``.  A task sends one count per path,
+    kind of value and day.
     """
-    nodes = field_nodes(records.select(
-        F.unix_date(utc_day("received_at")).cast("long").alias("record_id"), "line"))
-    seen = nodes.groupBy("path", F.col("record_id").alias("day")).agg(F.count_if("new").alias("n"))
-    return (seen.groupBy("path")
-            .agg(F.min("day").alias("day"), F.min_by("n", "day").alias("records_that_day"))
-            .select("path", F.date_from_unix_date(F.col("day").cast("int")).alias("first_day"),
-                    "records_that_day"))
+    nodes = field_nodes(records.select("record_id", "line", utc_day("received_at").alias("day")), by="day")
+    return (nodes.groupBy("path", "day").agg(F.sum("records").alias("n"))
+            .groupBy("path").agg(F.min("day").alias("first_day"), F.min_by("n", "day").alias("records_that_day")))

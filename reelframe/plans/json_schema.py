@@ -17,10 +17,9 @@ the schema and reported by ``schema_diagnostics``.
 from __future__ import annotations
 
 import json
-from collections import OrderedDict
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,8 +27,9 @@ from reelframe.functions.typing import (BIT, CONFLICT, TYPE_NAMES, output_type,
                                         type_bit)
 from reelframe.plans.feed_profile import (SHAPE, classify_nodes, resolve_mode, sanitize_key,
                                           soft_type)
+from reelframe.operators.numbering import number_rows
 from reelframe.session import materialize
-from reelframe.sources.json_lines import line_status
+from reelframe.sources.json_lines import field_evidence, field_nodes
 
 PROFILE_SCHEMA = ("keys array<string>, type_mask int, shape_mask int, "
                   "hard boolean, hard_count bigint, required boolean, "
@@ -51,11 +51,11 @@ def schema_profile(nodes: DataFrame, sanitize_names: bool = False,
         lkeys.alias("keys"),
         F.when(F.col("hard"), type_bit(F.col("vtype"))).otherwise(0).alias("tbit"),
         F.col("shape_bit"), F.col("hard"),
-        F.struct((~F.col("hard")).alias("soft"), F.col("record_id"), F.col("pos"),
-                 name.alias("name")).alias("first"))
+        F.struct((~F.col("hard")).alias("soft"), F.col("first.record_id"), F.col("first.pos"),
+                 name.alias("name")).alias("first"), "n")
     return c.groupBy("keys").agg(
         F.bit_or("tbit").alias("type_mask"), F.bit_or("shape_bit").alias("shape_mask"),
-        F.bool_or("hard").alias("hard"), F.sum(F.col("hard").cast("long")).alias("hard_count"),
+        F.bool_or("hard").alias("hard"), F.sum(F.when(F.col("hard"), F.col("n")).otherwise(0)).alias("hard_count"),
         F.lit(False).alias("required"), F.min("first").alias("first"))
 
 
@@ -116,9 +116,11 @@ def resolve_schema(profile: DataFrame, keep_nulls: bool = False, infer_mode: boo
     r = (r.join(hidden, "keys", "left")
          .withColumn("status", F.when(F.col("hidden") & (F.col("status") == "ok"), F.lit("hidden"))
                      .otherwise(F.col("status"))).drop("hidden"))
-    sort = [F.col("keys")] if order == "name" else [F.col("first.record_id"), F.col("first.pos")]
-    w = Window.partitionBy(above).orderBy(*sort)
-    visible = r.where(F.col("status") == "ok").withColumn("position", F.row_number().over(w))
+    visible = r.where(F.col("status") == "ok").withColumn("above", above).withColumn(
+        "place", F.array().cast("array<bigint>") if order == "name" else
+        F.array("first.record_id", F.col("first.pos").cast("bigint")))
+    visible = (number_rows(visible, ["above"], ["place", "keys"])
+               .withColumn("position", (F.col("position") + 1).cast("int")).drop("above", "place", "group_size"))
     rest = r.where(F.col("status") != "ok").withColumn("position", F.lit(None).cast("int"))
     return visible.unionByName(rest).drop("first", "hard")
 
@@ -129,41 +131,43 @@ def schema_fields(resolved: DataFrame) -> DataFrame:
             .select("field", "parent", "depth", "position", "name", "type", "mode"))
 
 
-def schema_document(resolved: DataFrame, max_fields: int = 100_000) -> list:
-    """Render resolved fields as a nested schema document (list of dicts).
+def document_text(resolved: DataFrame) -> DataFrame:
+    """Resolved fields as one nested schema document: one row, ``document`` (JSON).
 
-    Only field descriptions reach the driver; one more than ``max_fields`` ends the job.
     A record with no known children gets one NULLABLE STRING ``__unknown__``;
     one whose children are all omitted gets an empty list.
+
+    Every field gives the text that opens it and the text that closes it, both placed by the
+    positions of its ancestors; in this order they are the document.
     """
-    rows = resolved.limit(max_fields + 1).collect()
-    if len(rows) > max_fields:
-        raise ValueError(f"more than max_fields={max_fields} fields")
-    children: dict[tuple, list] = {}
-    known: set[tuple] = set()
-    for row in rows:
-        parent = tuple(row["keys"][:-1])
-        known.add(parent)
-        if row.status == "ok":
-            children.setdefault(parent, []).append(row)
-
-    def build(parent: tuple) -> list:
-        out = []
-        for row in sorted(children.get(parent, []), key=lambda r: r.position):
-            entry = OrderedDict()
-            if row.type == "RECORD":
-                if tuple(row["keys"]) in known:
-                    entry["fields"] = build(tuple(row["keys"]))
-                else:
-                    entry["fields"] = [OrderedDict([("mode", "NULLABLE"), ("name", "__unknown__"),
-                                                    ("type", "STRING")])]
-            entry["mode"] = row.mode
-            entry["name"] = row.name
-            entry["type"] = row.type
-            out.append(entry)
-        return out
-
-    return build(())
+    fields = materialize(resolved.select("keys", "depth", "name", "type", "mode", "status", "position"), "fields")
+    ok = fields.where("status = 'ok'")
+    prefixes = F.transform(F.sequence(F.lit(1), F.col("depth")), lambda i: F.slice("keys", 1, i))
+    places = (ok.select("keys", F.explode(prefixes).alias("ancestor"))
+              .join(ok.select(F.col("keys").alias("ancestor"), "depth", "position"), "ancestor")
+              .groupBy("keys").agg(F.transform(F.sort_array(F.collect_list(F.struct("depth", "position"))),
+                                               lambda a: a["position"]).alias("place")))
+    parents = (fields.where("depth > 1").select(F.slice("keys", 1, F.col("depth") - 1).alias("keys"))
+               .distinct().withColumn("known", F.lit(True)))
+    rest = F.to_json(F.struct("mode", "name", "type"))
+    record = F.col("type") == "RECORD"
+    unknown = F.when(F.col("known").isNull(), F.lit(
+        '{"mode": "NULLABLE", "name": "__unknown__", "type": "STRING"}')).otherwise("")
+    opening = F.concat(F.when(F.col("position") > 1, ", ").otherwise(""),
+                       F.when(record, F.concat(F.lit('{"fields": ['), unknown)).otherwise(rest))
+    closing = F.when(record, F.concat(F.lit("], "), F.substr(rest, F.lit(2))))
+    end = F.concat("place", F.array(F.lit(2 ** 31 - 1)))
+    texts = (ok.join(places, "keys").join(parents, "keys", "left")
+             .select(F.explode(F.array(F.struct("place", opening.alias("text")),
+                                       F.struct(end.alias("place"), closing.alias("text")))).alias("piece"))
+             .where("piece.text is not null"))
+    return texts.agg(F.concat(F.lit("["), F.array_join(F.transform(
+        F.sort_array(F.collect_list("piece")), lambda p: p["text"]), ""), F.lit("]")).alias("document"))
+
+
+def schema_document(resolved: DataFrame) -> list:
+    """The document of ``document_text`` as a list of dicts, for a Spark schema say."""
+    return json.loads(document_text(resolved).first().document)
 
 
 _SPARK_TYPES = {"STRING": T.StringType(), "INTEGER": T.LongType(), "FLOAT": T.DoubleType(),
@@ -225,6 +229,22 @@ def seed_profile(spark: SparkSession, document: list | dict) -> DataFrame:
     return spark.createDataFrame(rows, PROFILE_SCHEMA)
 
 
+def resolved_profile(resolved: DataFrame) -> DataFrame:
+    """``seed_profile`` of resolved fields, without rendering them as a document."""
+    record, repeated = F.col("type") == "RECORD", F.col("mode") == "REPEATED"
+
+    def shape(single: str, array: str) -> Column:
+        return F.when(repeated, F.lit(SHAPE[array])).otherwise(F.lit(SHAPE[single]))
+
+    return resolved.where("status = 'ok'").select(
+        "keys", type_bit(F.col("type")).alias("type_mask"),
+        F.when(record, shape("record", "array_record")).otherwise(shape("scalar", "array_scalar")).alias("shape_mask"),
+        F.lit(True).alias("hard"), F.lit(0).cast("bigint").alias("hard_count"),
+        (F.col("mode") == "REQUIRED").alias("required"),
+        F.struct(F.lit(False).alias("soft"), F.lit(-1).cast("bigint").alias("record_id"),
+                 F.col("position").alias("pos"), "name").alias("first"))
+
+
 def evolve_schema(nodes: DataFrame, seed: DataFrame, infer_mode: bool = False,
                   keep_nulls: bool = False) -> DataFrame:
     """Extend a seed profile with new records: fields added, types widened,
@@ -248,25 +268,27 @@ def evolve_schema(nodes: DataFrame, seed: DataFrame, infer_mode: bool = False,
 
 # --- diagnostics ------------------------------------------------------------------
 
-def schema_diagnostics(records: DataFrame, nodes: DataFrame,
-                       quoted_values_are_strings: bool = False) -> DataFrame:
-    """Problems found while inferring a schema, one typed row each.
+def schema_diagnostics(records: DataFrame, quoted_values_are_strings: bool = False) -> DataFrame:
+    """Problems found while inferring a schema of ``(record_id, line)``, one typed row each.
 
     kind is 'unparsable', 'not_object', 'invalid_array', 'type_conflict', 'mode_conflict'
     or 'record_to_array'.  The first three name every record.  For the others the first
     record of each type or shape involved stands for ``occurrences`` values, so the output
-    stays proportional to the number of fields.
+    stays proportional to the number of fields.  Each line is parsed once.
     """
-    bad_lines = line_status(records).where(F.col("status") != "object").select(
-        "record_id", F.lit(None).cast("string").alias("path"), F.col("status").alias("kind"),
-        F.lit(None).cast("string").alias("detail"), F.lit(1).cast("long").alias("occurrences"))
+    evidence = classify_nodes(field_evidence(records, by_record=True), quoted_values_are_strings)
     # One row per field, type and shape, and one per invalid array's record.
-    seen = materialize(
-        classify_nodes(nodes, quoted_values_are_strings)
-        .groupBy(_canonical(F.col("keys"), False).alias("keys"), "shape", "shape_bit", "vtype",
-                 F.when(F.col("shape") == "invalid_array", F.col("record_id")).alias("bad_record"))
-        .agg(F.min(F.struct("record_id", "pos", "path")).alias("first"),
-             F.count("*").alias("occurrences")), "field-evidence")
+    found = materialize(
+        evidence.groupBy("depth", _canonical(F.col("keys"), False).alias("keys"), "shape", "shape_bit", "vtype",
+                         F.when(F.col("depth") == 0, F.col("kind")).alias("status"),
+                         F.when((F.col("shape") == "invalid_array") | (F.col("depth") == 0), F.col("record_id"))
+                         .alias("bad_record"))
+        .agg(F.min(F.struct("first.record_id", "first.pos", "path")).alias("first"),
+             F.sum("n").alias("occurrences")), "field-evidence")
+    bad_lines = found.where("depth = 0 and status != 'object'").select(
+        F.col("bad_record").alias("record_id"), F.lit(None).cast("string").alias("path"),
+        F.col("status").alias("kind"), F.lit(None).cast("string").alias("detail"), "occurrences")
+    seen = found.where("depth > 0").drop("depth", "status")
     valid = F.when(F.col("shape") != "invalid_array", F.col("shape_bit"))
     fields = seen.groupBy("keys").agg(F.bit_or(type_bit(F.col("vtype"))).alias("types"),
                                       F.bit_or(valid).alias("shapes"))
@@ -288,10 +310,6 @@ def schema_diagnostics(records: DataFrame, nodes: DataFrame,
                                                  "occurrences"))
 
 
-def document_json(document: list) -> str:
-    return json.dumps(document, indent=2)
-
-
 def infer_struct_schema(df: DataFrame, col: str, record_id: str | None = None,
                         keep_nulls: bool = False) -> DataFrame:
     """Schema of records that are already parsed (a struct or map column).
@@ -299,8 +317,6 @@ def infer_struct_schema(df: DataFrame, col: str, record_id: str | None = None,
     Each value is written as JSON with its nulls kept and profiled like a
     JSON line, so the same type and mode rules apply.
     """
-    from reelframe.sources.json_lines import field_nodes
-
     rid = F.col(record_id) if record_id else F.monotonically_increasing_id()
     records = df.select(rid.alias("record_id"),
                         F.to_json(F.col(col), {"ignoreNullFields": "false"}).alias("line"))

@@ -11,36 +11,37 @@ and right-padded with '.' to the original key's length.
 This is masking for test data, not a privacy guarantee: lengths, nesting
 and array sizes stay visible.
 
-Scale: the alias table is built by one aggregate and a per-parent ranking.
-Aliases are attached to the key nodes with an ordinary join (adaptive
-execution broadcasts the alias table when it turns out small and shuffles
-it when keys are really data), collected per record, and applied while each
-line is rewritten inside its task.  Nothing passes through the driver.
+Scale: lines are dealt into blocks that a task can hold.  A block sends each of its keys
+once, with the place where it first appears; aliases are numbered from these by any number of
+tasks, and each block gets back the aliases of its own keys.  A key that every record holds
+costs one row per block, and nothing passes through the driver.
 """
 
 from __future__ import annotations
 
-import json
-import re
 from collections.abc import Iterator
+from hashlib import blake2b
+from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelframe.session import spread
-from reelframe.functions.patterns import DATE_PATTERN, TIME_PATTERN, TIMESTAMP_PATTERN
-from reelframe.sources.json_lines import INT64_MAX, INT64_MIN, clean_text, parse_strict
+from reelframe.functions.patterns import DATE_PATTERN, TIME_PATTERN, TIMESTAMP_PATTERN, temporal_name
+from reelframe.operators.numbering import number_rows
+from reelframe.session import materialize, spread
+from reelframe.sources.json_text import clean_text, parse_strict, value_kind, write_strict
 
 # Stand-ins for masked temporal text.
 MASKED_TIMESTAMP = "2018-07-17T09:05:00-07:00"
 MASKED_DATE = "2018-07-17"
 MASKED_TIME = "09:05:00"
 
-_PY = [(re.compile(p.replace(r"\A", "").replace(r"\z", "")), v) for p, v in
-       [(TIMESTAMP_PATTERN, MASKED_TIMESTAMP), (DATE_PATTERN, MASKED_DATE),
-        (TIME_PATTERN, MASKED_TIME)]]
+STAND_INS = {"TIMESTAMP": MASKED_TIMESTAMP, "DATE": MASKED_DATE, "TIME": MASKED_TIME}
+
+BLOCK_BYTES = 4 << 20
+ROOT = bytes(16)  # stands for the path of the outermost object
 
 
 def mask_text(c: Column) -> Column:
@@ -86,198 +87,191 @@ def base26(n: Column) -> Column:
     return F.translate(digits, "0123456789abcdefghijklmnop", "abcdefghijklmnopqrstuvwxyz")
 
 
-def key_aliases(keys: DataFrame) -> DataFrame:
-    """Dataset-wide alias per (parent path, key), numbered by first appearance.
+def _below(parent: bytes, key: str) -> bytes:
+    """Digest of the path that leads on from ``parent`` by ``key``."""
+    return blake2b(parent + key.encode(), digest_size=16).digest()
 
-    ``keys`` is ``key_nodes(records)``.  Returns parent_keys, parent (the
-    path joined with '.', '' at the root), key_name and alias.
-    """
-    first = keys.groupBy("parent_keys", "key_name").agg(
-        F.min(F.struct("record_id", "pos")).alias("first"))
-    w = Window.partitionBy("parent_keys").orderBy("first")
-    numbered = first.withColumn("n", F.row_number().over(w) - 1)
-    alias = base26(F.col("n"))
-    padded = F.rpad(alias, F.greatest(F.length("key_name"), F.length(alias)), ".")
-    return numbered.select("parent_keys", F.array_join("parent_keys", ".").alias("parent"),
-                           "key_name", padded.alias("alias"))
 
+def _objects(value) -> Iterator[dict]:
+    """The objects in a value: itself, or those in an array, however deeply nested."""
+    waiting = [value]
+    while waiting:
+        value = waiting.pop()
+        if isinstance(value, dict):
+            yield value
+        elif isinstance(value, list):
+            waiting += reversed(value)
 
-def _mask_value(v):
-    if v is None:
-        return None
-    if isinstance(v, bool):
-        return True
-    if isinstance(v, int):
-        return 1 if INT64_MIN <= v <= INT64_MAX else 2.0
-    if isinstance(v, float):
-        return 2.0
-    if isinstance(v, str):
-        for pattern, standin in _PY:
-            if pattern.fullmatch(v):
-                return standin
-        return "*" * len(v)
-    return v
-
-
-def _rewrite(value: dict, aliases: list | None, counter: list[int]) -> dict:
-    """Mask a parsed object, replacing keys in pre-order from ``aliases``."""
-    out = {}
-    for key, v in value.items():
-        new_key = aliases[counter[0]] if aliases is not None else key
-        counter[0] += 1
-        out[new_key] = _rewrite_any(v, aliases, counter)
-    return out
-
-
-def _rewrite_any(v, aliases, counter):
-    # Objects inside arrays, at any depth of nesting, share the array's keys.
-    if isinstance(v, dict):
-        return _rewrite(v, aliases, counter)
-    if isinstance(v, list):
-        return [_rewrite_any(e, aliases, counter) for e in v]
-    return _mask_value(v)
-
-
-KEY_ARROW = pa.schema([("record_id", pa.int64()), ("pos", pa.int32()),
-                       ("parent_keys", pa.list_(pa.string())), ("key_name", pa.string())])
-KEY_SCHEMA = "record_id long, pos int, parent_keys array<string>, key_name string"
-
-
-def _keys_of(value: dict, parent: list[str], rid: int, out: dict, counter: list[int]) -> None:
-    for key, v in value.items():
-        out["record_id"].append(rid)
-        out["pos"].append(counter[0])
-        out["parent_keys"].append(parent)
-        out["key_name"].append(clean_text(key))
-        counter[0] += 1
-        _keys_of_any(v, parent + [clean_text(key)], rid, out, counter)
-
-
-def _keys_of_any(v, path: list[str], rid: int, out: dict, counter: list[int]) -> None:
-    if isinstance(v, dict):
-        _keys_of(v, path, rid, out, counter)
-    elif isinstance(v, list):
-        for e in v:
-            _keys_of_any(e, path, rid, out, counter)
-
-
-def _key_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        out = {name: [] for name in KEY_ARROW.names}
-        for rid, line in zip(batch.column("record_id").to_pylist(),
-                             batch.column("line").to_pylist()):
-            status, value = parse_strict(line)
-            if status == "object":
-                _keys_of(value, [], rid, out, [0])
-        yield pa.RecordBatch.from_pydict(out, schema=KEY_ARROW)
-
-
-def key_nodes(records: DataFrame) -> DataFrame:
-    """Every key occurrence of the object lines: (record_id, pos, parent_keys, key_name).
-
-    Objects inside arrays, however deeply nested, count under the array's
-    path; ``pos`` is the pre-order position used by the rewrite.
-    """
-    return spread(records.select("record_id", "line")).mapInArrow(_key_batches, KEY_SCHEMA)
 
+def _entries(value) -> Iterator[tuple]:
+    return chain.from_iterable(o.items() for o in _objects(value))
 
-def _dump(obj) -> str:
-    text = json.dumps(obj, ensure_ascii=False)
-    try:
-        text.encode()
-    except UnicodeEncodeError:  # half of a surrogate pair can only be written escaped
-        return json.dumps(obj)
-    return text
 
+def line_blocks(records: DataFrame, arrival: list[Column] | None = None,
+                block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The lines of ``records(record_id, line)`` as a table of blocks of about ``block_bytes``.
 
-OUT_SCHEMA = pa.schema([("record_id", pa.int64()), ("line", pa.string())])
+    ``arrival`` says in which order records came, as whole numbers (default: by record_id).
+    """
+    order = F.array(*(arrival or [F.col("record_id")])).cast("array<bigint>")
+    kind = pa.struct([("record_id", pa.int64()), ("line", pa.string()), ("arrival", pa.list_(pa.int64()))])
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def block() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([held], pa.list_(kind))], ["lines"])
+
+        for batch in batches:
+            for row in batch.to_pylist():
+                held.append(row)
+                size += len(row["line"] or "")
+                if size >= block_bytes:
+                    yield block()
+                    held, size = [], 0
+        if held:
+            yield block()
+
+    packed = spread(records.select("record_id", "line", order.alias("arrival"))).mapInArrow(
+        blocks, "lines array<struct<record_id:bigint,line:string,arrival:array<bigint>>>")
+    return materialize(packed.withColumn("block", F.monotonically_increasing_id()), "line-blocks")
+
+
+def block_keys(blocks: DataFrame, paths: bool = False) -> DataFrame:
+    """Each key of each block once: ``block, parent, key_name, first``.
+
+    ``parent`` is a digest of the enclosing path (with ``paths``, ``parent_keys`` spells it out)
+    and ``first`` the arrival of the key: its record's, then its pre-order position in
+    the line.  Objects inside arrays count under the array's path.
+    """
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, lines in zip(*map(batch.column, ("block", "lines"))):
+                found: dict[tuple[bytes, str], list] = {}
+                for row in lines.as_py():
+                    status, value = parse_strict(row["line"])
+                    pos, opened = 0, [(ROOT, (), _entries(value))] if status == "object" else []
+                    while opened:
+                        parent, path, entries = opened[-1]
+                        for raw, v in entries:
+                            key = clean_text(raw)
+                            first = [*row["arrival"], pos]
+                            if (known := found.get((parent, key))) is None:
+                                known = found[parent, key] = [_below(parent, key), path, first]
+                            known[2] = min(known[2], first)
+                            pos += 1
+                            if isinstance(v, (dict, list)):
+                                opened.append((known[0], (*path, key) if paths else (), _entries(v)))
+                                break
+                        else:
+                            opened.pop()
+                columns = [[number.as_py()] * len(found), [p for p, _ in found], [k for _, k in found],
+                           [first for _, _, first in found.values()]]
+                arrays = [pa.array(c, t) for c, t in zip(
+                    columns, (pa.int64(), pa.binary(), pa.string(), pa.list_(pa.int64())))]
+                if paths:
+                    arrays.append(pa.array([path for _, path, _ in found.values()], pa.list_(pa.string())))
+                yield pa.RecordBatch.from_arrays(arrays, names)
+
+    schema = "block bigint, parent binary, key_name string, first array<bigint>" + ", parent_keys array<string>" * paths
+    names = [column.split(" ")[0] for column in schema.split(", ")]
+    return materialize(blocks.select("block", "lines").mapInArrow(keys, schema), "block-keys")
+
+
+def key_aliases(keys: DataFrame, given: DataFrame | None = None) -> DataFrame:
+    """Dataset-wide alias per parent path and key, numbered by first appearance.
+
+    ``keys`` is ``block_keys(...)``.  Returns parent, key_name, number and alias, and parent_keys
+    if ``keys`` has them.  ``given`` holds earlier results: only keys that it lacks are returned,
+    numbered on from the last of their parent.
+    """
+    spelt = [F.first("parent_keys").alias("parent_keys")] * ("parent_keys" in keys.columns)
+    new = keys.groupBy("parent", "key_name").agg(F.min("first").alias("first"), *spelt)
+    if given is not None:
+        new = new.join(given.select("parent", "key_name"), ["parent", "key_name"], "left_anti")
+    numbered = number_rows(new, ["parent"], ["first"]).withColumnRenamed("position", "number")
+    if given is not None:
+        after = given.groupBy("parent").agg((F.max("number") + 1).alias("after"))
+        numbered = (numbered.join(after, "parent", "left")
+                    .withColumn("number", F.col("number") + F.coalesce("after", F.lit(0))).drop("after"))
+    alias = base26(F.col("number"))
+    padded = F.rpad(alias, F.greatest(F.length("key_name"), F.length(alias)), ".")
+    return numbered.withColumn("alias", padded).drop("first", "group_size")
 
 
-def _mask_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, lines = batch.column("record_id").to_pylist(), batch.column("line").to_pylist()
-        has_aliases = "aliases" in batch.schema.names
-        alias_lists = batch.column("aliases").to_pylist() if has_aliases else None
-        out_ids, out_lines = [], []
-        for i, (rid, line) in enumerate(zip(ids, lines)):
-            status, value = parse_strict(line)
-            if status != "object":
-                continue
-            aliases = None
-            if has_aliases:
-                aliases = [a["alias"] for a in (alias_lists[i] or [])]
-            out_ids.append(rid)
-            out_lines.append(_dump(_rewrite(value, aliases, [0])))
-        yield pa.RecordBatch.from_pydict({"record_id": out_ids, "line": out_lines},
-                                         schema=OUT_SCHEMA)
+def _mask_value(v):
+    kind = value_kind(v)
+    if kind == "string":
+        return STAND_INS.get(temporal_name(v)) or "*" * len(v)
+    return {"null": None, "boolean": True, "integer": 1, "float": 2.0}[kind]
+
+
+def _rewrite(value, aliases: dict | None):
+    """A copy with values masked and, given ``aliases``, keys replaced."""
+    held = [value]
+    waiting = [(held, 0, ROOT)]
+    while waiting:
+        target, at, path = waiting.pop()
+        value = target[at]
+        if isinstance(value, dict):
+            target[at] = new = {}
+            for key, v in value.items():
+                name, below = (key, path) if aliases is None else aliases[path, clean_text(key)]
+                new[name] = v
+                waiting.append((new, name, below))
+        elif isinstance(value, list):
+            target[at] = new = value[:]
+            waiting += [(new, i, path) for i in range(len(new))]
+        else:
+            target[at] = _mask_value(value)
+    return held[0]
+
+
+def mask_object(value: dict) -> dict:
+    """A parsed record with its values masked and its keys kept."""
+    return _rewrite(value, None)
+
+
+def _masked(rows: Iterator[tuple], aliases: dict | None) -> pa.RecordBatch:
+    found = [(record_id, value) for record_id, line in rows for status, value in [parse_strict(line)]
+             if status == "object"]
+    return pa.RecordBatch.from_arrays(
+        [pa.array([i for i, _ in found], pa.int64()),
+         pa.array([write_strict(_rewrite(value, aliases)) for _, value in found], pa.string())], ["record_id", "line"])
 
 
 def anonymize_keep_keys(records: DataFrame) -> DataFrame:
     """Object lines with values masked and keys kept; one pass, no shuffle."""
-    return spread(records.select("record_id", "line")).mapInArrow(
-        _mask_batches, "record_id long, line string")
+    def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _masked(zip(*[column.to_pylist() for column in batch.columns]), None)
 
+    return spread(records.select("record_id", "line")).mapInArrow(mask, "record_id long, line string")
 
-# Largest alias dictionary shipped to every task; beyond it aliases travel by join.
-MAX_BROADCAST_ALIASES = 100_000
 
+def apply_aliases(blocks: DataFrame, keys: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The object lines of ``blocks`` with keys replaced from ``aliases`` and values masked.
 
-def _rewrite_by_path(value: dict, table: dict, path: tuple) -> dict:
-    out = {}
-    for key, v in value.items():
-        k = clean_text(key)
-        out[table[(path, k)]] = _rewrite_by_path_any(v, table, path + (k,))
-    return out
+    ``keys`` is ``block_keys(blocks)``.  Every block gets the aliases of its own keys, so a task
+    never holds more of the dictionary than it needs.
+    """
+    told = (keys.select("block", "parent", "key_name").join(aliases.select("parent", "key_name", "alias"),
+                                                            ["parent", "key_name"])
+            .groupBy("block").agg(F.collect_list(F.struct("parent", "key_name", "alias")).alias("aliases")))
 
+    def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lines, told in zip(*map(batch.column, ("lines", "aliases"))):
+                table = {(a["parent"], a["key_name"]): (a["alias"], _below(a["parent"], a["key_name"]))
+                         for a in told.as_py() or ()}
+                yield _masked(((row["record_id"], row["line"]) for row in lines.as_py()), table)
 
-def _rewrite_by_path_any(v, table, path):
-    if isinstance(v, dict):
-        return _rewrite_by_path(v, table, path)
-    if isinstance(v, list):
-        return [_rewrite_by_path_any(e, table, path) for e in v]
-    return _mask_value(v)
+    return (blocks.join(told, "block", "left").select("lines", "aliases")
+            .mapInArrow(rewrite, "record_id long, line string"))
 
 
-def _mask_with_table(broadcast_table):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = broadcast_table.value
-        for batch in batches:
-            out_ids, out_lines = [], []
-            for rid, line in zip(batch.column("record_id").to_pylist(),
-                                 batch.column("line").to_pylist()):
-                status, value = parse_strict(line)
-                if status == "object":
-                    out_ids.append(rid)
-                    out_lines.append(_dump(_rewrite_by_path(value, table, ())))
-            yield pa.RecordBatch.from_pydict({"record_id": out_ids, "line": out_lines},
-                                             schema=OUT_SCHEMA)
-    return run
-
-
-def apply_aliases(records: DataFrame, keys: DataFrame, aliases: DataFrame,
-                  max_broadcast: int = MAX_BROADCAST_ALIASES) -> DataFrame:
-    """Object lines with keys replaced from ``aliases`` and values masked.
-
-    When the dictionary has at most ``max_broadcast`` entries (checked by
-    fetching one more), it is broadcast and each line is rewritten in one
-    pass.  A larger dictionary (keys that are really data) is joined to the
-    key occurrences instead, gathered per record and applied in order.
-    """
-    entries = aliases.select("parent_keys", "key_name", "alias").limit(max_broadcast + 1).collect()
-    if len(entries) <= max_broadcast:
-        table = {(tuple(r.parent_keys), r.key_name): r.alias for r in entries}
-        shipped = records.sparkSession.sparkContext.broadcast(table)
-        return spread(records.select("record_id", "line")).mapInArrow(
-            _mask_with_table(shipped), "record_id long, line string")
-    per_record = (keys.join(aliases.select("parent_keys", "key_name", "alias"),
-                            ["parent_keys", "key_name"])
-                  .groupBy("record_id")
-                  .agg(F.array_sort(F.collect_list(F.struct("pos", "alias"))).alias("aliases")))
-    joined = records.select("record_id", "line").join(per_record, "record_id", "left")
-    return joined.mapInArrow(_mask_batches, "record_id long, line string")
-
-
-def anonymize_records(records: DataFrame, max_broadcast: int = MAX_BROADCAST_ALIASES) -> DataFrame:
+def anonymize_records(records: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Object lines with keys aliased and values masked, structure kept."""
-    keys = key_nodes(records)
-    return apply_aliases(records, keys, key_aliases(keys), max_broadcast)
+    blocks = line_blocks(records, block_bytes=block_bytes)
+    keys = block_keys(blocks)
+    return apply_aliases(blocks, keys, key_aliases(keys))

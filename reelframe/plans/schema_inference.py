@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, ByteType, DoubleType, FloatType, IntegerType,
-                               LongType, ShortType, StringType, DecimalType)
+                               LongType, ShortType, StringType, StructField, DecimalType)
 
 from reelframe.functions.patterns import string_type
 from reelframe.functions.typing import BIT, CONFLICT, output_type, resolve_types, type_bit
@@ -143,21 +143,15 @@ def infer_record_schema(df: DataFrame) -> DataFrame:
     Strings are typed by pattern, numbers and booleans by kind; a column
     holding only NULL is omitted and every mode is NULLABLE.
     """
-    parts = []
-    for i, f in enumerate(df.schema.fields):
-        c = F.col(f"`{f.name}`")
-        kind = next((v for k, v in _NUMERIC_KIND.items() if isinstance(f.dataType, k)), None)
-        if isinstance(f.dataType, StringType):
-            t = string_type(c)
-        elif kind is not None:
-            t = F.lit(kind)
-        else:
-            t = F.lit("STRING")
-        parts.append(F.struct(F.lit(i + 1).alias("position"), F.lit(f.name).alias("name"),
-                              F.when(c.isNotNull(), type_bit(t)).otherwise(0).alias("bit")))
-    flat = df.select(F.explode(F.array(*parts)).alias("c")).select("c.*")
-    agg = flat.groupBy("name", "position").agg(F.bit_or("bit").alias("mask"))
-    t = resolve_types(F.col("mask"))
-    return (agg.where(F.col("mask") != 0)
-            .select("name", "position", output_type(t).alias("type"),
+    plain = df.toDF(*[f"c{i}" for i in range(len(df.columns))])
+
+    def summary(i: int, field: StructField) -> Column:
+        kind = next((v for k, v in _NUMERIC_KIND.items() if isinstance(field.dataType, k)), "STRING")
+        found = string_type(F.col(f"c{i}")) if isinstance(field.dataType, StringType) else F.lit(kind)
+        return F.struct(F.lit(i + 1).alias("position"), F.lit(field.name).alias("name"), F.bit_or(
+            F.when(F.col(f"c{i}").isNotNull(), type_bit(found)).otherwise(0)).alias("mask"))
+
+    columns = plain.agg(F.array(*[summary(i, f) for i, f in enumerate(df.schema)]).alias("all"))
+    return (columns.select(F.inline("all")).where("mask != 0")
+            .select("name", "position", output_type(resolve_types(F.col("mask"))).alias("type"),
                     F.lit("NULLABLE").alias("mode")))

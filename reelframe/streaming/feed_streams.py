@@ -2,15 +2,19 @@
 
 Every job: ``run_*(stream, target, checkpoint, ...)`` starts a query over a
 streaming DataFrame, processes what is available (``availableNow``) and
-returns the result read back.  ``target`` is where the result (a versioned
-table or a merge log) lives and ``checkpoint`` where Spark keeps stream
-progress; both must be on shared storage.  Results are merged with idempotent rules (max,
-min, OR, replace-by-key), so a re-run batch leaves them unchanged.
+returns the result read back.  ``target`` is where the result lives and ``checkpoint``
+where Spark keeps stream progress; both must be on shared storage.
+
+A micro-batch appends its own rows, already reduced, as a Parquet folder under its batch id;
+run again after a failure it finds them committed.  When all files that have landed are
+read, the new folders are merged into the result table once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
@@ -21,8 +25,8 @@ from reelframe.plans import masking as M
 from reelframe.functions.typing import output_type
 from reelframe.sources import dumps as D
 from reelframe.sources.feed import parse_feed_timestamp, with_line_facts
-from reelframe.sources.json_lines import field_nodes
-from reelframe.streaming.tables import MergeLog, VersionedTable
+from reelframe.sources.json_lines import classify_lines, field_nodes
+from reelframe.streaming.tables import VersionedTable
 
 FEED_SCHEMA = StructType([
     StructField("record_id", LongType(), False), StructField("partner", StringType(), False),
@@ -44,6 +48,16 @@ def _run(stream: DataFrame, checkpoint: str, handler) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def _run_merged(stream: DataFrame, target: str, checkpoint: str, reduced: Callable[[DataFrame], DataFrame],
+                merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Append ``reduced`` rows of each batch, then merge the new ones into the table of results."""
+    spark = stream.sparkSession
+    batches, table = VersionedTable(spark, f"{target}/batches"), VersionedTable(spark, f"{target}/table")
+    _run(stream, checkpoint, lambda batch, batch_id: batches.write(reduced(batch), batch_id))
+    result = table.merge_new(batches, merge)
+    return merge(reduced(spark.createDataFrame([], stream.schema))) if result is None else result
+
+
 # --- latest record per title -------------------------------------------------------
 
 def latest_candidates(batch: DataFrame, max_delay_seconds: int = 3 * 86_400) -> DataFrame:
@@ -71,113 +85,65 @@ def latest_per_title(rows: DataFrame) -> DataFrame:
 
 
 def run_latest_per_title(stream: DataFrame, target: str, checkpoint: str,
-                         max_delay_seconds: int = 3 * 86_400, compact_every: int = 8) -> DataFrame:
+                         max_delay_seconds: int = 3 * 86_400) -> DataFrame:
     """Latest record per title as lines stream in, written as a table after each run."""
-    spark = stream.sparkSession
-    log = MergeLog(spark, target, latest_per_title, compact_every)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        log.append(latest_per_title(latest_candidates(batch, max_delay_seconds)), batch_id)
+    def latest(batch: DataFrame) -> DataFrame:
+        return latest_per_title(latest_candidates(batch, max_delay_seconds))
 
-    _run(stream, checkpoint, handle)
-    return log.publish(log.read().select("tconst", "record_id", "updated", "line"))
+    found = _run_merged(stream, target, checkpoint, latest, latest_per_title)
+    return found.select("tconst", "record_id", "updated", "line")
 
 
 # --- first delivery of each distinct line ------------------------------------------
 
 def first_deliveries(rows: DataFrame) -> DataFrame:
     """Per distinct line text: the delivery with the earliest received_at, then lowest id."""
-    keyed = rows.select(F.sha2("line", 256).alias("line_key"), "record_id", "received_at", "line")
     first = F.min(F.struct("received_at", "record_id", "line"))
-    return (keyed.groupBy("line_key").agg(first.alias("f"))
-            .select("line_key", "f.record_id", "f.received_at", "f.line"))
-
-
-def run_feed_dedup(stream: DataFrame, target: str, checkpoint: str,
-                   compact_every: int = 8) -> DataFrame:
-    """First delivery of each distinct line, kept as a merge log."""
-    spark = stream.sparkSession
+    return (rows.groupBy(F.sha2("line", 256).alias("line_key")).agg(first.alias("f"))
+            .select("f.record_id", "f.received_at", "f.line"))
 
-    def merge(rows: DataFrame) -> DataFrame:
-        return first_deliveries(rows.drop("line_key"))
-
-    log = MergeLog(spark, target, merge, compact_every)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        log.append(first_deliveries(batch), batch_id)
-
-    _run(stream, checkpoint, handle)
-    return log.read().select("record_id", "received_at", "line")
+def run_feed_dedup(stream: DataFrame, target: str, checkpoint: str) -> DataFrame:
+    """First delivery of each distinct line."""
+    return _run_merged(stream, target, checkpoint, first_deliveries, first_deliveries)
 
 
 # --- arrivals per partner and hour ---------------------------------------------------
 
-def run_arrivals_per_hour(stream: DataFrame, target: str, checkpoint: str,
-                          compact_every: int = 8) -> DataFrame:
-    """Lines and object lines per partner per one-hour window of received_at.
-
-    A streaming aggregation keeps the running totals in the state store (no
-    watermark: every row counts, however late) and emits the windows each
-    batch changed; those rows are appended to a merge log where the row of
-    the latest batch wins per (window, partner).
-    """
-    spark = stream.sparkSession
-    classified = _with_status(stream)
-    counts = (classified.groupBy(F.window("received_at", "1 hour"), "partner")
-              .agg(F.count("*").alias("lines"),
-                   F.sum(F.when(F.col("status") == "object", 1).otherwise(0)).cast("long")
-                   .alias("objects"))
-              .select(F.col("window.start").alias("window_start"), "partner", "lines", "objects"))
-
-    def merge(rows: DataFrame) -> DataFrame:
-        latest = rows.groupBy("window_start", "partner").agg(
-            F.max_by(F.struct("batch", "lines", "objects"), "batch").alias("w"))
-        return latest.select("window_start", "partner", "w.batch", "w.lines", "w.objects")
+def arrivals_per_hour(feed: DataFrame) -> DataFrame:
+    """Lines and object lines per partner per one-hour window of received_at."""
+    lines = classify_lines(feed.select("partner", "received_at", "line"))
+    return (lines.groupBy(F.window("received_at", "1 hour")["start"].alias("window_start"), "partner")
+            .agg(F.count("*").alias("lines"), F.count_if(F.col("status") == "object").alias("objects")))
 
-    log = MergeLog(spark, target, merge, compact_every)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch.withColumn("batch", F.lit(batch_id).cast("long"))
-                   .select("window_start", "partner", "batch", "lines", "objects"), batch_id)
+def run_arrivals_per_hour(stream: DataFrame, target: str, checkpoint: str) -> DataFrame:
+    """Arrivals per partner and hour as lines stream in.  Every row counts, however late."""
+    def added(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("window_start", "partner").agg(F.sum("lines").alias("lines"),
+                                                             F.sum("objects").alias("objects"))
 
-    query = (counts.writeStream.outputMode("update").foreachBatch(handle)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return log.read().select("window_start", "partner", "lines", "objects")
-
-
-def _with_status(stream: DataFrame) -> DataFrame:
-    facts = with_line_facts(stream.select("record_id", "partner", "received_at", "line"))
-    return facts.select("record_id", "partner", "received_at", "status")
+    return _run_merged(stream, target, checkpoint, arrivals_per_hour, added)
 
 
 # --- field types as lines arrive --------------------------------------------------
 
-def run_feed_types(stream: DataFrame, target: str, checkpoint: str,
-                   compact_every: int = 8) -> DataFrame:
+def run_feed_types(stream: DataFrame, target: str, checkpoint: str) -> DataFrame:
     """Per path, the OR of type and shape bits over every line so far.
 
-    Each batch appends its own per-path bits to a merge log; ORs are
-    order-free, so conflicts are permanent and a replayed batch changes
-    nothing.  Returns (path, type) for paths with a hard value, as the batch
-    profile does.
+    ORs are order-free, so conflicts are permanent.  Returns (path, type) for paths with a hard
+    value, as the batch profile does.
     """
-    spark = stream.sparkSession
+    def stats(batch: DataFrame) -> DataFrame:
+        return P.path_stats(P.classify_nodes(field_nodes(batch)))
 
     def merge(rows: DataFrame) -> DataFrame:
         return rows.groupBy("path").agg(F.bit_or("type_mask").alias("type_mask"),
                                         F.bit_or("shape_mask").alias("shape_mask"),
                                         F.bool_or("hard").alias("hard"))
 
-    log = MergeLog(spark, target, merge, compact_every)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        log.append(P.path_stats(P.classify_nodes(field_nodes(batch.select("record_id", "line")))),
-                   batch_id)
-
-    _run(stream, checkpoint, handle)
-    stats = log.read()
-    return (stats.where(F.col("hard"))
+    found = _run_merged(stream, target, checkpoint, stats, merge)
+    return (found.where(F.col("hard"))
             .select("path", output_type(P.field_type(F.col("type_mask"), F.col("shape_mask")))
                     .alias("type")))
 
@@ -187,39 +153,24 @@ def run_feed_types(stream: DataFrame, target: str, checkpoint: str,
 def run_anonymize(stream: DataFrame, target: str, checkpoint: str) -> DataFrame:
     """Mask lines as they arrive, keeping one alias dictionary across batches.
 
-    New keys of a batch are numbered after the keys their parent already
-    has, in order of first appearance within the batch; aliases already
-    given are never changed.  When lines arrive in record_id order the
-    result equals anonymizing the whole table at once.
+    Keys are numbered in order of arrival: by received_at, then record_id, then position in the
+    line.  New keys of a batch follow those their parent already has; aliases already
+    given are never changed.  As long as files land in order of arrival, the result
+    doesn't depend on how they are cut into batches.
     """
     spark = stream.sparkSession
     dictionary = VersionedTable(spark, f"{target}/aliases")
     output = VersionedTable(spark, f"{target}/records")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records = batch.select("record_id", "line")
-        keys = M.key_nodes(records)
-        first = keys.groupBy("parent_keys", "key_name").agg(
-            F.min(F.struct("record_id", "pos")).alias("first"))
-        old = dictionary.read_all(before=batch_id)
-        if old is None:
-            new = first
-            offset = new.select("parent_keys").distinct().withColumn("base", F.lit(0))
-        else:
-            new = first.join(old.select("parent_keys", "key_name"),
-                             ["parent_keys", "key_name"], "left_anti")
-            offset = old.groupBy("parent_keys").agg((F.max("n") + 1).alias("base"))
-        w = Window.partitionBy("parent_keys").orderBy("first")
-        numbered = (new.join(offset, "parent_keys", "left")
-                    .withColumn("n", F.coalesce("base", F.lit(0)) + F.row_number().over(w) - 1))
-        alias = M.base26(F.col("n"))
-        added = numbered.select("parent_keys", "key_name", "n", F.rpad(
-            alias, F.greatest(F.length("key_name"), F.length(alias)), ".").alias("alias"))
-        dictionary.write(added, batch_id)
-        output.write(M.apply_aliases(records, keys, dictionary.read_all()), batch_id)
+        blocks = M.line_blocks(batch, arrival=[F.unix_micros("received_at"), F.col("record_id")])
+        keys = M.block_keys(blocks)
+        dictionary.write(M.key_aliases(keys, given=dictionary.read_all(before=batch_id)), batch_id)
+        output.write(M.apply_aliases(blocks, keys, dictionary.read_all()), batch_id)
 
     _run(stream, checkpoint, handle)
-    return output.read_all()
+    masked = output.read_all()
+    return spark.createDataFrame([], "record_id long, line string") if masked is None else masked
 
 
 # --- dump files merged as they arrive ----------------------------------------------
@@ -235,23 +186,24 @@ def dump_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) ->
             .parquet(landing))
 
 
-def run_dump_upsert(stream: DataFrame, base: DataFrame, target: str, checkpoint: str,
-                    compact_every: int = 8) -> DataFrame:
-    """Merge dump lines into the catalog batch by batch; quarantine invalid lines.
+def run_dump_upsert(stream: DataFrame, base: DataFrame, target: str, checkpoint: str) -> DataFrame:
+    """Merge dump lines into the catalog as they arrive; quarantine invalid lines.
 
-    Each batch appends its valid lines with their places to a merge log and its invalid
-    lines to the quarantine table.  Once all files that have landed are read, the merged
-    catalog is written as a table of its own.
+    Each batch appends its valid lines with their places, and its invalid ones to the
+    quarantine table.  Once all files that have landed are read, the catalog is ``base`` with
+    the last line of each title.
     """
     spark = stream.sparkSession
-    quarantine = VersionedTable(spark, f"{target}/quarantine")
-    log = MergeLog(spark, f"{target}/catalog", dump_merge.last_line_wins, compact_every)
+    quarantine, batches, lines, catalog = (VersionedTable(spark, f"{target}/{name}")
+                                           for name in ("quarantine", "batches", "lines", "catalog"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         quarantine.write(D.quarantine_dump_lines(batch), batch_id)
-        log.append(dump_merge.last_line_wins(D.valid_title_rows(batch)), batch_id)
+        batches.write(dump_merge.last_line_wins(D.valid_title_rows(batch)), batch_id)
 
     _run(stream, checkpoint, handle)
-    rows, lines = dump_merge.placed_titles(base), log.read()
-    merged = dump_merge.last_line_wins(rows if lines is None else rows.unionByName(lines))
-    return log.publish(dump_merge.as_catalog(merged))
+    merged, rows = lines.merge_new(batches, dump_merge.last_line_wins), dump_merge.placed_titles(base)
+    last = lines.latest()
+    catalog.write(dump_merge.as_catalog(dump_merge.last_line_wins(
+        rows if merged is None else rows.unionByName(merged))), -1 if last is None else last)
+    return catalog.read()

@@ -13,7 +13,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,9 +53,11 @@ class VersionedTable:
         """A committed version (default: the latest), or None if there is none."""
         return self.spark.read.parquet(self.path(version)) if self._names() else None
 
-    def read_all(self, beside: str | None = None, before: int | None = None) -> DataFrame | None:
-        """Every committed version (``before`` one) unioned, for append-style tables."""
-        names = [n for v, n in self._names().items() if before is None or v < before]
+    def read_all(self, beside: str | None = None, before: int | None = None,
+                 after: int | None = None) -> DataFrame | None:
+        """Every committed version (``before`` or ``after`` one) unioned, for append-style tables."""
+        names = [n for v, n in self._names().items()
+                 if (before is None or v < before) and (after is None or v > after)]
         return self.spark.read.parquet(*[self._path(n, beside) for n in names]) if names else None
 
     def write(self, df: DataFrame, version: int, **beside: DataFrame) -> None:
@@ -70,53 +71,14 @@ class VersionedTable:
         fs, marker = self._fs(f"{self.root}/_commits/{name}")
         fs.create(marker, False).close()
 
-
-@dataclass
-class MergeLog:
-    """A result kept as runs of micro-batches that are merged on read.
-
-    For results whose merge rule is order-free and idempotent (latest by a key, first by
-    a key, last line wins by position).  Each batch appends only its own rows; every
-    ``fan_in`` runs of one size are merged into a run of the next size, so a row is
-    rewritten as often as the logarithm of the number of batches.  ``merge`` maps a union
-    of runs to the merged result in the same schema.
-    """
-
-    spark: SparkSession
-    root: str
-    merge: Callable[[DataFrame], DataFrame]
-    fan_in: int = 8
-
-    def _runs(self, level: int) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/runs-{level}")
-
-    def _rows(self, last: int, after: int = -1) -> DataFrame | None:
-        """Rows of the batches behind ``after`` up to ``last``, from the longest runs there are."""
-        levels = [set(self._runs(0).committed())]
-        while levels[-1]:
-            levels.append(set(self._runs(len(levels)).committed()))
-        parts, at = [], last
-        while at > after:
-            fitting = [k for k, runs in enumerate(levels) if at in runs and at - self.fan_in ** k >= after]
-            if fitting:
-                parts.append(self._runs(fitting[-1]).read(at))
-            at -= self.fan_in ** (fitting[-1] if fitting else 0)
-        return reduce(DataFrame.unionByName, parts) if parts else None
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        self._runs(0).write(rows, batch_id)
-        level, size = 1, self.fan_in
-        while (batch_id + 1) % size == 0:
-            self._runs(level).write(self.merge(self._rows(batch_id, batch_id - size)), batch_id)
-            level, size = level + 1, size * self.fan_in
-
-    def read(self) -> DataFrame | None:
-        last = self._runs(0).latest()
-        return None if last is None else self.merge(self._rows(last))
-
-    def publish(self, result: DataFrame) -> DataFrame:
-        """Write ``result``, made from all batches so far, as a table below ``table``."""
-        table = VersionedTable(self.spark, f"{self.root}/table")
-        last = self._runs(0).latest()
-        table.write(result, -1 if last is None else last)
-        return table.read()
+    def merge_new(self, batches: VersionedTable, merge: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+        """Bring this table up to date with what micro-batches have written since its last version.
+
+        ``merge`` maps the union of rows to the merged ones in the same schema; its rule must not
+        depend on their order.  A run rewrites the result once, however many batches it took.
+        """
+        last, done = batches.latest(), self.latest()
+        if last is not None and last != done:
+            rows = batches.read_all(after=done)
+            self.write(merge(rows if done is None else rows.unionByName(self.read())), last)
+        return self.read()

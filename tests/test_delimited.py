@@ -37,3 +37,12 @@ def test_existing_schema_is_extended(spark):
     document = json.loads(SI.fields_document(fields).first().line)
     assert document[0] == {"mode": "REQUIRED", "name": "A", "type": "FLOAT"}
     assert [f["name"] for f in document] == ["A", "gone", "text", "new"]
+
+
+def test_rows_are_typed_as_records(spark):
+    rows = spark.createDataFrame([("1", "x", None, 1.5, True, "2020-01-02"), (None, "2", None, 2.0, None, "2020-01-03")],
+                                 "whole string, `mixed.up` string, gone int, part double, flag boolean, day string")
+    assert sorted(tuple(r) for r in SI.infer_record_schema(rows).collect()) == [
+        ("day", 6, "DATE", "NULLABLE"), ("flag", 5, "BOOLEAN", "NULLABLE"), ("mixed.up", 2, "STRING", "NULLABLE"),
+        ("part", 4, "FLOAT", "NULLABLE"), ("whole", 1, "INTEGER", "NULLABLE")]
+    assert SI.infer_record_schema(rows.limit(0)).count() == 0

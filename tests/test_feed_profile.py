@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import shutil
 from datetime import datetime, timezone
 
 import pytest
@@ -13,8 +14,10 @@ from reelframe.plans import feed_jobs as J
 from reelframe.plans import feed_profile as P
 from reelframe.plans import json_schema as S
 from reelframe.plans import masking as M
+from reelframe.plans.profile_store import ProfileStore
 from reelframe.sources.json_lines import field_nodes, line_status
 from tests import brute_json as B
+from tests.conftest import rows_of
 
 
 @pytest.fixture(scope="module", params=["sf001", "odd"])
@@ -74,15 +77,15 @@ def test_temporal_and_quoted(spark, feed_case):
 
 def test_key_aliases_and_anonymize(spark, feed_case):
     _, feed, records, _ = feed_case
-    keys = M.key_nodes(feed)
+    keys = M.block_keys(M.line_blocks(feed), paths=True)
     table = B.aliases(records)
     got = {(tuple(r.parent_keys), r.key_name): r.alias for r in M.key_aliases(keys).collect()}
     assert got == table
     masked = {r.record_id: json.loads(r.line) for r in M.anonymize_records(feed).collect()}
     assert masked == B.anonymize(records)
-    joined = {r.record_id: json.loads(r.line)
-              for r in M.anonymize_records(feed, max_broadcast=3).collect()}
-    assert joined == masked
+    small_blocks = {r.record_id: json.loads(r.line)
+                    for r in M.anonymize_records(feed, block_bytes=2000).collect()}
+    assert small_blocks == masked
     kept = {r.record_id: r.line for r in M.anonymize_keep_keys(feed).collect()}
     want = B.anonymize(records, keep_keys=True)
     assert set(kept) == set(want)
@@ -301,7 +304,7 @@ def test_diagnostics_name_one_problem_of_each_kind(spark):
              '{"type": true, "mode": [2], "rec": [{"x": 1}], "bad": [1, null]}',
              '{"type": true}', "[1]", "{broken"]
     records = spark.createDataFrame(list(enumerate(lines)), "record_id long, line string")
-    got = {tuple(r) for r in S.schema_diagnostics(records, field_nodes(records)).collect()}
+    got = {tuple(r) for r in S.schema_diagnostics(records).collect()}
     assert got == {
         (3, None, "not_object", None, 1), (4, None, "unparsable", None, 1),
         (0, "type", "type_conflict", "INTEGER", 1), (1, "type", "type_conflict", "BOOLEAN", 2),
@@ -335,3 +338,66 @@ def test_first_day_counts_records_not_occurrences(spark):
     assert got == [("a", "2024-01-01", 2), ("a.b", "2024-01-01", 1), ("late", "2024-01-02", 1)]
     paths = sorted(tuple(r) for r in P.discover_field_paths(field_nodes(records)).collect())
     assert paths == [("a", 1, 3), ("a.b", 2, 2), ("late", 1, 1)]
+
+
+def test_modes_name_the_shapes_that_decide(spark):
+    # Made-up lines: each field has one value per record.
+    nodes = _nodes(spark, '{"s": 1, "r": [1], "c": 1, "o": {"k": 1}, "n": null, "e": [{}]}',
+                   '{"s": null, "r": [], "c": [1], "o": [{"k": 1}], "n": [], "e": {}}')
+    got = {r.path: (r.mode, r.shapes) for r in P.resolve_field_modes(nodes).collect()}
+    assert got == {"s": ("NULLABLE", "null,scalar"), "r": ("REPEATED", "empty_array,array_scalar"),
+                   "c": ("CONFLICT", "scalar,array_scalar"), "o": ("REPEATED", "record,array_record"),
+                   "o.k": ("NULLABLE", "scalar"), "n": ("CONFLICT", "null,empty_array"),
+                   "e": ("REPEATED", "empty_object,empty_object_array")}
+
+
+def test_masking_check_names_the_fields_that_change(spark, tmp_path):
+    # Made-up lines: quoted numbers become text and long integers floats; the rest stays.
+    lines = ['{"same": "2020-01-02", "quoted": "12", "long": 99999999999999999999, "list": [1], "o": {"t": "x"}}']
+    spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "record_id long, line string").write.parquet(
+        str(tmp_path / "title_feed.parquet"))
+    got = {r.field: (r.same, r.type_before, r.type_after) for r in J.masking_schema_check(spark, str(tmp_path)).collect()}
+    assert got == {"same": (True, "DATE", "DATE"), "quoted": (False, "INTEGER", "STRING"),
+                   "long": (True, "FLOAT", "FLOAT"), "list": (True, "INTEGER", "INTEGER"),
+                   "o": (True, "RECORD", "RECORD"), "o.t": (True, "STRING", "STRING")}
+
+
+def test_stored_profiles_stand_for_the_records(spark, feed_case, tmp_path):
+    _, feed, _, _ = feed_case
+    first = feed.where("record_id % 3 = 0").withColumn("part", F.lit("a"))
+    first.write.parquet(str(tmp_path / "first"))
+    store = ProfileStore(spark, str(tmp_path / "profiles"))
+    store.add("one", spark.read.parquet(str(tmp_path / "first")), by="part")
+    shutil.rmtree(tmp_path / "first")  # earlier records are not read again
+    store.add("two", feed.where("record_id % 3 != 0").withColumn("part", F.lit("b")), by="part")
+    with pytest.raises(Exception, match="already exists"):
+        store.add("two", feed.withColumn("part", F.lit("b")), by="part")
+    nodes, whole = store.nodes(), field_nodes(feed)
+    for profile in (P.profile_value_types, P.discover_field_paths, P.resolve_field_modes,
+                    lambda n: S.schema_fields(S.infer_json_schema(n))):
+        assert rows_of(profile(nodes)) == rows_of(profile(whole))
+
+
+def test_two_hundred_thousand_fields_give_a_document(spark):
+    # Made-up records whose keys are really data.
+    wide = spark.range(200).select(F.col("id").alias("record_id"), F.concat(F.lit("{"), F.array_join(F.transform(
+        F.sequence(F.lit(0), F.lit(999)), lambda i: F.format_string('"k%06d": {"v": 1}', F.col("id") * 1000 + i)), ","),
+        F.lit("}")).alias("line"))
+    document = S.schema_document(S.infer_json_schema(field_nodes(wide)))
+    assert len(document) == 200_000 and [f["name"] for f in document[:2]] == ["k000000", "k000001"]
+    assert document[-1]["fields"] == [{"mode": "NULLABLE", "name": "v", "type": "INTEGER"}]
+
+
+def test_a_parent_with_many_keys_is_numbered_by_many_tasks(spark):
+    # Made-up records whose keys are really data: a parent with a million of them.
+    keys = spark.range(1_000_000).select(F.lit(bytes(16)).alias("parent"), F.concat(F.lit("k"), "id").alias("key_name"),
+                                         F.array("id", F.lit(0)).alias("first"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        aliases = M.key_aliases(keys)
+        assert len({p.split("/")[-1] for p in aliases.inputFiles()}) > 4
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert aliases.where((F.concat(F.lit("k"), F.col("number")) != F.col("key_name"))
+                         | (F.rtrim("alias", F.lit(".")) != M.base26(F.col("number")))).count() == 0
+    assert aliases.count() == 1_000_000

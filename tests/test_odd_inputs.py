@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime
 
 from reelframe.operators.graph import link_components
-from reelframe.plans import feed_jobs
+from reelframe.plans import feed_jobs, masking
+from reelframe.plans.feed_profile import discover_field_paths
 from reelframe.plans.reports import characters_played
-from reelframe.sources.json_lines import parse_strict
+from reelframe.sources.json_lines import field_nodes, read_json_lines
+from reelframe.sources.json_text import parse_strict
 from reelframe.sources.sinks import read_csv, write_csv
 
 
@@ -27,9 +29,17 @@ def test_every_month_is_profiled(spark, tmp_path):
 
 
 def test_huge_numbers_and_deep_nesting_are_objects(spark, tmp_path):
-    deep = '{"a":' * 1500 + "1" + "}" * 1500
-    lines = ['{"n": ' + "9" * 5000 + "}", deep]
-    assert [parse_strict(line)[0] for line in lines] == ["object", "object"]
+    deep = '{"a":' * 100_000 + '["x"]' + "}" * 100_000
+    lines = ['{"n": ' + "9" * 5000 + "}", deep, deep[:-1]]
+    assert [parse_strict(line)[0] for line in lines] == ["object", "object", "unparsable"]
+    path = tmp_path / "deep.jsonl"
+    path.write_text("\n".join(lines))
+    assert {r.line for r in read_json_lines(spark, str(path)).collect()} == set(lines[:2])
+    records = spark.createDataFrame(list(enumerate(lines)), "record_id long, line string")
+    masked = {r.record_id: r.line for r in masking.anonymize_records(records).collect()}
+    assert masked[1].replace(" ", "") == deep.replace("a", "b", 1).replace("x", "*")  # "n" came first
+    paths = discover_field_paths(field_nodes(records, max_depth=50)).collect()
+    assert {r.path for r in paths} == {"n", *[".".join("a" * n) for n in range(1, 51)]}
 
 
 def test_only_whole_arrays_name_characters(spark):

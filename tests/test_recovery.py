@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from reelframe.plans import dump_merge as M
 from reelframe.sources import dumps as D
 from reelframe.sources.catalog import load_table
-from reelframe.streaming.feed_streams import latest_candidates, latest_per_title
-from reelframe.streaming.tables import MergeLog, VersionedTable
+from reelframe.streaming.tables import VersionedTable
 from tests.conftest import rows_of
 
 
@@ -25,18 +24,19 @@ def test_versioned_table_ignores_uncommitted_versions(spark, tmp_path):
     assert table.read().count() == 5 and table.read(0).count() == 3
 
 
-def test_merge_log_batch_replayed(spark, sf001, tmp_path):
-    feed = spark.read.parquet(os.path.join(sf001, "title_feed.parquet"))
-    early = feed.where(F.dayofmonth("received_at") <= 15)
-    late = feed.where(F.dayofmonth("received_at") > 15)
-    log = MergeLog(spark, str(tmp_path / "log"), latest_per_title, fan_in=2)
-    log.append(latest_per_title(latest_candidates(early)), 0)
-    log.append(latest_per_title(latest_candidates(late)), 1)
-    first = rows_of(log.read())
-    # The same batch delivered again (a replay after a failure) changes nothing.
-    log.append(latest_per_title(latest_candidates(late)), 1)
-    assert rows_of(log.read()) == first
-    assert first == rows_of(latest_per_title(latest_candidates(feed)))
+def test_a_replayed_batch_counts_once(spark, tmp_path):
+    batches, table = (VersionedTable(spark, str(tmp_path / name)) for name in ("batches", "table"))
+
+    def total(rows):
+        return rows.agg(F.sum("id").alias("id"))
+
+    assert table.merge_new(batches, total) is None
+    for version, last in ((0, 3), (1, 5), (1, 5)):  # the second batch is delivered again
+        batches.write(spark.range(last), version)
+    assert table.merge_new(batches, total).first().id == 13
+    batches.write(spark.range(2), 2)
+    assert [table.merge_new(batches, total).first().id for _ in range(2)] == [14, 14]
+    assert table.committed() == [1, 2]
 
 
 def test_dump_writer_resumes_after_partial_run(spark, sf001, tmp_path):
@@ -62,12 +62,3 @@ def test_dump_writer_resumes_after_partial_run(spark, sf001, tmp_path):
     again.apply(base, lines)
     assert rows_of(again.current(base)) == rows_of(M.upsert_title_dumps(base, lines))
     assert again.quarantine().count() == D.quarantine_dump_lines(lines).count()
-
-
-def test_merge_log_rewrites_rows_in_growing_runs(spark, tmp_path):
-    log = MergeLog(spark, str(tmp_path / "log"), lambda rows: rows.distinct(), fan_in=2)
-    for batch in range(5):
-        log.append(spark.range(batch, batch + 2), batch)
-    assert rows_of(log.read()) == [(i,) for i in range(6)]
-    # Five batches are one run of four and one of one.
-    assert VersionedTable(spark, str(tmp_path / "log" / "runs-2")).committed() == [3]

@@ -5,17 +5,18 @@ from __future__ import annotations
 import json
 import os
 import time
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelframe.plans import dump_merge
 from reelframe.plans import feed_profile as P
-from reelframe.plans import masking as M
 from reelframe.sources.catalog import load_table
 from reelframe.sources.dumps import dump_day
-from reelframe.sources.json_lines import field_nodes
+from reelframe.sources.json_lines import field_nodes, line_status
 from reelframe.streaming import feed_streams as S
+from tests import brute_json as B
 from tests.conftest import rows_of
 
 
@@ -51,9 +52,7 @@ def _stream_over(spark, feed, tmp_path, order):
 
 def test_latest_per_title(spark, feed, tmp_path):
     stream = _stream_over(spark, feed, tmp_path, ["received_at", "record_id"])
-    got = S.run_latest_per_title(stream, str(tmp_path / "out"), str(tmp_path / "ck"),
-                                 compact_every=2)
-    assert os.listdir(tmp_path / "out" / "runs-1" / "_commits")
+    got = S.run_latest_per_title(stream, str(tmp_path / "out"), str(tmp_path / "ck"))
     want = S.latest_per_title(S.latest_candidates(feed)).select("tconst", "record_id",
                                                                 "updated", "line")
     assert rows_of(got) == rows_of(want)
@@ -61,7 +60,7 @@ def test_latest_per_title(spark, feed, tmp_path):
 
 def test_dedup(spark, feed, tmp_path):
     stream = _stream_over(spark, feed, tmp_path, ["received_at", "record_id"])
-    got = S.run_feed_dedup(stream, str(tmp_path / "out"), str(tmp_path / "ck"), compact_every=3)
+    got = S.run_feed_dedup(stream, str(tmp_path / "out"), str(tmp_path / "ck"))
     want = S.first_deliveries(feed).select("record_id", "received_at", "line")
     assert rows_of(got) == rows_of(want)
     assert got.count() == feed.select("line").distinct().count()
@@ -69,9 +68,8 @@ def test_dedup(spark, feed, tmp_path):
 
 def test_arrivals(spark, feed, tmp_path):
     stream = _stream_over(spark, feed, tmp_path, ["received_at", "record_id"])
-    got = S.run_arrivals_per_hour(stream, str(tmp_path / "out"), str(tmp_path / "ck"),
-                                  compact_every=2)
-    status = {r.record_id: r.status for r in S._with_status(feed).collect()}
+    got = S.run_arrivals_per_hour(stream, str(tmp_path / "out"), str(tmp_path / "ck"))
+    status = {r.record_id: r.status for r in line_status(feed).collect()}
     want = {}
     for r in feed.collect():
         start = r.received_at.replace(minute=0, second=0, microsecond=0)
@@ -87,19 +85,74 @@ def test_field_types_with_restart(spark, feed, tmp_path):
     landing = str(tmp_path / "landing")
     _move_later(staged, landing, files[:2])
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    S.run_feed_types(S.feed_stream(spark, landing), out, ck, compact_every=3)
+    S.run_feed_types(S.feed_stream(spark, landing), out, ck)
     _move_later(staged, landing, files[2:])
-    got = S.run_feed_types(S.feed_stream(spark, landing), out, ck, compact_every=3)
+    got = S.run_feed_types(S.feed_stream(spark, landing), out, ck)
     want = P.unify_field_types(field_nodes(feed))
     assert rows_of(got) == rows_of(want)
 
 
-def test_anonymize_in_id_order(spark, feed, tmp_path):
-    stream = _stream_over(spark, feed, tmp_path, ["record_id"])
-    got = {r.record_id: json.loads(r.line) for r in
-           S.run_anonymize(stream, str(tmp_path / "out"), str(tmp_path / "ck")).collect()}
-    want = {r.record_id: json.loads(r.line) for r in M.anonymize_records(feed).collect()}
-    assert got == want
+def test_anonymize_in_order_of_arrival(spark, feed, tmp_path):
+    staged = str(tmp_path / "staged")
+    files = _land(feed, ["received_at", "record_id"], staged, 4)
+    landing, out, ck = (str(tmp_path / name) for name in ("landing", "out", "ck"))
+    for some in (files[:1], files[1:]):  # a stop and a restart between them
+        _move_later(staged, landing, some)
+        got = {r.record_id: json.loads(r.line) for r in S.run_anonymize(S.feed_stream(spark, landing), out, ck).collect()}
+    arrived = feed.orderBy("received_at", "record_id").collect()
+    want = B.anonymize([(place, r.line) for place, r in enumerate(arrived)])
+    assert got == {arrived[place].record_id: value for place, value in want.items()}
+    assert [list(v) for v in got.values()] == [
+        list(want[place]) for record_id in got for place, r in enumerate(arrived) if r.record_id == record_id]
+
+
+def _day(hour, minute=0):
+    return datetime(2026, 12, 1, hour, minute, tzinfo=timezone.utc)
+
+
+# Made-up deliveries in two files: (record_id, partner, received_at, line).
+DELIVERIES = [
+    [(7, "a", _day(9), '{"tconst": "t1", "updated": "2026-12-01T08:00:00Z", "x": 1}'),
+     (3, "a", _day(9, 30), '{"tconst": "t2", "updated": "2026-12-01T08:00:00Z"}'), (4, "b", _day(9, 40), "broken")],
+    [(1, "a", _day(10), '{"tconst": "t1", "updated": "2026-12-01T08:00:00Z", "x": "y"}'),
+     (2, "a", _day(9, 50), "broken"), (9, "a", _day(11), '{"tconst": "t2", "updated": "2026-11-01T08:00:00Z"}')]]
+
+
+@pytest.fixture()
+def two_runs(spark, tmp_path):
+    """Run a job after each of two files has landed; gives the second result."""
+    def run(job):
+        for number, rows in enumerate(DELIVERIES):
+            spark.createDataFrame(rows, S.FEED_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "landing" / str(number)))
+            result = job(S.feed_stream(spark, str(tmp_path / "landing" / "*")), str(tmp_path / "out"), str(tmp_path / "ck"))
+        return result
+    return run
+
+
+def test_latest_records_by_hand(two_runs):
+    got = {r.tconst: r.record_id for r in two_runs(S.run_latest_per_title).collect()}
+    assert got == {"t1": 1, "t2": 3}  # the same time: the later arrival; a month late: ignored
+
+
+def test_first_deliveries_by_hand(two_runs):
+    assert sorted(r.record_id for r in two_runs(S.run_feed_dedup).collect()) == [1, 3, 4, 7, 9]
+
+
+def test_arrivals_by_hand(two_runs):
+    got = sorted((r.partner, r.window_start.hour, r.lines, r.objects) for r in two_runs(S.run_arrivals_per_hour).collect())
+    assert got == [("a", 9, 3, 2), ("a", 10, 1, 1), ("a", 11, 1, 1), ("b", 9, 1, 0)]
+
+
+def test_field_types_by_hand(two_runs):
+    got = {r.path: r.type for r in two_runs(S.run_feed_types).collect()}
+    assert got == {"tconst": "STRING", "updated": "TIMESTAMP", "x": "CONFLICT"}
+
+
+def test_nothing_landed_gives_empty_results(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    for job in (S.run_latest_per_title, S.run_feed_dedup, S.run_arrivals_per_hour, S.run_feed_types, S.run_anonymize):
+        stream = S.feed_stream(spark, str(tmp_path / "landing"))
+        assert job(stream, str(tmp_path / job.__name__), str(tmp_path / f"{job.__name__}-ck")).count() == 0
 
 
 def test_dump_upsert_with_restart(spark, sf001, tmp_path):
@@ -111,9 +164,9 @@ def test_dump_upsert_with_restart(spark, sf001, tmp_path):
     base = load_table(spark, sf001, "title_basics")
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     _move_later(staged, landing, files[:1])
-    S.run_dump_upsert(S.dump_stream(spark, landing), base, out, ck, compact_every=2)
+    S.run_dump_upsert(S.dump_stream(spark, landing), base, out, ck)
     _move_later(staged, landing, files[1:])
-    got = S.run_dump_upsert(S.dump_stream(spark, landing), base, out, ck, compact_every=2)
+    got = S.run_dump_upsert(S.dump_stream(spark, landing), base, out, ck)
     want = dump_merge.upsert_title_dumps(base, lines)
     assert rows_of(got) == rows_of(want)
     q = spark.read.parquet(*[os.path.join(out, "quarantine", d)
