@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,10 +61,38 @@ def materialize(df: DataFrame, job: str = "stage") -> DataFrame:
     table lives on shared storage.
     """
     path = scratch_path(df.sparkSession, job)
+    if (written := _steps.get()) is not None:
+        written.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+# Tables that ``conclude`` removes once their job's result is written.
+_steps: ContextVar[list[str] | None] = ContextVar("steps", default=None)
+
+
+def conclude(spark: SparkSession, job: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``build`` returns, then remove the tables it materialized on the way.
+
+    For jobs with a small result and large steps, so that a chain of them needs the disk of
+    one at a time.  Only folders made by this very call are removed.
+    """
+    steps: list[str] = []
+    token = _steps.set(steps)
+    try:
+        result = build()
+        path = scratch_path(spark, job)
+        result.write.parquet(path)
+    finally:
+        _steps.reset(token)
+        for step in steps:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(step)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    if (outer := _steps.get()) is not None:
+        outer.append(path)
+    return spark.read.parquet(path)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over all cores before per-row Python work, when needed.
 
