@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from reelframe.session import materialize
+from reelframe.llm.row_keys import keyed, without_rows
+from reelframe.session import conclude, materialize
 
 Q = 12
 EDIT_RATE = 0.05
@@ -188,7 +189,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT_RA
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which ``find_leaks`` finds nothing, with all their columns.
 
-    A row with a null ``doc_id`` goes if any such row holds a passage.
+    Rows are told apart by id and text, so a clean text stays if another with its id goes.
     """
-    leaks = find_leaks(docs, benchmark).select(F.col("doc_id").alias("leaking")).distinct()
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("leaking")), "left_anti")
+    leaks = conclude(docs.sparkSession, "leaking",
+                     lambda: find_leaks(keyed(docs), benchmark).select("doc_id").distinct())
+    return without_rows(docs, leaks)

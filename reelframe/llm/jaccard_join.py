@@ -7,7 +7,7 @@
    when shingles are ordered by frequency.  Small sets enumerate all pairs of their
    front shingles, which few others have in common.  Large sets would have too many
    pairs; they put single front shingles into inverted lists.  The boundary is where
-   both costs together are least.
+   the rows written and the comparisons expected on both sides together are least.
 3. Sets that meet in a list or a pair form a family.  Within a family sets are compared
    until no two of different groups are left unseen: a set joined to a group
    needs no comparison with the rest of it, so a thousand near copies cost little
@@ -136,7 +136,10 @@ def _meetings(sets: DataFrame, percent: int) -> DataFrame:
             for n, weights in zip(sizes.tolist(), batch.column("weights")):
                 weights = unsqueeze(weights.as_py(), np.uint32)
                 pairs.append(float(math.comb(_front(n, len(weights), percent, 2), 2)))
-                scans.append(float(weights[:_front(n, len(weights), percent, 1)].sum()))
+                # Copies meet either way.  They share the rarest shingle, so a longer list brings
+                # as many others that have little else in common.
+                front = weights[:_front(n, len(weights), percent, 1)].astype(float)
+                scans.append(float(len(front) + (front - front[:1]).sum()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array((4 * np.log2(sizes)).astype(np.int32)), pa.array(pairs), pa.array(scans)],
                 ["class", "pairs", "scans"])

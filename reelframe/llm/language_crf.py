@@ -11,18 +11,19 @@ labelled whole, in the tasks that read it.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, Window, functions as F
 
-WORD = re.compile(r"[^\W\d_]+")
+WORD = regex.compile(r"\p{L}+")
 SLOTS = 1 << 18
 DOCS_PER_LANGUAGE = 200
+MOST_LANGUAGES = 128  # a megabyte of weights each
 WORDS_PER_DOC = 120
 RUN = 30
 ROUNDS = 40
@@ -166,11 +167,13 @@ class Tagger:
 
 
 def sample_labelled(docs: DataFrame, per_language: int = DOCS_PER_LANGUAGE,
-                    words_per_doc: int = WORDS_PER_DOC) -> list[tuple[str, list[str]]]:
+                    words_per_doc: int = WORDS_PER_DOC, languages: int = MOST_LANGUAGES
+                    ) -> list[tuple[str, list[str]]]:
     """A bounded training sample from ``docs`` (``text, lang``).
 
-    Of each language the ``per_language`` documents with the lowest text hash; of each at most
-    ``words_per_doc`` words, in runs spread over the whole text.
+    Of the ``languages`` labels with the most different texts, the ``per_language`` texts with the
+    lowest hash each, copies counted once; of a text at most ``words_per_doc`` words, in runs
+    spread over the whole of it.
     """
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,11 +186,15 @@ def sample_labelled(docs: DataFrame, per_language: int = DOCS_PER_LANGUAGE,
                 [batch.column("lang"), batch.column("place"), pa.array(picked, pa.list_(pa.string()))],
                 ["lang", "place", "words"])
 
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("order", "text"))
-    chosen = (docs.where("lang is not null and text is not null").select("lang", "text")
-              .withColumn("order", F.xxhash64("text")).withColumn("place", place)
-              .where(F.col("place") <= per_language).select("lang", "place", "text")
-              .mapInArrow(pick, "lang string, place int, words array<string>"))
+    texts = docs.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("order"))
+    hashes = texts.select("lang", "order").distinct()
+    usual = hashes.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
+    picked = (hashes.join(F.broadcast(usual), "lang", "left_semi").withColumn("place", place)
+              .where(F.col("place") <= per_language).select("lang", "order", "place"))
+    # At most ``languages * per_language`` short rows.
+    chosen = (texts.join(F.broadcast(picked), ["lang", "order"]).groupBy("lang", "place")
+              .agg(F.min("text").alias("text")).mapInArrow(pick, "lang string, place int, words array<string>"))
     return [(r.lang, r.words) for r in chosen.orderBy("lang", "place").collect() if r.words]
 
 
