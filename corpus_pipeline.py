@@ -2,7 +2,10 @@
 
 Each stage takes ``(spark, docs, folder)`` and returns a DataFrame; ``run`` writes it as
 Parquet under the checkpoint folder and reads it back as the next stage's documents.
-All stages but the last return the columns they were given.
+All stages but the last return the columns they were given, whatever their names.
+
+A stage first settles which rows stay, as a table of row keys (id and text together, see
+``row_keys``), then passes these rows on.  What it wrote on the way to that table is removed.
 """
 
 from __future__ import annotations
@@ -10,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reelframe.llm import decontamination, jaccard_join, language_crf, mixing, token_codes
-from reelframe.session import materialize, scratch_path
+from reelframe.llm.row_keys import join_rows, keyed, without_rows
+from reelframe.session import conclude, materialize, scratch_path
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -18,18 +22,28 @@ def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
     The model learns from the documents' own ``lang`` labels.
     """
-    found = language_crf.identify_languages(docs, docs)
-    rejected = (found.where(F.col("lang_pred") == language_crf.UNKNOWN)
-                .select(F.col("doc_id").alias("rejected")).distinct())
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("rejected")), "left_anti")
+    def rejected() -> DataFrame:
+        found = language_crf.identify_languages(keyed(docs), docs)
+        return found.where(F.col("lang_pred") == language_crf.UNKNOWN).select("doc_id").distinct()
+
+    return without_rows(docs, conclude(spark, "no-language", rejected))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = jaccard_join.near_duplicate_groups(docs)
-    extra = (groups.where(F.col("doc_id") != F.col("component_id"))
-             .select(F.col("doc_id").alias("extra")).distinct())
-    return docs.join(extra, F.col("doc_id") == F.col("extra"), "left_anti")
+    """Keep one document of each group of near duplicates: the one with the smallest id."""
+    def decided() -> DataFrame:
+        groups = jaccard_join.near_duplicate_groups(keyed(docs))
+        return (groups.groupBy("doc_id").agg(F.first("component_id").alias("stays"), F.count("*").alias("rows"))
+                .where("doc_id != stays or rows > 1"))
+
+    decisions = conclude(spark, "near-duplicates", decided)
+    kept = without_rows(docs, decisions)
+    repeated = decisions.where("doc_id = stays")
+    if repeated.isEmpty():
+        return kept
+    # Rows delivered several times share their key; one of them stays.
+    again = join_rows(docs, repeated.select("doc_id"), "inner")
+    return kept.union(again.dropDuplicates(["doc_id"]).select("row.*"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,11 +53,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that each source reaches its target."""
-    copies = (mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("mixed"))
-              .agg(F.max("copies").alias("mix_copies")))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("mixed"))).where("mix_copies > 0")
-            .withColumn("mix_copy", F.explode(F.sequence(F.lit(1).cast("long"), "mix_copies")))
-            .select(*[docs[c] for c in docs.columns]))
+    copies = conclude(spark, "mix", lambda: mixing.mix_sources(keyed(docs, "source"))
+                      .groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0"))
+    return (join_rows(docs, copies, "inner")
+            .select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("row.*"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
