@@ -136,10 +136,10 @@ def _meetings(sets: DataFrame, percent: int) -> DataFrame:
             for n, weights in zip(sizes.tolist(), batch.column("weights")):
                 weights = unsqueeze(weights.as_py(), np.uint32)
                 pairs.append(float(math.comb(_front(n, len(weights), percent, 2), 2)))
-                # Copies meet either way.  They share the rarest shingle, so a longer list brings
-                # as many others that have little else in common.
+                # Sets that share two of these shingles meet either way.  What the longest list has
+                # beyond the second longest has only this shingle in common.
                 front = weights[:_front(n, len(weights), percent, 1)].astype(float)
-                scans.append(float(len(front) + (front - front[:1]).sum()))
+                scans.append(float(len(front) + front[-1] - (front[-2] if len(front) > 1 else 1)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array((4 * np.log2(sizes)).astype(np.int32)), pa.array(pairs), pa.array(scans)],
                 ["class", "pairs", "scans"])
