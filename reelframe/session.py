@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,10 +62,29 @@ def materialize(df: DataFrame, job: str = "stage") -> DataFrame:
     table lives on shared storage.
     """
     path = scratch_path(df.sparkSession, job)
-    if (written := _steps.get()) is not None:
-        written.append(path)
+    if (steps := _steps.get()) is not None:
+        steps.append(path)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # With the schema given, no job has to look it up in the files.
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _written[table] = path
+    return table
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+# Where the tables lie that ``materialize`` returned.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned and nothing reads any more; others are left alone."""
+    for table in tables:
+        if path := _written.pop(table, None):
+            _remove(table.sparkSession, path)
 
 
 # Tables that ``conclude`` removes once their job's result is written.
@@ -86,11 +106,10 @@ def conclude(spark: SparkSession, job: str, build: Callable[[], DataFrame]) -> D
     finally:
         _steps.reset(token)
         for step in steps:
-            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(step)
-            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+            _remove(spark, step)
     if (outer := _steps.get()) is not None:
         outer.append(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
 
 
 def spread(df: DataFrame) -> DataFrame:
