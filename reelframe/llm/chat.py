@@ -31,14 +31,25 @@ def rotate_perspectives(turns: DataFrame, system_roles=("system",),
     - Template markers inside a text are broken up by a blank, so that no text can
       start or end a turn.
     - Dialogues are cut into parts of ``turns_per_part`` turn numbers, so that no row
-      grows without bound; ``part`` counts from 0.
+      grows without bound; ``part`` counts from 0.  Instructions of the first part head the later
+      ones too; other turns of earlier parts are not repeated.
     """
     said = turns.select(
         "conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"),
         F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|im_(start|end)\|>", "<| im_$1 |>")
         .alias("text")).distinct()
-    part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)).alias("part")
-    parts = said.groupBy("conv_id", part).agg(
+    said = said.withColumn("part", F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)))
+    # Hardly any dialogue has several parts, so hardly anything is joined here.
+    long = (said.groupBy("conv_id").agg(F.min("part").alias("first"), F.max("part").alias("last"))
+            .where("first < last").select(F.col("conv_id").alias("conv"), "first"))
+    cut = said.join(long, F.col("conv_id").eqNullSafe(F.col("conv")))
+    later = cut.where("part > first").select("conv", F.col("part").alias("later")).distinct()
+    heads = (cut.where((F.col("part") == F.col("first")) & F.col("role").isin(*system_roles))
+             .select("conv_id", "turn", "role", "text")
+             .join(later, F.col("conv_id").eqNullSafe(F.col("conv")))
+             .select("conv_id", "turn", "role", "text", F.col("later").alias("part")))
+    said = said.unionByName(heads)
+    parts = said.groupBy("conv_id", "part").agg(
         F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
     speakers = (said.where(~F.col("role").isin(*system_roles))
                 .select(F.col("conv_id").alias("conv"), F.col("role").alias("speaker")).distinct())

@@ -1,8 +1,9 @@
 """Score texts with a probabilistic suffix tree over words, learned from the whole corpus.
 
 A state of the tree is a context: the last words before a token, one or more.  A
-context is kept if predicting its own continuations, each left out in turn, gains over
-the next shorter context.  A kept state's distribution is smoothed with that of the
+context is kept if it diverges enough from the next shorter one: predicting its own
+continuations, each left out in turn, must gain more than it costs to name the word that
+makes the context longer, one of the vocabulary.  A kept state's distribution is smoothed with that of the
 shorter one, down to the smoothed word frequencies at the root.  A token is scored by
 its longest kept context.
 
@@ -13,6 +14,7 @@ no context of a length is kept.
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Callable
 
@@ -21,10 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from reelframe.llm.word_blocks import (ASKED, ASKED_ARROW, Block, ask, bucket_count, distinct, each_block, spare_bits,
+from reelframe.llm.word_blocks import (ASKED, ASKED_ARROW, Block, ask, bucket_count, distinct, each_block,
                                        squeeze, squeeze_keys, told, totals, unsqueeze, unsqueeze_keys, with_answers,
                                        word_blocks)
-from reelframe.session import materialize
+from reelframe.session import discard, materialize
 
 PRIOR = 2.0
 TREE = 1 << 30
@@ -58,10 +60,10 @@ class _Tree:
     have that (``seen``), and the context with the token (``run``), which they have ``follows`` times.
     """
 
-    def __init__(self, tokens: _Tokens, ids: list, counts: np.ndarray, size: tuple[int, int], spare: np.uint64) -> None:
+    def __init__(self, tokens: _Tokens, ids: list, counts: np.ndarray, size: tuple[int, int]) -> None:
         count = counts[tokens.which]
         root = (count + 1.0) / (size[0] + size[1] + 1)
-        self.depth, self.spare = 0, spare
+        self.depth = 0
         self.ids, self.learned, self.sizes = ids, tokens.learned, tokens.sizes
         self.known = np.add.reduceat((count > 0).astype(np.int64), tokens.starts)
         self.base = np.add.reduceat(np.log10(root), tokens.starts)
@@ -81,7 +83,7 @@ class _Tree:
         before = np.flatnonzero((np.diff(self.at) == 1) & (np.diff(document) == 0) & (self.follows[:-1] > 1))
         joined = self.run[before] * MIX + self.token[before + 1] + np.uint64(self.depth + 1)
         joined = (joined ^ (joined >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        return before + 1, before, (joined ^ (joined >> np.uint64(27))) >> self.spare << self.spare
+        return before + 1, before, joined ^ (joined >> np.uint64(27))
 
     def ask_runs(self, number: int, buckets: int) -> pa.Table:
         go, _, runs = self.longer()
@@ -153,8 +155,6 @@ def score_texts(docs: DataFrame, learn: Callable, prior: float = PRIOR) -> DataF
     kind = docs.schema["doc_id"].dataType.simpleString()
     blocks = word_blocks(docs)
     buckets = bucket_count(blocks)
-    words = blocks.agg(F.coalesce(F.sum(F.length("codes")), F.lit(0))).first()[0]
-    spare = spare_bits(words)
 
     def first(number: int, block: Block) -> pa.Table:
         tokens = _Tokens(block, learn)
@@ -174,7 +174,7 @@ def score_texts(docs: DataFrame, learn: Callable, prior: float = PRIOR) -> DataF
                  .agg(F.sum("tokens"), F.sum("words")).first())
 
     def plant(number: int, block: Block, known: pa.Table) -> pa.Table:
-        tree = _Tree(_Tokens(block, learn), block.ids, told(known, 0) >> 1, size, spare)
+        tree = _Tree(_Tokens(block, learn), block.ids, told(known, 0) >> 1, size)
         return pa.concat_tables([tree.row(number), tree.ask_runs(number, buckets)])
 
     def grow(left: pa.Table, known: pa.Table) -> pa.Table:
@@ -191,15 +191,18 @@ def score_texts(docs: DataFrame, learn: Callable, prior: float = PRIOR) -> DataF
                                                        for s in batch.column("sums")]})
 
     grown = materialize(with_answers(blocks, answers, plant, ASKED), "tree")
+    discard(answers)
+    cost = math.log(size[1] + 1)
     depth = 0
-    # Certain predictions gain nothing more, so this ends however long the repeated texts are.
+    # Certain predictions gain next to nothing more, so this ends however long the repeated texts are.
     while True:
-        answers = materialize(totals(grown.where(F.col("topic") != TREE)), "answers")
+        answers = materialize(totals(grown.where(F.col("topic") != TREE), cost), "answers")
         trees = grown.where(F.col("topic") == TREE)
         if depth and answers.where(F.col("topic") == -depth).mapInArrow(gaining, "kept boolean").where("kept").isEmpty():
             break
-        grown = materialize(trees.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(grow, ASKED), "tree")
-        depth += 1
+        longer = materialize(trees.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(grow, ASKED), "tree")
+        discard(grown, answers)
+        grown, depth = longer, depth + 1
 
     def score(batches):
         for batch in batches:

@@ -155,12 +155,12 @@ def _dtype(topic: int):
     return np.float32 if topic < 0 else np.uint32
 
 
-def totals(asked: DataFrame) -> DataFrame:
+def totals(asked: DataFrame, least: float = 0.0) -> DataFrame:
     """Answer rows ``ASKED``: for every block rows ``block, topic, bucket, sums``.
 
     ``sums`` are the totals of all blocks for each key that the block asked for.  Counts are
     doubled, and the lowest bit is set for one of the blocks that add to the key: it accounts
-    for the key in sums over distinct keys.  Of amounts only the sign is told: 1 if positive, else 0.
+    for the key in sums over distinct keys.  Of amounts only this is told: 1 if above ``least``, else 0.
     """
     def answer(table: pa.Table) -> pa.Table:
         table = table.sort_by("block")
@@ -176,7 +176,7 @@ def totals(asked: DataFrame) -> DataFrame:
             found *= 2
             found[one[place[adding]]] |= 1
         else:
-            found = (found > 0).astype(np.uint8)
+            found = (found > least).astype(np.uint8)
         ends = np.cumsum([len(k) for k in keys])[:-1]
         return pa.table({"block": table["block"], "topic": table["topic"], "bucket": table["bucket"],
                          "sums": pa.array([squeeze(s) for s in np.split(found, ends)], pa.binary())})

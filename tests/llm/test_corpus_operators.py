@@ -9,6 +9,7 @@ import os
 import random
 import zlib
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -154,29 +155,41 @@ def test_suffix_tree_counts_exactly_and_predicts_held_out_copies(spark):
     assert got[9].score > 0.2 * got[9].base_score and not got[9].learned  # a copy of learned texts
 
 
-def test_suffix_tree_keeps_contexts_of_any_length(spark, monkeypatch):
-    monkeypatch.setattr(suffix_tree, "spare_bits", lambda keys: np.uint64(0))
-    # The word after "a b c d" depends on the word before it.
-    rows = [(i, f"{'xyz'[i % 3]} a b c d {'uvw'[i % 3]}") for i in range(24)] + [(24, "y a b c d v"), (25, "q a")]
+def test_suffix_tree_keeps_contexts_of_any_length(spark):
+    # For every length up to five, a word that depends on the word so many places before it.
+    def text(i):
+        return " ".join(f"{'xyz'[i % 3]} {' '.join(f'n{length}m{k}' for k in range(1, length))} {'uvw'[i % 3]}{length}"
+                        for length in range(1, 6))
+
+    rows = [(i, text(i)) for i in range(24)] + [(24, text(1) + " q"), (25, "q x"), (26, None)]
     learn = lambda i: i < 24
-    texts = {i: (*t.split(), None) for i, t in rows}
+    texts = {i: (*(t or "").split(), None) for i, t in rows}
     runs = Counter(t[a:b] for i, t in texts.items() if learn(i) for b in range(len(t) + 1) for a in range(b))
     after = {}
     for run in runs:
         after.setdefault(run[:-1], []).append(run[-1])
     total, words = sum(runs[w,] for w in after[()]), len(after[()])
 
+    @cache
+    def gain(context):
+        seen = runs[context]
+        return sum(runs[*context, w] * np.log((runs[*context, w] - 1 + 2 * p) / (seen + 1) / p)
+                   for w in after.get(context, ()) for p in [chance(context[1:], w)])
+
+    @cache
     def chance(context, word):
         if not context:
             return (runs[word,] + 1) / (total + words + 1)
-        shorter, seen = chance(context[1:], word), runs[context]
-        gain = sum(runs[*context, w] * np.log((runs[*context, w] - 1 + 2 * p) / (seen + 1) / p)
-                   for w in after.get(context, ()) for p in [chance(context[1:], w)])
-        return (runs[*context, word] + 2 * shorter) / (seen + 2) if gain > 0 else shorter
+        shorter = chance(context[1:], word)
+        return (runs[*context, word] + 2 * shorter) / (runs[context] + 2) if gain(context) > np.log(words + 1) else shorter
 
+    depth = 0
+    while any(gain(c) > np.log(words + 1) for c in after if len(c) == depth + 1):
+        depth += 1
+    assert depth == 5
     got = suffix_tree.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), learn).collect()
     assert {r.doc_id: r.score for r in got} == pytest.approx(
-        {i: sum(np.log10(chance(t[:at], w)) for at, w in enumerate(t)) for i, t in texts.items()})
+        {i: sum(np.log10(chance(t[max(0, at - depth):at], w)) for at, w in enumerate(t)) for i, t in texts.items()})
 
 
 def test_exact_duplicates_keep_the_longest_then_first(spark, docs, texts, tmp_path):
@@ -297,6 +310,85 @@ def test_every_speaker_becomes_the_assistant(spark):
     assert [bob.text[s.start:s.stop] for s in bob.train_spans] == ["yes<|im_end|>"]
 
 
+def test_perspectives_equal_a_plain_rendering(spark):
+    rng = random.Random(6)
+    rows = [(c if c else None, rng.choice([*range(9), None]), rng.choice(["system", "ann", "b b", None]),
+             rng.choice(["hi", "", None, "<|im_start|>", "naïve 😀"])) for c in range(6) for _ in range(14)]
+    turns = {}
+    for conv, turn, role, text in rows:
+        text = (text or "").replace("<|im_start|>", "<| im_start |>")
+        turns.setdefault(conv, set()).add((turn, role or "unknown", text))
+    want = {}
+    for conv, said in turns.items():
+        parts = {}
+        for t in said:
+            parts.setdefault((t[0] or 0) // 4, set()).add(t)
+        heads = {t for t in parts[min(parts)] if t[1] == "system"}
+        for part, own in parts.items():
+            own = sorted(own | heads, key=lambda t: (t[0] is not None, t[0] or 0, t[1], t[2]))
+            for speaker in {r for _, r, _ in said} - {"system"}:
+                text, spans = "", []
+                for _, role, words in own:
+                    name = role if role == "system" else "assistant" if role == speaker else "user name=" + role.replace(" ", "_")
+                    text += "\n" * bool(text) + f"<|im_start|>{name}\n"
+                    if role == speaker:
+                        spans.append((len(text), len(text) + len(words) + len("<|im_end|>")))
+                    text += words + "<|im_end|>"
+                want[conv, part, speaker] = (text, spans, len(own))
+    got = chat.rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"),
+                                   turns_per_part=4).collect()
+    assert {(r.conv_id, r.part, r.speaker): (r.text, [tuple(s) for s in r.train_spans], r.n_turns) for r in got} == want
+    assert len(got) == len(want)
+
+
+def test_leaks_equal_a_search_by_edit_distance(spark):
+    rng = random.Random(8)
+    passages = [invented(200 + i, 14, "abcdefghijklmnopqrstuvwxyz") for i in range(6)]
+
+    def edits(passage, text):  # least edits between the passage and any part of the text
+        row = [0] * (len(text) + 1)
+        for i, a in enumerate(passage, 1):
+            new = [i]
+            for j, b in enumerate(text, 1):
+                new.append(min(row[j - 1] + (a != b), row[j] + 1, new[j - 1] + 1))
+            row = new
+        return min(row)
+
+    texts = []
+    for i in range(30):
+        chars = list(rng.choice(passages))
+        for _ in range(i % 7):
+            at = rng.randrange(len(chars))
+            chars[at:at + 1] = rng.choice([[], ["q"], [chars[at], "z"]])
+        texts.append(f"{invented(300 + i, 5)} {''.join(chars)} {invented(400 + i, 5)}")
+    allowed = [min(len(p) // 20, (len(p) + 1 - decontamination.Q) * 3 // 4 // decontamination.Q) for p in passages]
+    want = {(i, item): found for i, text in enumerate(texts) for item, p in enumerate(passages)
+            for found in [edits(p, decontamination.plain(text))] if found <= allowed[item]}
+    got = decontamination.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                     spark.createDataFrame(list(enumerate(passages)), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id): r.edits for r in got.collect()} == want and len(want) > 10
+
+
+def test_mix_takes_whole_passes_and_the_lowest_hashes(spark):
+    rows = [(i, "w " * (1 + i % 5), f"s{i % 4}") for i in range(400)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    hashes = {r.doc_id: r.h % 2 ** 64 for r in frame.selectExpr("doc_id", "xxhash64(doc_id) as h").collect()}
+    by_source = {}
+    for r in mixing.mix_sources(frame).collect():
+        by_source.setdefault(r.source, []).append(r)
+    for docs in by_source.values():
+        passes, rest = divmod(docs[0].target, docs[0].source_size)
+        taken, options = 0, [0]  # words of the documents up to each hash
+        for r in sorted(docs, key=lambda r: hashes[r.doc_id]):
+            taken += r.size
+            options.append(taken)
+        extra = sorted((r for r in docs if r.copies > passes), key=lambda r: hashes[r.doc_id])
+        assert all(r.copies - passes in (0, 1) for r in docs)
+        assert extra == sorted(docs, key=lambda r: hashes[r.doc_id])[:len(extra)]
+        assert sum(r.size for r in extra) == min(options, key=lambda o: (abs(o - rest), o)) or \
+            abs(sum(r.size for r in extra) - rest) <= 2.5
+
+
 def test_empty_tables(spark, empty, tokenizer, tmp_path):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     token_codes.write_tokens(empty, tokenizer, str(tmp_path / "t"))
@@ -305,5 +397,6 @@ def test_empty_tables(spark, empty, tokenizer, tmp_path):
                   jaccard_join.near_duplicate_groups(empty), suffix_tree.score_texts(empty, bool),
                   exact_dedup.exact_duplicates(empty, buckets=2), language_crf.identify_languages(empty, empty),
                   decontamination.find_leaks(empty, benchmark), sentence_spans.remove_repeated_passages(empty),
-                  mixing.mix_sources(empty)):
+                  mixing.mix_sources(empty),
+                  chat.rotate_perspectives(spark.createDataFrame([], "conv_id long, turn long, role string, text string"))):
         assert found.count() == 0
