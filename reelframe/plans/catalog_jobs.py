@@ -7,6 +7,9 @@ lazy result; callers write it or collect it.
 
 from __future__ import annotations
 
+import secrets
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -15,11 +18,14 @@ from reelframe.operators import models
 from reelframe.operators.graph import connected_components, hops_from, walk_scores
 from reelframe.operators.sketches import (approx_distinct_per_group, approx_quantiles_per_group,
                                           frequent_items)
+from reelframe.plans import catalog_matching as G
 from reelframe.plans import catalog_summaries as C
+from reelframe.plans import catalog_upkeep as U
 from reelframe.plans import reports as R
+from reelframe.plans.feed_intake import typed_titles
 from reelframe.session import materialize, scratch_path
 from reelframe.sources.catalog import CATALOG_SCHEMAS, load_raw_table, load_table, stored_present
-from reelframe.sources.sinks import read_csv, read_text_lines, write_csv
+from reelframe.sources.sinks import read_csv, read_text_lines, to_json_line, write_csv
 from reelframe.sources.sinks import write_json_lines as sink_json_lines
 
 
@@ -283,3 +289,31 @@ def rating_regression(spark: SparkSession, source_dir: str) -> DataFrame:
 def adult_title_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Probability that a held-out title is adult, from catalog attributes."""
     return models.adult_title_classifier(_t(spark, source_dir, "title_basics"))
+
+
+def duplicate_titles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of titles that are probably one work entered several times."""
+    return G.duplicate_titles(_t(spark, source_dir, "title_basics"), _t(spark, source_dir, "title_principals"))
+
+
+def related_titles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten titles most related to each title through the people on both."""
+    return G.related_titles(_t(spark, source_dir, "title_principals"))
+
+
+def fill_catalog_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalog titles with missing values filled from partner records."""
+    titles = typed_titles(load_raw_table(spark, source_dir, "title_feed"), "received_at")
+    return U.fill_gaps(_t(spark, source_dir, "title_basics"), titles.where("reason is null"))
+
+
+def anonymize_catalog(spark: SparkSession, source_dir: str, secret: str | None = None) -> DataFrame:
+    """The catalog's tables masked and written as a copy that joins; its rows as JSON lines.
+
+    Without a ``secret`` the stand-ins of ids are drawn anew, and no later copy will match.
+    """
+    copies = U.mask_catalog({n: load_raw_table(spark, source_dir, n) for n in CATALOG_SCHEMAS},
+                            secret or secrets.token_hex(32))
+    return reduce(DataFrame.unionByName, [
+        to_json_line(materialize(rows, f"masked-{name}")).select(F.lit(name).alias("table_name"), "line")
+        for name, rows in copies.items()])

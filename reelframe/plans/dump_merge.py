@@ -11,6 +11,7 @@ row per task, and there is no join at all.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -91,6 +92,14 @@ def title_history(basics: DataFrame, dump_lines: DataFrame) -> DataFrame:
             .select("tconst", "state.*", F.col("dump_day").alias("valid_from"), "valid_to"))
 
 
+def titles_on(history: DataFrame, day: date | None) -> DataFrame:
+    """The catalog as ``title_history`` has it at the end of a day (None: before the first dump)."""
+    if day is None:
+        return history.where("valid_from is null")
+    return history.where((F.col("valid_from").isNull() | (F.col("valid_from") <= F.lit(day)))
+                         & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(day))))
+
+
 @dataclass
 class DumpCatalogWriter:
     """Incremental, restartable merge of dump files into a catalog folder.

@@ -52,7 +52,8 @@ def mask_text(c: Column) -> Column:
             .otherwise(F.repeat(F.lit("*"), F.length(c))))
 
 
-def _mask_column(c: Column, dtype: T.DataType) -> Column:
+def mask_column(c: Column, dtype: T.DataType) -> Column:
+    """A value of any type as a constant of its kind (NULL stays NULL)."""
     if isinstance(dtype, T.StringType):
         return mask_text(c)
     if isinstance(dtype, T.BooleanType):
@@ -63,11 +64,11 @@ def _mask_column(c: Column, dtype: T.DataType) -> Column:
         return F.when(c.isNotNull(), F.lit(2.0).cast(dtype))
     if isinstance(dtype, T.StructType):
         return F.when(c.isNotNull(), F.struct(*[
-            _mask_column(c[f.name], f.dataType).alias(f.name) for f in dtype.fields]))
+            mask_column(c[f.name], f.dataType).alias(f.name) for f in dtype.fields]))
     if isinstance(dtype, T.ArrayType):
-        return F.transform(c, lambda e: _mask_column(e, dtype.elementType))
+        return F.transform(c, lambda e: mask_column(e, dtype.elementType))
     if isinstance(dtype, T.MapType):
-        return F.transform_values(c, lambda _k, v: _mask_column(v, dtype.valueType))
+        return F.transform_values(c, lambda _k, v: mask_column(v, dtype.valueType))
     if isinstance(dtype, T.TimestampType):
         return F.when(c.isNotNull(), F.to_timestamp(F.lit(MASKED_TIMESTAMP)))
     if isinstance(dtype, T.DateType):
@@ -77,7 +78,7 @@ def _mask_column(c: Column, dtype: T.DataType) -> Column:
 
 def mask_values(df: DataFrame) -> DataFrame:
     """Every value replaced by a constant of its kind; columns and types kept."""
-    return df.select(*[_mask_column(F.col(f"`{f.name}`"), f.dataType).alias(f.name)
+    return df.select(*[mask_column(F.col(f"`{f.name}`"), f.dataType).alias(f.name)
                        for f in df.schema.fields])
 
 

@@ -106,7 +106,12 @@ def _rated_titles(basics: DataFrame, ratings: DataFrame, cols: list[str]) -> Dat
 
 
 def top_titles_per_decade(basics: DataFrame, ratings: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` best-rated titles of each decade -> (str_decade, primaryTitle, top).
+    """The ``n`` best-rated titles of each decade -> (str_decade, primaryTitle, top)."""
+    return decade_charts(basics, ratings, n).drop("tconst")
+
+
+def decade_charts(basics: DataFrame, ratings: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` best-rated titles of each decade -> (str_decade, tconst, primaryTitle, top).
 
     Ranked by averageRating descending (NULL last), ties by tconst; titles
     without a positive startYear drop out; votes play no part.
@@ -116,7 +121,7 @@ def top_titles_per_decade(basics: DataFrame, ratings: DataFrame, n: int = 10) ->
              .withColumn("decade", decade("startYear")))
     ranked = top_n_per_group(rated, ["decade"],
                              [F.desc_nulls_last("averageRating"), F.asc("tconst")], n, "top")
-    return ranked.select(decade_label("startYear").alias("str_decade"), "primaryTitle", "top")
+    return ranked.select(decade_label("startYear").alias("str_decade"), "tconst", "primaryTitle", "top")
 
 
 def titles_per_genre_rating(basics: DataFrame, ratings: DataFrame, n: int = 10,

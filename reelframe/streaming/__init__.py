@@ -1,8 +1,8 @@
 """Structured Streaming versions of the feed and dump jobs.
 
 Each job takes a streaming DataFrame (any source: files landing in a folder, a message
-bus) and keeps its result through ``foreachBatch`` in a merge log: every batch appends its
-own rows, and runs of similar size are merged as they pile up.  A batch is committed by a
+bus).  Every micro-batch appends its own rows, already reduced, through ``foreachBatch``; after
+a run the new ones are merged into the result once.  A batch is committed by a
 marker, so one that is run again after a failure changes nothing and a restart from the
 checkpoint never counts a line twice.
 """
