@@ -162,6 +162,7 @@ def build_manifest(rows: DataFrame, group: str, order: str, digest: str = "leaf"
     above, _ = hash_trees(tops.select(
         F.lit(0).alias("name"), F.col("name").alias("place"), F.col("top").alias("digest"),
         F.struct(F.col("name").alias("of"), F.col("top").alias("subroot")).alias("row")), fanout, height)
+    above = materialize(above, "merkle-top")  # small as a rule, which Spark then knows
     above = above.select("row.of", "row.subroot", F.col("top").alias("root"), F.col("proof").alias("rest"))
     return leaves.join(above, F.col(f"row.`{group}`").eqNullSafe(F.col("of"))).select(
         "row.*", "subroot", "root", F.concat("proof", "rest").alias("proof"))

@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 
+MOST_SENT = 1_000_000  # keys that every task can hold, some tens of megabytes
+
+
 def row_key(row: str = "") -> Column:
     """``doc_id`` with a hash of the text, as one value that never is null."""
     return F.struct(F.col(f"{row}doc_id").alias("doc_id"), F.xxhash64(f"{row}text").alias("text_hash"))
@@ -22,8 +25,12 @@ def keyed(docs: DataFrame, *columns: str) -> DataFrame:
 def join_rows(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
     """Join whole rows, as a column ``row``, to an operator's results by their key.
 
-    Columns of ``docs`` can have any name, those of ``found`` included.
+    Columns of ``docs`` can have any name, those of ``found`` included.  Up to ``MOST_SENT``
+    results are sent to the tasks that read ``docs``, so no text moves; beyond that both sides
+    are shuffled.  ``found`` is counted, so it should be a table.
     """
+    if found.count() <= MOST_SENT:
+        found = F.broadcast(found)
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     return packed.join(found, row_key("row.") == F.col("doc_id"), how)
 

@@ -238,7 +238,8 @@ def read_segments(spark: SparkSession, path: str) -> DataFrame:
         "doc_tokens", F.lit(0).cast("long"), lambda a, b: a + b)).alias("tokens"))
     before = ends.select("part", (F.sum("tokens").over(Window.orderBy("part")) - F.col("tokens"))
                          .alias("before"))
-    return stored.join(before, "part").withColumn("start", F.col("before") + F.col("first")).drop("before")
+    # Sent to every task rather than shuffled with the codes: it has a row per task that wrote them.
+    return stored.join(F.broadcast(before), "part").withColumn("start", F.col("before") + F.col("first")).drop("before")
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
