@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from reelframe.session import materialize
 
-BLOCK_WORDS = 1_200_000
+BLOCK_WORDS = 900_000
 BLOCKS_PER_BUCKET = 2
 HASH_BITS = np.uint64(0xFFFFFFFFFFFFFF00)  # the low byte stays 0 and takes no room
 CODEC = pa.Codec("zstd", 3)
