@@ -112,11 +112,11 @@ def evolve_schema(spark: SparkSession, source_dir: str, since: str = "2026-12-01
     the later records then add fields, widen types and (``infer_mode``)
     relax REQUIRED fields that meet nulls.  Both parts are profiled in one pass over the feed.
     """
-    late = F.coalesce(P.utc_day("received_at") >= F.lit(since).cast("date"), F.lit(True))
-    store = ProfileStore(spark, scratch_path(spark, "feed-profiles"))
-    store.add("feed", feed(spark, source_dir).withColumn("late", late), by="late")
+    early = P.utc_day("received_at") < F.lit(since).cast("date")
+    store = ProfileStore(spark, scratch_path(spark, "feed-profiles"), by="part")
+    store.add("feed", feed(spark, source_dir).withColumn("part", F.when(early, "earlier").otherwise("later")))
     profiles = store.evidence()
-    return evolve_from_profiles(profiles.where(~F.col("late")), profiles.where(F.col("late")))
+    return evolve_from_profiles(profiles.where("part = 'earlier'"), profiles.where("part = 'later'"))
 
 
 def evolve_from_profiles(earlier: DataFrame, later: DataFrame) -> DataFrame:
@@ -135,8 +135,7 @@ def evolve_from_profiles(earlier: DataFrame, later: DataFrame) -> DataFrame:
 def merge_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Value-kind profiles of every month received, stored in one pass and then merged."""
     store = ProfileStore(spark, scratch_path(spark, "feed-profiles"))
-    store.add("feed", feed(spark, source_dir).withColumn("month", F.trunc(P.utc_day("received_at"), "month")),
-              by="month")
+    store.add("feed", feed(spark, source_dir).withColumn("month", F.trunc(P.utc_day("received_at"), "month")))
     return P.profile_value_types(store.nodes())
 
 

@@ -366,12 +366,12 @@ def test_stored_profiles_stand_for_the_records(spark, feed_case, tmp_path):
     _, feed, _, _ = feed_case
     first = feed.where("record_id % 3 = 0").withColumn("part", F.lit("a"))
     first.write.parquet(str(tmp_path / "first"))
-    store = ProfileStore(spark, str(tmp_path / "profiles"))
-    store.add("one", spark.read.parquet(str(tmp_path / "first")), by="part")
+    store = ProfileStore(spark, str(tmp_path / "profiles"), by="part")
+    store.add("one", spark.read.parquet(str(tmp_path / "first")))
     shutil.rmtree(tmp_path / "first")  # earlier records are not read again
-    store.add("two", feed.where("record_id % 3 != 0").withColumn("part", F.lit("b")), by="part")
+    store.add("two", feed.where("record_id % 3 != 0").withColumn("part", F.lit("b")))
     with pytest.raises(Exception, match="already exists"):
-        store.add("two", feed.withColumn("part", F.lit("b")), by="part")
+        store.add("two", feed.withColumn("part", F.lit("b")))
     nodes, whole = store.nodes(), field_nodes(feed)
     for profile in (P.profile_value_types, P.discover_field_paths, P.resolve_field_modes,
                     lambda n: S.schema_fields(S.infer_json_schema(n))):
@@ -401,3 +401,19 @@ def test_a_parent_with_many_keys_is_numbered_by_many_tasks(spark):
     assert aliases.where((F.concat(F.lit("k"), F.col("number")) != F.col("key_name"))
                          | (F.rtrim("alias", F.lit(".")) != M.base26(F.col("number")))).count() == 0
     assert aliases.count() == 1_000_000
+
+
+def test_later_records_evolve_the_earlier_schema(spark, tmp_path):
+    # Made-up lines: the first two arrive before December.
+    lines = [(datetime(2026, 11, 1), '{"id": 1, "n": 1, "gone": true, "some": null, "bad": 1}'),
+             (datetime(2026, 11, 30, 23), '{"id": 2, "n": 2, "gone": false, "bad": 2}'), (datetime(2026, 11, 2), "[1]"),
+             (datetime(2026, 12, 1), '{"id": null, "n": 2.5, "new": "x", "none": null, "bad": "text"}')]
+    spark.createDataFrame([(i, *line) for i, line in enumerate(lines)], "record_id long, received_at timestamp, line string") \
+        .write.parquet(str(tmp_path / "some" / "title_feed.parquet"))
+    got = {r.field: (r.type, r.mode, r.change) for r in J.evolve_schema(spark, str(tmp_path / "some")).collect()}
+    assert got.pop("bad")[2] == "dropped" and got.pop("none")[2] == "omitted"
+    assert got == {"id": ("INTEGER", "NULLABLE", "relaxed"), "n": ("FLOAT", "REQUIRED", "widened"),
+                   "gone": ("BOOLEAN", "REQUIRED", "unchanged"), "new": ("STRING", "NULLABLE", "added")}
+    empty = spark.createDataFrame([], "record_id long, received_at timestamp, line string")
+    empty.write.parquet(str(tmp_path / "none" / "title_feed.parquet"))
+    assert J.evolve_schema(spark, str(tmp_path / "none")).count() == J.merge_profiles(spark, str(tmp_path / "none")).count() == 0
