@@ -7,9 +7,9 @@ a function says that it takes them as stored.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from hashlib import sha256
-from json.decoder import scanstring
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -82,32 +82,38 @@ def partner_accuracy(history: DataFrame, records: DataFrame) -> DataFrame:
 
 # --- erasing people -----------------------------------------------------------------
 
+# Strings, brackets and the other values of a JSON text.
+_TOKEN = re.compile(r'"(?:[^"\\]++|\\.)*+"|[\[\]{}]|[^\s,:\[\]{}"]+')
+_DEPTH = {"{": 1, "[": 1, "}": -1, "]": -1}
+
+
+def _value_end(line: str, at: int) -> int:
+    """Where the value that starts at ``at`` ends, however deeply it is nested."""
+    depth = 0
+    for token in _TOKEN.finditer(line, at):
+        depth += _DEPTH.get(token[0], 0)
+        if not depth:
+            return token.end()
+    raise ValueError(f"a value is not closed at {at}")
+
+
 def _cast_spans(line: str) -> list[tuple[int, int, object]]:
-    """``(start, stop, element)`` of each element of the lists under the key ``cast``, None between lists.
+    """``(start, stop, element)`` of each element of the lists under the key ``cast``; where a list
+    ends, its end twice and None.
 
     The line is an object; its text is followed from value to value, so that what stays is
     copied as it stands.
     """
-    read, at, found = json.JSONDecoder().raw_decode, line.index("{") + 1, []
-
-    def skip(at: int) -> int:
-        while line[at] in " \t\n\r,:":
-            at += 1
-        return at
-
-    while line[at := skip(at)] != "}":
-        key, at = scanstring(line, at + 1, True)
-        at = skip(at)
-        if key != "cast" or line[at] != "[":
-            _, at = read(line, at)
-            continue
-        at += 1
-        while line[at := skip(at)] != "]":
-            value, stop = read(line, at)
-            found.append((at, stop, value))
-            at = stop
-        at += 1
-        found.append((at, at, None))
+    found, at = [], line.index("{") + 1
+    while (key := _TOKEN.search(line, at))[0] != "}":
+        value = _TOKEN.search(line, key.end())
+        at = _value_end(line, value.start())
+        if value[0] == "[" and json.loads(key[0]) == "cast":
+            inner = value.end()
+            while (element := _TOKEN.search(line, inner))[0] != "]":
+                inner = _value_end(line, element.start())
+                found.append((element.start(), inner, parse_strict(line[element.start():inner])[1]))
+            found.append((at, at, None))
     return found
 
 

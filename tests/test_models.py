@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import functions as F
 
 from reelframe.operators.models import holdout_flag
@@ -44,3 +46,11 @@ def test_adult_classifier_probabilities(spark, sf01):
     assert len(rows) == labels.count() == pred.count()
     assert all(0.0 <= r.probability <= 1.0 for r in rows)
     assert _auc([(r.probability, r.isAdult) for r in rows]) > 0.7
+
+    def loss(chances):
+        clipped = [min(max(c, 1e-6), 1 - 1e-6) for c in chances]
+        return -sum(math.log(c if r.isAdult else 1 - c) for c, r in zip(clipped, rows)) / len(rows)
+
+    share = (J._t(spark, sf01, "title_basics").where(F.col("isAdult").isin(0, 1) & ~holdout_flag())
+             .agg(F.avg("isAdult")).first()[0])
+    assert loss([r.probability for r in rows]) <= 0.7 * loss([share] * len(rows))

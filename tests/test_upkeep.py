@@ -139,8 +139,10 @@ def test_movements_lead_from_the_first_charts_to_the_last(spark, source, tmp_pat
 # Made-up feed lines: what stays must be copied as it stands, long numbers and repeated keys too.
 CAST = ['{"x": 1.00, "cast": [{"nconst": "nm1", "n": 12345678901234567890123}, {"nconst":"nm2"}, "nm1", 5], "cast2": [{"nconst": "nm1"}]}',
         '{"cast":[ {"nconst":"nm1"} ]}', '{"cast": {"nconst": "nm1"}}', '{"inner": {"cast": [{"nconst": "nm1"}]}}',
-        '{"cast": [{"nconst": "nm3"}], "x": 1}', "[1]", "{broken", "{}"]
-LEFT = ['{"x": 1.00, "cast": [{"nconst":"nm2"}, "nm1", 5], "cast2": [{"nconst": "nm1"}]}', '{"cast":[ ]}', *CAST[2:]]
+        '{"cast": [{"nconst": "nm3"}], "x": 1}', "[1]", "{broken", "{}",
+        '{"deep": ' + "[" * 20_000 + "]" * 20_000 + ', "c\\u0061st" :[{"nconst": "nm1", "x": "]\\""} , true]}']
+LEFT = ['{"x": 1.00, "cast": [{"nconst":"nm2"}, "nm1", 5], "cast2": [{"nconst": "nm1"}]}', '{"cast":[ ]}', *CAST[2:-1],
+        CAST[-1].replace('{"nconst": "nm1", "x": "]\\""} , ', "")]
 
 
 def test_erased_people_leave_lists_and_lines(spark):
@@ -154,7 +156,7 @@ def test_erased_people_leave_lists_and_lines(spark):
     gone = spark.createDataFrame([("nm1",), ("nm1",), ("nm9",)], "nconst string")
     written, summary = catalog_upkeep.erase_people(tables, gone)
     assert {r.table_name: tuple(r)[1:] for r in summary.collect()} == {
-        "name_basics": (1, 0, 2), "title_principals": (1, 0, 2), "title_crew": (0, 2, 3), "title_feed": (0, 2, 8)}
+        "name_basics": (1, 0, 2), "title_principals": (1, 0, 2), "title_crew": (0, 2, 3), "title_feed": (0, 3, 9)}
     assert rows_of(written["title_crew"]) == [("t1", "\\N", None), ("t1", "nm3,, nm1,nm2", "\\N"), ("t2", "nm2", "\\N")]
     assert [r.line for r in written["title_feed"].orderBy("record_id").collect()] == LEFT
     assert all(r.deleted_rows == r.changed_rows == 0 for r in catalog_upkeep.erase_people(written, gone)[1].collect())
