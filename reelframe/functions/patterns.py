@@ -29,6 +29,9 @@ INTEGER_PATTERN = r"\A[-+]?[0-9]+\z"
 # Decimal or exponent number: 1. .5 1e3 -2.5E-1
 FLOAT_PATTERN = r"\A[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?\z"
 
+# Names that a warehouse allows: at most so long, anything but these characters replaced.
+SAFE_NAME_LENGTH, SAFE_NAME_CHARS = 127, "[^a-zA-Z0-9_]"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

@@ -18,6 +18,7 @@ from reelframe.plans import feed_intake as I
 from reelframe.plans import feed_profile as P
 from reelframe.plans import json_schema as S
 from reelframe.plans import masking as M
+from reelframe.plans.feed_load import load_by_document
 from reelframe.plans.profile_store import ProfileStore
 from reelframe.plans.schema_inference import infer_record_schema as _record_schema
 from reelframe.session import materialize, scratch_path
@@ -264,3 +265,9 @@ def load_feed_titles(spark: SparkSession, source_dir: str) -> DataFrame:
 def strict_feed_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Partner deliveries accepted or rejected as a whole, with the line that stopped each."""
     return I.strict_intake(feed(spark, source_dir))[0]
+
+
+def load_feed_by_inferred_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The feed as a nested warehouse table whose schema is inferred from the feed."""
+    document = S.schema_document(S.infer_json_schema(_nodes(spark, source_dir), sanitize_names=True))
+    return materialize(load_by_document(feed(spark, source_dir), document), "feed-table")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelframe.functions.patterns import SAFE_NAME_CHARS, SAFE_NAME_LENGTH
 from reelframe.functions.typing import BIT, CONFLICT, output_type, resolve_types, type_bit
 from reelframe.operators.numbering import number_rows
 from reelframe.sources.json_lines import EMPTY_OBJECT, NO_ELEMENT, field_nodes
@@ -211,12 +212,9 @@ def fold_field_case(nodes: DataFrame) -> DataFrame:
     return folded_fields(nodes).select("path_lower", "path")
 
 
-SANITIZE_PATTERN = "[^a-zA-Z0-9_]"
-
-
 def sanitize_key(key: Column) -> Column:
     """First 127 characters, anything but ASCII letters, digits and '_' as '_'."""
-    return F.regexp_replace(F.substring(key, 1, 127), SANITIZE_PATTERN, "_")
+    return F.regexp_replace(F.substring(key, 1, SAFE_NAME_LENGTH), SAFE_NAME_CHARS, "_")
 
 
 def sanitize_field_names(nodes: DataFrame) -> DataFrame:
