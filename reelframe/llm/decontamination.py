@@ -5,8 +5,8 @@ character q-grams with its source, all on diagonals at most ``k`` apart.  So sha
 q-grams are counted in overlapping bands of diagonals, bands that meet the bound are
 kept, and a banded alignment decides.
 
-The benchmark is the query set: it is indexed in blocks of bounded size, and each
-block is compared with every document where that document lies.
+The benchmark is the query set: it is indexed in blocks of bounded size, and several
+blocks at a time are compared with every document where that document lies.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from reelframe.session import conclude, materialize
 Q = 12
 EDIT_RATE = 0.05
 BLOCK_CHARS = 1 << 21
+BLOCKS_PER_PASS = 4  # about 50 MB of index each
 WINDOW_CHARS = 1 << 20
 FILTER_BITS = 24
 NOT_WORD = re.compile(r"[\W_]+")
@@ -64,8 +66,8 @@ class PassageIndex:
         keys = np.concatenate([*grams, np.zeros(0, np.uint64)])
         order = np.argsort(keys, kind="stable")
         self.keys = keys[order]
-        self.item = np.repeat(np.arange(len(items)), [len(g) for g in grams])[order]
-        self.place = np.concatenate([np.arange(len(g)) for g in grams] or [np.zeros(0, int)])[order]
+        self.item = np.repeat(np.arange(len(items), dtype=np.int32), [len(g) for g in grams])[order]
+        self.place = np.concatenate([np.arange(len(g), dtype=np.int32) for g in grams] or [np.zeros(0, np.int32)])[order]
         self.filter = np.zeros(1 << FILTER_BITS, bool)
         self.filter[self.keys >> np.uint64(64 - FILTER_BITS)] = True
         self.longest = int(sizes.max(initial=0) + 2 * self.edits.max(initial=0) + 2)
@@ -145,44 +147,50 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT_RA
     item_kind = benchmark.schema["item_id"].dataType
     schema = f"doc_id {kind}, item_id {item_kind.simpleString()}, edits int"
 
-    def scan(items: list[tuple]) -> DataFrame:
+    def found_in(index: PassageIndex, batch: pa.RecordBatch, texts: list[str]) -> pa.RecordBatch:
+        rows, found, edits = [], [], []
+        held: list[np.ndarray] = []
+        owner: list[int] = []
+
+        def flush() -> None:
+            # Texts are searched together; the gap keeps passages from spanning two.
+            gap = np.zeros(index.longest, np.uint32)
+            ends = np.cumsum([len(c) + len(gap) for c in held])
+            text = np.concatenate([x for c in held for x in (c, gap)])
+            for item, start, cost in index.search(text):
+                middle = start + len(index.chars[item]) // 2
+                rows.append(owner[int(np.searchsorted(ends, middle, side="right"))])
+                found.append(index.ids[item])
+                edits.append(cost)
+            held.clear()
+            owner.clear()
+
+        for row, text in enumerate(texts):
+            for chars in windows(text, index.longest):
+                held.append(chars)
+                owner.append(row)
+                if len(chars) >= WINDOW_CHARS or len(held) >= 256:
+                    flush()
+        if held:
+            flush()
+        return pa.RecordBatch.from_arrays(
+            [batch.column("doc_id").take(pa.array(rows, pa.int64())),
+             pa.array(found, item_type), pa.array(edits, pa.int32())],
+            ["doc_id", "item_id", "edits"])
+
+    def scan(blocks: tuple[list[tuple], ...]) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = PassageIndex(items, edit_rate)
+            indexes = [PassageIndex(items, edit_rate) for items in blocks]
             for batch in batches:
-                rows, found, edits = [], [], []
-                held: list[np.ndarray] = []
-                owner: list[int] = []
-
-                def flush() -> None:
-                    # Texts are searched together; the gap keeps passages from spanning two.
-                    gap = np.zeros(index.longest, np.uint32)
-                    ends = np.cumsum([len(c) + len(gap) for c in held])
-                    text = np.concatenate([x for c in held for x in (c, gap)])
-                    for item, start, cost in index.search(text):
-                        middle = start + len(index.chars[item]) // 2
-                        rows.append(owner[int(np.searchsorted(ends, middle, side="right"))])
-                        found.append(index.ids[item])
-                        edits.append(cost)
-                    held.clear()
-                    owner.clear()
-
-                for row, text in enumerate(batch.column("text")):
-                    for chars in windows(plain(text.as_py()), index.longest):
-                        held.append(chars)
-                        owner.append(row)
-                        if len(chars) >= WINDOW_CHARS or len(held) >= 256:
-                            flush()
-                if held:
-                    flush()
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(rows, pa.int64())),
-                     pa.array(found, item_type), pa.array(edits, pa.int32())],
-                    ["doc_id", "item_id", "edits"])
+                texts = [plain(text.as_py()) for text in batch.column("text")]
+                for index in indexes:
+                    yield found_in(index, batch, texts)
 
         return source.mapInArrow(search, schema)
 
     item_type = to_arrow_type(item_kind)
-    parts = [materialize(scan(block), "leaks") for block in _blocks(benchmark, "item_id", block_chars)]
+    parts = [materialize(scan(blocks), "leaks")
+             for blocks in batched(_blocks(benchmark, "item_id", block_chars), BLOCKS_PER_PASS)]
     return reduce(DataFrame.unionByName, parts).groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
 
 
