@@ -81,6 +81,8 @@ def test_key_aliases_and_anonymize(spark, feed_case):
     table = B.aliases(records)
     got = {(tuple(r.parent_keys), r.key_name): r.alias for r in M.key_aliases(keys).collect()}
     assert got == table
+    listed = rows_of(J.build_key_aliases(spark, feed_case[0]))
+    assert listed == sorted((".".join(path), key, alias) for (path, key), alias in table.items())
     masked = {r.record_id: json.loads(r.line) for r in M.anonymize_records(feed).collect()}
     assert masked == B.anonymize(records)
     small_blocks = {r.record_id: json.loads(r.line)
