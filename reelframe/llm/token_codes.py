@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 MAGIC = b"DAC1"
 BLOCK = 512
 SEGMENT_TOKENS = 1 << 16
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000  # about 130 MB
 CLOSING_MARKS = ".,;:!?"
 SEGMENTS = ("part long, seq long, first long, doc_ids array<{id}>, doc_tokens array<long>, "
             "codes binary")
