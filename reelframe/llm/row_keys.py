@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 
-MOST_SENT = 1_000_000  # keys that every task can hold, some tens of megabytes
+MOST_SENT = 100_000  # keys that every task can hold, a few megabytes
 
 
 def row_key(row: str = "") -> Column:
