@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
+from reelframe.llm import row_keys
 from tests.llm.test_corpus_operators import invented
 
 # Columns named like those that the stages work with.
@@ -31,7 +32,9 @@ def _rows(docs) -> list[tuple]:
     return sorted(((r.doc_id, r.text) for r in docs.collect()), key=str)
 
 
-def test_stages_keep_clean_texts_whatever_their_ids(spark, folder):
+@pytest.mark.parametrize("most_sent", [0, row_keys.MOST_SENT])
+def test_stages_keep_clean_texts_whatever_their_ids(spark, folder, monkeypatch, most_sent):
+    monkeypatch.setattr(row_keys, "MOST_SENT", most_sent)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     identified = corpus_pipeline.keep_identified(spark, docs, folder)
     assert not {t for _, t in _rows(identified)} & {None, "", "½ ² 12 !"} and identified.count() == 11
