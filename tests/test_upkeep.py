@@ -85,6 +85,15 @@ def test_related_titles_within_the_allowed_error(spark, source):
     assert not got
 
 
+def test_pairs_of_related_titles_stay_where_they_are_made(spark):
+    credits = spark.createDataFrame([("t1", "a"), ("t2", "a"), ("t2", "b"), ("t3", "b"), ("t3", None)],
+                                    "tconst string, nconst string")
+    related = catalog_matching.related_titles(credits)
+    assert rows_of(related) == [("t1", 1, "t2", 0.5), ("t2", 1, "t1", 0.5), ("t2", 2, "t3", 0.5), ("t3", 1, "t2", 0.5)]
+    steps = related._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in steps[:steps.index("explode(others")]
+
+
 def test_gaps_are_filled_by_the_newest_record(spark, tmp_path):
     basics = spark.createDataFrame(
         [("t1", "movie", None, "", None, None, None, None, ","), ("t2", "movie", "\\N", "", 2012, 1999, None, 0, "A,,B"),
