@@ -109,9 +109,12 @@ def person_careers(principals: DataFrame, names: DataFrame, basics: DataFrame,
 
 
 def _listed(rows: DataFrame, key: str, name: str, fields: list[str]) -> DataFrame:
-    """``fields`` of each key's rows as a list sorted by ``ordering``, NULL last."""
-    entry = F.struct(F.col("ordering").isNull().alias("last"), *fields)
-    return (rows.groupBy(F.col(key).alias("tconst")).agg(F.sort_array(F.collect_list(entry)).alias("all"))
+    """``fields`` of each key's rows as a list sorted by ``ordering``, NULL last; repeated rows count once."""
+    others = [c for c in rows.columns if c not in (key, *fields)]
+    entry = F.struct(F.col("ordering").isNull().alias("last"), *fields, *others)
+    # Dealt out first: lists made before that would hold hardly less than the rows.
+    return (rows.repartition(key).groupBy(F.col(key).alias("tconst"))
+            .agg(F.sort_array(F.collect_set(entry)).alias("all"))
             .select("tconst", F.transform("all", lambda e: F.struct(*[e[f].alias(f) for f in fields]))
                     .alias(name)))
 
@@ -122,9 +125,9 @@ def title_documents(tables: dict[str, DataFrame]) -> DataFrame:
     Repeated alias and credit rows count once; what a title lacks is NULL or an empty list.
     """
     names = tables["name_basics"].select("nconst", F.col("primaryName").alias("name"))
-    credits = tables["title_principals"].distinct().join(names, "nconst", "left")
+    credits = tables["title_principals"].join(names, "nconst", "left")
     people = _listed(credits, "tconst", "credits", ["ordering", "nconst", "name", "category", "characters"])
-    akas = _listed(tables["title_akas"].distinct(), "titleId", "akas",
+    akas = _listed(tables["title_akas"], "titleId", "akas",
                    ["ordering", "title", "region", "language"])
     titles = tables["title_basics"]
     for other in (tables["title_ratings"], tables["title_episode"], tables["title_crew"], akas, people):

@@ -86,14 +86,16 @@ def to_json_line(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
                                {"ignoreNullFields": "false"}).alias("line"))
 
 
-def write_json_lines(df: DataFrame, path: str, line_col: str | None = None) -> str | None:
+def write_json_lines(df: DataFrame, path: str, line_col: str | None = None,
+                     compression: str = "none") -> str | None:
     """Write text files, one JSON object per line, in place of what ``path`` holds.
 
     With ``line_col`` the column already holds JSON text; otherwise each row
-    is serialised with ``to_json_line``.  Returns where earlier contents went.
+    is serialised with ``to_json_line``.  ``compression`` is a codec of Spark's text
+    files, such as ``gzip``.  Returns where earlier contents went.
     """
     lines = df.select(F.col(line_col).alias("line")) if line_col else to_json_line(df)
-    return replace_folder(df.sparkSession, path, lines.write.text)
+    return replace_folder(df.sparkSession, path, lines.write.option("compression", compression).text)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

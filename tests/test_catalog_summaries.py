@@ -7,6 +7,30 @@ import numpy as np
 from reelframe.operators.graph import walk_scores
 from reelframe.plans.catalog_summaries import title_documents
 from reelframe.sources.catalog import CATALOG_SCHEMAS
+from reelframe.sources.sinks import read_text_lines, write_json_lines
+
+
+def _dealt_first(result) -> list[bool]:
+    """For each table dealt out by a key, whether that comes before rows are put together."""
+    plan = result._jdf.queryExecution().analyzed().toString().splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    return [not any("Aggregate" in plan[j] for j in range(i + 1, next(
+                (j for j in range(i + 1, len(plan)) if depth[j] <= depth[i]), len(plan))))
+            for i, line in enumerate(plan) if "RepartitionByExpression" in line]
+
+
+def _empty_catalog(spark):
+    return {name: spark.createDataFrame([], schema) for name, schema in CATALOG_SCHEMAS.items()}
+
+
+def test_lists_of_documents_move_their_rows_once(spark):
+    assert _dealt_first(title_documents(_empty_catalog(spark))) == [True, True]
+
+
+def test_json_lines_can_be_compressed(spark, tmp_path):
+    write_json_lines(spark.createDataFrame([(1, None)], "a int, b string"), str(tmp_path / "lines"), compression="gzip")
+    assert {p.suffix for p in (tmp_path / "lines").glob("part-*")} == {".gz"}
+    assert [r.line for r in read_text_lines(spark, str(tmp_path / "lines")).collect()] == ['{"a":1,"b":null}']
 
 
 def test_title_documents(spark):
