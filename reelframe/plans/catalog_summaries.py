@@ -92,13 +92,16 @@ def person_careers(principals: DataFrame, names: DataFrame, basics: DataFrame,
     Only credits whose person and title are in the catalog count, each title once.
     """
     titles = basics.select("tconst", "startYear").join(ratings, "tconst", "left")
-    credits = principals.select("nconst", "tconst", "category").distinct()
-    known = credits.join(titles, "tconst")
-    # One row per person and title; a row per category only where categories are counted.
-    main = (known.where(F.col("category").isNotNull()).groupBy("nconst", "category")
+    # Credits are dealt out by title before repeated ones are dropped: hardly any repeat, so a task
+    # that looked for them in its part of the table would hold all of that.
+    credits = principals.select("nconst", "tconst", "category").repartition("tconst")
+    # One row per person and title, with the person's categories there.
+    known = (credits.join(titles, "tconst").groupBy("nconst", *titles.columns)
+             .agg(F.collect_set("category").alias("categories")))
+    main = (known.select("nconst", F.explode("categories").alias("category")).groupBy("nconst", "category")
             .agg(F.count("*").alias("n")).groupBy("nconst")
             .agg(F.min_by("category", F.struct(-F.col("n"), "category")).alias("main_category")))
-    careers = (known.drop("category").distinct().groupBy("nconst")
+    careers = (known.groupBy("nconst")
                .agg(F.count("*").alias("title_count"), F.min("startYear").alias("first_year"),
                     F.max("startYear").alias("last_year"),
                     weighted_rating(F.col("averageRating").cast("double"), F.col("numVotes"))

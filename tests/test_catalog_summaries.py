@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from reelframe.operators.graph import walk_scores
-from reelframe.plans.catalog_summaries import title_documents
+from reelframe.plans.catalog_summaries import person_careers, title_documents
 from reelframe.sources.catalog import CATALOG_SCHEMAS
 from reelframe.sources.sinks import read_text_lines, write_json_lines
 
@@ -33,6 +33,13 @@ def test_json_lines_can_be_compressed(spark, tmp_path):
     assert [r.line for r in read_text_lines(spark, str(tmp_path / "lines")).collect()] == ['{"a":1,"b":null}']
 
 
+def test_careers_deal_credits_out_before_dropping_repeated_ones(spark):
+    tables = _empty_catalog(spark)
+    found = _dealt_first(person_careers(*(tables[n] for n in (
+        "title_principals", "name_basics", "title_basics", "title_ratings"))))
+    assert found and all(found)
+
+
 def test_title_documents(spark):
     rows = {
         "title_basics": [("t1", "movie", "A", "A", 0, 1990, None, 90, "Drama,,War"),
