@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
-from reelframe.operators.graph import walk_scores
+from reelframe.operators import random_walk
+from reelframe.operators.random_walk import walk_scores
 from reelframe.plans.catalog_summaries import person_careers, title_documents
 from reelframe.sources.catalog import CATALOG_SCHEMAS
 from reelframe.sources.sinks import read_text_lines, write_json_lines
@@ -69,3 +70,25 @@ def test_walk_scores_match_the_dense_solution(spark):
     step = (links / links.sum(1, keepdims=True)) @ (links / links.sum(0)).T
     want = np.linalg.solve(np.eye(5) - 0.85 * step.T, np.full(5, 0.15 / 5))
     assert np.allclose([got[p] for p in "abcde"], want, atol=1e-6)
+
+
+def test_walk_steps_move_packed_links_whatever_the_size_of_groups(spark, monkeypatch):
+    # One group holds every member, so it is larger than a chunk; the others are small.
+    edges = [(f"p{i}", g) for i in range(300) for g in {-1, i % 90, i * i % 70}]
+    links = np.zeros((300, 91))
+    for person, group in edges:
+        links[int(person[1:]), group] = 1
+    step = (links / links.sum(1, keepdims=True)) @ (links / np.maximum(links.sum(0), 1)).T
+    want = np.linalg.solve(np.eye(300) - 0.85 * step.T, np.full(300, 0.15 / 300))
+    rows, write = [], random_walk.materialize
+
+    def counted(table, job):
+        table = write(table, job)
+        rows.extend([table.count()] if job == "walk" else [])
+        return table
+
+    monkeypatch.setattr(random_walk, "materialize", counted)
+    got = {r.nconst: r.score for r in walk_scores(spark.createDataFrame(edges, "nconst string, tconst long"),
+                                                  error=1e-6, chunk_links=200, part_members=100).collect()}
+    assert np.allclose([got[f"p{i}"] for i in range(300)], want, atol=1e-6)
+    assert max(rows) < 50
