@@ -192,6 +192,22 @@ def test_suffix_tree_keeps_contexts_of_any_length(spark):
         {i: sum(np.log10(chance(t[max(0, at - depth):at], w)) for at, w in enumerate(t)) for i, t in texts.items()})
 
 
+def test_suffix_tree_asks_for_less_as_fewer_positions_go_on(spark, monkeypatch):
+    passage, rows, write = invented(7, 60), [], suffix_tree.materialize
+
+    def counted(table, job):
+        table = write(table, job)
+        if job == "tree":
+            rows.append((table.count(), table.where(f"topic = {suffix_tree.TREE}").count()))
+        return table
+
+    monkeypatch.setattr(suffix_tree, "materialize", counted)
+    docs = spark.createDataFrame([(i, passage) for i in range(16)], "doc_id long, text string").repartition(16)
+    assert suffix_tree.score_texts(docs, lambda i: i % 7 != 2).count() == 16
+    # Each block keeps its tree and asks for the runs of one length and the gains of another.
+    assert len(rows) > 1 and all(blocks > 4 and asked <= 3 * blocks for asked, blocks in rows[1:])
+
+
 def test_exact_duplicates_keep_the_longest_then_first(spark, docs, texts, tmp_path):
     got = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in exact_dedup.exact_duplicates(docs, buckets=3).collect()}
     keys = ["".join(c for c in t or "" if c not in " \t\n\v\f\r") for t in texts]
