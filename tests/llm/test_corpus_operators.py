@@ -138,6 +138,12 @@ def test_no_slot_holds_a_large_family_of_unlike_sets(spark, monkeypatch):
     assert all((a, b) in met for a in group for b in group if group[a] != group[b])
 
 
+def test_sets_are_compared_through_the_shingles_they_share():
+    sets = [[0, 1, 2], [2, 3], [4], [0, 2, 5]]
+    holders = jaccard_join._Holders(np.concatenate(sets), np.array([3, 2, 1, 3]))
+    assert [holders.of(np.array(own)).tolist() for own in sets] == [[0, 3, 0, 0, 1, 3], [0, 1, 3, 1], [2], [0, 3, 0, 1, 3, 3]]
+
+
 def test_suffix_tree_counts_exactly_and_predicts_held_out_copies(spark):
     passage = invented(5, 200)
     rows = [(i, passage if i % 3 == 0 else invented(i + 50, 40, "abc")) for i in range(30)] + [(30, None), (31, "")]
