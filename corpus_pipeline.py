@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reelframe.llm import decontamination, jaccard_join, language_crf, mixing, token_codes
 from reelframe.llm.row_keys import join_rows, keyed, without_rows
-from reelframe.session import conclude, materialize, scratch_path
+from reelframe.session import conclude, materialize, scratch_path, small_batches
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -62,7 +62,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Write the token store and return where each document lies in it."""
     path = scratch_path(spark, "tokens")
-    token_codes.write_tokens(docs, token_codes.default_tokenizer("word_bpe_49k.json"), path, end_id=2)
+    with small_batches(spark):
+        token_codes.write_tokens(docs, token_codes.default_tokenizer("word_bpe_49k.json"), path, end_id=2)
     return token_codes.read_documents(spark, path)
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from reelframe.llm import row_keys
+from reelframe.session import BATCH_ROWS, conclude
 from tests.llm.test_corpus_operators import invented
 
 # Columns named like those that the stages work with.
@@ -55,3 +57,14 @@ def test_the_whole_run_and_an_empty_table(spark, folder, tmp_path):
     spark.read.parquet(f"{folder}/documents.parquet").limit(0).write.parquet(str(tmp_path / "documents.parquet"))
     spark.read.parquet(f"{folder}/benchmark.parquet").write.parquet(str(tmp_path / "benchmark.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_stages_hand_texts_to_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [batch.num_rows]})
+
+    before = spark.conf.get(BATCH_ROWS)
+    found = conclude(spark, "sizes", lambda: spark.range(0, 5000, 1, 1).mapInArrow(sizes, "rows long"))
+    assert [r.rows for r in found.collect()] == [1000] * 5
+    assert spark.conf.get(BATCH_ROWS) == before
