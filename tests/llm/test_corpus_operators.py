@@ -12,10 +12,11 @@ from collections import Counter
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelframe.llm import (chat, decontamination, exact_dedup, jaccard_join, language_crf, mixing,
-                           sentence_spans, suffix_tree, token_codes, token_counts)
+                           sentence_spans, suffix_tree, token_codes, token_counts, word_blocks)
 
 SCHEMA = "doc_id long, text string, source string, lang string, hash string, block int"
 
@@ -198,6 +199,26 @@ def test_suffix_tree_keeps_contexts_of_any_length(spark):
         {i: sum(np.log10(chance(t[max(0, at - depth):at], w)) for at, w in enumerate(t)) for i, t in texts.items()})
 
 
+def test_a_stored_suffix_tree_is_small_and_whole():
+    rng = np.random.default_rng(5)
+    codes = np.minimum(rng.zipf(1.3, 60_000), 5000).astype(np.uint32) - 1  # made-up words, some very frequent
+    block = word_blocks.Block({"ids": list(range(60)), "sizes": word_blocks.squeeze(np.full(60, 1000)),
+                               "codes": word_blocks.squeeze(codes),
+                               "words": word_blocks.squeeze(rng.integers(0, 1 << 63, 5000, np.uint64))})
+    tokens = suffix_tree._Tokens(block, lambda i: True)
+    counts = np.bincount(tokens.which, minlength=len(tokens.names)).astype(np.uint32)
+    tree = suffix_tree._Tree(tokens, block.ids, counts, (60_060, 5001))
+    for _ in range(2):
+        data = tree.row(0)["keys"][0].as_py()
+        assert len(data) < 9 * len(tree.at)
+        read = suffix_tree._Tree.read(data)
+        assert vars(read).keys() == vars(tree).keys()
+        assert all(np.array_equal(value, getattr(read, name)) for name, value in vars(tree).items())
+        runs, _, which = word_blocks.distinct(tree.longer()[2])
+        sums = (2 * np.bincount(which, minlength=len(runs)) + 1).astype(np.uint32)
+        tree.lengthen(pa.table({"topic": [tree.depth + 1], "bucket": [0], "sums": [word_blocks.squeeze(sums)]}))
+
+
 def test_suffix_tree_asks_for_less_as_fewer_positions_go_on(spark, monkeypatch):
     passage, rows, write = invented(7, 60), [], suffix_tree.materialize
 
