@@ -16,6 +16,9 @@ from reelframe.llm import decontamination, jaccard_join, language_crf, mixing, t
 from reelframe.llm.row_keys import join_rows, keyed, without_rows
 from reelframe.session import conclude, materialize, scratch_path, small_batches
 
+# The workers that encode keep their words while later jobs run, so they remember fewer than by default.
+KNOWN_WORDS = 250_000
+
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a language: null texts and texts without a letter.
@@ -63,7 +66,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     """Write the token store and return where each document lies in it."""
     path = scratch_path(spark, "tokens")
     with small_batches(spark):
-        token_codes.write_tokens(docs, token_codes.default_tokenizer("word_bpe_49k.json"), path, end_id=2)
+        token_codes.write_tokens(docs, token_codes.default_tokenizer("word_bpe_49k.json"), path, end_id=2,
+                                 known_words=KNOWN_WORDS)
     return token_codes.read_documents(spark, path)
 
 

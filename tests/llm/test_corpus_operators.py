@@ -80,6 +80,14 @@ def test_remembered_words_have_the_ids_of_whole_texts(tokenizer):
         assert encode([text]) == encode._encode([text])
 
 
+def test_an_encoder_remembers_no_more_words_than_asked(tokenizer):
+    texts = [invented(i, 40) for i in range(20)]
+    few, many = token_codes.Encoder(tokenizer, known_words=25), token_codes.Encoder(tokenizer)
+    for text in texts:
+        assert few([text]) == many([text]) and len(few.known) <= 27  # a word may add its stem and its mark
+    assert len(many.known) > 27
+
+
 @pytest.mark.parametrize("name", ["piece_bpe_32k.model", "byte_bpe_50k.json"])
 def test_token_counts_do_not_depend_on_batches_or_cuts(docs, texts, name):
     path = token_codes.default_tokenizer(name)
