@@ -243,6 +243,18 @@ def test_suffix_tree_asks_for_less_as_fewer_positions_go_on(spark, monkeypatch):
     assert len(rows) > 1 and all(blocks > 4 and asked <= 3 * blocks for asked, blocks in rows[1:])
 
 
+def test_suffix_tree_leaves_no_shuffle_files(spark):
+    def shuffled():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in files.mkString("\n").split("\n") if "/shuffle_" in name}
+
+    before = shuffled()
+    trees = suffix_tree.score_texts(spark.createDataFrame([(i, invented(i % 5, 60)) for i in range(20)],
+                                                          "doc_id long, text string"), lambda i: i % 7 != 2)
+    # What the driver's garbage collection removes meanwhile may only lessen them.
+    assert not shuffled() - before and trees.count() == 20
+
+
 def test_exact_duplicates_keep_the_longest_then_first(spark, docs, texts, tmp_path):
     got = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in exact_dedup.exact_duplicates(docs, buckets=3).collect()}
     keys = ["".join(c for c in t or "" if c not in " \t\n\v\f\r") for t in texts]
