@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import sha256
 
 import pyarrow as pa
@@ -220,15 +220,26 @@ IDS = {("title_basics", "tconst"): (False, "tt"), ("name_basics", "nconst"): (Fa
     (table, column): (is_list, _PREFIX[target]) for table, column, is_list, target in REFERENCES}
 
 
-def stand_in(value: Column, prefix: str, secret: bytes) -> Column:
-    """``prefix`` and 38 digits of the value's HMAC-SHA256: equal for equal values only, and of no use
-    without the secret."""
+def keyed_digest(value: Column, secret: bytes) -> Column:
+    """HMAC-SHA256 of a text in hexadecimal digits: of no use without the secret."""
     key = (secret if len(secret) <= 64 else sha256(secret).digest()).ljust(64, b"\0")
     inner, outer = (F.lit(bytes(b ^ pad for b in key)) for pad in (0x36, 0x5C))
-    digest = F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, F.encode(value, "UTF-8")), 256))), 256)
+    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, F.encode(value, "UTF-8")), 256))), 256)
+
+
+def stand_in(digest: Column, prefix: str) -> Column:
+    """``prefix`` and 38 decimal digits of a ``keyed_digest``: equal for equal values only."""
     return F.concat(F.lit(prefix), *[F.lpad(F.conv(F.substring(digest, at, 15), 16, 10), 19, "0") for at in (1, 16)])
 
 
+def _each_id(cell: Column, is_list: bool, change: Callable[[Column], Column]) -> Column:
+    """``change`` of an id, or of each in an array; empty ids and the missing-value token stay."""
+    def changed(value: Column) -> Column:
+        return F.when(value.isin("", MISSING_TOKEN), value).otherwise(change(value))
+
+    return F.transform(cell, changed) if is_list else changed(cell)
+
+
 def mask_catalog(tables: dict[str, DataFrame], secret: str) -> dict[str, DataFrame]:
     """A masked copy of the catalog tables as stored, with their columns and types.
 
@@ -237,18 +248,24 @@ def mask_catalog(tables: dict[str, DataFrame], secret: str) -> dict[str, DataFra
     """
     key = secret.encode()
 
-    def new_id(value: Column, prefix: str) -> Column:
-        return F.when(value.isin("", MISSING_TOKEN), value).otherwise(stand_in(value, prefix, key))
+    def digests(table: str, column: str) -> Column:
+        if (table, column) not in IDS:
+            return F.col(column)
+        is_list, _ = IDS[table, column]
+        return _each_id(F.split(column, ",", -1) if is_list else F.col(column), is_list,
+                        lambda value: keyed_digest(value, key)).alias(column)
 
     def new_cell(table: str, field: StructField) -> Column:
         cell = F.col(field.name)
         if (table, field.name) in IDS:
             is_list, prefix = IDS[table, field.name]
-            return F.array_join(F.transform(F.split(cell, ",", -1), lambda item: new_id(item, prefix)), ",") \
-                if is_list else new_id(cell, prefix)
+            ids = _each_id(cell, is_list, lambda digest: stand_in(digest, prefix))
+            return F.array_join(ids, ",") if is_list else ids
         if field.name == "ordering":
             return cell
         masked = mask_column(cell, field.dataType)
         return F.when(cell == MISSING_TOKEN, cell).otherwise(masked) if isinstance(field.dataType, StringType) else masked
 
-    return {name: rows.select(*[new_cell(name, f).alias(f.name) for f in rows.schema]) for name, rows in tables.items()}
+    # A stand-in reads its digest twice.  As columns of their own step, digests are computed once.
+    return {name: rows.select(*[digests(name, c) for c in rows.columns])
+            .select(*[new_cell(name, f).alias(f.name) for f in rows.schema]) for name, rows in tables.items()}

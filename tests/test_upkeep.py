@@ -189,3 +189,22 @@ def test_a_masked_catalog_joins_like_the_original(spark, source):
     assert list(row) == ["tconst", "averageRating", "numVotes"]
     assert os.path.commonprefix([row["tconst"], "tt"]) == "tt"
     assert lines.where(F.col("line").contains(title)).count() == 0
+
+
+def test_ids_are_masked_by_one_digest_each(spark):
+    crew = spark.createDataFrame([("t1", "n1,,\\N,n1", None), ("t1", "n1,,\\N,n1", None), ("\\N", "", ","), ("", "\\N", "n2")],
+                                 CATALOG_SCHEMAS["title_crew"])
+    ratings = spark.createDataFrame([(None, None, 1)], CATALOG_SCHEMAS["title_ratings"])
+    copy = catalog_upkeep.mask_catalog({"title_crew": crew, "title_ratings": ratings}, "made-up secret")
+
+    def new(prefix, name):
+        digest = hmac.new(b"made-up secret", name.encode(), "sha256").hexdigest()
+        return f"{prefix}{int(digest[:15], 16):019d}{int(digest[15:30], 16):019d}"
+
+    one = (new("tt", "t1"), f"{new('nm', 'n1')},,\\N,{new('nm', 'n1')}", None)
+    assert sorted(map(tuple, copy["title_crew"].collect()), key=str) == sorted(
+        [one, one, ("\\N", "", ","), ("", "\\N", new("nm", "n2"))], key=str)
+    assert rows_of(copy["title_ratings"]) == [(None, None, 1)]
+    # A digest hashes twice.
+    plan = copy["title_crew"]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sha2(") == 2 * len(crew.columns)
