@@ -65,6 +65,28 @@ def test_duplicates_by_hand(spark):
     assert rows_of(catalog_matching.duplicate_titles(basics, credits)) == [(t, "t1", 3) for t in ("t1", "t2", "t3")]
 
 
+def test_only_titles_that_share_a_person_are_linked(spark, monkeypatch):
+    # Made-up titles: all have one name but the last, and t1 is stored twice, once under the name of the last.
+    schema = "tconst string, titleType string, startYear int, primaryTitle string"
+    basics = spark.createDataFrame(
+        [(t, "movie", 1999, "The End") for t in ("t1", "t2", "t3", "t4", "t4")]
+        + [("t1", "movie", 1999, "Start"), ("t5", "movie", 1999, "start"), ("t6", None, 1999, "The End"),
+           (None, "movie", 1999, "The End"), ("t7", "movie", 1999, None), ("t8", "movie", 1999, "\u2003")], schema)
+    credits = spark.createDataFrame(
+        [("t1", "a"), ("t2", "b"), ("t3", "b"), ("t3", "b"), ("t4", "c"), ("t4", "c"), ("t5", "b"), (None, "a"),
+         ("t6", "b"), ("t7", "b"), ("t8", "b"), ("t1", None), ("t2", None)], "tconst string, nconst string")
+    links, label = [], catalog_matching.link_components
+
+    def seen(found):
+        links.extend(map(tuple, found.distinct().collect()))
+        return label(found)
+
+    monkeypatch.setattr(catalog_matching, "link_components", seen)
+    assert rows_of(catalog_matching.duplicate_titles(basics, credits)) == [("t2", "t2", 2), ("t3", "t2", 2)]
+    assert links == [("t3", "t2")]
+    assert catalog_matching.duplicate_titles(basics.limit(0), credits).isEmpty()
+
+
 def test_related_titles_within_the_allowed_error(spark, source):
     people = _credits(spark, source)
     true = defaultdict(lambda: defaultdict(float))
